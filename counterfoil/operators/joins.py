@@ -20,6 +20,12 @@ from counterfoil.storage.scratch import materialize
 
 SEARCH_KEY = "search_key"
 
+# How many rows of a group that is just at the limit the size estimate expects to see.
+_SIGHTINGS_AT_LIMIT = 32
+
+# Up to this many large keys are broadcast. More are stored and joined like any table.
+_MAX_BROADCAST_KEYS = 10_000
+
 SearchIndex = Callable[[DataFrame, DataFrame, Sequence[str]], tuple[DataFrame, DataFrame]]
 
 
@@ -36,19 +42,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def large_groups(frames: Sequence[DataFrame], keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys with more than ``limit`` rows in all frames together, with ``rows_0``, ``rows_1`` and so on.
+    """The keys with more than about ``limit`` rows in all frames together, with ``rows_0``, ``rows_1`` and so on.
 
-    None if there are none, which is the usual case and lets the caller use its plain plan.
+    None if there are none, which is the usual case and lets the caller use its plain plan. The
+    answer only picks between plans that give the same rows, so sizes are estimated from a sample.
+    The chance that a group of three times the limit goes unnoticed is below one in a million million.
     """
+    fraction = min(_SIGHTINGS_AT_LIMIT / limit, 1.0)
     tagged = union_all(frame.select(*keys, F.lit(side).alias("_side")) for side, frame in enumerate(frames))
-    counts = {f"rows_{side}": F.count_if(F.col("_side") == side) for side in range(len(frames))}
-    sizes = tagged.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
-    large = materialize(sizes.where(sum(map(F.col, counts)) > limit))
-    return None if large.isEmpty() else large
+    counts = {f"rows_{side}": F.count_if(F.col("_side") == side) / fraction for side in range(len(frames))}
+    sizes = tagged.sample(fraction, seed=0).groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
+    large = sizes.where(sum(map(F.col, counts)) > limit)
+    few = large.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if few.num_rows > _MAX_BROADCAST_KEYS:
+        return materialize(large)
+    return F.broadcast(large.sparkSession.createDataFrame(few, large.schema)) if few.num_rows else None
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and those of larger groups if there are any."""
+    """The rows of groups with up to about ``limit`` rows, and those of larger groups if there are any."""
     large = large_groups([rows], keys, limit)
     if large is None:
         return rows, None
@@ -68,12 +80,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         return left.join(right.hint("merge"), list(on))
 
     def strips(side: int) -> Column:
-        return F.least(F.ceil(F.coalesce(f"rows_{side}", F.lit(1)) / tile_rows), F.lit(4 * tasks))
+        return F.least(F.ceil(F.greatest(f"rows_{side}", F.lit(1)) / tile_rows), F.lit(4 * tasks))
 
     def tiled(rows: DataFrame, side: int) -> DataFrame:
         own = F.pmod(F.xxhash64(*rows.columns), strips(side)).alias(f"_strip_{side}")
         every_other = F.explode(F.sequence(F.lit(0), strips(1 - side) - 1)).alias(f"_strip_{1 - side}")
-        placed = lookup(rows, large, on).where(strips(1 - side) > 0).select(*rows.columns, own, every_other)
+        placed = lookup(rows, large, on).select(*rows.columns, own, every_other)
         return placed.repartition(tasks, *on, "_strip_0", "_strip_1")
 
     tiles = tiled(left, 0).join(tiled(right, 1).hint("merge"), [*on, "_strip_0", "_strip_1"])

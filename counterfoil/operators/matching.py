@@ -8,7 +8,7 @@ Every function takes both feeds stacked in one frame, as ``dedup_invoices`` retu
 """
 
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +35,15 @@ def sides(invoices: DataFrame, shared: Sequence[str] = MATCH_BLOCK) -> tuple[Dat
     return side(invoices, LEDGER, shared), side(invoices, PORTAL, shared)
 
 
+@cache
+def _sides_match(rules: tuple[str, ...]) -> Column:
+    return numbers_match("ledger_number", "portal_number", rules)
+
+
 def number_join(block: Sequence[str] = MATCH_BLOCK, rules: Iterable[str] = ALL_RULES) -> BlockedJoin:
     """The join of a ledger side with a portal side on ``block`` and the number rules."""
     rules = checked_rules(rules)
-    return BlockedJoin(block, numbers_match("ledger_number", "portal_number", rules), partial(rule_index, rules=rules))
+    return BlockedJoin(block, _sides_match(rules), partial(rule_index, rules=rules))
 
 
 def has_ledger_side() -> Column:

@@ -5,6 +5,7 @@ are carried along if it has them, and are null otherwise.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +29,22 @@ TYPED_FIELDS = {
 ROW_IDS = {LEDGER: "entry_id", PORTAL: "line_id"}
 
 
+@cache
+def _staged(field: str, empty: str) -> Column:
+    return stage(field, empty)
+
+
+@cache
+def _typed(feed: str) -> dict[str, Column]:
+    return {name: read(field) for field, (name, read) in TYPED_FIELDS[feed].items()}
+
+
 def normalize_fields(rows: DataFrame, empty: str, fields: Sequence[str] | None = None) -> DataFrame:
     """Turn fields, by default all, into stripped text that is never null.
 
     Because of this a null number in a report always means that the side is absent.
     """
-    return rows.withColumns({name: stage(name, empty) for name in fields or rows.columns})
+    return rows.withColumns({name: _staged(name, empty) for name in fields or rows.columns})
 
 
 def stage_portal(lines: DataFrame) -> DataFrame:
@@ -49,9 +60,8 @@ def stage_ledger(entries: DataFrame) -> DataFrame:
 def _with_types(staged: DataFrame, feed: str) -> DataFrame:
     receipt = {ROW_IDS[feed]: "bigint", "received_at": "timestamp"}
     absent = {name: F.lit(None).cast(kind) for name, kind in receipt.items() if name not in staged.columns}
-    typed = {name: read(field) for field, (name, read) in TYPED_FIELDS[feed].items()}
-    readable = F.least(*(F.col(name).isNotNull() for name in typed))
-    return staged.withColumns({**absent, **typed}).withColumn("readable", readable)
+    readable = F.least(*(F.isnotnull(name) for name in _typed(feed)))
+    return staged.withColumns({**absent, **_typed(feed)}).withColumn("readable", readable)
 
 
 def type_portal(lines: DataFrame) -> DataFrame:

@@ -1,25 +1,31 @@
 """Ingesting portal exports as they land in a watched folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil.operators.frames import union_all
+from counterfoil.operators.joins import lookup
 from counterfoil.operators.staging import clean_portal
 from counterfoil.operators.validation import unreadable_rows
 from counterfoil.schemas import INVOICE_VERSION, PORTAL, PORTAL_FIELDS
 from counterfoil.sources import portal_csv
 from counterfoil.sources.archive import restore_files
 from counterfoil.sources.batches import by_year
-from counterfoil.sources.exports import PORTAL_EXTENSION, is_export
+from counterfoil.sources.exports import PORTAL_EXTENSION, is_export, list_exports
 from counterfoil.sources.tables import read_table
 from counterfoil.storage import files
 from counterfoil.storage.scratch import materialize
-from counterfoil.storage.tables import Warehouse
+from counterfoil.storage.tables import Table, Warehouse
 from counterfoil.streaming.base import FILE_SOURCE_OPTIONS, StreamJob
 
 LINE_SCHEMA = "file_path string, record_no bigint, gstin string, number string, invoice_date date, total double"
 
 
+def _is_hidden(name: Column) -> Column:
+    """Spark's file source passes over such names."""
+    return name.startswith("_") | name.startswith(".")
+
+
 def watch_exports(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The listing of an export folder as a stream, one row per file as it lands. Contents aren't read yet."""
     folder = files.qualify(spark, folder)
@@ -31,7 +37,7 @@ def watch_exports(spark: SparkSession, folder: str, extension: str) -> DataFrame
     )
     name = F.substring_index("path", "/", -1)
     is_top_level = F.col("path").endswith(F.concat(F.lit(f"{files.path_of(folder)}/"), name))
-    listing = landed.where(is_top_level & is_export(name, extension))
+    listing = landed.where(is_top_level & is_export(name, extension) & ~_is_hidden(name))
     return listing.select(name.alias("file_path"), F.col("path").alias("uri"), F.col("length").alias("size_bytes"))
 
 
@@ -49,7 +55,23 @@ class PortalIngest(StreamJob):
         return listing
 
     def store(self, batch: DataFrame, label: str) -> None:
-        records = materialize(portal_csv.read_records(batch))
+        for table, rows in self._rows_by_table(batch):
+            table.append(rows, label)
+
+    def read(self) -> DataFrame:
+        return self._records.read(if_unwritten=LINE_SCHEMA)
+
+    def sweep_hidden(self, folder: str) -> None:
+        """Ingest the exports that the stream can't see, because their names start with ``_`` or ``.``, once each."""
+        is_hidden = _is_hidden(F.col("file_path"))
+        hidden = list_exports(self.warehouse.spark, folder, PORTAL_EXTENSION).where(is_hidden)
+        if not hidden.isEmpty():
+            for table, rows in self._rows_by_table(hidden):
+                done = table.read(if_unwritten=rows.schema).where(is_hidden).select("file_path").distinct()
+                table.append(lookup(rows, done, ["file_path"], "left_anti"))
+
+    def _rows_by_table(self, listing: DataFrame) -> list[tuple[Table, DataFrame]]:
+        records = materialize(portal_csv.read_records(listing))
         rows = portal_csv.staged_rows(records)
         unreadable = unreadable_rows(rows, PORTAL).select(
             "file_path",
@@ -57,18 +79,19 @@ class PortalIngest(StreamJob):
             F.array(*PORTAL_FIELDS).alias("fields"),
             F.concat(F.lit("unreadable_"), F.array_join("problems.field_name", "_and_")).alias("reason"),
         )
-        self.quarantine.append(union_all([portal_csv.rejected_records(records), unreadable]), label)
-        self._records.append(clean_portal(rows).select("file_path", "record_no", *INVOICE_VERSION), label)
-
-    def read(self) -> DataFrame:
-        return self._records.read(if_unwritten=LINE_SCHEMA)
+        return [
+            (self.quarantine, union_all([portal_csv.rejected_records(records), unreadable])),
+            (self._records, clean_portal(rows).select("file_path", "record_no", *INVOICE_VERSION)),
+        ]
 
 
 def stream_portal_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the archived portal exports into a watched folder, oldest first, and ingest each once as typed lines."""
     warehouse = Warehouse(spark, out_dir)
     ingest, folder = PortalIngest(warehouse), warehouse.path("portal_exports")
+    files.make_folder(folder)
     for _, delivery in by_year(read_table(spark, data_dir, "portal_files"), "modified_at"):
         restore_files(delivery, folder)
         ingest.catch_up(watch_exports(spark, folder, PORTAL_EXTENSION))
+    ingest.sweep_hidden(folder)
     return ingest.read()
