@@ -52,7 +52,9 @@ def unusual_totals(ledger_invoices: DataFrame, min_invoices: int, max_deviations
     return lookup(centred, spreads, ["gstin"], "inner").where(deviation > max_deviations * usual)
 
 
-def amount_outliers(spark: SparkSession, data_dir: str, min_invoices: int = 10, max_deviations: float = 10) -> DataFrame:
+def amount_outliers(
+    spark: SparkSession, data_dir: str, min_invoices: int = 10, max_deviations: float = 10
+) -> DataFrame:
     """Flag ledger totals that are far from what their supplier usually bills, as an extra zero would be."""
     return unusual_totals(dedup_ledger(clean_ledger(read_entries(spark, data_dir))), min_invoices, max_deviations)
 

@@ -42,7 +42,12 @@ def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_invoices(invoices: DataFrame, as_of: date) -> DataFrame:
     """Per feed and tax id, the invoices' totals in four bands of age on a given day."""
     age = F.datediff(F.lit(as_of.isoformat()).cast("date"), "invoice_date")
-    bands = {"upto_30": age <= 30, "upto_90": age.between(31, 90), "upto_180": age.between(91, 180), "over_180": age > 180}
+    bands = {
+        "upto_30": age <= 30,
+        "upto_90": age.between(31, 90),
+        "upto_180": age.between(91, 180),
+        "over_180": age > 180,
+    }
     return invoices.groupBy("feed", "gstin").agg(
         F.count("*").alias("invoice_count"),
         F.min("invoice_date").alias("oldest_date"),

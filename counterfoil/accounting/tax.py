@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil.functions.amounts import round_amount, sum_or_zero
-from counterfoil.functions.dates import fiscal_year
+from counterfoil.functions.dates import fiscal_year, month_start
 from counterfoil.functions.text import stage, strip
 from counterfoil.operators.frames import keep_greatest
 from counterfoil.operators.joins import lookup
-from counterfoil.operators.matching import all_and_open, matched_pairs
+from counterfoil.operators.matching import all_and_open, matched_pairs, with_matched_flag
 from counterfoil.operators.sequences import with_running_totals
-from counterfoil.operators.staging import clean_portal, in_ledger
+from counterfoil.operators.staging import clean_portal, in_ledger, in_portal
 from counterfoil.plans.feeds import load_invoices
 from counterfoil.schemas import EMPTY_PORTAL_FIELD, INVOICE_VERSION
 from counterfoil.sources.tables import read_lines
@@ -36,11 +36,7 @@ def tax_credit_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return unsupported_tax(load_invoices(spark, data_dir, "net"))
 
 
-def add_up_rate_lines(lines: DataFrame) -> DataFrame:
-    """One row per version of a portal invoice, with the sums of its latest line for each tax rate.
-
-    Each rounded line may be off by a unit and so may the total, which gives the allowance.
-    """
+def _latest_rate_lines(lines: DataFrame) -> DataFrame:
     rated = clean_portal(lines).select(
         *INVOICE_VERSION,
         stage("rate", EMPTY_PORTAL_FIELD).alias("rate"),
@@ -49,7 +45,15 @@ def add_up_rate_lines(lines: DataFrame) -> DataFrame:
         round_amount(strip("taxable_value")).alias("taxable"),
         round_amount(strip("tax_amount")).alias("tax"),
     )
-    latest = keep_greatest(rated, [*INVOICE_VERSION, "rate"], ["received_at", "line_id"])
+    return keep_greatest(rated, [*INVOICE_VERSION, "rate"], ["received_at", "line_id"])
+
+
+def add_up_rate_lines(lines: DataFrame) -> DataFrame:
+    """One row per version of a portal invoice, with the sums of its latest line for each tax rate.
+
+    Each rounded line may be off by a unit and so may the total, which gives the allowance.
+    """
+    latest = _latest_rate_lines(lines)
     readable = F.bool_and(F.col("taxable").isNotNull() & F.col("tax").isNotNull())
     sums = latest.groupBy(*INVOICE_VERSION).agg(
         F.count("*").alias("rate_count"),
@@ -57,7 +61,8 @@ def add_up_rate_lines(lines: DataFrame) -> DataFrame:
         F.when(readable, F.sum("tax")).alias("tax_total"),
     )
     off_by = F.abs(F.col("taxable_total") + F.col("tax_total") - F.col("total"))
-    status = F.when(off_by.isNull(), "unreadable").when(off_by <= F.col("rate_count") + 1, "balanced").otherwise("differs")
+    is_balanced = off_by <= F.col("rate_count") + 1
+    status = F.when(off_by.isNull(), "unreadable").when(is_balanced, "balanced").otherwise("differs")
     return sums.withColumn("status", status)
 
 
@@ -81,3 +86,27 @@ def tax_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find matched invoices that split the same total differently into goods and tax."""
     pairs = matched_pairs(load_invoices(spark, data_dir, "net"))
     return differing_tax(pairs, add_up_rate_lines(read_lines(spark, data_dir)))
+
+
+def tax_by_rate(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per month and tax rate, what the portal's invoices report, and how much of that tax the ledger has booked too.
+
+    Amounts that can't be read add nothing, and their lines are counted so that the shortfall shows.
+    """
+    reported = with_matched_flag(invoices).where(in_portal()).select(*INVOICE_VERSION, "matched")
+    return (
+        lookup(_latest_rate_lines(lines), reported, INVOICE_VERSION, "inner")
+        .groupBy(month_start("invoice_date").alias("month_start"), "rate")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("taxable").isNull() | F.col("tax").isNull()).alias("unreadable_lines"),
+            sum_or_zero("taxable").alias("taxable_total"),
+            sum_or_zero("tax", F.col("matched")).alias("claimable_tax"),
+            sum_or_zero("tax", ~F.col("matched")).alias("unbooked_tax"),
+        )
+    )
+
+
+def claimable_tax_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the input tax for each month's return by rate, and what more could be claimed once it is booked."""
+    return tax_by_rate(load_invoices(spark, data_dir), read_lines(spark, data_dir))

@@ -15,6 +15,7 @@ from counterfoil.operators.detail import MatchOptions
 from counterfoil.plans.run import Run, StepFailed, reconcile_folders
 from counterfoil.session import build_session
 from counterfoil.sinks.reports import FORMATS
+from counterfoil.storage.scratch import scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 
@@ -27,6 +28,7 @@ def _reconcile(arguments: argparse.Namespace) -> str:
     return reconcile_folders(arguments.portal_dir, arguments.ledger_dir, run, arguments.format)
 
 
+@scratch_scope()
 def _run_job(arguments: argparse.Namespace) -> str:
     spark, job = build_session(), all_jobs()[arguments.command]
     _, *names = inspect.signature(job).parameters

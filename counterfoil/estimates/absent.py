@@ -48,8 +48,8 @@ def surely_absent(ledger: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     if any_block is None:
         return ledger
     probed = lookup(_with_bits(ledger, any_block.block_count), bloom_filter, ["block_no"])
-    all_set = reduce(operator.and_, (F.col(word).bitwiseAND(F.col("bits")[word]) == F.col("bits")[word] for word in _WORDS))
-    return probed.where(~F.coalesce(all_set, F.lit(False))).select(ledger.columns)
+    lacking = [F.col("bits")[word].bitwiseAND(F.bitwise_not(F.coalesce(word, F.lit(0)))) != 0 for word in _WORDS]
+    return probed.where(reduce(operator.or_, lacking)).select(ledger.columns)
 
 
 def approx_absent_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,9 @@ def sketch_months(rows: DataFrame) -> DataFrame:
 def combine_months(sketches: DataFrame, period: str) -> DataFrame:
     """Merge any choice of months into one ``period`` per feed, without going back to the rows."""
     return sketches.groupBy("feed", F.lit(period).alias("period")).agg(
-        F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in ("invoices", "suppliers"))
+        F.sum("row_count").alias("row_count"),
+        F.hll_union_agg("invoices").alias("invoices"),
+        F.hll_union_agg("suppliers").alias("suppliers"),
     )
 
 
@@ -46,7 +48,8 @@ def read_estimates(sketches: DataFrame) -> DataFrame:
 
 def approx_distinct_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate each feed's distinct invoices and suppliers per month and overall, from stored monthly sketches."""
-    months = Warehouse(spark, out_dir).store("monthly_sketches", sketch_months(clean_feeds(*read_feeds(spark, data_dir))))
+    sketches = sketch_months(clean_feeds(*read_feeds(spark, data_dir)))
+    months = Warehouse(spark, out_dir).store("monthly_sketches", sketches)
     return read_estimates(months.unionByName(combine_months(months, "all")))
 
 

@@ -45,7 +45,7 @@ def first_digit_run(number: Column | str) -> Column:
 
 
 def number_layout(number: Column | str) -> Column:
-    """A number with each run of capitals, small letters or digits cut to one sign: ``AB/23-24/07`` gives ``A/9-9/9``."""
+    """Each run of capitals, small letters or digits cut to one sign: ``AB/23-24/07`` gives ``A/9-9/9``."""
     for run, sign in (("[A-Z]+", "A"), ("[a-z]+", "a"), ("[0-9]+", "9")):
         number = F.regexp_replace(number, run, sign)
     return number

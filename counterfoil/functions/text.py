@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from counterfoil.schemas import EMPTY_LEDGER_CELL, EMPTY_PORTAL_FIELD
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-)
+_SPACES = [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]
+_TABS_AND_BREAKS = [*range(0x09, 0x0E), 0x85, 0x2028, 0x2029]
+WHITE_SPACE = "".join(map(chr, _SPACES + _TABS_AND_BREAKS))
 
 
 def as_column(column: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil.operators.dedup import dedup_invoices
@@ -23,7 +23,7 @@ def compare_runs(old_invoices: DataFrame, new_invoices: DataFrame) -> DataFrame:
         *(F.max(F.when(F.col("run") == run, F.struct("is_open", *MATCH_BLOCK))).alias(run) for run in runs)
     )
 
-    def status(run: str):
+    def status(run: str) -> Column:
         return F.when(F.col(run).isNull(), "absent").when(F.col(run)["is_open"], "open").otherwise("matched")
 
     return states.where(~F.col("old").eqNullSafe(F.col("new"))).select(

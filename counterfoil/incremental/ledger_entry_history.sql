@@ -3,7 +3,8 @@ WITH changes AS (
 ), versions AS (
     SELECT entry_id, row_number() OVER (PARTITION BY entry_id ORDER BY changed_at, change_id) AS version_no,
            change_type, changed_at AS valid_from,
-           CASE change_type WHEN 'upsert' THEN [date, particulars, supplier, invoice_number, gstin, value, gross_total] END AS texts
+           CASE change_type WHEN 'upsert'
+                THEN [date, particulars, supplier, invoice_number, gstin, value, gross_total] END AS texts
     FROM changes
     UNION ALL
     SELECT entry_id, 0, 'original', NULL, [date, particulars, supplier, invoice_number, gstin, value, gross_total]

@@ -1,15 +1,26 @@
 """The current version of each portal invoice, beside the one that was first reported."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterfoil.operators.staging import clean_portal
+from counterfoil.operators.dedup import dedup_ledger
+from counterfoil.operators.frames import keep_greatest
+from counterfoil.operators.joins import lookup
+from counterfoil.operators.matching import matched_pairs
+from counterfoil.operators.staging import clean_ledger, clean_portal, stack_feeds
+from counterfoil.schemas import INVOICE_VERSION
 from counterfoil.sources.batches import by_year
-from counterfoil.sources.tables import read_lines
+from counterfoil.sources.tables import read_feeds, read_lines
 from counterfoil.storage.keyed import KeyedTable
+from counterfoil.storage.scratch import materialize
 from counterfoil.storage.tables import Warehouse
 
 _KEY = ("gstin", "number")
+_RECENCY = ("received_at", "line_id")
+
+
+def _version() -> Column:
+    return F.struct(*_RECENCY, "invoice_date", "total")
 
 
 def _first_and_latest(versions: DataFrame) -> DataFrame:
@@ -28,8 +39,7 @@ class PortalInvoices:
 
     def merge(self, lines: DataFrame) -> None:
         """Insert or update from a batch of raw portal lines."""
-        version = F.struct("received_at", "line_id", "invoice_date", "total")
-        self._table.merge(clean_portal(lines).select(*_KEY, version.alias("first"), version.alias("latest")))
+        self._table.merge(clean_portal(lines).select(*_KEY, _version().alias("first"), _version().alias("latest")))
 
     def read(self) -> DataFrame:
         """Each invoice's latest line, its first date and total, and whether it was ``amended`` in between."""
@@ -51,3 +61,30 @@ def upsert_portal_invoices(spark: SparkSession, data_dir: str, out_dir: str | No
     for batch in [batch for _, batch in by_year(lines)] or [lines]:
         invoices.merge(batch)
     return invoices.read()
+
+
+def booked_versions(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ledger invoice that matches some version of an amended portal invoice, and what has changed since."""
+    numbered = clean_portal(lines).where(F.col("number") != "").select(*INVOICE_VERSION, *_RECENCY)
+    versions = materialize(keep_greatest(numbered, INVOICE_VERSION, _RECENCY))
+    histories = versions.groupBy(*_KEY).agg(F.count("*").alias("version_count"), F.max(_version()).alias("latest"))
+    amended = lookup(versions, histories.where(F.col("version_count") > 1), _KEY, "inner")
+    booked = dedup_ledger(clean_ledger(entries))
+    pairs = matched_pairs(materialize(stack_feeds(booked, amended, *INVOICE_VERSION, "version_count", "latest")))
+    latest = F.col("portal_latest")
+    return pairs.select(
+        "entry_id",
+        "line_id",
+        "gstin",
+        F.col("portal_number").alias("number"),
+        F.col("portal_version_count").alias("version_count"),
+        latest["line_id"].alias("current_line_id"),
+        F.datediff(latest["invoice_date"], "invoice_date").cast("bigint").alias("day_change"),
+        (latest["total"] - F.col("total")).alias("total_change"),
+        F.when(latest["line_id"] == F.col("line_id"), "current").otherwise("outdated").alias("status"),
+    )
+
+
+def amendment_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for amended invoices whether the ledger has the current version; the reports only see one of them."""
+    return booked_versions(*read_feeds(spark, data_dir))

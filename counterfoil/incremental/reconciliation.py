@@ -14,7 +14,7 @@ from counterfoil.operators.matching import has_ledger_side, match_invoices, memb
 from counterfoil.operators.staging import clean_ledger, clean_portal, in_ledger, stack_feeds
 from counterfoil.schemas import MATCH_BLOCK
 from counterfoil.storage.keyed import KeyedTable
-from counterfoil.storage.scratch import materialize
+from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 _KEY = ["feed", "invoice_number"]
@@ -48,6 +48,7 @@ class StoredReconciliation:
         """The stored reconciliation, with the nine report columns."""
         return project_detail(self.table.read())
 
+    @scratch_scope()
     def apply_batch(self, entries: DataFrame, lines: DataFrame) -> None:
         """Take in newly received raw rows of both feeds. Rows that were taken in before change nothing."""
         new_names = materialize(supplier_names(entries))

@@ -1,5 +1,6 @@
 WITH ends AS (
-    SELECT gstin, number, first(c ORDER BY received_at, line_id) AS oldest, last(c ORDER BY received_at, line_id) AS newest
+    SELECT gstin, number, first(c ORDER BY received_at, line_id) AS oldest,
+           last(c ORDER BY received_at, line_id) AS newest
     FROM clean_portal_lines c GROUP BY gstin, number
 )
 SELECT gstin, number, newest.line_id, newest.invoice_date, newest.total,

@@ -13,7 +13,7 @@ from counterfoil.sources.batches import by_year
 from counterfoil.sources.exports import LEDGER_EXTENSION, list_exports
 from counterfoil.sources.tables import read_table
 from counterfoil.storage import files
-from counterfoil.storage.scratch import materialize
+from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 MANIFEST_SCHEMA = "file_path string, batch_year bigint, status string, row_count bigint"
@@ -38,6 +38,7 @@ class WorkbookLoader:
         """One row per file done: the year of its batch, whether it could be read, and the rows that it gave."""
         return self._manifest.read(if_unwritten=MANIFEST_SCHEMA)
 
+    @scratch_scope()
     def load(self, batch_year: int | None = None) -> None:
         """Load the folder's workbooks that aren't in the manifest, noting them under this or the current year."""
         self._finish_claim()

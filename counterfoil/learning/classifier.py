@@ -35,8 +35,8 @@ def with_score(rows: DataFrame, features: Sequence[str], model_dir: str) -> Data
 
 
 def measure_quality(scored: DataFrame) -> DataFrame:
-    """One row on the scored rows whose ``label`` is known: their numbers, the area under the ROC curve, the Brier score."""
-    judged = scored.where(F.col("label").isNotNull()).select("score", "label", F.col("label").cast("double").alias("truth"))
+    """How the scores fare where the ``label`` is known: the area under the ROC curve, and the Brier score."""
+    judged = scored.where(F.col("label").isNotNull()).withColumn("truth", F.col("label").cast("double"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="truth")
     area = evaluator.evaluate(judged) if all(label_counts(judged)) else None
     return judged.agg(

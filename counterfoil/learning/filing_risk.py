@@ -85,7 +85,7 @@ class FilingRiskModel:
         return scored.select(*entries.columns, "score")
 
     def _base_rate(self) -> tuple[float, bool]:
-        """The smoothed overdue share of all entries, one half if there were none, and whether both outcomes occurred."""
+        """The smoothed overdue share, which is one half without entries, and whether both outcomes occurred."""
         entries, overdue = self._outcomes.read().agg(F.sum("layout_entries"), F.sum("layout_overdue")).first()
         entries, overdue = entries or 0, overdue or 0
         return (overdue + 1) / (entries + 2), 0 < overdue < entries
@@ -119,5 +119,5 @@ def score_new_entries(clean_rows: DataFrame, cutoff: date, warehouse: Warehouse)
 def learned_filing_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Give each recently booked entry its risk of not reaching the portal in sixty days, so that payment can be held."""
+    """Give each recent entry its risk of not reaching the portal in sixty days, so that payment can be held."""
     return score_new_entries(clean_feeds(*read_feeds(spark, data_dir)), cutoff, Warehouse(spark, out_dir))

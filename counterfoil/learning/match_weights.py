@@ -8,7 +8,7 @@ formed: a supplier with a million invoices a month would have a million million.
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import product
+from itertools import compress, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def count_patterns(invoices: DataFrame) -> dict[Pattern, int]:
     inclusion and exclusion turn "at least these" into "exactly these".
     """
     patterns = list(product((True, False), repeat=len(FLAGS)))
-    choices = [["gstin", "month", *(field for field, same in zip(FLAGS.values(), pattern) if same)] for pattern in patterns]
+    choices = [["gstin", "month", *compress(FLAGS.values(), pattern)] for pattern in patterns]
     cells = (
         invoices.withColumn("month", month_number("invoice_date"))
         .groupingSets(choices, *choices[0])

@@ -15,6 +15,7 @@ from counterfoil.functions.numbers import number_layout, numbers_match, strip_le
 from counterfoil.functions.text import ascii_lower, is_missing
 from counterfoil.learning.pair_matcher import with_both_sides
 from counterfoil.operators.assignment import greedy_assignment
+from counterfoil.operators.frames import spread
 from counterfoil.operators.joins import lookup, tiled_join
 from counterfoil.operators.matching import open_invoices, sides
 from counterfoil.operators.staging import clean_feeds, in_ledger, in_portal
@@ -77,7 +78,8 @@ def rewrite_between(portal_number: str, ledger_number: str) -> Column:
 
 def apply_rewrite(rewrite: str, portal_number: str) -> Column:
     """The ledger number that a rewrite makes of a portal number."""
-    return F.aggregate(_spellings(portal_number), F.col(rewrite), lambda text, way: F.replace(text, way["name"], way["text"]))
+    spellings = _spellings(portal_number)
+    return F.aggregate(spellings, F.col(rewrite), lambda text, way: F.replace(text, way["name"], way["text"]))
 
 
 def number_pairs(invoices: DataFrame, reviewed: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ def number_pairs(invoices: DataFrame, reviewed: DataFrame) -> DataFrame:
     )
     verdicts = reviewed.withColumnRenamed("portal_gstin", "gstin").where(F.col("same_invoice").isNotNull())
     votes = alone.union(verdicts.select(*_NUMBER_PAIR, F.when(F.col("same_invoice"), 1.0).otherwise(-1.0)))
-    rewritten = ~is_missing("ledger_number") & ~is_missing("portal_number") & (F.col("ledger_number") != F.col("portal_number"))
+    ours, theirs = F.col("ledger_number"), F.col("portal_number")
+    rewritten = ~is_missing(ours) & ~is_missing(theirs) & (ours != theirs)
     tallies = votes.where(rewritten).groupBy(*_NUMBER_PAIR).agg(F.sum("vote").alias("votes"))
     return tallies.where(F.col("votes") != 0).select(*_NUMBER_PAIR, (F.col("votes") > 0).alias("same_invoice"))
 
@@ -125,34 +128,40 @@ def learn_habits(examples: DataFrame) -> DataFrame:
     )
 
 
-def match_by_habits(unmatched: DataFrame, habits: DataFrame, examples: DataFrame) -> DataFrame:
-    """Pair open invoices one to one where a habit explains the numbers and no fixed rule does.
-
-    The date or the total must agree as well, and a verdict against the two numbers is respected.
-    Pairs that agree in both come first, then those with the surer habit.
-    """
+def _predicted_pairs(unmatched: DataFrame, habits: DataFrame) -> DataFrame:
+    """Open invoices whose numbers a habit links and no fixed rule does, with an equal date or an equal total."""
 
     def with_witness(rows: DataFrame, feed: str) -> DataFrame:
         facts = (F.col(f"{feed}_{name}").cast("string") for name in ("invoice_date", "total"))
         return rows.withColumn("witness", F.explode(F.array(*facts)))
 
     ledger, portal = sides(unmatched, ["gstin"])
-    predicted = (
-        lookup(portal.withColumn("layout", number_layout("portal_number")), habits, ["gstin", "layout"], "inner")
-        .withColumn("ledger_number", apply_rewrite("rewrite", "portal_number"))
-    )
-    predicted = materialize(predicted).where(~F.coalesce(numbers_match("ledger_number", "portal_number"), F.lit(False)))
-    pairs = tiled_join(with_witness(ledger, "ledger"), with_witness(predicted, "portal"), ["gstin", "ledger_number", "witness"])
+    laid_out = portal.withColumn("layout", number_layout("portal_number"))
+    applicable = spread(lookup(laid_out, habits, ["gstin", "layout"], "inner"), "line_id")
+    predicted = materialize(applicable.withColumn("ledger_number", apply_rewrite("rewrite", "portal_number")))
+    keys = ["gstin", "ledger_number", "witness"]
+    pairs = tiled_join(with_witness(ledger, "ledger"), with_witness(predicted, "portal"), keys)
+    return pairs.where(~F.coalesce(numbers_match("ledger_number", "portal_number"), F.lit(False)))
+
+
+def match_by_habits(unmatched: DataFrame, habits: DataFrame, examples: DataFrame) -> DataFrame:
+    """Pair open invoices one to one where a habit explains the numbers and no fixed rule does.
+
+    The date or the total must agree as well, and a verdict against the two numbers is respected.
+    Pairs that agree in both come first, then those with the surer habit.
+    """
+    refused = examples.where(~F.col("same_invoice"))
     gaps = {
         "day_gap": F.datediff("ledger_invoice_date", "portal_invoice_date").cast("bigint"),
         "amount_gap": F.col("ledger_total") - F.col("portal_total"),
     }
     candidates = materialize(
-        lookup(pairs, examples.where(~F.col("same_invoice")), _NUMBER_PAIR, "left_anti")
+        lookup(_predicted_pairs(unmatched, habits), refused, _NUMBER_PAIR, "left_anti")
         .withColumns(gaps)
         .groupBy("entry_id", "line_id", *_NUMBER_PAIR, *gaps)
         .agg(F.max(F.struct("confidence", "sightings", "rewrite")).alias("habit"))
-        .withColumns({"inexact": (F.col("day_gap") != 0) | (F.col("amount_gap") != 0), "doubt": 1 - F.col("habit.confidence")})
+        .withColumn("inexact", (F.col("day_gap") != 0) | (F.col("amount_gap") != 0))
+        .withColumn("doubt", 1 - F.col("habit.confidence"))
     )
     return greedy_assignment(candidates, ["gstin"], ["inexact", "doubt"]).select(
         "entry_id", "line_id", *_NUMBER_PAIR, "habit.rewrite", "habit.sightings", "habit.confidence", *gaps
@@ -160,7 +169,7 @@ def match_by_habits(unmatched: DataFrame, habits: DataFrame, examples: DataFrame
 
 
 def learned_number_rewrites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store how clerks tend to retype each supplier's numbers, and match the open invoices that those habits explain."""
+    """Learn how clerks retype each supplier's numbers, and match the open invoices that those habits explain."""
     invoices = load_invoices(spark, data_dir)
     reviewed = with_both_sides(read_table(spark, data_dir, "pair_reviews"), clean_feeds(*read_feeds(spark, data_dir)))
     examples = materialize(number_pairs(invoices, reviewed))

@@ -1,11 +1,14 @@
 """Sorting suppliers into kinds by how completely and how late they report."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil.plans.feeds import load_invoices
+from counterfoil.session import side_by_side
 from counterfoil.storage.scratch import materialize
 from counterfoil.storage.tables import Warehouse
 from counterfoil.suppliers.filing import score_suppliers
@@ -17,7 +20,9 @@ MIN_LEDGER_INVOICES = 5
 FULLY_LATE_DAYS = 90
 
 COORDINATES = ("match_rate", "lateness")
-_SEED = 7
+
+# K-means can settle in a poor local optimum, so the best of a few starts is kept.
+_SEEDS = (1, 2, 3)
 
 
 def supplier_points(scorecard: DataFrame) -> DataFrame:
@@ -34,7 +39,9 @@ def _centres(points: DataFrame, segments: int) -> list[tuple[float, ...]]:
     if len(few) <= segments:
         return list(map(tuple, few))
     vectors = VectorAssembler(inputCols=list(COORDINATES), outputCol="features").transform(spots)
-    model = KMeans(k=segments, weightCol="suppliers", seed=_SEED, initSteps=4, maxIter=50, tol=1e-3).fit(vectors)
+    kmeans = partial(KMeans, k=segments, weightCol="suppliers", initSteps=4, maxIter=50, tol=1e-3)
+    models = side_by_side(points.sparkSession, [partial(kmeans(seed=seed).fit, vectors) for seed in _SEEDS])
+    model = min(models, key=lambda model: model.summary.trainingCost)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 
@@ -48,7 +55,7 @@ def with_segments(points: DataFrame, segments: int) -> DataFrame:
 
 
 def supplier_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: int = 4) -> DataFrame:
-    """Group suppliers with like reporting habits, and store each group's mean and size, so that each gets its own follow-up."""
+    """Group suppliers with like reporting habits, so that each group can get its own kind of follow-up."""
     points = supplier_points(score_suppliers(load_invoices(spark, data_dir, "received_at")))
     segmented = with_segments(points, segments)
     means = [F.avg(name).alias(name) for name in COORDINATES]

@@ -27,10 +27,8 @@ Pair = tuple[int, int]
 
 def with_clusters(pairs: DataFrame) -> DataFrame:
     """Add ``cluster``, which is equal for pairs that are connected through shared invoices."""
-    nodes = [F.struct(F.lit(side).alias("side"), F.col(end).alias("id")) for side, end in enumerate(ENDS)]
-    components = connected_components(pairs.select(nodes[0].alias("a"), nodes[1].alias("b")))
-    clusters = components.where(F.col("node.side") == 0).select(F.col("node.id"), "component")
-    return lookup(pairs, clusters.toDF("entry_id", "cluster"), ["entry_id"])
+    linked = pairs.withColumns({"a": F.concat(F.lit("e"), "entry_id"), "b": F.concat(F.lit("l"), "line_id")})
+    return lookup(linked, connected_components(linked).toDF("a", "cluster"), ["a"]).drop("a", "b")
 
 
 def with_degrees(pairs: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def greedy_assignment(candidates: DataFrame, group: Sequence[str], order: Sequen
     wherever it is. Then the earliest candidates left in each group are walked by a task.
     """
     order = [*order, *ENDS]
-    portion = settings.GROUP_ROWS.of(candidates.sparkSession)
+    portion = settings.TASK_LINKS.of(candidates.sparkSession)
     remaining, accepted = candidates.select(*dict.fromkeys([*group, *order])), []
     while True:
         first_of_entry, first_of_line = (keep_least(remaining.select(order), [end], order) for end in ENDS)
@@ -163,7 +161,7 @@ def maximum_assignment(candidates: DataFrame, group: Sequence[str]) -> DataFrame
     are small after that are solved in tasks. Large ones are split into their connected clusters,
     and a cluster that is still too large is solved with joins.
     """
-    portion = settings.GROUP_ROWS.of(candidates.sparkSession)
+    portion = settings.TASK_LINKS.of(candidates.sparkSession)
     only_choice = with_degrees(candidates).where(F.least("entry_id_pairs", "line_id_pairs") == 1).select(*ENDS)
     forced = materialize(keep_least(keep_least(only_choice, ["entry_id"]), ["line_id"]))
 

@@ -3,14 +3,18 @@
 In each pass every node merges into the first of its neighbours and itself. The order alternates
 between the nodes' own, which collapses a star around its least node at once, and a hashed one,
 which shortens any chain by a constant factor. So the passes grow with the logarithm of the largest
-component, and each pass only handles the components that are still unfinished.
+component, and each pass only handles the components that are still unfinished. Once the links left
+are counted to be few, one task finishes them.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterfoil import settings
+from counterfoil.operators.frames import map_partition_rows
 from counterfoil.operators.joins import lookup
 from counterfoil.storage.scratch import materialize
 
@@ -20,7 +24,7 @@ def _merge_targets(links: DataFrame, step: int) -> DataFrame:
         F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ("ab", "ba"))))
     )
 
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         rank = F.xxhash64(F.lit(step), name) if step % 2 else F.lit(0)
         return F.struct(rank.alias("rank"), F.col(name).alias("id"))
 
@@ -33,16 +37,28 @@ def _renamed(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
+def _finish(links: Iterator[dict]) -> Iterator[tuple]:
+    """Merge the groups at the two ends of each link, the smaller into the larger."""
+    groups = {}
+    for link in links:
+        smaller, larger = sorted((groups.setdefault(node, [node]) for node in link.values()), key=len)
+        if smaller is not larger:
+            larger.extend(smaller)
+            groups.update(dict.fromkeys(smaller, larger))
+    return ((node, group[0]) for node, group in groups.items())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links ``a`` to ``b``: each linked ``node`` and its ``component``, named after one of its nodes."""
+    """From links ``a`` to ``b``, numbers or texts: each linked ``node`` and its ``component``, named after a node."""
+    few, kind = settings.TASK_LINKS.of(links.sparkSession), dict(links.dtypes)["a"]
     links, merges = materialize(links.select("a", "b")), []
     for step in count():
         merges.append(materialize(_merge_targets(links, step)))
         moved = _renamed(_renamed(links, "a", merges[-1]), "b", merges[-1]).where(F.col("a") != F.col("b"))
         links = materialize(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if links.isEmpty():
+        if links.count() <= few:
             break
-    components = merges.pop()
+    components = map_partition_rows(links.coalesce(1), _finish, f"node {kind}, component {kind}")
     for earlier in reversed(merges):
         components = materialize(_renamed(earlier, "component", components))
     return components

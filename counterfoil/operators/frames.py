@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import counterfoil
+from counterfoil import settings
 
 _ROWS_PER_BATCH = 10_000
 
@@ -31,6 +32,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions before a step that does much work per row.
+
+    Adaptive execution sizes tasks by their input bytes, and would give such a step far too few.
+    """
+    return rows.repartition(settings.SHUFFLE_PARTITIONS.of(rows.sparkSession), *by)
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to derive.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil import settings
-from counterfoil.operators.frames import keep_least, union_all
+from counterfoil.operators.frames import keep_least, spread, union_all
 from counterfoil.storage.scratch import materialize
 
 SEARCH_KEY = "search_key"
@@ -34,11 +34,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     Adaptive execution only splits a skewed partition if both sides come straight from a shuffle and
     nothing after the join relies on its partitioning. A table just aggregated by the key fails that
-    test, and so the hot key would stay in one task. Packing the key into a struct restores both
-    conditions.
+    test, and so the hot key would stay in one task. Joining on the key's hash as well restores both
+    conditions, and gives the sort a number to go by in place of text.
     """
-    key = F.struct(*on)
-    return rows.withColumn("_key", key).join(table.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
+    twins = {name: f"_table_{name}" for name in on}
+    rows = rows.withColumn("_hash", F.xxhash64(*on))
+    # An int and a bigint of the same value hash differently.
+    alike = [F.col(name).cast(rows.schema[name].dataType) for name in on]
+    table = table.withColumn("_table_hash", F.xxhash64(*alike)).withColumnsRenamed(twins)
+    equal = [F.col("_hash") == F.col("_table_hash"), *(F.equal_null(name, twin) for name, twin in twins.items())]
+    return rows.join(table, equal, how).drop("_hash", "_table_hash", *twins.values())
 
 
 def large_groups(frames: Sequence[DataFrame], keys: Sequence[str], limit: int) -> DataFrame | None:
@@ -86,7 +91,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         own = F.pmod(F.xxhash64(*rows.columns), strips(side)).alias(f"_strip_{side}")
         every_other = F.explode(F.sequence(F.lit(0), strips(1 - side) - 1)).alias(f"_strip_{1 - side}")
         placed = lookup(rows, large, on).select(*rows.columns, own, every_other)
-        return placed.repartition(tasks, *on, "_strip_0", "_strip_1")
+        return spread(placed, *on, "_strip_0", "_strip_1")
 
     tiles = tiled(left, 0).join(tiled(right, 1).hint("merge"), [*on, "_strip_0", "_strip_1"])
     return tiles.drop("_strip_0", "_strip_1")
@@ -167,9 +172,7 @@ class BlockedJoin:
         return joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()}).drop(*twins.values())
 
     def _keyed(self, left: DataFrame, right: DataFrame) -> list[DataFrame]:
-        tasks = settings.SHUFFLE_PARTITIONS.of(left.sparkSession)
-        spread = [side.repartition(tasks, *side.columns) for side in (left, right)]
-        return [materialize(side) for side in self.index(*spread, self.block)]
+        return [materialize(side) for side in self.index(left, right, self.block)]
 
     def _searched(self, left: DataFrame, right: DataFrame) -> DataFrame:
         candidates = tiled_join(*self._keyed(left, right), self._search_keys)

@@ -16,7 +16,7 @@ from counterfoil.functions.numbers import (
     strip_leading_zeros,
     unpadded_segment,
 )
-from counterfoil.operators.frames import keep_least, union_all
+from counterfoil.operators.frames import keep_least, spread, union_all
 from counterfoil.operators.joins import SEARCH_KEY, lookup
 from counterfoil.storage.scratch import materialize
 
@@ -72,7 +72,7 @@ def _containment_keys(ledger: DataFrame, portal: DataFrame, block: Sequence[str]
         lambda start: F.substr("ledger_number", start, "length"),
     )
     cuts = (
-        lookup(ledger, lengths, block, "inner")
+        spread(lookup(ledger, lengths, block, "inner"), *ledger.columns)
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("ledger_number"))
     )
@@ -84,20 +84,21 @@ def _containment_keys(ledger: DataFrame, portal: DataFrame, block: Sequence[str]
     return ledger_keys, rarest.where(F.col("holders") > 0).drop("run", "holders")
 
 
-def edit_index(
-    ledger: DataFrame, portal: DataFrame, block: Sequence[str], max_edits: int
-) -> tuple[DataFrame, DataFrame]:
-    """Keys that two numbers share whenever they are at most ``max_edits`` apart.
+def with_edit_keys(rows: DataFrame, column: str, max_edits: int) -> DataFrame:
+    """Keys that two texts share whenever they are at most ``max_edits`` apart.
 
-    Such numbers become equal once up to that many characters are deleted from each.
+    Such texts become equal once up to that many characters are deleted from each.
     """
+    variants = spread(rows, *rows.columns).withColumns({"text": F.col(column), "cut": F.lit(1)})
+    for _ in range(max_edits):
+        # Cuts go left to right, so that each set of places is tried once. Past the end cuts nothing.
+        variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("text") + 1)))
+        variants = variants.withColumn("text", F.overlay("text", F.lit(""), "cut", 1))
+    return variants.select(*rows.columns, _key("shortened", "text").alias(SEARCH_KEY)).distinct()
 
-    def shortened(rows: DataFrame, number: str) -> DataFrame:
-        variants = rows.withColumns({"text": F.col(number), "cut": F.lit(1)})
-        for _ in range(max_edits):
-            # Cuts go left to right, so that each set of places is tried once. Past the end cuts nothing.
-            variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("text") + 1)))
-            variants = variants.withColumn("text", F.overlay("text", F.lit(""), "cut", 1))
-        return variants.select(*rows.columns, _key("shortened", "text").alias(SEARCH_KEY)).distinct()
 
-    return shortened(ledger, "ledger_number"), shortened(portal, "portal_number")
+def edit_index(
+    ledger: DataFrame, portal: DataFrame, block: Sequence[str], max_edits: int
+) -> tuple[DataFrame, DataFrame]:
+    """The edit keys of both sides' numbers. They don't depend on what else is in the block."""
+    return with_edit_keys(ledger, "ledger_number", max_edits), with_edit_keys(portal, "portal_number", max_edits)

@@ -13,5 +13,6 @@ WITH numbers AS (
            starts_with(t, nullif(regexp_extract(g, '[0-9]+'), '')) AS by_digit_prefix
     FROM numbers
 )
-SELECT *, coalesce(by_unpadded OR by_first_segment OR by_last_segment OR by_contains OR by_digit_prefix, false) AS is_match
+SELECT *,
+       coalesce(by_unpadded OR by_first_segment OR by_last_segment OR by_contains OR by_digit_prefix, false) AS is_match
 FROM verdicts

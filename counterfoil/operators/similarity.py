@@ -39,14 +39,12 @@ def _split(entries: DataFrame, depth: int, threshold: float) -> DataFrame:
     A place past the end stands for there being no further shared token, which short sets need.
     """
     last = F.least(_spare(threshold) + depth, F.size("tokens") + 1)
-    return (
-        entries.withColumn("place", F.explode(F.sequence(F.least(F.col("place") + 1, last), last)))
-        .withColumn("bucket", F.xxhash64("bucket", F.try_element_at("tokens", "place")))
-    )
+    moved = entries.withColumn("place", F.explode(F.sequence(F.least(F.col("place") + 1, last), last)))
+    return moved.withColumn("bucket", F.xxhash64("bucket", F.try_element_at("tokens", "place")))
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """From rows of ``id`` and distinct ``tokens``: the lesser id, the greater and the similarity of each similar pair."""
+    """From rows of ``id`` and distinct ``tokens``: each similar pair's lesser id, greater id and similarity."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     limit = settings.BLOCK_ROWS.of(sets.sparkSession)

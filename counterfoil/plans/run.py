@@ -27,7 +27,7 @@ from counterfoil.session import side_by_side
 from counterfoil.sinks.reports import ALL_INVOICES, REPORTS, Report, read_report, write_reports
 from counterfoil.sources.archive import restore_feed
 from counterfoil.sources.tables import read_feeds
-from counterfoil.storage.scratch import materialize
+from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -156,7 +156,8 @@ class Run:
     @contextmanager
     def _step(self, name: str) -> Iterator[None]:
         try:
-            yield
+            with scratch_scope():
+                yield
         except Exception as error:
             log.error("run %s: %s failed", self.run_id, name)
             raise StepFailed(f"run {self.run_id} failed at {name}: {error}") from error

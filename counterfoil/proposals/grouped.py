@@ -15,7 +15,7 @@ _SUPPLIER_DAY = ("gstin", "invoice_date")
 
 
 def propose_splits(open_invoices: DataFrame) -> DataFrame:
-    """The ledger invoices, such as ``7/A`` and ``7/B``, that together make up the portal invoice named by their stem."""
+    """The ledger invoices, such as ``7/A`` and ``7/B``, that add up to the portal invoice named by their stem."""
     ledger, portal = sides(open_invoices, _SUPPLIER_DAY)
     parts = ledger.withColumn("stem", F.regexp_extract("ledger_number", r"(?s)\A(.*)/", 1)).where(F.col("stem") != "")
     group = [*_SUPPLIER_DAY, "stem"]

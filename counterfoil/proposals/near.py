@@ -5,7 +5,7 @@ These are proposals. One portal invoice may be proposed for several ledger invoi
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from counterfoil.functions.dates import month_start
@@ -19,8 +19,16 @@ from counterfoil.operators.staging import in_portal
 from counterfoil.plans.feeds import load_open_invoices
 from counterfoil.schemas import LEDGER, MATCH_BLOCK
 
+# How far apart two invoices may be by default: with matching numbers, and with a mistyped one.
+MAX_DAYS_OFF = 7
+MAX_AMOUNT_OFF = 5
+MAX_DAYS_OFF_IF_MISTYPED = 31
+MAX_EDITS = 2
 
-def propose_within_tolerance(open_invoices: DataFrame, max_days: int, max_amount: float) -> DataFrame:
+
+def propose_within_tolerance(
+    open_invoices: DataFrame, max_days: int = MAX_DAYS_OFF, max_amount: float = MAX_AMOUNT_OFF
+) -> DataFrame:
     """For each ledger invoice, the closest portal invoice with a matching number: by amount, then by date."""
     gaps = [F.abs("amount_gap").alias("amount_off"), F.abs("day_gap").alias("days_off")]
     best = F.min(F.struct(*gaps, "line_id", "amount_gap", "day_gap"))
@@ -32,12 +40,16 @@ def propose_within_tolerance(open_invoices: DataFrame, max_days: int, max_amount
     )
 
 
-def tolerance_matches(spark: SparkSession, data_dir: str, max_days: int = 7, max_amount: float = 5) -> DataFrame:
+def tolerance_matches(
+    spark: SparkSession, data_dir: str, max_days: int = MAX_DAYS_OFF, max_amount: float = MAX_AMOUNT_OFF
+) -> DataFrame:
     """Propose counterparts for open ledger invoices that were booked a few days or a few units off."""
     return propose_within_tolerance(load_open_invoices(spark, data_dir), max_days, max_amount)
 
 
-def propose_mistyped(open_invoices: DataFrame, max_days: int, max_edits: int) -> DataFrame:
+def propose_mistyped(
+    open_invoices: DataFrame, max_days: int = MAX_DAYS_OFF_IF_MISTYPED, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """For each ledger invoice, the portal invoice of equal supplier and total whose folded number is most alike."""
     folded = open_invoices.withColumn("number", fold_or_null("number")).dropna(subset=["number"])
     ledger, portal = sides(folded, ["gstin", "total"])
@@ -60,8 +72,10 @@ def propose_mistyped(open_invoices: DataFrame, max_days: int, max_edits: int) ->
     )
 
 
-def mistyped_number_matches(spark: SparkSession, data_dir: str, max_days: int = 31, max_edits: int = 2) -> DataFrame:
-    """Propose counterparts for open ledger invoices whose number has other punctuation, case or a slip of the finger."""
+def mistyped_number_matches(
+    spark: SparkSession, data_dir: str, max_days: int = MAX_DAYS_OFF_IF_MISTYPED, max_edits: int = MAX_EDITS
+) -> DataFrame:
+    """Propose counterparts for open ledger invoices whose number differs in punctuation, in case or by a slip."""
     return propose_mistyped(load_open_invoices(spark, data_dir), max_days, max_edits)
 
 
@@ -95,7 +109,7 @@ def propose_nearest_date(open_invoices: DataFrame) -> DataFrame:
     day = F.col("invoice_date")
     offer = F.when(F.col("line_id").isNotNull(), F.struct(day.alias("day"), "line_id"))
 
-    def nearest(direction):
+    def nearest(direction: Column) -> Column:
         passed = Window.partitionBy("gstin", "total").orderBy(direction).rowsBetween(Window.unboundedPreceding, 0)
         found = F.last(offer, ignorenulls=True).over(passed)
         return F.when(found.isNotNull(), F.struct(F.abs(F.datediff(day, found["day"])), found.alias("offer")))
@@ -110,5 +124,5 @@ def propose_nearest_date(open_invoices: DataFrame) -> DataFrame:
 
 
 def nearest_date_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point each open ledger invoice to its supplier's open portal invoice of the same amount that is closest in time."""
+    """Point each open ledger invoice to its supplier's nearest open portal invoice of the same amount."""
     return propose_nearest_date(load_open_invoices(spark, data_dir))

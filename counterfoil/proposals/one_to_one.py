@@ -18,6 +18,7 @@ from counterfoil.operators.matching import matched_pairs, near_pairs
 from counterfoil.operators.sequences import with_running_totals
 from counterfoil.operators.staging import in_ledger, in_portal
 from counterfoil.plans.feeds import load_invoices
+from counterfoil.proposals.near import MAX_AMOUNT_OFF, MAX_DAYS_OFF
 from counterfoil.schemas import MATCH_BLOCK
 from counterfoil.storage.scratch import materialize
 from counterfoil.storage.tables import Warehouse
@@ -122,7 +123,11 @@ def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maximum_matching(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_days: int = 7, max_amount: float = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_days: int = MAX_DAYS_OFF,
+    max_amount: float = MAX_AMOUNT_OFF,
 ) -> DataFrame:
     """Store as many one-to-one pairs as the tolerances allow, and show per supplier what no pairing can cover."""
     invoices = load_invoices(spark, data_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from counterfoil import settings
-from counterfoil.operators.frames import flat_map_rows, union_all
+from counterfoil.operators.frames import flat_map_rows, spread, union_all
 from counterfoil.operators.joins import lookup
 from counterfoil.operators.staging import other_feed
 from counterfoil.plans.feeds import load_open_invoices
@@ -23,9 +23,10 @@ from counterfoil.storage.scratch import materialize
 # The invoices of one feed, supplier and day all draw on the same parts.
 _DAY = ["feed", "gstin", "invoice_date"]
 
-# One class, then roughly doubling primes. Two and five are left out because amounts tend to be round.
+# One class, then roughly doubling primes. Two and five are left out because amounts tend to end in zeros.
 _MODULI = [1, 3, 7, 13, 31, 61, 127, 251, 509, 1021, 2039, 4093, 8191, 16381, 32749, 65521, 131071, 262139, 524287]
 
+# What a task knows about each amount: itself, how many invoices have it, and the days to the nearest of them.
 _AMOUNT, _COPIES, _DISTANCE = range(3)
 
 
@@ -67,7 +68,7 @@ def _search_tile(day: dict, remainders: list[int], classes: list[list], goals: l
     by_sum = np.argsort(head_sums)
     head_sums = head_sums[by_sum]
 
-    for total, goal in goals:
+    for goal, total in goals:
         starts, ends = (np.searchsorted(head_sums, goal - last[:, _AMOUNT], side) for side in ("left", "right"))
         hits = ends - starts
         if not hits.any():
@@ -80,45 +81,66 @@ def _search_tile(day: dict, remainders: list[int], classes: list[list], goals: l
             yield day, total, abs(total - goal), int(distances[best]), amounts[best].tolist(), len(found)
 
 
+def _attainable(goals: DataFrame, amounts: DataFrame, part_count: int) -> DataFrame:
+    """The goals in the range that so many parts can reach, each with its day's ``amount_count``."""
+    days = amounts.groupBy(*_DAY).agg(
+        F.count("*").alias("amount_count"),
+        F.sum("copies").alias("parts"),
+        (part_count * F.min("amount")).alias("least"),
+        (part_count * F.max("amount")).alias("most"),
+    )
+    in_range = (F.col("parts") >= part_count) & F.col("goal").between(F.col("least"), F.col("most"))
+    return lookup(goals, days, _DAY, "inner").where(in_range).select(*goals.columns, "amount_count")
+
+
+def _moduli(goals: DataFrame, part_count: int) -> DataFrame:
+    """Per day, the least ``modulus`` that keeps a tile's goals, and its sums of all parts but one, within a task."""
+    group_rows = settings.GROUP_ROWS.of(goals.sparkSession)
+    class_size = min(settings.TILE_ROWS.of(goals.sparkSession) ** (2 / (part_count - 1)), group_rows)
+    classes = F.greatest(F.max("amount_count") / class_size, F.count("*") / group_rows).alias("classes")
+    large_enough = F.filter(F.lit(_MODULI), lambda modulus: modulus >= F.col("classes"))
+    modulus = F.coalesce(F.array_min(large_enough), F.lit(_MODULI[-1])).alias("modulus")
+    return goals.groupBy(*_DAY).agg(classes).select(*_DAY, modulus)
+
+
+def _in_classes(rows: DataFrame, moduli: DataFrame, *fields: str) -> DataFrame:
+    """Gather each day's rows by the ``remainder`` of their first field, as lists of their fields."""
+    return (
+        lookup(rows, moduli, _DAY, "inner")
+        .groupBy(*_DAY, "modulus", F.pmod(fields[0], "modulus").alias("remainder"))
+        .agg(F.sort_array(F.collect_list(F.array(*fields))).alias("members"))
+    )
+
+
 def _tiles(goals: DataFrame, amounts: DataFrame, part_count: int) -> DataFrame:
-    spark = goals.sparkSession
-    pairs_per_task = settings.TILE_ROWS.of(spark) ** 2
-    class_size = min(pairs_per_task ** (1 / max(part_count - 1, 2)), settings.GROUP_ROWS.of(spark))
-    sizes = amounts.groupBy(*_DAY).agg(
-        F.count("*").alias("amounts"), F.sum("copies").alias("parts"), F.min("amount").alias("least"), F.max("amount").alias("most")
+    """Give each class of goals every choice of classes of amounts whose remainders add up to its own."""
+    goals = materialize(_attainable(goals, amounts, part_count))
+    moduli = _moduli(goals, part_count)
+    amount_classes = _in_classes(amounts, moduli, "amount", "copies", "distance").hint("merge")
+    tiles = (
+        _in_classes(goals, moduli, "goal", "total")
+        .withColumnsRenamed({"members": "goals", "remainder": "owed"})
+        .withColumn("remainder", F.lit(0).cast("bigint"))
     )
-    goals = lookup(goals, sizes.where(F.col("parts") >= part_count), _DAY, "inner")
-    goals = materialize(goals.where(F.col("goal").between(part_count * F.col("least"), part_count * F.col("most"))))
-    needed = F.greatest(F.max("amounts"), F.count("*") / 10) / class_size
-    days = goals.groupBy(*_DAY).agg(needed.alias("needed"))
-    large_enough = F.filter(F.lit(_MODULI), lambda modulus: modulus >= F.col("needed"))
-    moduli = days.select(*_DAY, F.coalesce(F.array_min(large_enough), F.lit(_MODULI[-1])).alias("modulus"))
-
-    def in_classes(rows: DataFrame, value: str, *fields: str) -> DataFrame:
-        classed = lookup(rows, moduli, _DAY, "inner").groupBy(*_DAY, "modulus", F.pmod(value, "modulus").alias("remainder"))
-        return classed.agg(F.sort_array(F.collect_list(F.array(*fields))).alias("members"))
-
-    tiles = in_classes(goals, "goal", "total", "goal").withColumnsRenamed({"members": "goals", "remainder": "left_over"})
-    tiles = tiles.withColumn("remainder", F.lit(0).cast("bigint"))
-    part_classes = in_classes(amounts, "amount", "amount", "copies", "distance")
+    remainder, owed = F.col("remainder"), F.pmod("owed", "modulus")
     for part in range(part_count):
-        # Remainders never decrease, so each set of classes comes up once. The last one is what is left over.
-        left_over = F.pmod("left_over", "modulus")
+        # Remainders never decrease, so each set of classes comes up once. The last is what is still owed.
         if part < part_count - 1:
-            tiles = tiles.withColumn("remainder", F.explode(F.sequence("remainder", F.col("modulus") - 1)))
+            tiles = tiles.withColumn("remainder", F.explode(F.sequence(remainder, F.col("modulus") - 1)))
         else:
-            tiles = tiles.where(left_over >= F.col("remainder")).withColumn("remainder", left_over)
+            tiles = tiles.where(owed >= remainder).withColumn("remainder", owed)
         tiles = (
-            tiles.join(part_classes.hint("merge"), [*_DAY, "modulus", "remainder"])
+            tiles.join(amount_classes, [*_DAY, "modulus", "remainder"])
             .withColumnRenamed("members", f"class_{part}")
-            .withColumns({f"remainder_{part}": F.col("remainder"), "left_over": left_over - F.col("remainder")})
+            .withColumns({f"remainder_{part}": remainder, "owed": owed - remainder})
         )
-    return tiles.select(
+    packed = tiles.select(
         F.struct(*_DAY).alias("day"),
         F.array(*(f"remainder_{part}" for part in range(part_count))).alias("remainders"),
         F.array(*(f"class_{part}" for part in range(part_count))).alias("classes"),
         "goals",
-    ).repartition(settings.SHUFFLE_PARTITIONS.of(spark), "day", "remainders")
+    )
+    return spread(packed, "day", "remainders")
 
 
 def _best_sums(goals: DataFrame, amounts: DataFrame, part_count: int) -> DataFrame:
@@ -182,5 +204,5 @@ def propose_sums(open_invoices: DataFrame, max_parts: int, max_days: int, tolera
 def subset_sum_matches(
     spark: SparkSession, data_dir: str, max_parts: int = 3, max_days: int = 3, tolerance: int = 1
 ) -> DataFrame:
-    """Explain open invoices as sums of two or three of the supplier's open invoices and credit notes in the other feed."""
+    """Explain open invoices as sums of a few of the supplier's open invoices and credit notes in the other feed."""
     return propose_sums(load_open_invoices(spark, data_dir), max_parts, max_days, tolerance)

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, feed = 'portal' AND length(number) >= 16 AS hidden, CASE feed WHEN 'ledger' THEN total ELSE -total END AS gap
+    SELECT *, feed = 'portal' AND length(number) >= 16 AS hidden,
+           CASE feed WHEN 'ledger' THEN total ELSE -total END AS gap
     FROM open_invoices
 )
 SELECT gstin, count(*) FILTER (hidden) AS hidden_invoices, sum(total) FILTER (hidden) AS hidden_total,

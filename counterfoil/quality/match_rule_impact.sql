@@ -2,7 +2,7 @@ WITH rules(place, rule_name) AS (
     VALUES (1, 'unpadded'), (2, 'first_segment'), (3, 'last_segment'), (4, 'contains'), (5, 'digit_prefix')
 ), judged AS (
     SELECT entry_id, total, unnest(range(1, 6)) AS place,
-           [by_unpadded, by_first_segment, by_last_segment, by_contains, coalesce(by_digit_prefix, false)]::INT[] AS holds
+           [by_unpadded, by_first_segment, by_last_segment, by_contains, by_digit_prefix IS TRUE]::INT[] AS holds
     FROM matched_pairs
 ), per_invoice AS (
     SELECT place, entry_id, total, count(*) AS pairs, count(*) FILTER (holds[place] = 1) AS accepted,

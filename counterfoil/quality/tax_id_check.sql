@@ -1,6 +1,7 @@
 WITH ids AS (
     SELECT gstin, count(*) FILTER (feed = 'portal') AS portal_rows, count(*) FILTER (feed = 'ledger') AS ledger_rows,
-           [(instr('0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ', gstin[i]) - 1) * (2 - i % 2) FOR i IN range(1, 16)] AS products
+           [(instr('0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ', gstin[i]) - 1) * (2 - i % 2)
+            FOR i IN range(1, 16)] AS products
     FROM typed_rows GROUP BY gstin
 )
 SELECT gstin, portal_rows, ledger_rows,

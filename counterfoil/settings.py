@@ -32,6 +32,9 @@ TILE_ROWS = Setting("spark.counterfoil.tileRows", 1_000)
 # Rows of one group that a single task may sort or hold.
 GROUP_ROWS = Setting("spark.counterfoil.groupRows", 50_000)
 
+# Links of a graph, such as candidate pairs, that a single task may hold while it works through them.
+TASK_LINKS = Setting("spark.counterfoil.taskLinks", 500_000)
+
 # Bytes of export files that one task decodes; a larger CSV file is cut into pieces.
 SPLIT_BYTES = Setting("spark.counterfoil.splitBytes", 16 * 1024 * 1024)
 

@@ -29,7 +29,7 @@ _CSV_OPTIONS = {
 }
 
 # The CSV reader only keeps "" apart from null if some other text stands for null. No staged text starts with a space.
-_NEVER_A_VALUE = " null"
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": " null", "multiLine": True, "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
@@ -74,13 +74,16 @@ def _write_report(table: DataFrame, report: Report, run_folder: str, fmt: str) -
     order = position_order() if report.is_summary else date_order()
     if fmt == "xlsx":
         flagged = F.col("invoice_number_mismatch") if report.is_flagged else None
-        write_workbooks(rows, run_folder, report.title, table.columns, order, F.lit(report.title), flagged, NUMBER_COLUMNS)
+        subfolder = F.lit(report.title)
+        write_workbooks(rows, run_folder, report.title, table.columns, order, subfolder, flagged, NUMBER_COLUMNS)
     else:
         options = _CSV_OPTIONS if fmt == "csv" else {}
         rows.orderBy(*order).write.format(fmt).options(**options).save(f"{run_folder}/{report.title}")
 
 
-def write_reports(tables: Mapping[str, DataFrame], out_dir: str, run_id: str | None = None, fmt: str = "parquet") -> str:
+def write_reports(
+    tables: Mapping[str, DataFrame], out_dir: str, run_id: str | None = None, fmt: str = "parquet"
+) -> str:
     """Write the five derived tables, given by name, as reports, and return the new run folder.
 
     Each report is a subfolder whose files, taken in name order, hold its rows in report order. The
@@ -97,5 +100,5 @@ def write_reports(tables: Mapping[str, DataFrame], out_dir: str, run_id: str | N
 
 def read_report(spark: SparkSession, run_folder: str, report: Report, fmt: str = "parquet") -> DataFrame:
     """Read a report that was published as Parquet or CSV, exactly as it was written."""
-    options = {**_CSV_OPTIONS, "multiLine": True, "nullValue": _NEVER_A_VALUE, "mode": "FAILFAST"} if fmt == "csv" else {}
+    options = _CSV_READ_OPTIONS if fmt == "csv" else {}
     return spark.read.format(fmt).schema(report.schema).options(**options).load(f"{run_folder}/{report.title}")

@@ -1,6 +1,6 @@
 """Monthly spreadsheets of the full reconciliation, for the people who check it by hand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil.functions.amounts import sum_or_zero
@@ -39,7 +39,7 @@ def write_monthly_workbooks(detail: DataFrame, folder: str, rows_per_workbook: i
 def summarise_workbooks(listing: DataFrame) -> DataFrame:
     """Open monthly workbooks and add up, per month, what they really hold."""
 
-    def total_of(column: str):
+    def total_of(column: str) -> Column:
         return sum_or_zero(F.get("cells", DETAIL_COLUMNS.index(column)).cast("double"))
 
     rows = read_sheet_rows(listing, len(DETAIL_COLUMNS))

@@ -1,17 +1,17 @@
 """Writing a DataFrame as workbooks of bounded size, each in a task of its own."""
 
 import io
-import re
 import string
 import zipfile
 from collections.abc import Collection, Iterable, Sequence
-from datetime import date
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType
 
+from counterfoil.operators.frames import spread
 from counterfoil.operators.sequences import Order, with_page_number
 from counterfoil.sources.xlsx import EPOCH_1900, FIRST_TRUE_SERIAL_1900, MAX_SHEET_ROWS
 from counterfoil.storage import files
@@ -58,25 +58,34 @@ _FIXED_PARTS = {
 }
 _PLAIN, _HEADER, _RED, _DATE = range(4)
 
-_FORBIDDEN_IN_XML = re.compile(f"[\x00-\x08\x0b\x0c\x0e-\x1f{chr(0xFFFE)}{chr(0xFFFF)}]")
+_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
-def _cell(name: str, value: object, style: int) -> str:
-    if isinstance(value, date) and (serial := (value - EPOCH_1900.date()).days) >= FIRST_TRUE_SERIAL_1900:
-        value, style = serial, _DATE
-    if value is None:
-        return f'<c r="{name}" s="{style}"/>'
-    if isinstance(value, bool):
-        return f'<c r="{name}" s="{style}" t="b"><v>{value:d}</v></c>'
-    if isinstance(value, int | float):
-        return f'<c r="{name}" s="{style}"><v>{value!r}</v></c>'
-    text = escape(_FORBIDDEN_IN_XML.sub("", str(value)), {"\r": "&#13;"})
-    return f'<c r="{name}" s="{style}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+def _xml(*pieces: Column | str) -> Column:
+    return F.concat(*(F.lit(piece).cast("string") for piece in pieces))
 
 
-def _row(row_no: int, values: Iterable, styles: Iterable[int]) -> str:
-    names = (f"{letter}{row_no}" for letter in string.ascii_uppercase)
-    return f'<row r="{row_no}">{"".join(map(_cell, names, values, styles))}</row>'
+def _cell(letter: str, row_no: Column, value: Column, kind: DataType, style: Column) -> Column:
+    """A cell's XML. Dates that the format has no serial number for are written as text."""
+    text = F.regexp_replace(value.cast("string"), _FORBIDDEN_IN_XML, "")
+    for character, entity in _ENTITIES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    filled = _xml(style, '" t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
+    if isinstance(kind, NumericType):
+        filled = _xml(style, '"><v>', value, "</v></c>")
+    elif isinstance(kind, DateType):
+        serial = F.datediff(value, F.lit(EPOCH_1900.date()))
+        filled = F.when(serial >= FIRST_TRUE_SERIAL_1900, _xml(f'{_DATE}"><v>', serial, "</v></c>")).otherwise(filled)
+    return _xml(f'<c r="{letter}', row_no, '" s="', F.coalesce(filled, _xml(style, '"/>')))
+
+
+def _header(columns: Sequence[str]) -> str:
+    cells = (
+        f'<c r="{letter}1" s="{_HEADER}" t="inlineStr"><is><t>{escape(name)}</t></is></c>'
+        for letter, name in zip(string.ascii_uppercase, columns)
+    )
+    return f'<row r="1">{"".join(cells)}</row>'
 
 
 def _workbook(title: str, rows: Iterable[str]) -> bytes:
@@ -94,7 +103,7 @@ def _workbook(title: str, rows: Iterable[str]) -> bytes:
         ),
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for path, xml in parts.items():
             archive.writestr(path, f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n{xml}')
     return content.getvalue()
@@ -119,20 +128,26 @@ def write_workbooks(
     if len(columns) > len(string.ascii_uppercase) or rows_per_workbook >= MAX_SHEET_ROWS:
         raise ValueError(f"a workbook can't take {rows_per_workbook} rows of {len(columns)} columns")
     folder = files.qualify(rows.sparkSession, folder)
-    styles = {
-        False: [_PLAIN] * len(columns),
-        True: [_RED if name in red_columns else _PLAIN for name in columns],
-    }
 
     def write_page(page: pa.Table) -> pa.Table:
-        page = page.sort_by("row_no")
-        body = zip(page["_flagged"].to_pylist(), *(page[name].to_pylist() for name in columns))
-        sheet = [_row(row_no, values, styles[is_red]) for row_no, (is_red, *values) in enumerate(body, 2)]
-        content = _workbook(title, [_row(1, columns, [_HEADER] * len(columns)), *sheet])
-        file_path = f"{page['_subfolder'][0].as_py()}/part-{page['page_no'][0].as_py():07d}.xlsx"
+        content = _workbook(title, [_header(columns), *page.sort_by("row_no")["xml"].to_pylist()])
+        file_path = page["file_path"][0].as_py()
         files.write_file(f"{folder}/{file_path}", content)
         return pa.table({"file_path": [file_path], "uri": [f"{folder}/{file_path}"], "size_bytes": [len(content)]})
 
-    marked = rows.withColumns({"_subfolder": subfolder, "_flagged": F.lit(False) if flagged is None else flagged})
-    pages = with_page_number(marked, ["_subfolder"], order, rows_per_workbook).groupBy("_subfolder", "page_no")
+    row_no, plain = F.col("row_no"), F.lit(_PLAIN)
+    red_if_flagged = plain if flagged is None else F.when(flagged, _RED).otherwise(plain)
+    cells = [
+        _cell(letter, row_no, F.col(name), rows.schema[name].dataType, red_if_flagged if name in red_columns else plain)
+        for letter, name in zip(string.ascii_uppercase, columns)
+    ]
+    numbered = with_page_number(rows.withColumn("_subfolder", subfolder), ["_subfolder"], order, rows_per_workbook)
+    placed = numbered.withColumns(
+        {
+            "file_path": F.format_string("%s/part-%07d.xlsx", "_subfolder", "page_no"),
+            "row_no": (row_no - 1) % rows_per_workbook + 2,
+        }
+    )
+    xml = _xml('<row r="', row_no, '">', *cells, "</row>").alias("xml")
+    pages = spread(placed, "file_path").select("file_path", row_no, xml).groupBy("file_path")
     return materialize(pages.applyInArrow(write_page, "file_path string, uri string, size_bytes bigint"))

@@ -3,11 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.schemas import TABLE_SCHEMAS
+from counterfoil.storage import files
+
+# Parquet can't be split within a row group, and this is the usual size of one.
+_ROW_GROUP_BYTES = 128 * 1024**2
+
+# Cleaning this much Parquet takes a core about a second, which is worth a task.
+_BYTES_PER_TASK = 2 * 1024**2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """One input table, with its fixed schema.
+
+    A table that comes in so few pieces that most cores would sit idle is spread out by its first column.
+    """
+    location = files.qualify(spark, f"{folder}/{name}.parquet")
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
+    sizes = [entry.size for entry in files.files_at(location) if entry.size and entry.extension == "parquet"]
+    pieces = sum(size // _ROW_GROUP_BYTES + 1 for size in sizes)
+    tasks = min(sum(sizes) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * pieces else rows
 
 
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:

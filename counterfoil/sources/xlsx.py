@@ -34,14 +34,11 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
 
 
-def _joined_text(holder: Element) -> str:
-    """Plain or rich text, without phonetic hints."""
-    return "".join(text.text or "" for text in [*holder.findall("{*}t"), *holder.findall("{*}r/{*}t")])
-
-
-def _column_number(cell_name: str) -> int:
-    letters = cell_name.rstrip("0123456789")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 class _Workbook:
@@ -50,6 +47,7 @@ class _Workbook:
     def __init__(self, content: bytes):
         self.archive = zipfile.ZipFile(io.BytesIO(content))
         book = self._part("xl/workbook.xml")
+        self.namespace = book.tag.removesuffix("workbook")
         paths = {}
         for link in self._part("xl/_rels/workbook.xml.rels"):
             path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
@@ -59,7 +57,7 @@ class _Workbook:
         sheet = book.findall("{*}sheets/{*}sheet")[active[0]]
         self.sheet_path = paths[{name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]]
         self.is_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.findall("{*}workbookPr"))
-        self.strings = list(map(_joined_text, self._part(paths.get("sharedStrings")).findall("{*}si")))
+        self.strings = list(map(self._joined_text, self._part(paths.get("sharedStrings")).findall("{*}si")))
         self.date_styles, self.red_styles = self._special_styles(self._part(paths.get("styles")))
 
     def _part(self, path: str | None) -> Element:
@@ -91,10 +89,15 @@ class _Workbook:
         except OverflowError:
             return "#VALUE!"
 
+    def _joined_text(self, holder: Element) -> str:
+        """Plain or rich text, without phonetic hints."""
+        runs = [holder, *holder.findall(f"{self.namespace}r")]
+        return "".join([run.findtext(f"{self.namespace}t", "") for run in runs])
+
     def _text(self, cell: Element) -> str | None:
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+        kind, stored = cell.get("t", "n"), cell.findtext(f"{self.namespace}v")
         if kind == "inlineStr":
-            return next(map(_joined_text, cell.findall("{*}is")), None)
+            return next(map(self._joined_text, cell.findall(f"{self.namespace}is")), None)
         if not stored:
             return None
         if kind == "s":
@@ -113,13 +116,13 @@ class _Workbook:
         """Each row that holds a cell: its number, its first ``width`` texts, and its columns in bold red."""
         row_no = 0
         for _, row in ElementTree.iterparse(self.archive.open(self.sheet_path)):
-            if row.tag.rpartition("}")[2] != "row":
+            if row.tag != f"{self.namespace}row":
                 continue
             row_no, column, texts, red = int(row.get("r", row_no + 1)), 0, [None] * width, []
             if not 1 <= row_no <= MAX_SHEET_ROWS:
                 raise ValueError(f"row {row_no} lies outside the sheet")
-            for cell in row.findall("{*}c"):
-                column = _column_number(cell.get("r", "")) or column + 1
+            for cell in row.findall(f"{self.namespace}c"):
+                column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                 if column <= width:
                     texts[column - 1] = self._text(cell)
                 if int(cell.get("s", 0)) in self.red_styles:
@@ -148,5 +151,7 @@ def read_sheet_rows(listing: DataFrame, width: int) -> DataFrame:
     workbook gives a single row that says what the ``error`` was. A file that can't be fetched is
     not damaged: it fails the task, which Spark then retries.
     """
-    schema = "file_path string, row_no bigint, last_row bigint, cells array<string>, red_columns array<int>, error string"
+    schema = (
+        "file_path string, row_no bigint, last_row bigint, cells array<string>, red_columns array<int>, error string"
+    )
     return flat_map_rows(deal_out(listing).select("file_path", "uri"), partial(_decode, width=width), schema)

@@ -1 +1 @@
-"""Where jobs keep things: scratch space, plain files and tables. Nothing here ever deletes data."""
+"""Where jobs keep things: scratch space, plain files and tables."""

@@ -15,13 +15,23 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P
 # Hadoop's names for stores that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Each application's default file system. A ``functools.cache`` here would keep this module from being sent to tasks.
+_default_file_systems: dict[str, str] = {}
+
+
+def _default_file_system(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _default_file_systems:
+        _default_file_systems[application] = spark.sql("SET fs.defaultFS").first()["value"]
+    return _default_file_systems[application]
+
 
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell out the file system of a bare path, so that Spark and Arrow take it to mean the same place."""
     location = str(location).rstrip("/")
     if _URI.fullmatch(location):
         return location
-    default = spark.sql("SET fs.defaultFS").first()["value"]
+    default = _default_file_system(spark)
     if default.startswith("file:"):
         return f"file:{posixpath.abspath(location)}"
     if not location.startswith("/"):
@@ -34,7 +44,8 @@ def path_of(uri: str) -> str:
     return posixpath.normpath(_URI.fullmatch(uri)["path"] or "/")
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified location, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).group("scheme", "authority", "path")
     if scheme == "file":
         return fs.LocalFileSystem(), path
@@ -44,19 +55,26 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
 
 def list_folder(uri: str, missing_ok: bool = False) -> list[fs.FileInfo]:
     """The files and folders directly in a folder, hidden and empty ones included."""
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     return system.get_file_info(fs.FileSelector(path, allow_not_found=missing_ok))
 
 
+def files_at(uri: str) -> list[fs.FileInfo]:
+    """The file at a location, or what lies directly in it if it is a folder."""
+    system, path = resolve(uri)
+    entry = system.get_file_info(path)
+    return [entry] if entry.is_file else list_folder(uri, missing_ok=True)
+
+
 def make_folder(uri: str) -> None:
     """Create a folder unless it exists."""
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     system.create_dir(path)
 
 
 def open_file(uri: str) -> io.BufferedReader:
     """Open a file for reading at any position."""
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     return io.BufferedReader(system.open_input_file(path))
 
 
@@ -71,7 +89,7 @@ def write_file(uri: str, content: bytes, modified_at: datetime | None = None) ->
 
     ``modified_at`` is honoured on mounted file systems; other stores keep their own times.
     """
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     folder = posixpath.dirname(path)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"

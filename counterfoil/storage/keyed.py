@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from counterfoil.operators.joins import lookup
 from counterfoil.storage.tables import Table
 
 # Changes are folded into the main files once they take up this share of them.
@@ -42,4 +43,4 @@ class KeyedTable:
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, whose columns are some or all of the keys."""
-        return self.combine(self.table.read().join(wanted.distinct(), wanted.columns, "left_semi"))
+        return self.combine(lookup(self.table.read(), wanted.distinct(), wanted.columns, "left_semi"))

@@ -2,9 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from counterfoil.storage import files
+
+# The folders that ``materialize`` has made in the innermost ``scratch_scope``.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
@@ -20,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, under this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/counterfoil-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    root = files.qualify(spark, shared_folder(spark))
+    return f"{root}/counterfoil-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -33,4 +42,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes during a step, once the step has succeeded.
+
+    It is for steps that store their results elsewhere, and keeps a stream from filling the shared folder.
+    """
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+    for system, path in map(files.resolve, made):
+        system.delete_dir(path)

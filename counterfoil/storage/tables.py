@@ -48,7 +48,15 @@ class Table:
         """The folders that hold the current rows, oldest first."""
         return [Part(*part) for part in self._last_commit()["parts"]]
 
-    def read(self, partitions: Collection[int] | None = None, if_unwritten: StructType | str | None = None) -> DataFrame:
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and unfinished writes, for a retention job to remove while nothing is writing."""
+        used = {"commits", *(part.folder.partition("/")[0] for part in self.parts())}
+        names = {entry.base_name for entry in files.list_folder(self.location, missing_ok=True)}
+        return [f"{self.location}/{name}" for name in sorted(names - used)]
+
+    def read(
+        self, partitions: Collection[int] | None = None, if_unwritten: StructType | str | None = None
+    ) -> DataFrame:
         """The current rows, or those of some partitions. Given a schema, an unwritten table reads as empty."""
         if if_unwritten is not None and not self._last_commit()["version"]:
             return self._no_rows(if_unwritten)
@@ -92,9 +100,7 @@ class Table:
         self._write(rows, {**self._last_commit(), "parts": []}, None)
 
     def _no_rows(self, schema: StructType | str) -> DataFrame:
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        return self.spark.range(0).select(nulls).where(F.lit(False))
+        return self.spark.createDataFrame([], schema).where(F.lit(False))
 
     def _last_commit(self) -> dict:
         entries = files.list_folder(f"{self.location}/commits", missing_ok=True)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from counterfoil.schemas import TABLE_SCHEMAS
+from counterfoil.session import configured
 from counterfoil.storage import files
-from counterfoil.storage.scratch import materialize
+from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 # A backlog is worked off in batches of at most this much input.
@@ -16,9 +17,6 @@ MAX_BYTES_PER_BATCH = 256 * 1024**3
 # Spark's file source ignores files a week older than the newest by default. A late export must be read all the same.
 FILE_SOURCE_OPTIONS = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": "365000d"}
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table of a data folder as a stream: the files that it has, and those that it gets."""
@@ -41,9 +39,6 @@ class StreamJob(ABC):
     name: str
     output_mode = "append"
 
-    # State that grows with the feeds belongs on disk. A store chosen in the session's settings takes precedence.
-    has_large_state = False
-
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
@@ -59,10 +54,15 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far, from the tables."""
 
+    def state_settings(self) -> dict[str, str]:
+        """The Spark settings that suit the job's state. They apply to this stream only."""
+        return {}
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It runs a batch ``every`` such interval, or else stops once it has caught up."""
         spark = self.warehouse.spark
 
+        @scratch_scope()
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             # Back in the caller's session the batch is computed once, and joins get adaptive execution.
             self.store(materialize(batch, spark), f"{self.name}-{batch_id}")
@@ -74,13 +74,8 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(store_batch)
         )
-        if not self.has_large_state or spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with configured(spark, self.state_settings()):
             return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result so far."""

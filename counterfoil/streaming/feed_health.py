@@ -24,6 +24,10 @@ class FeedHealth(StreamJob):
     name = "feed_health"
     output_mode = "complete"
 
+    def state_settings(self) -> dict[str, str]:
+        """So little state isn't worth a store in each of a large cluster's shuffle partitions."""
+        return {"spark.sql.shuffle.partitions": "4"}
+
     def transform(self, entries: DataFrame, lines: DataFrame) -> DataFrame:
         rows = stack_feeds(type_ledger(entries), type_portal(lines), "invoice_date", "readable", "received_at")
         return rows.groupBy("feed", utc_day("received_at").alias("day")).agg(

@@ -8,6 +8,9 @@ from counterfoil.schemas import INVOICE_VERSION
 from counterfoil.storage.tables import Warehouse
 from counterfoil.streaming.base import StreamJob, watch_table
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class NewInvoices(StreamJob):
     """Appends each version of a portal invoice to ``invoice_versions`` in the batch that first brings it.
@@ -18,7 +21,10 @@ class NewInvoices(StreamJob):
 
     name = "invoice_versions"
     output_mode = "update"
-    has_large_state = True
+
+    def state_settings(self) -> dict[str, str]:
+        """The state grows with the feed and so belongs on disk, unless the session has chosen a store."""
+        return {_STATE_STORE: self.warehouse.spark.conf.get(_STATE_STORE, _ROCKSDB)}
 
     def transform(self, lines: DataFrame) -> DataFrame:
         # In a stream this is the batch's own time, which a replay takes from the checkpoint.

@@ -54,7 +54,8 @@ class OverdueEntries(StreamJob):
         if self._entries.table.parts():
             waiting = self._entries.read().where(F.col("state") != State.CONFIRMED.value)
             new_blocks = batch.where(in_portal()).select(*MATCH_BLOCK).distinct()
-            to_check = materialize(to_check.union(lookup(waiting, new_blocks, MATCH_BLOCK, "left_semi").select(batch.columns)))
+            reopened = lookup(waiting, new_blocks, MATCH_BLOCK, "left_semi").select(batch.columns)
+            to_check = materialize(to_check.unionByName(reopened))
             fallen_due = waiting.where((F.col("state") == State.PENDING.value) & is_due)
             changes.append(fallen_due.withColumn("state", F.lit(State.OVERDUE.value)))
 

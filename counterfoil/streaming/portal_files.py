@@ -14,7 +14,7 @@ from counterfoil.sources.batches import by_year
 from counterfoil.sources.exports import PORTAL_EXTENSION, is_export, list_exports
 from counterfoil.sources.tables import read_table
 from counterfoil.storage import files
-from counterfoil.storage.scratch import materialize
+from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Table, Warehouse
 from counterfoil.streaming.base import FILE_SOURCE_OPTIONS, StreamJob
 
@@ -61,6 +61,7 @@ class PortalIngest(StreamJob):
     def read(self) -> DataFrame:
         return self._records.read(if_unwritten=LINE_SCHEMA)
 
+    @scratch_scope()
     def sweep_hidden(self, folder: str) -> None:
         """Ingest the exports that the stream can't see, because their names start with ``_`` or ``.``, once each."""
         is_hidden = _is_hidden(F.col("file_path"))

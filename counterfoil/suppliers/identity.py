@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from counterfoil.functions.tax_ids import holder
 from counterfoil.functions.text import fold, fold_or_null, is_missing, trigrams
 from counterfoil.operators.components import connected_components
+from counterfoil.operators.frames import where_computed
 from counterfoil.operators.joins import lookup
 from counterfoil.operators.similarity import similar_sets
 from counterfoil.operators.staging import stage_ledger
@@ -97,8 +98,9 @@ def supplier_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_similar_names(entries: DataFrame, min_similarity: float) -> DataFrame:
     """Every two folded names that share at least this part of their three-character substrings."""
     names = entries.select("supplier").dropna().distinct().select(fold("supplier").alias("id")).distinct()
-    comparable = names.where(F.length("id") >= MIN_COMPARABLE_NAME_LENGTH).withColumn("tokens", trigrams("id"))
-    return similar_sets(comparable, min_similarity).toDF("name_a", "name_b", "similarity")
+    comparable = where_computed(names, F.length("id") >= MIN_COMPARABLE_NAME_LENGTH)
+    pairs = similar_sets(comparable.withColumn("tokens", trigrams("id")), min_similarity)
+    return pairs.toDF("name_a", "name_b", "similarity")
 
 
 def similar_supplier_names(spark: SparkSession, data_dir: str, min_similarity: float = 0.75) -> DataFrame:

@@ -1,3 +1,4 @@
+import contextlib
 import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -6,12 +7,13 @@ from pathlib import Path
 import pytest
 
 from counterfoil.jobs import all_jobs
+from counterfoil.session import configured
 from counterfoil.session import build_session
 from counterfoil.storage.tables import Warehouse
 from tests.support.exports import awkward_archives
 from tests.support.feeds import awkward_tables, write_tables
 from tests.support.runs import JobRun
-from tests.support.spark import TINY_LIMITS, configured
+from tests.support.spark import TINY_LIMITS
 
 JOBS_AT_A_TIME = 3
 
@@ -27,18 +29,18 @@ def pytest_collection_modifyitems(items):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -XX:MetaspaceSize=1g",
-        },
-    )
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -XX:MetaspaceSize=1g",
+    }
+    # Started elsewhere, Python workers can't import the package, just like executors that don't have it.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

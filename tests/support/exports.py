@@ -55,14 +55,17 @@ def workbook(*sheets, active=0, strings=(), date1904=False) -> bytes:
             + "</sheets></workbook>"
         ),
         "xl/_rels/workbook.xml.rels": "<Relationships>"
-        + "".join(f'<Relationship Id="r{n}" Type="{_LINK}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+        + "".join(
+            f'<Relationship Id="r{number}" Type="{_LINK}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(links)
+        )
         + "</Relationships>",
         "xl/styles.xml": (
             f'<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="d\\-mmm\\-yy"/>'
             '<numFmt numFmtId="165" formatCode="[Red]0.00&quot; Dr&quot;"/></numFmts>'
             '<cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
         ),
-        "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(f'<si>{item}</si>' for item in strings)}</sst>",
+        "xl/sharedStrings.xml": f"<sst {_MAIN}>" + "".join(f"<si>{item}</si>" for item in strings) + "</sst>",
     }
     for number, rows in zip(numbers, sheets):
         parts[f"xl/worksheets/sheet{number}.xml"] = f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"

@@ -51,18 +51,24 @@ def line(line_id, number, total="118", gstin="GA", day="2024-05-01", **others) -
     return {"line_id": line_id, "number": number, "gstin": gstin, "received_at": NOON, **texts, **others}
 
 
-_TAX_IDS = ["41ZVOQK4071M1ZJ"] * 8 + ["41zvoqk4071m1zj", "42ZVOQK4071M2ZA", "56MHYXB5197P1ZG", "GÄ", "gä", "None", "", None]
+_TAX_IDS = [
+    *["41ZVOQK4071M1ZJ"] * 8,
+    *("41zvoqk4071m1zj", "42ZVOQK4071M2ZA", "56MHYXB5197P1ZG", "GÄ", "gä", "None", "", None),
+]
 _NAMES = [
     *("Acme Cables Pvt Ltd", "ACME CABLES PVT. LTD.", "Acme Cables Pvt Lt", 'O\'Neil, "Sons"\r\n& <Co>'),
     *("Birch", "खाता", "None", "", None),
 ]
 _LAYOUTS = [
     *["{}"] * 6,
-    *("00{}", "{}/A", "{}/B", "{}/23-24", "AB/23/{}", "XY/24/0{}", "INV-{}-A", "inv{}", "W_{}", "W-{}", "A\\B{}", "AB{}"),
-    *("{}%X", "{}\\", "\N{GRINNING FACE}{}", "LONGNUMBER0000{}", "L\n{}"),
+    *("00{}", "{}/A", "{}/B", "{}/23-24", "AB/23/{}", "XY/24/0{}", "INV-{}-A", "inv{}", "W_{}", "W-{}"),
+    *("A\\B{}", "AB{}", "{}%X", "{}\\", "\N{GRINNING FACE}{}", "LONGNUMBER0000{}", "L\n{}"),
 ]
 _ODD_NUMBERS = [None, "", "None", "0None", "000", "%", "_", "ABC", "/", "A/", "--", "\\"]
-_DAYS = [date(2024, 3, 31) + timedelta(gap) for gap in (0, 0, 0, 0, 1, 7, 8, 31, 32, 185, 275, 335)] + [date(1500, 3, 1)]
+_DAYS = [
+    *(date(2024, 3, 31) + timedelta(gap) for gap in (0, 0, 0, 0, 1, 7, 8, 31, 32, 185, 275, 335)),
+    date(1500, 3, 1),
+]
 _TOTALS = [118, 118, 118, 118, 59, 59, 236, 100.5, 101.5, 123, 124, -118, 0, -0.2, 2_500_000]
 _ODD_DATES = [None, "", " ", "31-02-2024", "2024-02-30", "1-Apr-23", "01-04-0999", "0999-04-01", "2024-04-01T00:00"]
 _ODD_AMOUNTS = [None, "", "\t", "1,180.00", "NaN", "Infinity", "1e12", "118d", "0x76", "1.18E+02", "+118.", ".5", "１１８"]
@@ -85,7 +91,8 @@ def awkward_tables(seed=1) -> dict[str, list[dict]]:
 
     def invoice():
         number = draw.choice(_LAYOUTS).format(draw.randrange(1, 140))
-        return {"gstin": draw.choice(_TAX_IDS), "number": number, "day": draw.choice(_DAYS), "total": draw.choice(_TOTALS)}
+        gstin, day, total = map(draw.choice, (_TAX_IDS, _DAYS, _TOTALS))
+        return {"gstin": gstin, "number": number, "day": day, "total": total}
 
     def booked(gstin, number, day, total):
         return {
@@ -123,6 +130,8 @@ def awkward_tables(seed=1) -> dict[str, list[dict]]:
         entries += [booked("SPLIT", f"S{case}/{part}", day, 100) for part in "ABC"]
         lines += [reported("LUMP", f"L{case}{part}", day, total) for part, total in zip("ABC", (90, 40, -30))]
         entries += [booked("LUMP", f"M{case}{part}", day, 100 + draw.randrange(-4, 5)) for part in "AB"]
+        lines += [reported("AMENDER", f"V{case}", day + timedelta(late), 80 + late * (case % 2)) for late in (0, 1, 0)]
+        entries += [booked("AMENDER", f"V{case}", day, 80)]
         entries += [booked("QUIET", f"Q{case // 2}", day, 50)] * (case != 4)
         lines += [reported("QUIET", f"Q{case}", day, 50)] * (case == 8)
 
@@ -150,7 +159,12 @@ def awkward_tables(seed=1) -> dict[str, list[dict]]:
         }
         for review_id in range(150)
     ]
-    tables = {"ledger_entries": entries, "portal_lines": lines, "ledger_corrections": corrections, "pair_reviews": reviews}
+    tables = {
+        "ledger_entries": entries,
+        "portal_lines": lines,
+        "ledger_corrections": corrections,
+        "pair_reviews": reviews,
+    }
     for rows in tables.values():
         draw.shuffle(rows)
     return tables

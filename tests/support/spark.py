@@ -12,31 +12,25 @@ from counterfoil import settings
 from counterfoil.definitions import definition
 from counterfoil.storage import files, tables
 
-TINY_LIMITS = {settings.BLOCK_ROWS.key: 4, settings.TILE_ROWS.key: 3, settings.GROUP_ROWS.key: 6}
+TINY_LIMITS = {
+    settings.BLOCK_ROWS.key: 4,
+    settings.TILE_ROWS.key: 3,
+    settings.GROUP_ROWS.key: 6,
+    settings.TASK_LINKS.key: 6,
+}
 
 
-@contextmanager
-def configured(spark, overrides):
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def by_sql(folder, name) -> pa.Table:
-    """What the SQL definition of this name gives on a folder's tables."""
+def run_sql(folder, sql) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
-        return pa.table(connection.sql(definition(name)))
+        return pa.table(connection.sql(sql))
+
+
+def by_sql(folder, name) -> pa.Table:
+    """What the SQL definition of this name gives on a folder's tables."""
+    return run_sql(folder, definition(name))
 
 
 def as_arrow(rows) -> pa.Table:

@@ -1,7 +1,5 @@
 """Every job that plain SQL can state gives the rows of that SQL."""
 
-import pytest
-
 from counterfoil.definitions import defined_names
 from counterfoil.jobs import all_jobs
 from tests.support.runs import job_runs
@@ -17,7 +15,10 @@ def test_job_equals_its_sql(run):
     assert_same_rows(run.rows, expected)
 
 
-@job_runs("all_invoices", "supplier_statements", "match_rule_evidence", "amount_outliers", "mistyped_number_matches", on=["hot"])
+@job_runs(
+    *("all_invoices", "supplier_statements", "match_rule_evidence", "amount_outliers", "open_invoice_worklist"),
+    on=["hot"],
+)
 def test_plans_for_hot_groups_give_the_same_rows(run):
     assert_same_rows(run.rows, by_sql(run.data_dir, run.job))
 

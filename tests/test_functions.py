@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions import amounts, dates, numbers, tax_ids, text
 from counterfoil.operators.frames import small_frame
+from counterfoil.session import configured
 from tests.support import brute_force
-from tests.support.spark import configured, tuples
+from tests.support.spark import tuples
 
 
 def results(spark, function, values, kind="string"):
@@ -63,7 +64,8 @@ def test_number_rules_on_random_pairs_full_of_special_characters(spark):
 
 
 def test_a_number_full_of_wildcards_does_not_hang(spark):
-    rows = small_frame(spark, [("a" * 400, "a%" * 150 + "b"), ("a" * 400 + "b", "a%" * 150 + "b")], "t string, g string")
+    pattern = "a%" * 150 + "b"
+    rows = small_frame(spark, [("a" * 400, pattern), ("a" * 400 + "b", pattern)], "t string, g string")
     assert tuples(rows.select(numbers.match_contains("t", "g"))) == [(False,), (True,)]
 
 
@@ -87,10 +89,8 @@ def test_unknown_rules_are_refused(rules):
         (text.trigrams, {"ABABA": ["ABA", "BAB"], "AB": []}),
         (tax_ids.holder, {"41ZVOQK4071M1ZJ": "ZVOQK4071M", "41ZVOQK4071M1Z": None}),
         (tax_ids.region_code, {"41Z": "41", "4": "unknown", "4Z1": "unknown", "": "unknown"}),
-        (
-            tax_ids.tax_id_status,
-            {"41ZVOQK4071M1ZJ": "valid", "41ZVOQK4017M1ZJ": "bad_check", "41zvoqk4071m1zj": "bad_shape", "None": "missing"},
-        ),
+        (tax_ids.tax_id_status, {"41ZVOQK4071M1ZJ": "valid", "41ZVOQK4017M1ZJ": "bad_check"}),
+        (tax_ids.tax_id_status, {"41zvoqk4071m1zj": "bad_shape", "None": "missing"}),
     ],
 )
 def test_text_functions(spark, function, expected):

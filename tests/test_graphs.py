@@ -11,8 +11,9 @@ from counterfoil.operators.assignment import greedy_assignment, maximum_assignme
 from counterfoil.operators.components import connected_components
 from counterfoil.operators.frames import small_frame
 from counterfoil.operators.similarity import similar_sets
+from counterfoil.session import configured
 from tests.support import brute_force
-from tests.support.spark import bag, configured, tuples
+from tests.support.spark import bag, tuples
 
 CANDIDATE_SCHEMA = "grp int, grade int, entry_id bigint, line_id bigint"
 
@@ -24,16 +25,19 @@ def random_candidates(groups, largest):
     for group in range(groups):
         size = draw.randint(1, largest)
         for _ in range(draw.randint(1, 3 * size)):
-            candidates[group, 100 * group + draw.randrange(size), 100 * group + draw.randrange(size)] = draw.randrange(3)
+            entry, line = (100 * group + draw.randrange(size) for _ in range(2))
+            candidates[group, entry, line] = draw.randrange(3)
     return [(group, grade, entry, line) for (group, entry, line), grade in candidates.items()]
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("few_links", [50_000, 20])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, few_links):
     links = [(n, n + 1) for n in range(150)] + [(999, leaf) for leaf in range(200, 300)]
     links += [(1000 + n, 1000 + (n + 1) % 7) for n in range(7)] + [(2000, 2001), (2001, 2000), (3000, 3000)]
     found = defaultdict(set)
-    for node, component in tuples(connected_components(small_frame(spark, links, "a bigint, b bigint"))):
-        found[component].add(node)
+    with configured(spark, {settings.TASK_LINKS.key: few_links}):
+        for node, component in tuples(connected_components(small_frame(spark, links, "a bigint, b bigint"))):
+            found[component].add(node)
     assert set(map(frozenset, found.values())) == brute_force.components(links)
 
 
@@ -48,7 +52,7 @@ def test_greedy_assignment_equals_the_walk(spark, any_limits):
 def test_maximum_assignment_is_one_to_one_and_largest(spark, portion, groups, largest):
     ring = [(0, 0, -1 - n, -1 - (n + step) % 5) for n in range(5) for step in (0, 1)]
     candidates = random_candidates(groups, largest) + ring
-    with configured(spark, {settings.GROUP_ROWS.key: portion}):
+    with configured(spark, {settings.TASK_LINKS.key: portion}):
         chosen = maximum_assignment(small_frame(spark, candidates, CANDIDATE_SCHEMA), ["grp"])
         pairs = tuples(chosen.select("entry_id", "line_id"))
     possible = [candidate[2:] for candidate in candidates]
@@ -61,5 +65,5 @@ def test_similar_sets_are_all_found(spark, any_limits, threshold):
     draw = random.Random(4)
     sets = {f"{n:03d}": set(draw.sample("abcdefghijklm", draw.randint(1, 12))) for n in range(120)}
     scores = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
-    rows = small_frame(spark, [(name, list(tokens)) for name, tokens in sets.items()], "id string, tokens array<string>")
+    rows = small_frame(spark, zip(sets, map(list, sets.values())), "id string, tokens array<string>")
     assert bag(similar_sets(rows, threshold)) == Counter(pair for pair in scores if pair[2] >= threshold)

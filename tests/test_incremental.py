@@ -1,7 +1,6 @@
 """Stored tables end the same however their input is batched, ordered, repeated or interrupted."""
 
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
 
 import pytest
 
@@ -63,9 +62,10 @@ def test_a_stop_between_append_and_manifest_doubles_no_row(tmp_path, warehouse):
 @job_runs("incremental_workbook_load")
 def test_loading_year_by_year_ends_like_one_load(run):
     rows, readable = exports.archived_ledger_rows(run.data_dir), exports.archived_sheets(run.data_dir)
-    years = {file["file_path"]: file["modified_at"].year for file in exports.selected(run.data_dir, "ledger_files", ".xlsx")}
+    archived = exports.selected(run.data_dir, "ledger_files", ".xlsx")
+    years = {file["file_path"]: file["modified_at"].year for file in archived}
     counts = Counter(row[0] for row in rows)
-    expected = [(name, year, "loaded" if name in readable else "unreadable", counts[name]) for name, year in years.items()]
+    expected = [(name, years[name], "loaded" if name in readable else "unreadable", counts[name]) for name in years]
     assert bag(run.rows) == Counter(expected)
     staging = run.warehouse.table("tally_invoices")
     assert bag(staging.read()) == Counter(rows) and len(staging.labels()) == len(set(years.values()))
@@ -90,14 +90,15 @@ def test_corrections_may_come_in_any_order_and_before_their_entries(spark, awkwa
 
 @job_runs("run_to_run_changes")
 def test_changes_are_the_difference_of_two_full_runs(run, tmp_path):
+    def state(row):
+        return "matched" if row.pair_count else "open", row.total, row.gstin, row.invoice_date
+
     def states(folder):
-        return {
-            (row.feed, row.invoice_number): ("matched" if row.pair_count else "open", row.total, row.gstin, row.invoice_date)
-            for row in records(by_sql(folder, "invoices"))
-        }
+        return {(row.feed, row.invoice_number): state(row) for row in records(by_sql(folder, "invoices"))}
 
-    cutoff = datetime(2025, 1, 1, tzinfo=UTC)
-    early = {name: [row for row in table_rows(run.data_dir, name) if row["received_at"] < cutoff] for name in FEED_TABLES}
+    early = {
+        name: [row for row in table_rows(run.data_dir, name) if row["received_at"].year < 2025] for name in FEED_TABLES
+    }
     before = defaultdict(lambda: ("absent", None), states(write_tables(tmp_path, early)))
     changed = [(key, before[key], new) for key, new in states(run.data_dir).items() if before[key] != new]
     assert bag(run.rows) == Counter((*key, new[2], old[0], new[0], old[1], new[1]) for key, old, new in changed)

@@ -13,8 +13,9 @@ from counterfoil.operators import joins
 from counterfoil.operators.frames import small_frame
 from counterfoil.operators.matching import number_join
 from counterfoil.operators.number_index import edit_index, rule_index
+from counterfoil.session import configured
 from tests.support import brute_force
-from tests.support.spark import bag, configured, tuples
+from tests.support.spark import bag, tuples
 
 
 def random_sides(spark, alphabet, sizes):
@@ -26,8 +27,9 @@ def random_sides(spark, alphabet, sizes):
         return sorted({(block, "".join(number)) for block, number in numbers if block < 2 or len(number) > 3})
 
     ledger, portal = rows(), rows()
-    frames = (small_frame(spark, ledger, "block int, ledger_number string"), small_frame(spark, portal, "block int, portal_number string"))
-    return ledger, portal, frames
+    ledger_side = small_frame(spark, ledger, "block int, ledger_number string")
+    portal_side = small_frame(spark, portal, "block int, portal_number string")
+    return ledger, portal, (ledger_side, portal_side)
 
 
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, capsys):

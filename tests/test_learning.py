@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -63,11 +63,16 @@ def test_filing_risk_ranks_later_entries_well_and_knows_nothing_of_their_future(
     assert sorted(risks) == sorted(row.row_id for row in recent)
     settled = [(risks[row.row_id], row.row_id in overdue) for row in recent if row.received_at + timedelta(60) < now]
     [quality] = records(run.warehouse.table("filing_risk_quality").read())
-    assert quality.area_under_roc == pytest.approx(brute_force.area_under_roc(settled)) and quality.area_under_roc >= 0.6
+    assert quality.area_under_roc == pytest.approx(brute_force.area_under_roc(settled))
+    assert quality.area_under_roc >= 0.6
 
     kept = set(sorted(risks)[::7])
     past = {
-        name: [row for row in table_rows(run.data_dir, name) if row["received_at"] < NEW_YEAR or row.get("entry_id") in kept]
+        name: [
+            row
+            for row in table_rows(run.data_dir, name)
+            if row["received_at"] < NEW_YEAR or row.get("entry_id") in kept
+        ]
         for name in ("ledger_entries", "portal_lines")
     }
     blind = {row.entry_id: row.risk for row in records(learned_filing_risk(spark, write_tables(tmp_path, past)))}
@@ -95,7 +100,8 @@ def test_match_weights_equal_a_fit_over_every_combination(run):
 
     assert {row[:3]: row[3] for row in tuples(run.rows)} == Counter(patterns)
     assert {row[:3]: row[4] for row in tuples(run.rows)} == pytest.approx(dict(zip(patterns, chance)))
-    assert sorted(value for _, value in tuples(run.warehouse.table("match_weights").read())) == pytest.approx(sorted(fitted))
+    stored = [value for _, value in tuples(run.warehouse.table("match_weights").read())]
+    assert sorted(stored) == pytest.approx(sorted(fitted))
 
 
 @job_runs("supplier_segments", on=["sample"])

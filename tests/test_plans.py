@@ -43,7 +43,8 @@ def test_deduplication_combines_copies_before_its_one_shuffle(spark, sample_dir,
 
 
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample_dir, plan_of):
-    assert "ReadSchema: struct<supplier:string,gstin:string>" in plan_of(supplier_names(read_entries(spark, sample_dir)))
+    plan = plan_of(supplier_names(read_entries(spark, sample_dir)))
+    assert "ReadSchema: struct<supplier:string,gstin:string>" in plan
     plan = plan_of(dedup_portal(narrow_portal(between(read_lines(spark, sample_dir), None, date(2025, 1, 1)))))
     assert "taxable_value" not in plan and "LessThan(received_at" in plan
 

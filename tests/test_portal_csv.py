@@ -8,13 +8,14 @@ from pyspark.errors import PythonException
 
 from counterfoil import settings
 from counterfoil.plans.loading import QUARANTINED_RECORDS, load_portal_folder
+from counterfoil.session import configured
 from counterfoil.sources.archive import restore_files
 from counterfoil.sources.exports import list_exports, union_exports
 from counterfoil.sources.portal_csv import read_portal_csv, read_records
 from tests.support.exports import PREAMBLE, archived_portal_rows, csv_records, write_folder
 from tests.support.feeds import NOON, frame
 from tests.support.runs import job_runs
-from tests.support.spark import bag, configured, tuples
+from tests.support.spark import bag, tuples
 
 
 def test_records_are_read_by_position_and_the_rest_is_quarantined(tmp_path, warehouse):
@@ -58,7 +59,8 @@ def test_files_cut_into_pieces_give_the_records_of_the_whole(spark, tmp_path, mo
 def test_folders_with_different_preambles_are_appended(spark, tmp_path):
     usual = read_portal_csv(spark, write_folder(tmp_path / "a", {"x.csv": PREAMBLE + "G,1,R,d,v"}))
     bare = read_portal_csv(spark, write_folder(tmp_path / "b", {"x:1.csv": "G,1,R,d,v"}), skip_rows=0)
-    assert sorted(tuples(union_exports(usual, bare))) == [("x.csv", 4, "G", "1", "d", "v"), ("x:1.csv", 1, "G", "1", "d", "v")]
+    rows = sorted(tuples(union_exports(usual, bare)))
+    assert rows == [("x.csv", 4, "G", "1", "d", "v"), ("x:1.csv", 1, "G", "1", "d", "v")]
 
 
 def test_a_missing_folder_is_an_error_and_not_an_empty_feed(spark, tmp_path):

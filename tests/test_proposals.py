@@ -55,8 +55,8 @@ def test_clusters_are_the_connected_sets_of_three_or_more(run):
 @job_runs("one_to_one_matches")
 def test_one_to_one_matches_follow_the_strongest_evidence(run):
     def grade(pair):
-        verdicts = [pair.by_unpadded, pair.by_contains, pair.by_last_segment, pair.by_digit_prefix, pair.by_first_segment]
-        return [pair.ledger_number == pair.portal_number, *verdicts].index(True)
+        rules = ("unpadded", "contains", "last_segment", "digit_prefix", "first_segment")
+        return [pair.ledger_number == pair.portal_number, *(getattr(pair, f"by_{rule}") for rule in rules)].index(True)
 
     pairs = records(by_sql(run.data_dir, "matched_pairs"))
     expected = brute_force.walk((grade(pair), pair.entry_id, pair.line_id) for pair in pairs)
@@ -114,7 +114,8 @@ def assert_sums_are_complete_and_best(result, invoices, max_parts=3, max_days=3,
             amounts = tuple(sorted(reach[part_id] for part_id in {part.part_id for part in parts}))
             assert amounts in fitting and len(parts) == size
             assert abs(sum(amounts) - whole.total) == min(abs(sum(others) - whole.total) for others in fitting)
-            assert {(p.part_count, p.parts_total, p.alternatives) for p in parts} == {(size, sum(amounts), len(fitting) - 1)}
+            figures = {(part.part_count, part.parts_total, part.alternatives) for part in parts}
+            assert figures == {(size, sum(amounts), len(fitting) - 1)}
     assert not proposed
 
 

@@ -62,7 +62,8 @@ def test_order_repeats_and_partitioning_of_the_input_do_not_matter(spark, report
 def test_judging_duplicates_per_supplier_recovers_the_shared_number(spark):
     options = detail.MatchOptions(("gstin", "invoice_number"), ("gstin", "number"))
     day = date(2023, 4, 5)
-    assert ("Birch", "GB", day, day, "101", "101", 200, 236, 236) in bag(detail.invoices_matched(*feeds(spark), options))
+    matched = detail.invoices_matched(*feeds(spark), options)
+    assert ("Birch", "GB", day, day, "101", "101", 200, 236, 236) in bag(matched)
 
 
 def test_an_unreadable_entry_still_names_its_supplier(spark):

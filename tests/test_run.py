@@ -13,6 +13,7 @@ from counterfoil.operators.frames import small_frame
 from counterfoil.plans import loading
 from counterfoil.plans.run import TABLES, Run, StepFailed, refresh_tables, table_figures
 from counterfoil.schemas import LEDGER_FIELDS, PORTAL_FIELDS
+from counterfoil.session import configured
 from counterfoil.sinks.reports import COMPLETE_MARKER, REPORTS, read_report, write_reports
 from counterfoil.sources.exports import list_exports
 from counterfoil.sources.xlsx import read_sheet_rows
@@ -21,7 +22,7 @@ from tests.support import worked_case
 from tests.support.exports import archived_ledger_rows, archived_portal_rows
 from tests.support.feeds import entry, frame, line, write_tables
 from tests.support.runs import job_runs
-from tests.support.spark import assert_same_rows, bag, by_sql, configured, stopping_before_commit, tuples
+from tests.support.spark import assert_same_rows, bag, by_sql, stopping_before_commit, tuples
 
 
 def csv_rows(folder):

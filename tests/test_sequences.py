@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from counterfoil.operators import sequences
-from tests.support.spark import assert_same_rows, configured, tuples
+from counterfoil.session import configured
+from tests.support.spark import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -21,7 +22,8 @@ def test_running_totals(rows, any_limits, group):
     order = [F.desc("amount"), "id"]
     window = Window.partitionBy(*group).orderBy(*order)
     expected = rows.withColumns({"running": F.sum("amount").over(window), "place": F.row_number().over(window)})
-    assert_same_rows(sequences.with_running_totals(rows, group, order, running=F.col("amount"), place=F.lit(1)), expected)
+    actual = sequences.with_running_totals(rows, group, order, running=F.col("amount"), place=F.lit(1))
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("group", [[], ["grp"]])

@@ -1,6 +1,7 @@
 """Tables that change all at once, and the scratch space."""
 
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.operators.frames import small_frame
 from counterfoil.storage import scratch
+from counterfoil.storage.files import path_of
 from counterfoil.storage.keyed import KeyedTable
 from tests.support.spark import Stopped, bag, stopping_before_commit, tuples
 
@@ -23,6 +25,7 @@ def test_a_stopped_write_leaves_the_previous_table(spark, warehouse):
         table.replace(spark.range(5))
     assert ids(table.read()) == [0, 1]
     assert ids(table.replace(table.read().selectExpr("id + 1 AS id"))) == [1, 2]
+    assert [spark.read.parquet(folder).count() for folder in table.unused_folders()] == [2, 5]
 
 
 def test_a_label_is_written_once_even_after_compaction(spark, warehouse):
@@ -67,6 +70,15 @@ def test_scratch_goes_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_its_own_scratch_and_nothing_else(spark, warehouse):
+    earlier = scratch.materialize(spark.range(2))
+    with scratch.scratch_scope():
+        inner = scratch.materialize(earlier)
+        stored = warehouse.store("numbers", inner)
+    assert not any(Path(path_of(file)).exists() for file in inner.inputFiles())
+    assert ids(earlier) == ids(stored) == [0, 1]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -46,9 +46,10 @@ def test_every_kind_of_cell_becomes_text(spark, tmp_path):
 def test_rows_between_heading_and_last_row_of_the_active_sheet(tmp_path, warehouse):
     serial, styled = (f's="{exports.DATE_STYLE}"', "<v>43555</v>"), (f's="{exports.DEBIT_STYLE}"', "")
     two_rows = sheet_row(8, ["first"]) + sheet_row(9, ["last"])
+    wide_row = sheet_row(9, ["total", *[None] * 5, 5, "extra"])
     files = {
         "second sheet.xlsx": workbook(two_rows, sheet_row(8, [serial]) + sheet_row(9, [1]), active=1, date1904=True),
-        "gaps.xlsx": workbook(sheet_row(9, ["total", *[None] * 5, 5, "extra"]) + sheet_row(10, [styled]) + '<row r="11"/>'),
+        "gaps.xlsx": workbook(wide_row + sheet_row(10, [styled]) + '<row r="11"/>'),
         "unnumbered.xlsx": workbook("<row/>" * 7 + "<row><c><v>1</v></c></row><row><c/></row>"),
         "broken xml.xlsx": workbook(two_rows + "<row>"),
         "cut.xlsx": workbook(two_rows)[:-40],
