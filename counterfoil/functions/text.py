@@ -53,10 +53,14 @@ def fold(text: Column | str) -> Column:
     return ascii_upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
 
 
+def identifies(text: Column | str) -> Column:
+    """Whether a name or number can identify anything: it isn't missing, and doesn't fold to nothing."""
+    return ~is_missing(text) & as_column(text).rlike("[A-Za-z0-9]")
+
+
 def fold_or_null(text: Column | str) -> Column:
-    """The folded text, or null if it is missing or folds to nothing and so identifies nothing."""
-    text = as_column(text)
-    return F.when(~is_missing(text) & text.rlike("[A-Za-z0-9]"), fold(text))
+    """The folded text, or null if it identifies nothing."""
+    return F.when(identifies(text), fold(text))
 
 
 def trigrams(text: Column | str) -> Column:

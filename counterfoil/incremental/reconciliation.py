@@ -71,7 +71,7 @@ class StoredReconciliation:
 
     def _winners(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals whose number is new, or that outrank its stored ``holder``."""
-        known = members(self.table.read()).join(arrivals, _KEY, "left_semi")
+        known = lookup(members(self.table.read()), arrivals, _KEY, "left_semi")
         holders = known.groupBy(*_KEY).agg(F.min(F.struct(*_RANK, *MATCH_BLOCK)).alias("holder"))
         outranks = F.struct(*_RANK) < F.struct(*(F.col("holder")[name].alias(name) for name in _RANK))
         return materialize(arrivals.join(holders, _KEY, "left").where(F.col("holder").isNull() | outranks))

@@ -61,13 +61,15 @@ def dedup_invoices(
 ) -> DataFrame:
     """Clean and deduplicate both raw feeds, and store the stacked invoices for the steps that follow.
 
-    Naming the portal's suppliers costs a join, so it is only done on request.
+    Invoices from a feed without ids, such as freshly read exports, are given some. Naming the
+    portal's suppliers costs a join, so it is only done on request.
     """
     ledger = dedup_ledger(clean_ledger(entries), ledger_keys)
     portal = dedup_portal(narrow_portal(lines), portal_keys)
     if name_portal_suppliers:
         portal = attach_supplier(portal, entries)
-    return materialize(stack_invoices(ledger, portal).select("feed", "row_id", *columns))
+    row_id = F.coalesce("row_id", F.monotonically_increasing_id()).alias("row_id")
+    return materialize(stack_invoices(ledger, portal).select("feed", row_id, *columns))
 
 
 def narrow_portal(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.dates import month_start
 from counterfoil.functions.numbers import RULES
-from counterfoil.functions.text import fold_or_null
+from counterfoil.functions.text import fold, identifies
 from counterfoil.operators.assignment import (
     ENDS,
     greedy_assignment,
@@ -19,13 +19,13 @@ from counterfoil.operators.sequences import with_running_totals
 from counterfoil.operators.staging import in_ledger, in_portal
 from counterfoil.plans.feeds import load_invoices
 from counterfoil.proposals.near import MAX_AMOUNT_OFF, MAX_DAYS_OFF
-from counterfoil.schemas import MATCH_BLOCK
+from counterfoil.schemas import FEEDS, LEDGER, MATCH_BLOCK, PORTAL
 from counterfoil.storage.scratch import materialize
 from counterfoil.storage.tables import Warehouse
 
 # What each tier demands to be equal besides the tax id, from strict to loose.
 TIERS = (
-    ("usable_number", "invoice_date", "total"),
+    ("number", "invoice_date", "total"),
     ("folded_number", "invoice_date", "total"),
     ("folded_number",),
     ("invoice_date", "total"),
@@ -36,39 +36,38 @@ TIERS = (
 RULES_BY_STRENGTH = ("unpadded", "contains", "last_segment", "digit_prefix", "first_segment")
 
 
-def _pair_off(invoices: DataFrame, keys: list[str]) -> DataFrame:
-    """Among invoices with equal keys, pair each feed's oldest, then each feed's second oldest, and so on."""
+def _seat(invoices: DataFrame, keys: list[str]) -> DataFrame:
+    """Among invoices with equal keys, put each feed's oldest in one row, each feed's second in the next, and so on."""
     counted = with_running_totals(
-        invoices.dropna(subset=keys).select(*dict.fromkeys(["feed", "row_id", "invoice_date", *keys])),
+        invoices.withColumns({"folded_number": fold("number"), "month": month_start("invoice_date")}),
         keys,
         ["invoice_date", "row_id", "feed"],
         ledger_place=in_ledger().cast("int"),
         portal_place=in_portal().cast("int"),
     )
     place = F.when(in_ledger(), F.col("ledger_place")).otherwise(F.col("portal_place"))
-    seats = counted.groupBy(*keys, place).agg(
-        F.max(F.when(in_ledger(), F.col("row_id"))).alias("entry_id"),
-        F.max(F.when(in_portal(), F.col("row_id"))).alias("line_id"),
-    )
-    return seats.select(*ENDS).dropna()
+    seats = [F.max(F.when(F.col("feed") == feed, F.struct(*invoices.columns))).alias(feed) for feed in FEEDS]
+    return counted.groupBy(*keys, place).agg(*seats).select(*FEEDS)
 
 
 def pair_in_tiers(invoices: DataFrame) -> DataFrame:
-    """Run the ``TIERS`` in turn, each on the invoices that the earlier ones left, and return the pairs."""
-    remaining = invoices.withColumn("folded_number", fold_or_null("number")).withColumns(
-        {
-            "usable_number": F.when(F.col("folded_number").isNotNull(), F.col("number")),
-            "month": month_start("invoice_date"),
-        }
-    )
-    found = []
+    """Run the ``TIERS`` in turn, each on the invoices that the earlier ones left, and return the pairs.
+
+    A tier takes one shuffle, whose result holds both its pairs and its surplus.
+    """
+    remaining, found = invoices, []
+    is_pair = F.col(LEDGER).isNotNull() & F.col(PORTAL).isNotNull()
     for tier, keys in enumerate(TIERS, 1):
-        if found:
-            used = found[-1].select(F.col("entry_id").alias("ledger"), F.col("line_id").alias("portal"))
-            used = used.unpivot([], used.columns, "feed", "row_id")
-            remaining = materialize(remaining.join(used, ["feed", "row_id"], "left_anti"))
-        pairs = materialize(_pair_off(remaining, ["gstin", *keys]))
-        found.append(pairs.withColumn("tier", F.lit(tier).cast("bigint")))
+        takes_part = identifies("number") if {"number", "folded_number"} & set(keys) else F.lit(True)
+        outcome = materialize(
+            _seat(remaining.where(takes_part), ["gstin", *keys]).select(
+                F.col("ledger.row_id").alias("entry_id"),
+                F.col("portal.row_id").alias("line_id"),
+                F.when(~is_pair, F.coalesce(*FEEDS)).alias("surplus"),
+            )
+        )
+        found.append(outcome.select(*ENDS, F.lit(tier).cast("bigint").alias("tier")).dropna())
+        remaining = remaining.where(~takes_part).unionByName(outcome.dropna(subset="surplus").select("surplus.*"))
     return union_all(found)
 
 

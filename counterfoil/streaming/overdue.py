@@ -1,9 +1,8 @@
 """Alerts for booked invoices that the supplier doesn't report in time."""
 
-from enum import IntEnum
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil.operators.confirmation import GRACE_DAYS, first_sightings, with_confirmation
@@ -16,13 +15,8 @@ from counterfoil.storage.scratch import materialize
 from counterfoil.storage.tables import Warehouse
 from counterfoil.streaming.base import StreamJob, watch_feeds
 
-
-class State(IntEnum):
-    """Where an entry stands. It only ever moves up, so the order of batches can't matter."""
-
-    PENDING = 0
-    OVERDUE = 1
-    CONFIRMED = 2
+# Where an entry stands. It only ever moves up, so the order of batches can't matter.
+PENDING, OVERDUE, CONFIRMED = range(3)
 
 
 class OverdueEntries(StreamJob):
@@ -50,28 +44,31 @@ class OverdueEntries(StreamJob):
         self._reported.merge(batch.where(in_portal()), label)
 
         # Besides its own entries, a batch can only affect those that share a block with its lines or fall due.
-        to_check, changes = batch.where(in_ledger()), []
+        to_check, changes = batch.where(in_ledger()).withColumn("state", F.lit(None).cast("int")), []
         if self._entries.table.parts():
-            waiting = self._entries.read().where(F.col("state") != State.CONFIRMED.value)
+            waiting = self._entries.read().where(F.col("state") != CONFIRMED)
             new_blocks = batch.where(in_portal()).select(*MATCH_BLOCK).distinct()
-            reopened = lookup(waiting, new_blocks, MATCH_BLOCK, "left_semi").select(batch.columns)
+            reopened = lookup(waiting, new_blocks, MATCH_BLOCK, "left_semi").drop("due_at")
             to_check = materialize(to_check.unionByName(reopened))
-            fallen_due = waiting.where((F.col("state") == State.PENDING.value) & is_due)
-            changes.append(fallen_due.withColumn("state", F.lit(State.OVERDUE.value)))
-
-        rows = to_check.unionByName(self._reported.rows_for(to_check.select(*MATCH_BLOCK)))
-        state = (
-            F.when(F.col("confirmed"), State.CONFIRMED.value)
-            .when(is_due, State.OVERDUE.value)
-            .otherwise(State.PENDING.value)
-        )
-        checked = with_confirmation(rows, self.grace_days).withColumn("state", state).drop("confirmed")
-        self._entries.merge(union_all([checked, *changes]), label)
+            changes.append(waiting.where((F.col("state") == PENDING) & is_due).withColumn("state", F.lit(OVERDUE)))
+        self._entries.merge(union_all([self._checked(to_check, is_due), *changes]), label)
 
     def read(self) -> DataFrame:
-        overdue = self._entries.read().where(F.col("state") == State.OVERDUE.value)
+        overdue = self._entries.read().where(F.col("state") == OVERDUE)
         return overdue.select(F.col("row_id").alias("entry_id"), "gstin", "total", "due_at")
 
+    def _checked(self, entries: DataFrame, is_due: Column) -> DataFrame:
+        """The entries' states, given all lines so far. One that is confirmed on arrival needn't be kept."""
+        blocks = entries.select(*MATCH_BLOCK).distinct()
+        lines = lookup(self._reported.table.read(), blocks, MATCH_BLOCK, "left_semi")
+        state = F.when(F.col("confirmed"), CONFIRMED).when(is_due, OVERDUE).otherwise(PENDING)
+        return (
+            with_confirmation(union_all([entries, lines]), self.grace_days)
+            .where(F.col("state").isNotNull() | ~F.col("confirmed"))
+            .withColumn("state", state)
+            .drop("confirmed")
+        )
+
     def _advance_clock(self, batch: DataFrame, label: str) -> int | None:
         times = batch.select("received_at")
         latest = times.union(self._clock.read(if_unwritten=times.schema)).agg(F.max("received_at").alias("received_at"))

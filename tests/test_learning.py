@@ -42,6 +42,22 @@ def test_pair_matcher_ranks_later_verdicts_well(run):
     assert area >= 0.9 and quality.area_under_roc == pytest.approx(area)
 
 
+@job_runs("learned_pair_matcher", on=["awkward"])
+def test_equal_pairs_get_equal_scores_even_from_conflicting_verdicts(run):
+    scores = defaultdict(list)
+    for row in records(run.rows):
+        scores[row.entry_id, row.line_id].append(row.score)
+    assert any(len(repeated) > 1 for repeated in scores.values())
+    assert all(len(set(repeated)) == 1 and 0 <= repeated[0] <= 1 for repeated in scores.values())
+
+
+@job_runs("learned_filing_risk", on=["awkward"])
+def test_every_recent_entry_gets_a_risk_however_odd(run):
+    entries = records(by_sql(run.data_dir, "clean_ledger_entries"))
+    recent = [(row.entry_id, row.gstin) for row in entries if row.received_at >= NEW_YEAR]
+    assert sorted(row[:2] for row in tuples(run.rows) if 0 <= row[2] <= 1) == sorted(recent)
+
+
 def test_without_anything_to_learn_from_every_score_is_one_half(spark, tmp_path):
     tables = {
         "ledger_entries": [entry(1, "7", received_at=NEW_YEAR), entry(2, "8", received_at=NEW_YEAR - timedelta(60))],
@@ -104,7 +120,7 @@ def test_match_weights_equal_a_fit_over_every_combination(run):
     assert sorted(stored) == pytest.approx(sorted(fitted))
 
 
-@job_runs("supplier_segments", on=["sample"])
+@job_runs("supplier_segments")
 def test_segments_are_tight_and_their_means_are_stored(run):
     expected = {
         row.gstin: (row.match_rate, min(max(row.median_delay, 0), 90) / 90)

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from counterfoil.operators import detail
-from counterfoil.operators.dedup import dedup_ledger, dedup_portal
+from counterfoil.operators.dedup import dedup_invoices, dedup_ledger, dedup_portal
 from counterfoil.operators.frames import small_frame
+from counterfoil.operators.matching import with_matched_flag
 from counterfoil.operators.staging import normalize_fields
 from counterfoil.plans.run import reconcile
 from tests.support.feeds import entry, frame, line
@@ -72,6 +73,13 @@ def test_an_unreadable_entry_still_names_its_supplier(spark):
     assert tuples(rows.select("supplier", "gst_invoice_number", "tally_invoice_number")) == [("Zed", "9", None)]
 
 
+def test_invoices_without_ids_can_still_be_told_apart(spark):
+    flagged = with_matched_flag(dedup_invoices(*feeds(spark)))
+    assert sorted(tuples(flagged.where("matched").select("number"))) == [
+        (number,) for number in ("101", "101", "7", "7/A", "7/B", "AB/23/9", "XY/24/09")
+    ]
+
+
 def test_deduplication_takes_bare_staging_rows(spark):
     ledger, portal = feeds(spark)
     assert sorted(tuples(dedup_ledger(ledger))) == sorted(set(LEDGER_ROWS))
