@@ -1,8 +1,2 @@
 -- The readable rows of one supplier that are within a week and five units, and whose numbers match.
-SELECT l.entry_id, p.line_id, l.gstin, l.total, l.total - p.total AS amount_gap,
-       l.invoice_date - p.invoice_date AS day_gap,
-       l.received_at AS ledger_received_at, p.received_at AS portal_received_at, v.*
-FROM clean_ledger_entries l
-JOIN number_verdicts v ON v.ledger_number = l.number AND v.is_match
-JOIN clean_portal_lines p ON p.number = v.portal_number AND p.gstin = l.gstin
-WHERE abs(l.invoice_date - p.invoice_date) <= 7 AND abs(l.total - p.total) <= 5
+SELECT * FROM number_verdicts WHERE is_match

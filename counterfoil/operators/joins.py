@@ -6,6 +6,9 @@
   all rows of a large block with each other.
 
 The last two count their keys before they join, so give them rows that are cheap to read twice.
+
+Spark's size estimates ignore ``explode``. A side that comes from one is therefore given the hint
+``merge``, so that it is never broadcast on the strength of a wrong estimate.
 """
 
 from collections.abc import Callable, Sequence
@@ -97,6 +100,16 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return tiles.drop("_strip_0", "_strip_1")
 
 
+def with_shared_keys(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    """Both sides, stored, without repeats and without the rows whose ``search_key`` the other side lacks.
+
+    Most search keys meet nothing, and that is found out from the keys alone.
+    """
+    left_keys, right_keys = (side.select(SEARCH_KEY).distinct() for side in (left, right))
+    shared = materialize(left_keys.join(right_keys.hint("merge"), SEARCH_KEY))
+    return [materialize(lookup(side, shared, [SEARCH_KEY], "left_semi").distinct()) for side in (left, right)]
+
+
 def cell_of(value: Column, tolerance: float) -> Column:
     """The cell of a grid in which a value lies. With ``cells_near`` it turns a range join into an equi-join."""
     return F.floor(value / (4 * tolerance + 1))
@@ -172,7 +185,7 @@ class BlockedJoin:
         return joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()}).drop(*twins.values())
 
     def _keyed(self, left: DataFrame, right: DataFrame) -> list[DataFrame]:
-        return [materialize(side) for side in self.index(left, right, self.block)]
+        return with_shared_keys(*self.index(left, right, self.block))
 
     def _searched(self, left: DataFrame, right: DataFrame) -> DataFrame:
         candidates = tiled_join(*self._keyed(left, right), self._search_keys)

@@ -4,7 +4,7 @@ Both indexes take a ledger side with ``ledger_number`` and a portal side with ``
 They lose no match; a pair that shares a key by accident is rejected by the join's condition.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from counterfoil.functions.numbers import (
     strip_leading_zeros,
     unpadded_segment,
 )
-from counterfoil.operators.frames import keep_least, spread, union_all
+from counterfoil.operators.frames import spread, union_all
 from counterfoil.operators.joins import SEARCH_KEY, lookup
 from counterfoil.storage.scratch import materialize
 
@@ -28,21 +28,21 @@ _EQUAL_PARTS = {
 }
 
 
-def _key(kind: str, text: Column | str) -> Column:
-    return F.xxhash64(F.lit(kind), text)
+def _key(block: Sequence[str], kind: str, text: Column | str) -> Column:
+    return F.xxhash64(*block, F.lit(kind), text).alias(SEARCH_KEY)
 
 
-def _with_keys(rows: DataFrame, kind: str, texts: Column) -> DataFrame:
-    keys = F.transform(F.array_compact(texts), lambda text: _key(kind, text))
-    return rows.withColumn(SEARCH_KEY, F.explode(F.array_distinct(keys)))
+def _up_to(last: Column) -> Column:
+    """One row for each number from 1 to ``last``, and none if that is below 1."""
+    return F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)))
 
 
 def rule_index(
-    ledger: DataFrame, portal: DataFrame, block: Sequence[str], rules: Iterable[str] = ALL_RULES
+    ledger: DataFrame, portal: DataFrame, block: Sequence[str], rules: Collection[str] = ALL_RULES
 ) -> tuple[DataFrame, DataFrame]:
-    """Keys that two numbers share whenever one of the chosen rules accepts them."""
-    keyed = [_keys_for(rule, ledger, portal, block) for rule in rules]
-    ledger_keys, portal_keys = zip(*keyed)
+    """Keys that two numbers of a block share whenever one of the chosen rules accepts them."""
+    implied = {"unpadded"} if "first_segment" in rules else set()
+    ledger_keys, portal_keys = zip(*(_keys_for(rule, ledger, portal, block) for rule in rules if rule not in implied))
     return union_all(ledger_keys), union_all(portal_keys)
 
 
@@ -50,42 +50,45 @@ def _keys_for(rule: str, ledger: DataFrame, portal: DataFrame, block: Sequence[s
     if rule == "contains":
         return _containment_keys(ledger, portal, block)
     if rule == "digit_prefix":
-        digits = F.regexp_extract("ledger_number", r"\A[0-9]*", 0)
-        ledger_texts = F.transform(F.sequence(F.lit(0), F.length(digits)), lambda n: F.left("ledger_number", n))
-        portal_texts = F.array(first_digit_run("portal_number"))
-    else:
-        ledger_texts = F.array(_EQUAL_PARTS[rule]("ledger_number"))
-        portal_texts = F.array(_EQUAL_PARTS[rule]("portal_number"))
-    return _with_keys(ledger, rule, ledger_texts), _with_keys(portal, rule, portal_texts)
+        return _digit_keys(ledger, portal, block)
+    return (
+        ledger.select("*", _key(block, rule, _EQUAL_PARTS[rule]("ledger_number"))),
+        portal.select("*", _key(block, rule, _EQUAL_PARTS[rule]("portal_number"))),
+    )
+
+
+def _digit_keys(ledger: DataFrame, portal: DataFrame, block: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """File each portal number under its first digits, and each ledger number under all digits that it starts with."""
+    cuts = ledger.withColumn("length", _up_to(F.length(F.regexp_extract("ledger_number", r"\A[0-9]*", 0))))
+    digits = first_digit_run("portal_number")
+    return (
+        cuts.select(*ledger.columns, _key(block, "digits", F.left("ledger_number", "length"))),
+        portal.where(digits.isNotNull()).select("*", _key(block, "digits", digits)),
+    )
 
 
 def _containment_keys(ledger: DataFrame, portal: DataFrame, block: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """File each portal number under one of its literal runs, and each ledger number under its substrings.
 
-    The run chosen is the one that the fewest ledger numbers hold, so a prefix common to all of a
-    supplier's numbers is avoided. Substrings are only cut at the lengths that the block's runs have.
+    The run chosen is the rarest among the ledger's numbers, so letters that all of a supplier's
+    numbers begin with are avoided. Substrings are only cut at the lengths that the block's runs have.
     """
     runs = portal.withColumn("run", F.explode_outer(literal_runs("portal_number"))).fillna("", ["run"])
     lengths = runs.groupBy(*block).agg(F.collect_set(F.length("run")).alias("lengths"))
-    substrings = F.transform(
-        F.sequence(F.lit(1), F.length("ledger_number") - F.col("length") + 1),
-        lambda start: F.substr("ledger_number", start, "length"),
-    )
-    cuts = (
+    ledger_keys = (
         spread(lookup(ledger, lengths, block, "inner"), *ledger.columns)
         .withColumn("length", F.explode("lengths"))
-        .where(F.col("length") <= F.length("ledger_number"))
+        .withColumn("start", _up_to(F.length("ledger_number") - F.col("length") + 1))
+        .select(*ledger.columns, _key(block, "part", F.substr("ledger_number", "start", "length")))
     )
-    ledger_keys = materialize(_with_keys(cuts, "contains", substrings).drop("lengths", "length"))
-
-    holders = ledger_keys.groupBy(*block, SEARCH_KEY).agg(F.count("*").alias("holders"))
-    counted = lookup(runs.withColumn(SEARCH_KEY, _key("contains", "run")), holders, [*block, SEARCH_KEY])
-    rarest = keep_least(counted.fillna(0, ["holders"]), portal.columns, ["holders"])
-    return ledger_keys, rarest.where(F.col("holders") > 0).drop("run", "holders")
+    frequencies = ledger_keys.groupBy(SEARCH_KEY).agg(F.count("*").alias("frequency")).hint("merge")
+    counted = lookup(runs.select(*portal.columns, _key(block, "part", "run")), frequencies, [SEARCH_KEY])
+    rarest = F.min_by(SEARCH_KEY, F.coalesce("frequency", F.lit(0))).alias(SEARCH_KEY)
+    return ledger_keys, materialize(counted.groupBy(*portal.columns).agg(rarest))
 
 
-def with_edit_keys(rows: DataFrame, column: str, max_edits: int) -> DataFrame:
-    """Keys that two texts share whenever they are at most ``max_edits`` apart.
+def with_edit_keys(rows: DataFrame, column: str, max_edits: int, block: Sequence[str] = ()) -> DataFrame:
+    """Keys that two texts of a block share whenever they are at most ``max_edits`` apart.
 
     Such texts become equal once up to that many characters are deleted from each.
     """
@@ -94,11 +97,14 @@ def with_edit_keys(rows: DataFrame, column: str, max_edits: int) -> DataFrame:
         # Cuts go left to right, so that each set of places is tried once. Past the end cuts nothing.
         variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("text") + 1)))
         variants = variants.withColumn("text", F.overlay("text", F.lit(""), "cut", 1))
-    return variants.select(*rows.columns, _key("shortened", "text").alias(SEARCH_KEY)).distinct()
+    return variants.select(*rows.columns, _key(block, "shortened", "text"))
 
 
 def edit_index(
     ledger: DataFrame, portal: DataFrame, block: Sequence[str], max_edits: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The edit keys of both sides' numbers. They don't depend on what else is in the block."""
-    return with_edit_keys(ledger, "ledger_number", max_edits), with_edit_keys(portal, "portal_number", max_edits)
+    """The edit keys of both sides' numbers."""
+    return (
+        with_edit_keys(ledger, "ledger_number", max_edits, block),
+        with_edit_keys(portal, "portal_number", max_edits, block),
+    )

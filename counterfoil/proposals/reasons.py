@@ -54,7 +54,7 @@ def explain_open_invoices(open_invoices: DataFrame, clean_rows: DataFrame) -> Da
     )
     questions = open_invoices.select("feed", "row_id", "gstin", "total", _clues(list(REASONS)))
     reason = F.coalesce(F.get(F.lit(list(REASONS)), F.min("precedence")), F.lit(NO_EVIDENCE))
-    answers = lookup(questions, evidence, ["feed", "clue"])
+    answers = lookup(questions, evidence.hint("merge"), ["feed", "clue"])
     return answers.groupBy("feed", "row_id", "gstin", "total").agg(reason.alias("reason"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.tax_ids import TAX_ID_LENGTH, tax_id_status
 from counterfoil.functions.text import fold
-from counterfoil.operators.joins import SEARCH_KEY, tiled_join
+from counterfoil.operators.joins import SEARCH_KEY, tiled_join, with_shared_keys
 from counterfoil.operators.number_index import with_edit_keys
 from counterfoil.operators.staging import in_ledger, in_portal, stack_feeds, stage_ledger, stage_portal
 from counterfoil.sources.tables import read_feeds
@@ -36,11 +36,8 @@ def propose_valid_ids(judged: DataFrame, max_edits: int) -> DataFrame:
         .select("gstin", "row_count", fold("gstin").alias("folded"))
         .where(F.abs(F.length("folded") - TAX_ID_LENGTH) <= max_edits)
     )
-    candidates = tiled_join(
-        materialize(with_edit_keys(faulty, "folded", max_edits)),
-        materialize(with_edit_keys(valid, "proposed_gstin", max_edits)),
-        [SEARCH_KEY],
-    )
+    keyed = with_edit_keys(faulty, "folded", max_edits), with_edit_keys(valid, "proposed_gstin", max_edits)
+    candidates = tiled_join(*with_shared_keys(*keyed), [SEARCH_KEY])
     best = F.min(F.struct("edits", -F.col("uses"), "proposed_gstin"))
     return (
         candidates.withColumn("edits", F.levenshtein("folded", "proposed_gstin").cast("bigint"))

@@ -57,12 +57,20 @@ class _Workbook:
         sheet = book.findall("{*}sheets/{*}sheet")[active[0]]
         self.sheet_path = paths[{name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]]
         self.is_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.findall("{*}workbookPr"))
-        self.strings = list(map(self._joined_text, self._part(paths.get("sharedStrings")).findall("{*}si")))
+        self.strings = list(map(self._joined_text, self._each("si", paths.get("sharedStrings"))))
         self.date_styles, self.red_styles = self._special_styles(self._part(paths.get("styles")))
 
     def _part(self, path: str | None) -> Element:
         return Element("absent") if path is None else ElementTree.fromstring(self.archive.read(path))
 
+    def _each(self, name: str, path: str | None) -> Iterator[Element]:
+        """The elements of one kind in a part that may be too large to hold as a tree."""
+        tag = self.namespace + name
+        for _, element in ElementTree.iterparse(self.archive.open(path)) if path else ():
+            if element.tag == tag:
+                yield element
+                element.clear()
+
     @staticmethod
     def _special_styles(styles: Element) -> tuple[set[int], set[int]]:
         """The cell styles that show a date, and those in bold red."""
@@ -115,9 +123,7 @@ class _Workbook:
     def rows(self, width: int) -> Iterator[tuple[int, list[str | None], list[int]]]:
         """Each row that holds a cell: its number, its first ``width`` texts, and its columns in bold red."""
         row_no = 0
-        for _, row in ElementTree.iterparse(self.archive.open(self.sheet_path)):
-            if row.tag != f"{self.namespace}row":
-                continue
+        for row in self._each("row", self.sheet_path):
             row_no, column, texts, red = int(row.get("r", row_no + 1)), 0, [None] * width, []
             if not 1 <= row_no <= MAX_SHEET_ROWS:
                 raise ValueError(f"row {row_no} lies outside the sheet")
@@ -129,7 +135,6 @@ class _Workbook:
                     red.append(column)
             if column:
                 yield row_no, texts, red
-            row.clear()
 
 
 def _decode(file_path: str, uri: str, width: int) -> Iterator[tuple]:

@@ -15,8 +15,9 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P
 # Hadoop's names for stores that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# Each application's default file system. A ``functools.cache`` here would keep this module from being sent to tasks.
+# Plain dictionaries, because a ``functools.cache`` would keep this module from being sent to tasks.
 _default_file_systems: dict[str, str] = {}
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def _default_file_system(spark: SparkSession) -> str:
@@ -49,7 +50,10 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = _URI.fullmatch(uri).group("scheme", "authority", "path")
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
+    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
+    if store not in _connections:
+        _connections[store] = fs.FileSystem.from_uri(store)
+    system, root = _connections[store]
     return system, root.rstrip("/") + (path or "")
 
 

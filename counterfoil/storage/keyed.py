@@ -30,7 +30,7 @@ class KeyedTable:
         self.table.append(self.combine(changes), label)
         main, *recent = self.table.parts()
         if sum(part.size_bytes for part in recent) > FOLD_AT_SHARE * main.size_bytes:
-            self.table.compact(self.read())
+            self.table.rewrite(self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key."""

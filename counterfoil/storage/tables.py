@@ -8,6 +8,7 @@ the table that it is replacing. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -19,6 +20,10 @@ from pyspark.sql.types import StructType
 from counterfoil.storage import files
 from counterfoil.storage.scratch import new_folder
 
+# Once appends have left a partition this many small folders, they are rewritten as one.
+MAX_SMALL_PARTS = 32
+_SMALL_PART_BYTES = 128 * 1024**2
+
 
 class Part(NamedTuple):
     """A folder of Parquet files, relative to its table."""
@@ -86,6 +91,7 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows."""
         self.replace_partitions(rows, (), label)
+        self._gather_small_parts()
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int], label: str | None = None) -> None:
         """Empty some partitions and add rows, in one step. The other partitions' files stay as they are."""
@@ -94,11 +100,19 @@ class Table:
             kept = [part for part in commit["parts"] if Part(*part).partition not in partitions]
             self._write(rows, {**commit, "parts": kept}, label)
 
-    def compact(self, rows: DataFrame | None = None) -> None:
-        """Rewrite the table in few large files, or as ``rows`` that mean the same. Its labels stay."""
-        rows = self.read().hint("rebalance") if rows is None else rows
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the table's rows by others that mean the same, keeping its labels."""
         self._write(rows, {**self._last_commit(), "parts": []}, None)
 
+    def _gather_small_parts(self) -> None:
+        """Keep a stream's table from turning into ever more files. The oldest folder is always left as it is."""
+        parts = self.parts()
+        small = [part for part in parts[1:] if part.size_bytes < _SMALL_PART_BYTES]
+        per_partition = Counter(part.partition for part in small)
+        if gathered := [part for part in small if per_partition[part.partition] >= MAX_SMALL_PARTS]:
+            kept = [part for part in parts if part not in gathered]
+            self._write(self.read_parts(gathered).hint("rebalance"), {**self._last_commit(), "parts": kept}, None)
+
     def _no_rows(self, schema: StructType | str) -> DataFrame:
         return self.spark.createDataFrame([], schema).where(F.lit(False))
 

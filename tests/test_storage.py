@@ -11,6 +11,7 @@ from counterfoil.operators.frames import small_frame
 from counterfoil.storage import scratch
 from counterfoil.storage.files import path_of
 from counterfoil.storage.keyed import KeyedTable
+from counterfoil.storage.tables import MAX_SMALL_PARTS
 from tests.support.spark import Stopped, bag, stopping_before_commit, tuples
 
 
@@ -28,13 +29,11 @@ def test_a_stopped_write_leaves_the_previous_table(spark, warehouse):
     assert [spark.read.parquet(folder).count() for folder in table.unused_folders()] == [2, 5]
 
 
-def test_a_label_is_written_once_even_after_compaction(spark, warehouse):
-    table = warehouse.table("numbers")
-    table.append(spark.range(2), "monday")
-    table.append(spark.range(1), "tuesday")
-    table.compact()
-    table.append(spark.range(2), "monday")
-    assert ids(table.read()) == [0, 0, 1] and len(table.parts()) == 1
+def test_many_small_appends_are_gathered_and_each_label_is_still_written_once(spark, warehouse):
+    table, batches = warehouse.table("numbers"), range(MAX_SMALL_PARTS + 2)
+    for batch in [*batches, 0, 5]:
+        table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch-{batch}")
+    assert ids(table.read()) == list(batches) and len(table.parts()) == 3
 
 
 def test_replacing_partitions_leaves_the_others_files_alone(spark, warehouse):
