@@ -68,8 +68,8 @@ class CorrectedLedger:
         self.quarantine = KeyedTable(warehouse.table("quarantined_corrections"), ["change_id"], DataFrame.distinct)
 
     def add_entries(self, entries: DataFrame) -> None:
-        """Take in raw ledger rows. One that has already been corrected stays corrected."""
-        self._versions.merge(_originals(entries))
+        """Take in raw ledger rows, each ``entry_id`` once. One that has already been corrected stays corrected."""
+        self._versions.merge_combined(_originals(entries))
 
     def add_corrections(self, corrections: DataFrame) -> None:
         """Merge the upserts and deletes, and quarantine changes of any other type."""

@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.functions.dates import month_number
 from counterfoil.operators.dedup import LEDGER_PRECEDENCE, PORTAL_PRECEDENCE, supplier_names
 from counterfoil.operators.detail import project_detail
 from counterfoil.operators.frames import keep_least, union_all
 from counterfoil.operators.joins import lookup
-from counterfoil.operators.matching import has_ledger_side, match_invoices, members
+from counterfoil.operators.matching import has_ledger_side, has_portal_side, match_invoices, members
 from counterfoil.operators.staging import clean_ledger, clean_portal, in_ledger, stack_feeds
 from counterfoil.schemas import MATCH_BLOCK
+from counterfoil.session import side_by_side
 from counterfoil.storage.keyed import KeyedTable
 from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
@@ -31,57 +31,79 @@ def _survivors(entries: DataFrame, lines: DataFrame) -> DataFrame:
     return keep_least(rows, _KEY, _RANK)
 
 
+def _latest_edition(rows: DataFrame) -> DataFrame:
+    """Of each block, the rows that were written last."""
+    latest = rows.groupBy(*MATCH_BLOCK).agg(F.max("edition").alias("edition"))
+    return lookup(rows, latest, latest.columns, "left_semi")
+
+
+def _blocks_of(*frames: DataFrame) -> DataFrame:
+    return union_all(rows.select(*MATCH_BLOCK) for rows in frames).distinct()
+
+
+def _misnamed(stored: DataFrame, names: DataFrame) -> DataFrame:
+    """The portal-only rows that don't have the name given for their supplier."""
+    named = lookup(stored.where(has_portal_side() & ~has_ledger_side()), names, ["gstin"], "inner")
+    return named.where(~F.col("portal_supplier").eqNullSafe(F.col("supplier")))
+
+
 class StoredReconciliation:
     """After each batch, ``detail()`` equals the full reconciliation of all rows delivered so far.
 
     Invoices only ever match within a block of equal tax id, date and total. A batch therefore
     rematches just the blocks in which an invoice appears, disappears or gets another supplier name,
-    and rewrites just the months that hold them. The pairs are stored with all that is known about
-    their invoices, so the table is its own state and one commit updates both.
+    and merges in a new edition of each. An edition always has one row without invoices, so that it
+    can also empty a block. The pairs are stored with all that is known about their invoices, so the
+    table is its own state and one commit updates both.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("reconciliation", month_number("invoice_date"))
+        self.table = warehouse.table("reconciliation")
+        self._blocks = KeyedTable(self.table, MATCH_BLOCK, _latest_edition)
         self._names = KeyedTable(warehouse.table("supplier_names"), ["gstin"], partial(keep_least, keys=["gstin"]))
 
     def detail(self) -> DataFrame:
         """The stored reconciliation, with the nine report columns."""
-        return project_detail(self.table.read())
+        return project_detail(self._blocks.read().where(has_ledger_side() | has_portal_side()))
 
     @scratch_scope()
     def apply_batch(self, entries: DataFrame, lines: DataFrame) -> None:
         """Take in newly received raw rows of both feeds. Rows that were taken in before change nothing."""
+        steps = [partial(self._merge_names, entries), partial(materialize, _survivors(entries, lines))]
+        names, arrivals = side_by_side(self.table.spark, steps)
+        changes = self._rematched(arrivals, names) if self.table.version() else self._matched(arrivals)
+        if changes is not None:
+            self._blocks.merge_combined(changes.withColumn("edition", F.lit(self.table.version())))
+
+    def _merge_names(self, entries: DataFrame) -> DataFrame:
+        """Take in a batch's supplier names, and return the names that its tax ids now go by."""
         new_names = materialize(supplier_names(entries))
-        self._names.merge(new_names)
-        arrivals = materialize(_survivors(entries, lines))
-        if not self.table.parts():
-            self.table.replace(self._matched(arrivals))
-            return
+        self._names.merge_combined(new_names)
+        return materialize(self._names.rows_for(new_names.select("gstin")))
 
+    def _rematched(self, arrivals: DataFrame, names: DataFrame) -> DataFrame | None:
+        """The new rows of every block that the batch changes, or None if it changes none."""
         winners = self._winners(arrivals)
-        displaced = winners.where(F.col("holder").isNotNull()).select("holder.*")
-        touched = [rows.select(*MATCH_BLOCK) for rows in (winners, displaced, self._misnamed(new_names))]
-        blocks = materialize(union_all(touched).distinct())
-        if months := self.table.partitions_of(blocks):
-            stored = self.table.read(months)
-            neighbours = members(lookup(stored, blocks, MATCH_BLOCK, "left_semi")).select(arrivals.columns)
-            invoices = keep_least(neighbours, _KEY).join(winners, _KEY, "left_anti").unionByName(winners.drop("holder"))
-            untouched = lookup(stored, blocks, MATCH_BLOCK, "left_anti")
-            self.table.replace_partitions(untouched.unionByName(self._matched(materialize(invoices))), months)
+        moved = _blocks_of(winners, winners.dropna(subset="holder").select("holder.*"))
+        stored = materialize(self._blocks.rows_for(_blocks_of(moved, _misnamed(self.table.read(), names))))
+        # A wrong name in a superseded edition needs no mending, so the current rows have the last word.
+        blocks = materialize(_blocks_of(moved, _misnamed(stored, names)))
+        if blocks.isEmpty():
+            return None
+        neighbours = members(lookup(stored, blocks, MATCH_BLOCK, "left_semi")).select(arrivals.columns)
+        invoices = keep_least(neighbours.unionByName(winners.drop("holder")), _KEY, _RANK)
+        return union_all([self._matched(materialize(invoices)), blocks])
 
     def _winners(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals whose number is new, or that outrank its stored ``holder``."""
+        """The arrivals whose number is new, or that outrank its stored ``holder``.
+
+        A holder only ever gives way to a better one, so it is the best of all editions.
+        """
         known = lookup(members(self.table.read()), arrivals, _KEY, "left_semi")
         holders = known.groupBy(*_KEY).agg(F.min(F.struct(*_RANK, *MATCH_BLOCK)).alias("holder"))
         outranks = F.struct(*_RANK) < F.struct(*(F.col("holder")[name].alias(name) for name in _RANK))
         return materialize(arrivals.join(holders, _KEY, "left").where(F.col("holder").isNull() | outranks))
 
-    def _misnamed(self, new_names: DataFrame) -> DataFrame:
-        """The stored portal-only rows whose supplier goes by another name since this batch."""
-        current = self._names.rows_for(new_names.select("gstin"))
-        named = lookup(self.table.read().where(~has_ledger_side()), current, ["gstin"], "inner")
-        return named.where(~F.col("portal_supplier").eqNullSafe(F.col("supplier")))
-
     def _matched(self, invoices: DataFrame) -> DataFrame:
         names = self._names.rows_for(invoices.select("gstin")).withColumnRenamed("supplier", "known_as")
         supplier = F.when(in_ledger(), F.col("supplier")).otherwise(F.col("known_as"))

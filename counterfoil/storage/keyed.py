@@ -6,19 +6,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from counterfoil.operators.joins import lookup
-from counterfoil.storage.tables import Table
+from counterfoil.storage.tables import Part, Table
 
 # Changes are folded into the main files once they take up this share of them.
 FOLD_AT_SHARE = 0.5
 
+# Up to this size Spark broadcasts the changed keys, so a reader can pass the other rows through without a shuffle.
+_FEW_CHANGES_BYTES = 10 * 1024**2
+
+
+def _size(parts: Sequence[Part]) -> int:
+    return sum(part.size_bytes for part in parts)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, where ``combine`` reduces any rows of a key to the one that counts.
+    """A table in which ``combine`` reduces all rows ever merged for a key to what counts now, usually one row.
 
     ``combine`` must give the same result however the rows are ordered or grouped beforehand, as a
-    maximum or a sum does. A merge then only has to append its changes: readers apply them to the
-    few keys concerned, and now and then they are folded in for good.
+    maximum or a sum does. A merge then only has to append its changes: readers apply them, and now
+    and then they are folded in for good.
     """
 
     table: Table
@@ -27,16 +34,22 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, label: str | None = None) -> None:
         """Insert the keys that are new and update the others, in one step."""
-        self.table.append(self.combine(changes), label)
+        self.merge_combined(self.combine(changes), label)
+
+    def merge_combined(self, changes: DataFrame, label: str | None = None) -> None:
+        """Merge changes that ``combine`` would leave as they are, which takes no shuffle."""
+        self.table.append(changes, label)
         main, *recent = self.table.parts()
-        if sum(part.size_bytes for part in recent) > FOLD_AT_SHARE * main.size_bytes:
-            self.table.rewrite(self.read())
+        if _size(recent) > FOLD_AT_SHARE * main.size_bytes:
+            self.table.rewrite(self.combine(self.table.read()))
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current rows."""
         parts = self.table.parts()
         if len(parts) < 2:
             return self.table.read()
+        if _size(parts[1:]) > _FEW_CHANGES_BYTES:
+            return self.combine(self.table.read())
         main, recent, keys = self.table.read_parts(parts[:1]), self.table.read_parts(parts[1:]), list(self.keys)
         changed = self.combine(main.join(recent, keys, "left_semi").unionByName(recent))
         return main.join(recent, keys, "left_anti").unionByName(changed).select(main.columns)

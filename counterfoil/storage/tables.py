@@ -45,6 +45,10 @@ class Table:
         self.location = files.qualify(spark, location)
         self.partition = partition
 
+    def version(self) -> int:
+        """How many writes have been committed."""
+        return self._last_commit()["version"]
+
     def labels(self) -> list[str]:
         """The labels of the writes that make up the current content, oldest first."""
         return self._last_commit()["labels"]
@@ -63,7 +67,7 @@ class Table:
         self, partitions: Collection[int] | None = None, if_unwritten: StructType | str | None = None
     ) -> DataFrame:
         """The current rows, or those of some partitions. Given a schema, an unwritten table reads as empty."""
-        if if_unwritten is not None and not self._last_commit()["version"]:
+        if if_unwritten is not None and not self.version():
             return self._no_rows(if_unwritten)
         return self.read_parts([part for part in self.parts() if partitions is None or part.partition in partitions])
 
@@ -90,15 +94,10 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows."""
-        self.replace_partitions(rows, (), label)
-        self._gather_small_parts()
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], label: str | None = None) -> None:
-        """Empty some partitions and add rows, in one step. The other partitions' files stay as they are."""
         commit = self._last_commit()
         if label not in commit["labels"]:
-            kept = [part for part in commit["parts"] if Part(*part).partition not in partitions]
-            self._write(rows, {**commit, "parts": kept}, label)
+            self._write(rows, commit, label)
+        self._gather_small_parts()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table's rows by others that mean the same, keeping its labels."""
@@ -126,7 +125,7 @@ class Table:
     def _write(self, rows: DataFrame, kept: dict, label: str | None) -> None:
         version = kept["version"] + 1
         parts = [*kept["parts"], *self._write_parts(rows, f"v{version}-{uuid.uuid4().hex[:12]}")]
-        if self._last_commit()["version"] != kept["version"]:
+        if self.version() != kept["version"]:
             raise RuntimeError(f"another job changed {self.location} during this write")
         labels = kept["labels"] if label is None else [*kept["labels"], label]
         commit = {"version": version, "labels": labels, "parts": parts, "schema": rows.schema.jsonValue()}

@@ -54,7 +54,7 @@ class SupplierGap(StreamJob):
         ]
         # The sums are committed first: once the invoices are, a replay would find nothing to move.
         self._suppliers.merge(news.select("gstin", *figures), label)
-        self._invoices.merge(news.drop("old"), label)
+        self._invoices.merge_combined(news.drop("old"), label)
 
     def read(self) -> DataFrame:
         return self._suppliers.read().withColumn("gap", F.col("ledger_total") - F.col("portal_total"))

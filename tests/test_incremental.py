@@ -33,16 +33,22 @@ def test_stored_reconciliation_equals_a_full_one_after_every_batch(spark, awkwar
     assert stored.table.parts() == before
 
 
-def test_a_batch_rewrites_only_the_months_that_it_affects(spark, warehouse):
+def test_a_small_batch_writes_only_the_blocks_that_it_changes(spark, warehouse):
     def apply(entries, lines):
         stored.apply_batch(frame(spark, "ledger_entries", entries), frame(spark, "portal_lines", lines))
-        return set(stored.table.parts())
+        return stored.table.parts()
 
     stored = StoredReconciliation(warehouse)
-    first = apply([], [line(1, "1", day="2024-01-05"), line(2, "2", gstin="GB", day="2024-02-05")])
-    second = apply([entry(1, "9", total="unreadable", gstin="GB", supplier="Birch")], [])
-    assert [part.partition for part in first & second] == [2024 * 12]
-    assert bag(stored.detail().select("gstin", "supplier")) == Counter([("GA", None), ("GB", "Birch")])
+    bystanders = [line(row_id, f"B{row_id}", row_id, "GZ") for row_id in range(100, 3_000)]
+    [main] = apply([], [*bystanders, line(1, "1", gstin="GC"), line(2, "2", gstin="GB")])
+    # An unreadable entry names GB, and GA takes number 1 away from GC.
+    late = [entry(1, "9", total="unreadable", gstin="GB", supplier="Birch")], [line(3, "1", gstin="GA")]
+    parts = apply(*late)
+    assert parts[0] == main
+    assert {row.gstin for row in records(stored.table.read_parts(parts[1:]))} == {"GA", "GB", "GC"}
+    assert apply(*late) == parts
+    expected = {("GA", None): 1, ("GB", "Birch"): 1, ("GZ", None): len(bystanders)}
+    assert bag(stored.detail().select("gstin", "supplier")) == expected
 
 
 def test_a_stop_between_append_and_manifest_doubles_no_row(tmp_path, warehouse):

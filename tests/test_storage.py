@@ -36,13 +36,12 @@ def test_many_small_appends_are_gathered_and_each_label_is_still_written_once(sp
     assert ids(table.read()) == list(batches) and len(table.parts()) == 3
 
 
-def test_replacing_partitions_leaves_the_others_files_alone(spark, warehouse):
+def test_reading_some_partitions_opens_only_their_files(spark, warehouse):
     table = warehouse.table("numbers", F.col("id") % 3)
-    table.replace(spark.range(6))
-    untouched = [part for part in table.parts() if part.partition == 0]
-    table.replace_partitions(spark.range(10, 11), {1, 2})
-    assert ids(table.read()) == [0, 3, 10] and ids(table.read({2})) == []
-    assert table.parts()[:1] == untouched
+    table.append(spark.range(6))
+    table.append(spark.range(10, 11))
+    assert ids(table.read({1})) == [1, 4, 10] and ids(table.read({7})) == []
+    assert len(table.read({1}).inputFiles()) == 2
 
 
 def test_an_unwritten_table_is_only_empty_on_request(warehouse):
