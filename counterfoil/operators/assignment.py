@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from counterfoil import settings
 from counterfoil.operators.components import connected_components
-from counterfoil.operators.frames import keep_least, map_partition_rows, union_all
+from counterfoil.operators.frames import keep_least, map_partition_rows, small_frame, union_all
 from counterfoil.operators.joins import lookup, split_by_size
 from counterfoil.operators.sequences import with_row_number
 from counterfoil.storage.scratch import materialize
@@ -127,25 +127,30 @@ def _augmenting_paths(candidates: DataFrame, chosen: DataFrame, attempt: int) ->
     no_moves = F.array().cast("array<struct<entry_id: bigint, line_id: bigint>>")
     free_entries = candidates.select("entry_id").distinct().join(chosen, "entry_id", "left_anti")
     frontier = free_entries.select(F.col("entry_id").alias("root"), "entry_id", no_moves.alias("moves"))
-    unexplored, paths = candidates, []
+    visited = small_frame(candidates.sparkSession, [], "line_id bigint")
+    paths = []
     while True:
-        steps = lookup(unexplored, frontier, ["entry_id"], "inner").select(
+        steps = lookup(candidates, frontier, ["entry_id"], "inner").select(
             "line_id",
             F.xxhash64(F.lit(attempt), *ENDS).alias("lot"),
             "root",
             F.array_append("moves", F.struct(*ENDS)).alias("moves"),
         )
-        reached = materialize(keep_least(steps, ["line_id"], ["lot"]).join(chosen, "line_id", "left"))
+        claims = keep_least(lookup(steps, visited, ["line_id"], "left_anti"), ["line_id"], ["lot"])
+        visited = materialize(union_all([claims.join(chosen, "line_id", "left"), visited.select("line_id")]))
+        reached = visited.where(F.col("root").isNotNull())
         paths.append(keep_least(reached.where(F.col("entry_id").isNull()), ["root"], ["lot"]))
-        frontier = materialize(lookup(reached, paths[-1], ["root"], "left_anti").select("root", "entry_id", "moves"))
+        frontier = lookup(reached, paths[-1], ["root"], "left_anti").select("root", "entry_id", "moves")
         if frontier.isEmpty():
             return materialize(union_all(paths).select(F.inline("moves")))
-        unexplored = materialize(lookup(unexplored, reached, ["line_id"], "left_anti"))
 
 
-def _most_pairs_with_joins(candidates: DataFrame) -> DataFrame:
-    candidates = materialize(candidates.select(*ENDS))
-    chosen = candidates.where(F.lit(False))
+def _most_pairs_with_joins(clusters: DataFrame, portion: int) -> DataFrame:
+    """Start each cluster from what a task makes of a portion of it, then augment over all of it to the maximum."""
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / portion).alias("portions"))
+    first_portion = lookup(clusters, sizes, ["cluster"]).where(F.pmod(F.xxhash64(*ENDS), "portions") == 0)
+    chosen = materialize(_solve_groups(first_portion, ["cluster"], ENDS, _most_pairs))
+    candidates = materialize(clusters.select(*ENDS))
     for attempt in count():
         moves = _augmenting_paths(candidates, chosen, attempt)
         if moves.isEmpty():
@@ -171,5 +176,5 @@ def maximum_assignment(candidates: DataFrame, group: Sequence[str]) -> DataFrame
         small, large = split_by_size(materialize(with_clusters(large)), ["cluster"], portion)
         chosen.append(_solve_groups(small, ["cluster"], ENDS, _most_pairs))
     if large is not None:
-        chosen.append(_most_pairs_with_joins(large))
+        chosen.append(_most_pairs_with_joins(large, portion))
     return candidates.join(union_all(chosen), list(ENDS), "left_semi")

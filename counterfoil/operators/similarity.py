@@ -3,34 +3,49 @@
 It rests on prefix filtering. With tokens ordered from rare to common, two similar sets must share
 one of their first few, so sets are only compared within the bucket of such a token. As the data
 grows even rare tokens get crowded buckets. Two similar sets in such a bucket must also share one
-of their next few tokens, so the bucket is split again by those, and so on. No pair is ever lost.
+of their next few tokens, so the bucket is split again by those, and so on. Within a bucket, a
+128-bit summary of each set rules out most pairs before any tokens are compared. No pair is ever lost.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil import settings
-from counterfoil.operators.frames import union_all
+from counterfoil.operators.frames import spread, union_all
 from counterfoil.operators.joins import large_groups, lookup, tiled_join
 from counterfoil.storage.scratch import materialize
 
 # Splitting multiplies a bucket's rows. What is still crowded at this depth is compared in tiles.
 _MAX_SPLITS = 5
 
-# Keeps rounding errors from ever costing a set one of the tokens that it may skip.
+# Keeps floating-point error from ever ruling out a pair that lies right at the threshold.
 _EPSILON = 1e-9
 
+_SUMMARY_WORDS = ("low_bits", "high_bits")
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
+
+def _summarised(sets: DataFrame) -> DataFrame:
+    """Each set's ``size``, its tokens' ``hashes`` from rare to common, and one bit per token in its summary words."""
     members = sets.select("id", F.explode("tokens").alias("token"))
     frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
-    return lookup(members, frequencies, ["token"]).groupBy("id").agg(ordered.alias("tokens"))
+    place = F.pmod(F.hash("token"), 64 * len(_SUMMARY_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    words = [F.when(F.floor(place / 64) == number, bit).otherwise(0) for number in range(len(_SUMMARY_WORDS))]
+    ranked = F.struct("frequency", "token", F.hash("token").alias("hash"))
+    return (
+        lookup(members, frequencies, ["token"])
+        .groupBy("id")
+        .agg(
+            F.count("*").cast("int").alias("size"),
+            F.sort_array(F.collect_list(ranked))["hash"].alias("hashes"),
+            *(F.bit_or(word).alias(name) for word, name in zip(words, _SUMMARY_WORDS)),
+        )
+    )
 
 
 def _spare(share: float) -> Column:
     """How many of its tokens a set can have to itself if the given share must be common."""
-    return F.floor(F.size("tokens") * (1 - share) + _EPSILON).cast("int")
+    return F.floor(F.col("size") * (1 - share) + _EPSILON).cast("int")
 
 
 def _split(entries: DataFrame, depth: int, threshold: float) -> DataFrame:
@@ -38,44 +53,51 @@ def _split(entries: DataFrame, depth: int, threshold: float) -> DataFrame:
 
     A place past the end stands for there being no further shared token, which short sets need.
     """
-    last = F.least(_spare(threshold) + depth, F.size("tokens") + 1)
+    last = F.least(_spare(threshold) + depth, F.col("size") + 1)
     moved = entries.withColumn("place", F.explode(F.sequence(F.least(F.col("place") + 1, last), last)))
-    return moved.withColumn("bucket", F.xxhash64("bucket", F.try_element_at("tokens", "place")))
+    return moved.withColumn("bucket", F.xxhash64("bucket", F.try_element_at("hashes", "place")))
 
 
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """From rows of ``id`` and distinct ``tokens``: each similar pair's lesser id, greater id and similarity."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    limit = settings.BLOCK_ROWS.of(sets.sparkSession)
-    entries = _rarest_first(materialize(sets)).withColumns({"bucket": F.lit(0).cast("bigint"), "place": F.lit(0)})
-    smaller_sides, larger_sides = [], []
+def _bucketed(summaries: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The sets in their buckets: in those where each may be the smaller set of a pair, and the larger."""
+    limit = settings.TILE_ROWS.of(summaries.sparkSession)
+    entries = summaries.withColumns({"bucket": F.lit(0).cast("bigint"), "place": F.lit(0)})
+    finished = []
     for depth in range(1, _MAX_SPLITS + 1):
-        entries = materialize(_split(entries, depth, threshold))
+        entries = _split(materialize(entries), depth, threshold)
         # The smaller set of a pair shares more of its tokens, so it is found in fewer buckets.
         as_smaller = entries.where(F.col("place") - depth <= _spare(2 * threshold / (1 + threshold)))
         crowded = large_groups([as_smaller], ["bucket"], limit) if depth < _MAX_SPLITS else None
         if crowded is None:
-            smaller_sides.append(as_smaller)
-            larger_sides.append(entries)
+            finished.append([as_smaller, entries])
             break
-        smaller_sides.append(lookup(as_smaller, crowded, ["bucket"], "left_anti"))
-        larger_sides.append(lookup(entries, crowded, ["bucket"], "left_anti"))
+        finished.append([lookup(rows, crowded, ["bucket"], "left_anti") for rows in (as_smaller, entries)])
         entries = lookup(entries, crowded, ["bucket"], "left_semi")
+    smaller, larger = map(union_all, zip(*finished))
+    return smaller, larger
 
-    smaller = union_all(smaller_sides).select("bucket", F.struct("id", "tokens").alias("a"))
-    larger = union_all(larger_sides).select("bucket", F.struct("id", "tokens").alias("b"))
-    size_a, size_b = F.size("a.tokens"), F.size("b.tokens")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a.id") < F.col("b.id")))
-    shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
-    return (
-        tiled_join(smaller, larger, ["bucket"])
-        .where(in_order & (size_a >= size_b * threshold - _EPSILON))
-        .select(
-            F.least("a.id", "b.id").alias("id_a"),
-            F.greatest("a.id", "b.id").alias("id_b"),
-            (shared / (size_a + size_b - shared)).alias("similarity"),
-        )
-        .where(F.col("similarity") >= threshold)
-        .distinct()
+
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The ids of the sets that share a bucket, and whose summaries differ in no more bits than their tokens may."""
+    smaller, larger = (
+        rows.select("bucket", *(F.col(name).alias(f"{name}_{side}") for name in ("id", "size", *_SUMMARY_WORDS)))
+        for rows, side in zip(_bucketed(_summarised(sets), threshold), "ab")
     )
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    differing = sum(F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in _SUMMARY_WORDS)
+    alike = differing <= (size_a + size_b) * ((1 - threshold) / (1 + threshold)) + _EPSILON
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+    return tiled_join(smaller, larger, ["bucket"]).where(alike & in_order).select("id_a", "id_b").distinct()
+
+
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """From rows of ``id`` and distinct ``tokens``: each similar pair's lesser id, greater id and similarity."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    sets = materialize(spread(sets.select("id", "tokens"), "id"))
+    pairs = _candidates(sets, threshold)
+    for side in "ab":
+        pairs = lookup(pairs, sets.toDF(f"id_{side}", f"tokens_{side}"), [f"id_{side}"])
+    similarity = F.size(F.array_intersect("tokens_a", "tokens_b")) / F.size(F.array_union("tokens_a", "tokens_b"))
+    ids = F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")
+    return pairs.select(*ids, similarity.alias("similarity")).where(F.col("similarity") >= threshold)

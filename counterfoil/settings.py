@@ -24,7 +24,7 @@ class Setting:
 
 
 # Rows of both sides that a join block may hold before it is searched by index.
-BLOCK_ROWS = Setting("spark.counterfoil.blockRows", 256)
+BLOCK_ROWS = Setting("spark.counterfoil.blockRows", 512)
 
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.counterfoil.tileRows", 1_000)

@@ -1,7 +1,9 @@
 """Every job that plain SQL can state gives the rows of that SQL."""
 
+from pathlib import Path
+
 from counterfoil.definitions import defined_names
-from counterfoil.jobs import all_jobs
+from counterfoil.jobs import all_jobs, purpose
 from tests.support.runs import job_runs
 from tests.support.spark import assert_same_rows, by_sql
 
@@ -32,3 +34,8 @@ def test_plans_for_hot_groups_give_the_same_rows(run):
 )
 def test_empty_feeds_give_no_rows_but_the_fixed_ones(run):
     assert run.rows.num_rows == {"control_totals": 10, "feed_profile": 15, "match_rule_impact": 5}.get(run.job, 0)
+
+
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name, job in all_jobs().items() if f"### {name}\n\n{purpose(job)}\n" not in guide] == []
