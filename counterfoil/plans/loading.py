@@ -14,7 +14,7 @@ from counterfoil.schemas import LEDGER, PORTAL
 from counterfoil.session import side_by_side
 from counterfoil.sources import exports, ledger_xlsx, portal_csv
 from counterfoil.sources.archive import restore_feed
-from counterfoil.storage.scratch import materialize
+from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 PORTAL_STAGING = "gst_invoices"
@@ -24,6 +24,7 @@ QUARANTINED_WORKBOOKS = "quarantined_workbooks"
 QUARANTINED_ROWS = "quarantined_rows"
 
 
+@scratch_scope()
 def load_portal_folder(folder: str, warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Replace the portal staging table with the rows of a folder's CSV exports, and return it."""
     listing = exports.list_exports(warehouse.spark, folder, exports.PORTAL_EXTENSION)
@@ -32,6 +33,7 @@ def load_portal_folder(folder: str, warehouse: Warehouse, label: str | None = No
     return warehouse.store(PORTAL_STAGING, portal_csv.staged_rows(records), label)
 
 
+@scratch_scope()
 def load_ledger_folder(folder: str, warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Replace the ledger staging table with the rows of a folder's workbooks, and return it."""
     listing = exports.list_exports(warehouse.spark, folder, exports.LEDGER_EXTENSION)

@@ -11,37 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 from counterfoil.operators import detail, summaries
 from counterfoil.operators.dedup import LEDGER_KEYS_PER_SUPPLIER, PORTAL_KEYS_PER_SUPPLIER
 from counterfoil.sources.tables import read_feeds
+from counterfoil.storage.scratch import scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 
 def invoices_matched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The invoices on which the ledger and the portal agree, one row per pair."""
-    rows = detail.invoices_matched(*read_feeds(spark, data_dir))
-    return Warehouse(spark, out_dir).store("invoices_matched", detail.order_by_date(rows))
+    with scratch_scope():
+        rows = detail.order_by_date(detail.invoices_matched(*read_feeds(spark, data_dir)))
+        return Warehouse(spark, out_dir).store("invoices_matched", rows)
 
 
 def all_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full reconciliation: one row per pair, and one per invoice that only one feed has."""
-    rows = detail.all_invoices(*read_feeds(spark, data_dir))
-    return Warehouse(spark, out_dir).store("all_invoices", detail.order_by_date(rows))
+    with scratch_scope():
+        rows = detail.order_by_date(detail.all_invoices(*read_feeds(spark, data_dir)))
+        return Warehouse(spark, out_dir).store("all_invoices", rows)
 
 
 def invoices_not_matched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The invoices to follow up: those that only one feed has, except portal invoices with long numbers."""
-    rows = detail.invoices_not_matched(*read_feeds(spark, data_dir))
-    return Warehouse(spark, out_dir).store("invoices_not_matched", detail.order_by_date(rows))
+    with scratch_scope():
+        rows = detail.order_by_date(detail.invoices_not_matched(*read_feeds(spark, data_dir)))
+        return Warehouse(spark, out_dir).store("invoices_not_matched", rows)
 
 
 def all_invoices_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each supplier's ledger total against its portal total, largest supplier first."""
-    rows = detail.all_invoices(*read_feeds(spark, data_dir))
-    return Warehouse(spark, out_dir).store("all_invoices_stats", summaries.all_invoices_stats(rows))
+    with scratch_scope():
+        rows = summaries.all_invoices_stats(detail.all_invoices(*read_feeds(spark, data_dir)))
+        return Warehouse(spark, out_dir).store("all_invoices_stats", rows)
 
 
 def not_matched_invoices_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each supplier's unmatched ledger total against its unmatched portal total, widest gap first."""
-    rows = detail.invoices_not_matched(*read_feeds(spark, data_dir))
-    return Warehouse(spark, out_dir).store("not_matched_invoices_stats", summaries.not_matched_invoices_stats(rows))
+    with scratch_scope():
+        rows = summaries.not_matched_invoices_stats(detail.invoices_not_matched(*read_feeds(spark, data_dir)))
+        return Warehouse(spark, out_dir).store("not_matched_invoices_stats", rows)
 
 
 def flag_number_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

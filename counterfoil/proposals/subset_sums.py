@@ -58,7 +58,11 @@ def _extended(choices: np.ndarray, parts: np.ndarray, same_class: bool) -> np.nd
 
 
 def _search_tile(day: dict, remainders: list[int], classes: list[list], goals: list[list[int]]) -> Iterator[tuple]:
-    """For each reachable goal: its nearest choice of one amount per class, and how many choices there are."""
+    """For each reachable goal: its nearest choice of one amount per class, and how many choices there are.
+
+    The choices from all classes but the last, the *heads*, are sorted by their sum once. A goal then
+    looks up, for each amount of the last class, the run of heads that make up the rest.
+    """
     first, *middle, last = map(np.array, classes)
     repeats = [before == after for before, after in zip(remainders, remainders[1:])]
     heads = first[:, None]
@@ -156,6 +160,25 @@ def _best_sums(goals: DataFrame, amounts: DataFrame, part_count: int) -> DataFra
     )
 
 
+def _as_parts(explained: DataFrame, offers: DataFrame) -> DataFrame:
+    """Turn each explanation's amounts back into invoices. An amount's second use takes its second copy, and so on."""
+    copy = F.col("place") + 2 - F.array_position("amounts", F.col("amount"))
+    parts = explained.select("*", F.posexplode("amounts").alias("place", "amount")).withColumn("copy", copy)
+    parts_total = F.aggregate("amounts", F.lit(0.0), lambda so_far, amount: so_far + amount)
+    return lookup(parts, offers, [*_DAY, "amount", "copy"], "inner").select(
+        "feed",
+        "row_id",
+        "gstin",
+        F.col("total").cast("double"),
+        "part_id",
+        F.col("amount").cast("double").alias("part_total"),
+        F.col("day_gap").cast("bigint"),
+        F.size("amounts").cast("bigint").alias("part_count"),
+        parts_total.alias("parts_total"),
+        "alternatives",
+    )
+
+
 def propose_sums(open_invoices: DataFrame, max_parts: int, max_days: int, tolerance: int) -> DataFrame:
     """One row per explained invoice (``feed``, ``row_id``) and part (``part_id``) of its best explanation.
 
@@ -180,25 +203,7 @@ def propose_sums(open_invoices: DataFrame, max_parts: int, max_days: int, tolera
         goals = goals.join(explained.select(target), target, "left_anti")
         explained = materialize(_best_sums(goals, amounts, part_count))
         sums.append(explained)
-
-    parts = (
-        lookup(invoices, union_all(sums), target, "inner")
-        .select("*", F.posexplode("amounts").alias("place", "amount"))
-        .withColumn("copy", (F.col("place") + 2 - F.array_position("amounts", F.col("amount"))).cast("int"))
-    )
-    parts_total = F.aggregate("amounts", F.lit(0.0), lambda so_far, amount: so_far + amount)
-    return lookup(parts, offers, [*_DAY, "amount", "copy"], "inner").select(
-        "feed",
-        "row_id",
-        "gstin",
-        F.col("total").cast("double"),
-        "part_id",
-        F.col("amount").cast("double").alias("part_total"),
-        F.col("day_gap").cast("bigint"),
-        F.size("amounts").cast("bigint").alias("part_count"),
-        parts_total.alias("parts_total"),
-        "alternatives",
-    )
+    return _as_parts(lookup(invoices, union_all(sums), target, "inner"), offers)
 
 
 def subset_sum_matches(

@@ -28,7 +28,7 @@ def write_monthly_workbooks(detail: DataFrame, folder: str, rows_per_workbook: i
         folder,
         ALL_INVOICES.title,
         DETAIL_COLUMNS,
-        order=[*date_order(), *DETAIL_COLUMNS],
+        order=date_order(),
         subfolder=month_label(report_date()),
         flagged=F.col("invoice_number_mismatch"),
         red_columns=NUMBER_COLUMNS,

@@ -92,7 +92,7 @@ def _workbook(title: str, rows: Iterable[str]) -> bytes:
     parts = {
         **_FIXED_PARTS,
         "xl/workbook.xml": (
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}">'
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}"><bookViews><workbookView/></bookViews>'
             f'<sheets><sheet name={quoteattr(title)} sheetId="1" r:id="rId1"/></sheets></workbook>'
         ),
         "xl/worksheets/sheet1.xml": (
@@ -122,8 +122,8 @@ def write_workbooks(
 ) -> DataFrame:
     """Write each ``subfolder``'s rows, in order, as numbered workbooks with a header row.
 
-    In ``flagged`` rows the ``red_columns`` are bold red. File names follow from the rows alone, so
-    a retried task writes the same file again. Returns the files' listing.
+    In ``flagged`` rows the ``red_columns`` are bold red. Ties go by the rows' contents, so a
+    retried task writes the same rows to the same file again. Returns the files' listing.
     """
     if len(columns) > len(string.ascii_uppercase) or rows_per_workbook >= MAX_SHEET_ROWS:
         raise ValueError(f"a workbook can't take {rows_per_workbook} rows of {len(columns)} columns")
@@ -141,7 +141,8 @@ def write_workbooks(
         _cell(letter, row_no, F.col(name), rows.schema[name].dataType, red_if_flagged if name in red_columns else plain)
         for letter, name in zip(string.ascii_uppercase, columns)
     ]
-    numbered = with_page_number(rows.withColumn("_subfolder", subfolder), ["_subfolder"], order, rows_per_workbook)
+    filed = rows.withColumn("_subfolder", subfolder)
+    numbered = with_page_number(filed, ["_subfolder"], [*order, *columns], rows_per_workbook)
     placed = numbered.withColumns(
         {
             "file_path": F.format_string("%s/part-%07d.xlsx", "_subfolder", "page_no"),

@@ -49,6 +49,13 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample_dir,
     assert "taxable_value" not in plan and "LessThan(received_at" in plan
 
 
+def test_a_table_in_one_large_piece_is_spread_over_the_cores(spark, tmp_path):
+    rows = spark.range(150_000, numPartitions=1).selectExpr("id AS line_id", "sha2(string(id), 256) AS number")
+    rows.write.parquet(str(tmp_path / "portal_lines.parquet"))
+    tasks = read_lines(spark, tmp_path).selectExpr("spark_partition_id()").distinct().count()
+    assert tasks > 1 or spark.sparkContext.defaultParallelism <= 2
+
+
 def test_matching_is_one_equi_join(invoices, plan_of):
     plan = plan_of(match_invoices(invoices))
     assert count_of(r"\w+Join", plan) == count_of("SortMergeJoin", plan) == 1 and count_of("Exchange", plan) == 2

@@ -58,6 +58,23 @@ def test_shuffled_rows_and_a_stop_inside_a_batch(
     assert_same_rows(catch_up(), by_sql(awkward_dir, definition))
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, awkward_dir, tmp_path, warehouse):
+    job, watched = FeedHealth(warehouse), tmp_path / "watched"
+    deliver(awkward_dir, watched, "first", lambda rows: rows[:50])
+    deliver(awkward_dir, tmp_path / "outbox", "second", lambda rows: rows[50:])
+    query = job.start(*watch_feeds(spark, watched), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        for finished in (tmp_path / "outbox").glob("*/second.parquet"):
+            (watched / finished.parent.name / finished.name).hardlink_to(finished)
+        # The first wait may end on a listing that was taken just before the files landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), by_sql(awkward_dir, "stream_feed_health"))
+
+
 def test_each_export_is_ingested_once_across_a_stop(spark, tmp_path, warehouse):
     folder, ingest = tmp_path / "in [1]", PortalIngest(warehouse)
     write_folder(folder, {"a.csv": PREAMBLE + "GA,1,R,1-4-2023,5\nGA,2,R,soon,\nshort\n", "b.csv": b"\xff"})
