@@ -9,7 +9,7 @@ from counterfoil.functions.amounts import sum_or_zero
 from counterfoil.functions.dates import fiscal_year, month_number, month_start, utc_day
 from counterfoil.functions.tax_ids import region_code
 from counterfoil.operators.frames import union_all
-from counterfoil.operators.matching import match_invoices, matched_pairs, members, open_invoices
+from counterfoil.operators.matching import earliest_pairs, match_invoices, members, open_invoices
 from counterfoil.operators.summaries import supplier_months
 from counterfoil.plans.feeds import load_invoices
 from counterfoil.schemas import FEEDS
@@ -67,7 +67,7 @@ def backlog_by_month(invoices: DataFrame) -> DataFrame:
     clearings are netted per month and then added up, so no invoice is repeated for each month it waits.
     """
     completed_at = F.greatest("ledger_received_at", "portal_received_at")
-    clearings = members(matched_pairs(invoices)).groupBy("feed", "row_id", "total")
+    clearings = members(earliest_pairs(invoices)).groupBy("feed", "row_id", "total")
     events = union_all(
         [
             invoices.select("feed", "total", F.col("received_at").alias("at"), F.lit(1).alias("change")),

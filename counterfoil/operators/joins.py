@@ -152,7 +152,7 @@ class BlockedJoin:
         parts = [self._direct(*calm, "full")]
         if crowded:
             pairs = materialize(self._searched(*crowded))
-            parts += [pairs, *(_without(side, pairs, side.columns) for side in crowded)]
+            parts += [pairs, *(_without(side, pairs) for side in crowded)]
         return union_all(parts)
 
     def unpaired(self, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -161,8 +161,21 @@ class BlockedJoin:
         parts = [self._direct(*calm, "full", unpaired_only=True)]
         if crowded:
             left_keys, right_keys = self._keyed(*crowded)
-            parts.append(self._lonely(crowded[0], left_keys, right_keys))
-            parts.append(self._lonely(crowded[1], right_keys, left_keys))
+            parts.append(_without(crowded[0], self._leading(left_keys, right_keys)))
+            parts.append(_without(crowded[1], self._leading(right_keys, left_keys)))
+        return union_all(parts)
+
+    def first_partners(self, left: DataFrame, right: DataFrame, left_order: str, right_order: str) -> DataFrame:
+        """Enough pairs to hold each row's least partner by that side's order, without listing a crowded block's.
+
+        Other pairs may come along, and a pair may come more than once.
+        """
+        calm, crowded = self._split(left, right)
+        parts = [self._direct(*calm, "inner")]
+        if crowded:
+            left_keys, right_keys = self._keyed(*crowded)
+            parts.append(self._leading(left_keys, right_keys, right_order))
+            parts.append(self._leading(right_keys, left_keys, left_order))
         return union_all(parts)
 
     @property
@@ -191,15 +204,13 @@ class BlockedJoin:
         candidates = tiled_join(*self._keyed(left, right), self._search_keys)
         return candidates.where(self.condition).drop(SEARCH_KEY).distinct()
 
-    def _lonely(self, rows: DataFrame, own_keys: DataFrame, other_keys: DataFrame) -> DataFrame:
-        """One partner settles a row, so each key's first candidate is tried before all the others are."""
-        first_candidates = keep_least(other_keys, self._search_keys)
-        settled = lookup(own_keys, first_candidates, self._search_keys, "inner").where(self.condition)
-        doubtful = materialize(_without(rows, settled, rows.columns))
-        doubtful_keys = lookup(own_keys, doubtful, rows.columns, "left_semi")
-        paired = tiled_join(doubtful_keys, other_keys, self._search_keys).where(self.condition)
-        return _without(doubtful, paired, rows.columns)
+    def _leading(self, own_keys: DataFrame, other_keys: DataFrame, *order: str) -> DataFrame:
+        """Under each of its keys, pair a row with the first candidate, and only if that fails with all the others."""
+        tried = lookup(own_keys, keep_least(other_keys, self._search_keys, order), self._search_keys, "inner")
+        failed = materialize(tried.where(~self.condition.eqNullSafe(True)).select(own_keys.columns))
+        candidates = tried.unionByName(tiled_join(failed, other_keys, self._search_keys))
+        return candidates.where(self.condition).drop(SEARCH_KEY)
 
 
-def _without(rows: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return lookup(rows, pairs.select(*columns).distinct(), columns, "left_anti")
+def _without(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    return lookup(rows, pairs.select(rows.columns).distinct(), rows.columns, "left_anti")

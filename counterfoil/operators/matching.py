@@ -61,6 +61,11 @@ def matched_pairs(invoices: DataFrame, rules: Iterable[str] = ALL_RULES) -> Data
     return number_join(rules=rules).inner(*sides(invoices))
 
 
+def earliest_pairs(invoices: DataFrame, rules: Iterable[str] = ALL_RULES) -> DataFrame:
+    """Pairs, possibly repeated, among which each matched invoice has the counterpart that was received first."""
+    return number_join(rules=rules).first_partners(*sides(invoices), "ledger_received_at", "portal_received_at")
+
+
 def match_invoices(invoices: DataFrame, rules: Iterable[str] = ALL_RULES) -> DataFrame:
     """One row per pair and one per open invoice, whose other side is null."""
     return number_join(rules=rules).full(*sides(invoices))

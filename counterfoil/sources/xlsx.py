@@ -46,6 +46,8 @@ class _Workbook:
 
     def __init__(self, content: bytes):
         self.archive = zipfile.ZipFile(io.BytesIO(content))
+        if {part.compress_type for part in self.archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
+            raise ValueError("a part is compressed in a way that the format doesn't allow")
         book = self._part("xl/workbook.xml")
         self.namespace = book.tag.removesuffix("workbook")
         paths = {}

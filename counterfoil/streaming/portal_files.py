@@ -63,7 +63,10 @@ class PortalIngest(StreamJob):
 
     @scratch_scope()
     def sweep_hidden(self, folder: str) -> None:
-        """Ingest the exports that the stream can't see, because their names start with ``_`` or ``.``, once each."""
+        """Ingest the exports that the stream can't see, because their names start with ``_`` or ``.``, once each.
+
+        Call it while the stream is stopped, since the tables take one writer at a time.
+        """
         is_hidden = _is_hidden(F.col("file_path"))
         hidden = list_exports(self.warehouse.spark, folder, PORTAL_EXTENSION).where(is_hidden)
         if not hidden.isEmpty():

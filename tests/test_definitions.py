@@ -19,6 +19,7 @@ def test_job_equals_its_sql(run):
 
 @job_runs(
     *("all_invoices", "supplier_statements", "match_rule_evidence", "amount_outliers", "open_invoice_worklist"),
+    *("month_end_backlog", "stream_overdue_entries"),
     on=["hot"],
 )
 def test_plans_for_hot_groups_give_the_same_rows(run):

@@ -106,6 +106,14 @@ def test_blocked_join_with_calm_and_crowded_blocks(spark, kind):
     assert bag(actual) == Counter({"inner": pairs, "full": pairs + lonely, "unpaired": lonely}[kind])
 
 
+def test_first_partners_of_a_block_in_which_everything_matches_are_found_without_its_pairs(spark):
+    size = 20_000
+    ledger = spark.range(size).selectExpr("0 AS block", "concat('A', id, '/FY') AS ledger_number", "id AS booked")
+    portal = spark.range(size).selectExpr("0 AS block", "concat('B', id, '/FY') AS portal_number", "-id AS reported")
+    pairs = number_join(["block"]).first_partners(ledger, portal, "booked", "reported").select("booked", "reported")
+    assert set(tuples(pairs)) == {(n, 1 - size) for n in range(size)} | {(0, -n) for n in range(size)}
+
+
 def test_edit_keys_find_exactly_the_close_numbers(spark, tiny_limits):
     ledger, portal, frames = random_sides(spark, "012A", [(0, 80), (1, 1)])
     close = F.levenshtein("ledger_number", "portal_number") <= 2

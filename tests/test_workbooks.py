@@ -54,6 +54,7 @@ def test_rows_between_heading_and_last_row_of_the_active_sheet(tmp_path, warehou
         "broken xml.xlsx": workbook(two_rows + "<row>"),
         "cut.xlsx": workbook(two_rows)[:-40],
         "empty.xlsx": b"",
+        "garbled.xlsx": workbook(two_rows).replace(b"\x14\x00\x00\x00\x08\x00", b"\x14\x00\x00\x00\x0c\x00"),
     }
     rows = load_ledger_folder(write_folder(tmp_path / "in", files), warehouse)
     assert sorted(tuples(rows.select("file_path", "row_no", "date", "gross_total"))) == [
@@ -63,7 +64,7 @@ def test_rows_between_heading_and_last_row_of_the_active_sheet(tmp_path, warehou
         ("unnumbered.xlsx", 8, "1", "None"),
     ]
     quarantined = tuples(warehouse.table(QUARANTINED_WORKBOOKS).read())
-    assert sorted(name for name, _ in quarantined) == ["broken xml.xlsx", "cut.xlsx", "empty.xlsx"]
+    assert sorted(name for name, _ in quarantined) == ["broken xml.xlsx", "cut.xlsx", "empty.xlsx", "garbled.xlsx"]
 
 
 def test_written_workbooks_are_paged_in_order_and_read_back(spark, tmp_path):
