@@ -3,19 +3,37 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame
 
-import counterfoil
+# The packages that hold the reconciliation's jobs.
+_PACKAGES = (
+    "accounting",
+    "estimates",
+    "incremental",
+    "learning",
+    "plans",
+    "proposals",
+    "quality",
+    "sinks",
+    "streaming",
+    "suppliers",
+)
+
+
+def _modules() -> Iterator[pkgutil.ModuleInfo]:
+    for name in _PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        yield from pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
 
 
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name, in the order of the packages."""
     jobs = {}
-    for found in pkgutil.walk_packages(counterfoil.__path__, f"{counterfoil.__name__}."):
+    for found in _modules():
         for name, function in vars(importlib.import_module(found.name)).items():
             is_own = inspect.isfunction(function) and function.__module__ == found.name and not name.startswith("_")
             if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:

@@ -26,10 +26,10 @@ def with_running_totals(rows: DataFrame, group: Sequence[str], order: Order, **a
     ``order`` must tell all rows of a group apart, and the amounts must not be null.
     """
     if not group:
-        return _across_ranges(rows, group, order, amounts)
+        return sum_across_ranges(rows, group, order, amounts)
     small, large = split_by_size(rows, group, settings.GROUP_ROWS.of(rows.sparkSession))
     summed = _within_task(small, group, order, amounts)
-    return summed if large is None else summed.unionByName(_across_ranges(large, group, order, amounts))
+    return summed if large is None else summed.unionByName(sum_across_ranges(large, group, order, amounts))
 
 
 def _within_task(rows: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
@@ -37,7 +37,8 @@ def _within_task(rows: DataFrame, group: Sequence[str], order: Order, amounts: M
     return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
 
-def _across_ranges(rows: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+def sum_across_ranges(rows: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """Running totals for groups that are known to be large, so that none needs to be measured first."""
     # Range boundaries come from a sample, so the ranges are stored before they are read twice.
     labels = {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *group)}
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumns(labels))
@@ -74,7 +75,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], ascending: Order, name: str
     keys = {f"_order_{position}": as_column(key) for position, key in enumerate(ascending)}
     keyed = rows.withColumns(keys)
     ties = keyed.groupBy(*group, *keys).agg(F.count("*").alias("_ties"))
-    counted = _across_ranges(ties, group, list(keys), {"_through": F.col("_ties")})
+    counted = sum_across_ranges(ties, group, list(keys), {"_through": F.col("_ties")})
     ranks = counted.select(*group, *keys, (F.col("_through") - F.col("_ties") + 1).alias(name))
     return lookup(keyed, ranks, [*group, *keys]).drop(*keys)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.schemas import TABLE_SCHEMAS
-from counterfoil.storage import files
 
 # Parquet can't be split within a row group, and this is the usual size of one.
 _ROW_GROUP_BYTES = 128 * 1024**2
@@ -12,17 +11,20 @@ _ROW_GROUP_BYTES = 128 * 1024**2
 _BYTES_PER_TASK = 2 * 1024**2
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, with its fixed schema.
+def fill_cores(scan: DataFrame) -> DataFrame:
+    """Spread a Parquet scan out by its first column if it comes in so few pieces that most cores would sit idle.
 
-    A table that comes in so few pieces that most cores would sit idle is spread out by its first column.
+    The size is the one that Spark noted when it planned the scan, so no folder is listed again.
     """
-    location = files.qualify(spark, f"{folder}/{name}.parquet")
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
-    sizes = [entry.size for entry in files.files_at(location) if entry.size and entry.extension == "parquet"]
-    pieces = sum(size // _ROW_GROUP_BYTES + 1 for size in sizes)
-    tasks = min(sum(sizes) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * pieces else rows
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(size // _BYTES_PER_TASK, scan.sparkSession.sparkContext.defaultParallelism)
+    spare = tasks / 2 - size // _ROW_GROUP_BYTES
+    return scan.repartition(tasks, scan.columns[0]) if spare > 1 and spare > len(scan.inputFiles()) else scan
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table, with its fixed schema."""
+    return fill_cores(spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
 
 
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,13 +63,6 @@ def list_folder(uri: str, missing_ok: bool = False) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path, allow_not_found=missing_ok))
 
 
-def files_at(uri: str) -> list[fs.FileInfo]:
-    """The file at a location, or what lies directly in it if it is a folder."""
-    system, path = resolve(uri)
-    entry = system.get_file_info(path)
-    return [entry] if entry.is_file else list_folder(uri, missing_ok=True)
-
-
 def make_folder(uri: str) -> None:
     """Create a folder unless it exists."""
     system, path = resolve(uri)
