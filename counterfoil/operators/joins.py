@@ -42,8 +42,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """
     twins = {name: f"_table_{name}" for name in on}
     rows = rows.withColumn("_hash", F.xxhash64(*on))
+    types = {field.name: field.dataType for field in rows.schema.toNullable()}
     # An int and a bigint of the same value hash differently.
-    alike = [F.col(name).cast(rows.schema[name].dataType) for name in on]
+    alike = [F.col(name).cast(types[name]) for name in on]
     table = table.withColumn("_table_hash", F.xxhash64(*alike)).withColumnsRenamed(twins)
     equal = [F.col("_hash") == F.col("_table_hash"), *(F.equal_null(name, twin) for name, twin in twins.items())]
     return rows.join(table, equal, how).drop("_hash", "_table_hash", *twins.values())
