@@ -77,7 +77,7 @@ def _draw(docs: DataFrame, weighting: Weighting, share: float, max_repeats: floa
 def plan_mix(
     docs: DataFrame, weighting: Weighting, share: float = 1.0, max_repeats: float = 3, seed: int = 0
 ) -> DataFrame:
-    """``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, ``taken``, ``copies``, ``source``.
+    """Per row its ``size`` in words, its source's size and ``target``, and its ``copies`` and the words ``taken``.
 
     Every row gives one row and is drawn on its own, repeated ones and those without an id too. Ties in size are
     ordered by a seeded hash, so reruns agree. A null or empty text has size 0. A null source is a source like any

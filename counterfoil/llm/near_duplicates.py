@@ -89,7 +89,8 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _shared_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Each ``node`` of each ``bucket`` that has several, with the bucket's ``leader`` and number of ``members``."""
-    bands = [F.xxhash64(F.lit(at), F.slice("signature", at * minhash.rows + 1, minhash.rows)) for at in range(minhash.bands)]
+    firsts = range(1, minhash.bands * minhash.rows + 1, minhash.rows)
+    bands = [F.xxhash64(F.lit(first), F.slice("signature", first, minhash.rows)) for first in firsts]
     placed = sets.select("node", F.array(*bands).alias("buckets")).select("node", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
     return lookup(placed, buckets.where(F.col("members") > 1).hint("merge"), ["bucket"], "inner")
@@ -132,11 +133,12 @@ def _unsettled_sets(buckets: DataFrame, components: DataFrame, suspects: DataFra
     placed = _with_component(buckets.where(F.col("members") > 2), components)
     mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
     nodes = lookup(buckets, mixed, ["bucket"], "left_semi").select("node").distinct()
-    return map_slices(
-        suspects.join(nodes, "node").select("node", "text"),
-        lambda node, texts: (node, list_array([each.view(np.int64) for each in shingle_sets(texts, minhash.shingle_words)])),
-        "node bigint, elements array<bigint>",
-    )
+
+    def shingle_slice(node: pa.Array, texts: pa.Array) -> tuple:
+        return node, list_array([each.view(np.int64) for each in shingle_sets(texts, minhash.shingle_words)])
+
+    unsettled = suspects.join(nodes, "node").select("node", "text")
+    return map_slices(unsettled, shingle_slice, "node bigint, elements array<bigint>")
 
 
 def _components(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -167,7 +169,7 @@ def _classify(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and whether the row is ``kept``.
+    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and whether it is ``kept``.
 
     Whole texts are compared, with A to Z read as lower case. A text with too few words for a shingle is one shingle.
     A null text or one without words has none and is linked with nothing. Every row gives one row, and repeated rows

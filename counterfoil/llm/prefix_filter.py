@@ -16,10 +16,12 @@ from counterfoil.operators.joins import lookup, tiled_join
 
 def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """From each ``node`` and its distinct ``elements``: the shared ones of its prefix, with ``size`` and ``reach``."""
-    members = sets.select("node", F.size("elements").cast("bigint").alias("size"), F.explode("elements").alias("element"))
+    size = F.size("elements").cast("bigint").alias("size")
+    members = sets.select("node", size, "elements").select("node", "size", F.explode("elements").alias("element"))
     shared = members.groupBy("element").count().where(F.col("count") > 1)
     counted = lookup(members, shared.hint("merge"), ["element"], "inner")
-    ranked = counted.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("count", "element"))).alias("all"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))
+    ranked = counted.groupBy("node", "size").agg(rarest_first.alias("all"))
     placed = ranked.select("node", "size", F.size("all").cast("bigint").alias("shared"), F.posexplode("all.element"))
     reach = F.floor((F.col("shared") - F.col("pos")) * (100 + percent) / percent) - F.col("size")
     entries = placed.select("node", "size", F.col("col").alias("element"), reach.alias("reach"))

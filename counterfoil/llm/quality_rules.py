@@ -123,7 +123,8 @@ def _fences(sketches: DataFrame, group: list[str], width: float) -> DataFrame:
         bucket = F.min(F.when(F.col("through") >= share * F.col("documents"), F.col("bucket")))
         return 2 * F.pow(_GROWTH, bucket) / (_GROWTH + 1)
 
-    quartiles = ranked.groupBy(*group, "signal", "documents").agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
+    by_sketch = ranked.groupBy(*group, "signal", "documents")
+    quartiles = by_sketch.agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
     reach = width * F.greatest(F.col("q3") - F.col("q1"), _as_map(LEAST_SPREADS)[F.col("signal")])
     low = F.when(F.col("signal").isin(*TWO_SIDED), F.col("q1") - reach).otherwise(0.0)
     fence = F.struct("signal", F.struct(low.alias("low"), (F.col("q3") + reach).alias("high")))

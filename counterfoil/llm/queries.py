@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a data folder with the tables ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+"""Each corpus operator as a job over a folder of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
 
 import warnings
 

@@ -97,7 +97,8 @@ def _shared_stretches(pieces: DataFrame, length: int, anchor_bytes: int, crowd:
     wanted = shared.drop("shared").withColumn("crowded", F.lit(False))
     if crowded is not None:
         wanted = wanted.unionByName(crowded.withColumn("crowded", F.lit(True)))
-    by_piece = wanted.groupBy(*_PIECE).agg(F.collect_set(F.struct("first", "windows", "anchor", "crowded")).alias("cuts"))
+    cut = F.struct("first", "windows", "anchor", "crowded")
+    by_piece = wanted.groupBy(*_PIECE).agg(F.collect_set(cut).alias("cuts"))
 
     def cut_partition(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part in parts:
@@ -107,7 +108,8 @@ def _shared_stretches(pieces: DataFrame, length: int, anchor_bytes: int, crowd:
                 places = zip(*(some[name].to_numpy().tolist() for name in ("piece", "first", "windows")))
                 contents = [texts[at][first : first + windows + length - 1] for at, first, windows in places]
                 *document, offsets = part.select(_PIECE).take(some["piece"]).columns
-                yield *document, offsets.to_numpy() + some["first"].to_numpy(), contents, some["anchor"], some["crowded"]
+                begins = offsets.to_numpy() + some["first"].to_numpy()
+                yield *document, begins, contents, some["anchor"], some["crowded"]
 
     joined = lookup(pieces, by_piece.hint("merge"), _PIECE, "inner")
     return map_batches(joined, cut_partition, f"{_PIECE_SCHEMA}, text binary, anchor bigint, crowded boolean")
@@ -164,7 +166,8 @@ def _repeats(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
         crowded = stretches.where("crowded")
         if crowded.isEmpty():
             break
-        forms = store(crowded.groupBy("text").agg(F.min(F.struct(*_PIECE)).alias("first"), F.count("*").alias("copies")))
+        first = F.min(F.struct(*_PIECE)).alias("first")
+        forms = store(crowded.groupBy("text").agg(first, F.count("*").alias("copies")))
         copied = lookup(crowded, forms.where(F.col("copies") > 1), ["text"], "left_semi")
         end = F.col("offset") + F.length("text")
         spans.append(copied.select(*_DOCUMENT, F.col("offset").alias("begin"), end.alias("end")))
@@ -204,6 +207,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 512)
     version = F.hash(text_or_empty()).alias("version")
     texts = docs.select(F.col("doc_id").cast("bigint"), version, text_or_empty().cast("binary").alias("text"))
     pieces = texts.where(F.length("text") >= length).select(*_DOCUMENT, F.lit(0).cast("bigint").alias("offset"), "text")
-    spans = store(_repeats(pieces, length, crowd).groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
+    by_document = _repeats(pieces, length, crowd).groupBy(*_DOCUMENT)
+    spans = store(by_document.agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<begin: bigint, end: bigint>>, kept binary"
     return map_slices(lookup(texts, spans, _DOCUMENT).select("doc_id", "text", "spans"), _cut_out, schema)

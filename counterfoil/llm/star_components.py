@@ -35,7 +35,8 @@ def small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    return ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    is_open = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_open.alias("open")).where("open").isEmpty()
 
 
 def star_components(pairs: DataFrame) -> DataFrame:

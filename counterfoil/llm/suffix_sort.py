@@ -34,7 +34,7 @@ def sort_suffixes(
 def _multikey_quicksort(
     text: np.ndarray, suffixes: np.ndarray, tied: np.ndarray, depth: int, shallow_depth: int, trie_size: int
 ) -> np.ndarray:
-    """Sort in place by three-way partitions on eight bytes at a time. Returns the first places and sizes of the rest."""
+    """Sort in place by three-way partitions on eight bytes at a time. Returns each group left: its start, size."""
     keys_at = eight_bytes_at(text, ">").astype(np.uint64)
     groups, deferred = np.array([[0], [len(suffixes)], [0]]), []
     while True:

@@ -163,7 +163,8 @@ def _search_shard(batch: pa.Table, blocks: pa.Table, width: int, k: int) -> pa.T
         for block in np.flatnonzero(due.any(axis=0)):
             asking = np.flatnonzero(due[:, block])
             scores = _products(queries[asking], forward[block])
-            query, row = np.nonzero(best.beaten_by(asking, scores, ids[block]) & (query_ids[asking, None] != ids[block]))
+            is_other = query_ids[asking, None] != ids[block]
+            query, row = np.nonzero(best.beaten_by(asking, scores, ids[block]) & is_other)
             found.append((asking[query], scores[query, row], ids[block][row]))
         if not found:
             break

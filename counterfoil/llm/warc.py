@@ -112,7 +112,8 @@ def write_warc(
     captured_at = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_partition(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        records = (record for part in parts for page in part.to_pylist() for record in _page_records(page, captured_at, layout))
+        rows = (page for part in parts for page in part.to_pylist())
+        records = (record for page in rows for record in _page_records(page, captured_at, layout))
         members = (gzip.compress(record, compresslevel=1, mtime=0) for record in records)
         for serial, portion in enumerate(_portions(members, len, layout.file_bytes)):
             path = f"{folder}/pages-{TaskContext.get().partitionId():06}-{serial:04}.warc.gz"
@@ -171,13 +172,14 @@ def _scan(parts: Iterator[pa.RecordBatch], segments: bool) -> Iterator[tuple]:
             record = {column: fields.get(field) for column, field in _FIELDS.items()}
             if segments:
                 origin = fields.get("warc-segment-origin-id", record["record_id"])
-                yield *record.values(), origin, fields["warc-segment-number"], fields.get("warc-segment-total-length"), block
+                number, total_length = fields["warc-segment-number"], fields.get("warc-segment-total-length")
+                yield *record.values(), origin, number, total_length, block
             else:
                 yield _decoded(record, block)
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
-    """Per origin: the first segment's fields as ``record``, the whole ``block``, and the ``problem`` if there is one."""
+    """Per origin: the first segment's fields as ``record``, the whole ``block``, and any ``problem``."""
     number, total = F.col("number").try_cast("int"), F.col("total_length").try_cast("bigint")
     grouped = segments.groupBy("origin").agg(
         F.max(F.when(number == 1, F.struct(*_FIELDS))).alias("first"),
@@ -197,6 +199,10 @@ def reassemble(segments: DataFrame) -> DataFrame:
     return joined.select(record.alias("record"), "block", problem.alias("problem"), each_copy).drop("copy")
 
 
+def _decode_reassembled(parts: Iterator[pa.RecordBatch]) -> Iterator[Iterator[list]]:
+    return _columns(_decoded(**row) for part in parts for row in part.to_pylist())
+
+
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per whole record of a folder's ``.warc`` and ``.warc.gz`` files, with its ``payload`` and its digest.
 
@@ -208,9 +214,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     paths = listing.load(files.literal_glob(folder)).select("path")
     whole = map_batches(paths, lambda parts: _columns(_scan(parts, segments=False)), _RECORDS)
     segments = map_batches(paths, lambda parts: _columns(_scan(parts, segments=True)), _SEGMENTS)
-    reassembled = map_batches(
-        reassemble(segments), lambda parts: _columns(_decoded(**row) for part in parts for row in part.to_pylist()), _RECORDS
-    )
+    reassembled = map_batches(reassemble(segments), _decode_reassembled, _RECORDS)
     return whole.union(reassembled).withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 

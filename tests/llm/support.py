@@ -17,8 +17,8 @@ CLASHING_NAMES = (
 )
 
 ODD_TEXTS = [
-    *(None, "", " ", " \t\n\x0b\x0c\r", "one", "Two  words", " edge ", "a\x00b", "no break here", "▁ ▁x▁"),
-    *("<s> </s> <unk> <0x41> <|endoftext|>", "ﬁ ½ ｶﾞ é ẞ İ ¨", "漢字かな 😀🧑‍🚀 \U0010ffff �", "\n\nx\n\nx\r\n"),
+    *(None, "", " ", " \t\n\x0b\x0c\r", "one", "Two  words", " edge ", "a\x00b", "no\u00a0break\u2003here", "▁ ▁x▁"),
+    *("<s> </s> <unk> <0x41> <|endoftext|>", "ﬁ ½ ｶﾞ e\u0301 ẞ İ ¨", "漢字かな 😀🧑\u200d🚀 \U0010ffff \ufffd", "\n\nx\n\nx\r\n"),
 ]
 
 
@@ -43,7 +43,9 @@ def odd_rows(long_words: int = 30_000) -> list[tuple]:
 
 
 def with_clashing_columns(rows):
-    return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES), F.expr("map('k', 1)").alias("tags"))
+    return rows.select(
+        "*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES), F.expr("map('k', 1)").alias("tags")
+    )
 
 
 def documents(spark, rows):

@@ -31,7 +31,9 @@ def assert_is_a_mix_of(plan, rows):
         sizes[source] += len(words_of(text))
     for row in plan:
         by_source[row.source].append(row)
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((at, len(words_of(text))) for at, text, *_ in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter(
+        (at, len(words_of(text))) for at, text, *_ in rows
+    )
     for source, target in reshared_targets(sizes).items():
         rate = target / (sizes[source] or 1)
         for row in by_source[source]:
@@ -53,7 +55,9 @@ def test_hot_capped_and_odd_sources_reach_their_targets_under_any_partitioning(s
     plan = plan_mix(docs, ONE_TWO_THREE)
     assert_is_a_mix_of(records(plan), uneven_rows())
     assert not re.search("Python|Pandas|Arrow", plan_of(plan))
-    with configured(spark, {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(
+        spark, {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         assert bag(plan_mix(docs.repartition(5), ONE_TWO_THREE)) == bag(plan)
     assert bag(plan_mix(docs, ONE_TWO_THREE, seed=1)) != bag(plan)
 

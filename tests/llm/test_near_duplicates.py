@@ -62,13 +62,17 @@ def test_hashed_shingles_intersect_like_the_words_themselves(texts):
 
 def test_signatures_estimate_similarity_with_the_expected_spread():
     texts = [prose(104, seed) for seed in range(300)]
-    signatures = (MinHash().signatures(shingle_sets(pa.array(side), 5)) for side in (texts, [edited(t, {20, 60}, "x") for t in texts]))
+    signatures = (
+        MinHash().signatures(shingle_sets(pa.array(side), 5))
+        for side in (texts, [edited(t, {20, 60}, "x") for t in texts])
+    )
     estimates = np.equal(*signatures).mean(axis=1)
     assert abs(estimates.mean() - 90 / 110) < 0.006 and estimates.std() < 0.035
 
 
 def test_families_chains_borderline_pairs_and_odd_rows_equal_brute_force(spark):
-    draw, base, chain, edge = random.Random(0), prose(120, "base"), prose(400, "chain").split(), prose(104, "edge").split()
+    draw, base = random.Random(0), prose(120, "base")
+    chain, edge = prose(400, "chain").split(), prose(104, "edge").split()
     texts = [edited(base, draw.sample(range(120), draw.randint(1, 3)), draw.randint(0, 1)) for _ in range(300)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]
     texts += [prose(70, "passage") + " " + prose(draw.randint(3, 30), at) for at in range(100)]

@@ -16,7 +16,7 @@ from tests.support.spark import bag, records, tuples
 
 MODEL = tokenizer_path(PIECE_MODEL)
 
-FRAGMENTS = st.sampled_from([*filter(None, ODD_TEXTS), *"ﬁ½ｶﾞé¨​　ﷺ각 ", "가", "<ﬁ>", "<ﬁ"])
+FRAGMENTS = st.sampled_from([*filter(None, ODD_TEXTS), *"ﬁ½ｶﾞe\u0301¨\u200b\u3000ﷺ각 ", "가", "<ﬁ>", "<ﬁ"])
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=4), max_size=12).map("".join)
 
 

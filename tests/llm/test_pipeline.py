@@ -37,7 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert pseudonym != ADDRESS and pseudonym.endswith("@example.com")
     assert Counter(row.source for row in after["source_mix"]) == pytest.approx({"big": 14, "small": 28}, abs=1)
     decode = SentencePieceProcessor(model_file=MODEL).decode
-    assert Counter(decode(row.ids) for row in after["sentencepiece"]) == Counter(row.text for row in after["source_mix"])
+    assert Counter(decode(row.ids) for row in after["sentencepiece"]) == Counter(
+        row.text for row in after["source_mix"]
+    )
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
@@ -48,7 +50,9 @@ def test_every_stage_takes_odd_rows_and_hands_on_all_columns(spark, name, stage)
     found = records(result)
     if name != "sentencepiece":
         assert result.dtypes == docs.dtypes
-        assert {(row.doc_id, row.text, row.lang, row.source, row.row_key) for row in found} <= {(*row, "mine") for row in rows}
+        assert {(row.doc_id, row.text, row.lang, row.source, row.row_key) for row in found} <= {
+            (*row, "mine") for row in rows
+        }
     if name == "source_mix":
         assert sum(row.doc_id == 9102 for row in found) == 3
     else:

@@ -25,7 +25,9 @@ def brute_force(rows):
         windows = list(zip(words, words[1:], words[2:]))
         seen = Counter(windows)
         repeats = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
-        counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines))
+        counts = len(words), sum(map(len, words)), len(
+            re.findall("[#*$%&|<>]", text or "")
+        ), len(lines) - len(set(lines))
         yield at, *counts, repeats, len(words) < 50 or 100 * repeats > 50 * len(words)
 
 
@@ -48,15 +50,26 @@ def test_the_same_text_is_an_outlier_in_one_group_and_usual_in_another(spark):
     marked = with_symbols(prose(99, 0), 0.5)
     rows = [(at, prose(100, at), "en", "books") for at in range(100, 200)]
     rows += [(at, with_symbols(prose(99, at), at / 500), "en", None) for at in range(235, 265)]
-    rows += [(at, prose(300, at).replace("a ", "a").replace("e ", "e").replace("i ", "i"), "de", "books") for at in range(300, 330)]
-    rows += [(1, marked, "en", "books"), (2, marked, "en", None), (3, marked, "en", "tiny"), (4, rows[-1][1], "en", "books")]
-    rejected = {row.doc_id: row.outliers for row in records(judge_documents(documents(spark, rows), min_documents=20)) if not row.kept}
+    rows += [
+        (at, prose(300, at).replace("a ", "a").replace("e ", "e").replace("i ", "i"), "de", "books")
+        for at in range(300, 330)
+    ]
+    rows += [
+        (1, marked, "en", "books"), (2, marked, "en", None), (3, marked, "en", "tiny"), (4, rows[-1][1], "en", "books")
+    ]
+    rejected = {
+        row.doc_id: row.outliers
+        for row in records(judge_documents(documents(spark, rows), min_documents=20))
+        if not row.kept
+    }
     assert rejected == {1: ["symbols_per_word"], 3: ["symbols_per_word"], 4: ["word_length"]}
 
 
 def test_sketches_merge_exactly_and_give_close_quartiles(spark):
     shares = np.random.default_rng(0).uniform(0.5, 3, 400).round(2)
-    measured = materialize(measure(documents(spark, [(at, with_symbols(prose(99, at), s)) for at, s in enumerate(shares)])))
+    measured = materialize(
+        measure(documents(spark, [(at, with_symbols(prose(99, at), s)) for at, s in enumerate(shares)]))
+    )
     merged = merge_sketches(*(sketch_signals(measured.where(f"row_key.doc_id % 3 = {part}")) for part in range(3)))
     assert_same_rows(merged, sketch_signals(measured))
     first, third = np.quantile(shares, [0.25, 0.75], method="inverted_cdf")
@@ -73,5 +86,8 @@ def test_job_counts_right_rejects_junk_and_keeps_good_documents(spark, sample_di
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     assert bag(judged.drop_columns(["kept", "outliers"])) == Counter(brute_force(rows))
     labels = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
-    junk, good = ([row.kept for row in records(judged) if labels.get(row.doc_id) == label and not row.base_failed] for label in (0, 1))
+    junk, good = (
+        [row.kept for row in records(judged) if labels.get(row.doc_id) == label and not row.base_failed]
+        for label in (0, 1)
+    )
     assert np.mean(junk) < 0.05 and np.mean(good) > 0.99

@@ -37,7 +37,9 @@ def assert_equals_brute_force(spark, rows, length, **options):
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(
-    st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"ab" * 9, b"a" * 25, b"long shared passage"]), max_size=30),
+    st.lists(
+        st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"ab" * 9, b"a" * 25, b"long shared passage"]), max_size=30
+    ),
     st.integers(1, 40),
     st.sampled_from([0, 8, 16]),
     st.sampled_from([1, 3, 32, 1000]),
@@ -78,5 +80,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_job_equals_brute_force(spark, sample_dir):
     expected = brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"), 200)
-    digests = ((at, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for at, size, spans, kept in expected)
+    digests = (
+        (at, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for at, size, spans, kept in expected
+    )
     assert bag(repeated_passages(spark, sample_dir)) == Counter(digests)

@@ -30,7 +30,9 @@ def segments_of(name, block, total=None, **first):
     fields = [{"WARC-Type": "response", "WARC-Record-ID": name, "Content-Type": "application/http", **first}]
     fields += [{"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name} for _ in range(2)]
     fields[-1]["WARC-Segment-Total-Length"] = total or len(block)
-    return [format_record(own | {"warc-segment-number": at + 1}, block[at * size :][:size]) for at, own in enumerate(fields)]
+    return [
+        format_record(own | {"warc-segment-number": at + 1}, block[at * size :][:size]) for at, own in enumerate(fields)
+    ]
 
 
 def test_odd_pages_come_back_whole_from_many_segments_and_files(spark, tmp_path):
@@ -81,7 +83,9 @@ def test_segments_are_ordered_across_files_and_damage_is_named(spark, tmp_path):
 
 
 def test_chunk_extensions_trailers_and_plain_bodies_are_read():
-    assert response_payload(RESPONSE_HEAD + b"A;x=1\r\n0123456789\r\n2\r\n\r\n\r\n0\r\nA: b\r\n\r\n") == b"0123456789\r\n"
+    assert response_payload(
+        RESPONSE_HEAD + b"A;x=1\r\n0123456789\r\n2\r\n\r\n\r\n0\r\nA: b\r\n\r\n"
+    ) == b"0123456789\r\n"
     assert response_payload(b"HTTP/1.0 200 OK\r\n\r\n3\r\nabc") == b"3\r\nabc"
 
 
@@ -89,7 +93,9 @@ def test_small_payloads_are_never_revisits_and_no_pages_give_no_rows(spark, tmp_
     pages = small_frame(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], PAGES)
     for name, rows, expected in ("some", pages, {1: None, 2: None, 3: 4, 4: None}), ("none", pages.limit(0), {}):
         write_warc(rows, str(tmp_path / name), min_revisit_bytes=3)
-        assert {row.page_id: row.refers_to for row in records(page_index(read_warc(spark, str(tmp_path / name))))} == expected
+        assert {
+            row.page_id: row.refers_to for row in records(page_index(read_warc(spark, str(tmp_path / name))))
+        } == expected
 
 
 def test_job_indexes_every_page(spark, sample_dir):
