@@ -26,11 +26,14 @@ def round_amount(text: Column | str) -> Column:
 def percent_gap(ledger_sum: Column | str, portal_sum: Column | str) -> Column:
     """The size of the difference as a percentage of the ledger total, to one decimal.
 
-    It is 100 if the ledger total is zero or absent, and may exceed 100.
+    It is 100 if the ledger total is zero or absent, and may exceed 100. Both sums are in whole units, so the
+    tenths are found by exact division, with halves going away from zero.
     """
-    ledger_sum = as_column(ledger_sum)
-    share = F.try_divide((ledger_sum - F.coalesce(portal_sum, F.lit(0.0))) * 100, ledger_sum)
-    return F.coalesce(F.round(F.abs(share).cast("decimal(38,10)"), 1).cast("double"), F.lit(100.0))
+    ledger = as_column(ledger_sum).cast("decimal(27,0)")
+    portal = F.coalesce(portal_sum, F.lit(0)).cast("decimal(27,0)")
+    dividend, divisor = 2000 * F.abs(ledger - portal) + F.abs(ledger), F.nullif(2 * F.abs(ledger), F.lit(0))
+    tenths = (dividend - dividend % divisor) / divisor
+    return F.coalesce(tenths.cast("double") / 10, F.lit(100.0))
 
 
 def sum_or_zero(amount: Column | str, where: Column | None = None) -> Column:

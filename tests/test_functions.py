@@ -121,6 +121,7 @@ def test_amounts_are_rounded_half_to_even(spark):
 
 def test_percent_gap_is_rounded_half_away_from_zero(spark):
     cases = [(2000, 1997, 0.2), (2000, 2003, 0.2), (-400, 0, 100), (472, 1472, 211.9), (0, 0, 100), (None, 5, 100)]
+    cases += [(2_000_000_001, 1_999_000_001, 0.0), (2e15, 1.999e15, 0.1), (1, 1e12, 1e14 - 100), (3, None, 100)]
     rows = small_frame(spark, cases, "ledger double, portal double")
     assert tuples(rows.select(amounts.percent_gap("ledger", "portal"))) == [case[2:] for case in cases]
 
