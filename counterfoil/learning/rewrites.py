@@ -29,12 +29,6 @@ from counterfoil.storage.tables import Warehouse
 MIN_SIGHTINGS = 2
 MIN_SUPPLIERS = 5
 
-# It must also make up this share of the layout's rewrites. Typing slips recur too, given enough invoices.
-MIN_SHARE = 0.01
-
-# Clerks may leave off up to this many leading digits of a long run, such as a year.
-_MAX_DROPPED_DIGITS = 6
-
 # While a rewrite is worked out, its placeholders are spelled in private characters that no piece can match.
 _PLAIN = string.digits + string.ascii_lowercase
 _PRIVATE = "".join(chr(0xE000 + place) for place in range(len(_PLAIN)))
@@ -44,32 +38,47 @@ _HABIT = ["gstin", "layout", "rewrite"]
 
 
 def _spellings(portal_number: str) -> Column:
-    """Every way to type a piece of the number, longest first: the ``text``, and the placeholder's ``name``."""
+    """Every way to type a piece of the number, longest first: the ``text``, and the placeholder's ``name``.
+
+    A run of digits may have lost any number of leading ones, such as a year or a date: those ``dropped``.
+    """
 
     def ways(piece: Column, place: Column) -> Column:
-        forms = {"": piece, ":lower": ascii_lower(piece), ":unpadded": strip_leading_zeros(piece)}
-        for dropped in range(1, _MAX_DROPPED_DIGITS + 1):
-            forms[f":after{dropped}"] = F.regexp_extract(piece, rf"\A[0-9]{{{dropped}}}0+([1-9][0-9]*)", 1)
-        return F.array(
-            *(
-                F.struct(
-                    (-F.length(text)).alias("shortness"),
-                    F.lit(rank).alias("rank"),
-                    F.concat(F.lit("{"), (place + 1).cast("string"), F.lit(form + "}")).alias("name"),
-                    text.alias("text"),
+        def spelled(dropped: Column, forms: dict[str, Column]) -> Column:
+            count = F.when(dropped > 0, dropped.cast("string")).otherwise("")
+            return F.array(
+                *(
+                    F.struct(
+                        (-F.length(text)).alias("shortness"),
+                        dropped.alias("dropped"),
+                        F.lit(rank).alias("rank"),
+                        F.concat(F.lit("{"), (place + 1).cast("string"), F.lit(form), count, F.lit("}")).alias("name"),
+                        text.alias("text"),
+                    )
+                    for rank, (form, text) in enumerate(forms.items())
                 )
-                for rank, (form, text) in enumerate(forms.items())
             )
-        )
+
+        def shortened(dropped: Column) -> Column:
+            rest = F.substr(piece, dropped + 1)
+            return spelled(dropped, {":after": strip_leading_zeros(rest), ":padded_after": rest})
+
+        whole = spelled(F.lit(0), {"": piece, ":lower": ascii_lower(piece), ":unpadded": strip_leading_zeros(piece)})
+        cut = F.flatten(F.transform(F.sequence(F.lit(1), F.length(piece)), shortened))
+        return F.when(piece.rlike("[0-9]"), F.concat(whole, cut)).otherwise(whole)
 
     pieces = F.regexp_extract_all(portal_number, F.lit("[A-Za-z]+|[0-9]+"), 0)
     return F.sort_array(F.filter(F.flatten(F.transform(pieces, ways)), lambda way: way["text"] != ""))
 
 
 def rewrite_between(portal_number: str, ledger_number: str) -> Column:
-    """The ledger number with a placeholder for each stretch of it that comes from the portal number."""
+    """The ledger number with a placeholder for each stretch of it that comes from the portal number.
+
+    Digits count as dropped only where the rest of their run is a whole run of the ledger number.
+    """
+    runs = F.regexp_extract_all(ledger_number, F.lit("[0-9]+"), 0)
     marked = F.aggregate(
-        _spellings(portal_number),
+        F.filter(_spellings(portal_number), lambda way: (way["dropped"] == 0) | F.array_contains(runs, way["text"])),
         F.col(ledger_number),
         lambda text, way: F.replace(text, way["text"], F.translate(way["name"], _PLAIN, _PRIVATE)),
     )
@@ -109,20 +118,21 @@ def number_pairs(invoices: DataFrame, reviewed: DataFrame) -> DataFrame:
 def learn_habits(examples: DataFrame) -> DataFrame:
     """Each supplier's habits per layout, with their ``sightings`` and the ``confidence`` that they deserve.
 
-    ``MIN_SHARE`` also bounds the habits of a layout, and with them the predictions per invoice.
+    A rewrite is judged by its own confirmations and refusals, however much else the supplier has. Confirmations count
+    once per ledger number, so a typing slip that spells out one particular number never becomes a habit by recurring.
     """
     rewrite = rewrite_between("portal_number", "ledger_number").alias("rewrite")
+    confirmed = F.count_distinct(F.when(F.col("same_invoice"), F.col("ledger_number")))
     seen = materialize(
         examples.groupBy("gstin", number_layout("portal_number").alias("layout"), rewrite)
-        .agg(F.count_if("same_invoice").alias("sightings"), F.count_if(~F.col("same_invoice")).alias("refusals"))
+        .agg(confirmed.alias("sightings"), F.count_if(~F.col("same_invoice")).alias("refusals"))
         .where(F.col("sightings") > F.col("refusals"))
     )
-    layouts = seen.groupBy("gstin", "layout").agg(F.sum("sightings").alias("layout_sightings"))
-    spread = seen.groupBy("layout", "rewrite").agg(F.count("*").alias("suppliers"))
+    suppliers = seen.groupBy("layout", "rewrite").agg(F.count("*").alias("suppliers"))
     sightings = F.col("sightings")
     return (
-        lookup(lookup(seen, layouts, ["gstin", "layout"]), spread, ["layout", "rewrite"])
-        .where(F.col("rewrite").contains("{") & (sightings >= MIN_SHARE * F.col("layout_sightings")))
+        lookup(seen, suppliers, ["layout", "rewrite"])
+        .where(F.col("rewrite").contains("{"))
         .where((sightings >= MIN_SIGHTINGS) | (F.col("suppliers") >= MIN_SUPPLIERS))
         .select(*_HABIT, sightings, ((sightings + 1) / (sightings + F.col("refusals") + 2)).alias("confidence"))
     )

@@ -1,6 +1,7 @@
 """The models, judged on what they did not see. The hand-built suppliers and verdicts are made up."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 
@@ -151,12 +152,27 @@ def test_a_rewrite_learned_from_one_number_applies_to_another(spark):
         ("AB/23-24/0417", "AB23240417", "AB/24-25/1000", "{1}{2}{3}{4}", "AB24251000"),
         ("AB/23-24/77", "AB/2023-24/77", "AB/24-25/8", "{1}/20{2}-{3}/{4}", "AB/2024-25/8"),
         ("QK202300056207", "INV-56207", "QK202400000031", "INV-{2:after4}", "INV-31"),
+        ("20240511417", "417", "2025013198", "{1:after8}", "98"),
+        ("S202405110417", "S/0417", "S202501310098", "{1}/{2:padded_after8}", "S/0098"),
     ]
     rows = small_frame(spark, cases, "theirs string, ours string, later string")
     learned = rows.withColumn("rewrite", rewrites.rewrite_between("theirs", "ours"))
     assert tuples(learned.select("rewrite", rewrites.apply_rewrite("rewrite", "later"))) == [case[3:] for case in cases]
 
 
+def test_a_habit_is_learned_however_many_other_examples_there_are(spark):
+    examples = spark.range(1, 10_091).selectExpr(
+        "'GA' AS gstin",
+        "CASE WHEN id <= 50 THEN concat('No.', id) WHEN id <= 90 THEN 'AB-000' "
+        "ELSE concat('ab', id) END AS ledger_number",
+        "concat('AB-', id) AS portal_number",
+        "true AS same_invoice",
+    )
+    assert dict(tuples(rewrites.learn_habits(examples).select("rewrite", "sightings"))) == {
+        "No.{2}": 50, "{1:lower}{2}": 10_000
+    }
+
+
 def test_habits_untangle_invoices_that_were_no_examples(spark, tmp_path):
     entries, lines = [], []
 
@@ -194,3 +210,16 @@ def test_habits_learned_without_verdicts_agree_with_them(spark, large_sample_dir
         if row["entry_id"] in proposed and row["line_id"] in numbers and row["same_invoice"] is not None
     ]
     assert len(agreements) >= 10 and sum(agreements) >= 0.9 * len(agreements)
+
+    # Recall, among the confirmed pairs that are open, that no fixed rule accepts, and that differ by more than a slip.
+    unmatched = {(row.feed, row.row_id): row for row in records(by_sql(large_sample_dir, "open_invoices"))}
+    by_number = {row.number: row for row in unmatched.values() if row.feed == "portal"}
+    found = []
+    for row in table_rows(large_sample_dir, "pair_reviews"):
+        ours, theirs = unmatched.get(("ledger", row["entry_id"])), by_number.get(numbers.get(row["line_id"]))
+        if row["same_invoice"] and ours and theirs and ours.gstin == theirs.gstin:
+            serial = re.sub("[^0-9]", "", ours.number).lstrip("0")
+            retyped = serial and re.sub("[^0-9]", "", theirs.number).endswith(serial)
+            if retyped and not brute_force.rules_holding(ours.number, theirs.number):
+                found.append(proposed.get(ours.row_id) == theirs.number)
+    assert len(found) >= 10 and sum(found) >= 0.5 * len(found)
