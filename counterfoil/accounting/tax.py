@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from counterfoil.functions.amounts import round_amount, sum_or_zero
 from counterfoil.functions.dates import fiscal_year, month_start
 from counterfoil.functions.text import stage, strip
+from counterfoil.operators.dedup import current_invoices
 from counterfoil.operators.frames import keep_greatest
 from counterfoil.operators.joins import lookup
 from counterfoil.operators.matching import all_and_open, matched_pairs, with_matched_flag
@@ -13,7 +14,7 @@ from counterfoil.operators.sequences import with_running_totals
 from counterfoil.operators.staging import clean_portal, in_ledger, in_portal
 from counterfoil.plans.feeds import load_invoices
 from counterfoil.schemas import EMPTY_PORTAL_FIELD, INVOICE_VERSION
-from counterfoil.sources.tables import read_lines
+from counterfoil.sources.tables import read_feeds, read_lines
 from counterfoil.storage.scratch import materialize
 
 
@@ -109,4 +110,5 @@ def tax_by_rate(invoices: DataFrame, lines: DataFrame) -> DataFrame:
 
 def claimable_tax_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the input tax for each month's return by rate, and what more could be claimed once it is booked."""
-    return tax_by_rate(load_invoices(spark, data_dir), read_lines(spark, data_dir))
+    entries, lines = read_feeds(spark, data_dir)
+    return tax_by_rate(current_invoices(entries, lines), lines)

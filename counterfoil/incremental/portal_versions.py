@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterfoil.operators.dedup import dedup_ledger
-from counterfoil.operators.frames import keep_greatest
+from counterfoil.operators.dedup import latest_entries
+from counterfoil.operators.frames import keep_greatest, union_all
 from counterfoil.operators.joins import lookup
 from counterfoil.operators.matching import matched_pairs
 from counterfoil.operators.staging import clean_ledger, clean_portal, stack_feeds
@@ -64,24 +64,29 @@ def upsert_portal_invoices(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def booked_versions(entries: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each ledger invoice that matches some version of an amended portal invoice, and what has changed since."""
+    """Each amended portal invoice with every booking that matches one of its versions, and what has changed since.
+
+    An invoice that no booking matches has one row, for its current version, with the status ``not_booked``.
+    """
     numbered = clean_portal(lines).where(F.col("number") != "").select(*INVOICE_VERSION, *_RECENCY)
     versions = materialize(keep_greatest(numbered, INVOICE_VERSION, _RECENCY))
     histories = versions.groupBy(*_KEY).agg(F.count("*").alias("version_count"), F.max(_version()).alias("latest"))
-    amended = lookup(versions, histories.where(F.col("version_count") > 1), _KEY, "inner")
-    booked = dedup_ledger(clean_ledger(entries))
-    pairs = matched_pairs(materialize(stack_feeds(booked, amended, *INVOICE_VERSION, "version_count", "latest")))
-    latest = F.col("portal_latest")
-    return pairs.select(
+    amended = materialize(lookup(versions, histories.where(F.col("version_count") > 1), _KEY, "inner"))
+    booked = latest_entries(clean_ledger(entries).select("entry_id", "invoice_number", *INVOICE_VERSION, "received_at"))
+    pairs = matched_pairs(materialize(stack_feeds(booked, amended, *INVOICE_VERSION))).select("entry_id", "line_id")
+    matched = materialize(lookup(pairs, amended, ["line_id"], "inner"))
+    is_current = F.col("latest.line_id") == F.col("line_id")
+    unbooked = lookup(amended.where(is_current), matched.select(*_KEY).distinct(), _KEY, "left_anti")
+    status = F.when(F.col("entry_id").isNull(), "not_booked").when(is_current, "current").otherwise("outdated")
+    return union_all([matched, unbooked]).select(
         "entry_id",
         "line_id",
-        "gstin",
-        F.col("portal_number").alias("number"),
-        F.col("portal_version_count").alias("version_count"),
-        latest["line_id"].alias("current_line_id"),
-        F.datediff(latest["invoice_date"], "invoice_date").cast("bigint").alias("day_change"),
-        (latest["total"] - F.col("total")).alias("total_change"),
-        F.when(latest["line_id"] == F.col("line_id"), "current").otherwise("outdated").alias("status"),
+        *_KEY,
+        "version_count",
+        F.col("latest.line_id").alias("current_line_id"),
+        F.datediff("latest.invoice_date", "invoice_date").cast("bigint").alias("day_change"),
+        (F.col("latest.total") - F.col("total")).alias("total_change"),
+        status.alias("status"),
     )
 
 

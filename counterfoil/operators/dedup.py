@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.operators.frames import keep_least
+from counterfoil.operators.frames import keep_greatest, keep_least
 from counterfoil.operators.joins import lookup
 from counterfoil.operators.staging import clean_ledger, clean_portal, stack_feeds, stage_ledger
+from counterfoil.schemas import INVOICE_VERSION
 from counterfoil.storage.scratch import materialize
 
 LEDGER_KEYS = ("invoice_number",)
@@ -36,6 +37,23 @@ def dedup_portal(portal: DataFrame, keys: Sequence[str] = PORTAL_KEYS) -> DataFr
     return keep_least(portal, keys, [name for name in PORTAL_PRECEDENCE if name in portal.columns])
 
 
+def latest_entries(clean_entries: DataFrame) -> DataFrame:
+    """The current version of each booked invoice: per supplier and number, the row that was received last."""
+    return keep_greatest(clean_entries, LEDGER_KEYS_PER_SUPPLIER, ["received_at", "entry_id"])
+
+
+def latest_lines(clean_lines: DataFrame) -> DataFrame:
+    """The current version of each reported invoice: per supplier and number, the line that was received last."""
+    return keep_greatest(clean_lines, PORTAL_KEYS_PER_SUPPLIER, ["received_at", "line_id"])
+
+
+def current_invoices(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Both raw feeds' invoices in their current versions, stacked and stored. No supplier loses one to another."""
+    ledger = latest_entries(clean_ledger(entries).select("entry_id", "invoice_number", *INVOICE_VERSION, "received_at"))
+    portal = latest_lines(clean_portal(lines).select("line_id", *INVOICE_VERSION, "received_at"))
+    return materialize(stack_feeds(ledger, portal, *INVOICE_VERSION))
+
+
 def supplier_names(entries: DataFrame) -> DataFrame:
     """One ``supplier`` per ``gstin``: the least name on any ledger row, readable or not."""
     return stage_ledger(entries).groupBy("gstin").agg(F.min("supplier").alias("supplier"))

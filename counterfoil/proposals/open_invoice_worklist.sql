@@ -9,6 +9,10 @@ WITH proposals AS (
     SELECT precedence, action, 'ledger' AS feed, entry_id AS row_id, line_id AS counterpart_id FROM proposals
     UNION ALL
     SELECT precedence, action, 'portal', line_id, entry_id FROM proposals
+    UNION ALL
+    SELECT 0, 'accept_dropped_counterpart', o.feed, o.row_id, c.row_id
+    FROM open_invoices o JOIN clean_rows c USING (gstin, number, invoice_date, total)
+    WHERE c.feed <> o.feed AND number NOT IN ('', 'None')
 ), best AS (
     SELECT feed, row_id, action, min(counterpart_id) AS counterpart_id, count(*) AS counterparts
     FROM leads GROUP BY feed, row_id, precedence, action

@@ -5,12 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterfoil.functions.text import is_missing
 from counterfoil.operators.frames import keep_least, union_all
-from counterfoil.operators.staging import in_ledger
+from counterfoil.operators.joins import lookup
+from counterfoil.operators.staging import clean_feeds, in_ledger, other_feed
 from counterfoil.plans.feeds import load_open_invoices
 from counterfoil.proposals import grouped, near
 from counterfoil.schemas import INVOICE_VERSION, LEDGER, PORTAL
 from counterfoil.session import side_by_side
+from counterfoil.sources.tables import read_feeds
 
 # Each action and the proposals that call for it, from the most convincing to the least.
 ACTIONS = {
@@ -34,10 +37,20 @@ def _leads(open_invoices: DataFrame, action: str) -> DataFrame:
     return pairs.select(precedence, F.lit(action).alias("action"), F.inline(F.array(*ends)))
 
 
-def next_actions(open_invoices: DataFrame) -> DataFrame:
+def _dropped_counterparts(open_invoices: DataFrame, clean_rows: DataFrame) -> DataFrame:
+    """The invoices that the other feed has exactly, and that are only open because deduplication dropped those rows."""
+    version = ["feed", *INVOICE_VERSION]
+    twins = clean_rows.where(~is_missing("number")).withColumn("feed", other_feed()).groupBy(*version)
+    found = twins.agg(F.min("row_id").alias("counterpart_id"), F.count("*").alias("counterparts"))
+    settled = lookup(open_invoices, found, version, "inner").select("feed", "row_id", "counterpart_id", "counterparts")
+    return settled.withColumns({"precedence": F.lit(-1), "action": F.lit("accept_dropped_counterpart")})
+
+
+def next_actions(open_invoices: DataFrame, clean_rows: DataFrame) -> DataFrame:
     """Each open invoice with its most convincing ``action``, how many ``counterparts`` that involves, and the first.
 
-    Without any lead, a ledger invoice is the supplier's to report, and a portal invoice's bill has to be found.
+    An exact counterpart among the other feed's ``clean_rows`` comes before any proposal. Without any lead, a ledger
+    invoice is the supplier's to report, and a portal invoice's bill has to be found.
     """
     leads = side_by_side(open_invoices.sparkSession, [partial(_leads, open_invoices, action) for action in ACTIONS])
     options = (
@@ -45,6 +58,7 @@ def next_actions(open_invoices: DataFrame) -> DataFrame:
         .groupBy("feed", "row_id", "precedence", "action")
         .agg(F.min("counterpart_id").alias("counterpart_id"), F.count("*").alias("counterparts"))
     )
+    options = options.unionByName(_dropped_counterparts(open_invoices, clean_rows))
     best = keep_least(options, ["feed", "row_id"], ["precedence"])
     return open_invoices.join(best, ["feed", "row_id"], "left").select(
         "feed",
@@ -58,4 +72,4 @@ def next_actions(open_invoices: DataFrame) -> DataFrame:
 
 def open_invoice_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every open invoice the one next step that is most likely to settle it."""
-    return next_actions(load_open_invoices(spark, data_dir))
+    return next_actions(load_open_invoices(spark, data_dir), clean_feeds(*read_feeds(spark, data_dir)))
