@@ -9,16 +9,16 @@ from counterfoil.functions.amounts import sum_or_zero
 from counterfoil.functions.dates import fiscal_year, month_number, month_start, utc_day
 from counterfoil.functions.tax_ids import region_code
 from counterfoil.operators.frames import union_all
-from counterfoil.operators.matching import earliest_pairs, match_invoices, members, open_invoices
+from counterfoil.operators.matching import earliest_pairs, members, open_invoices
 from counterfoil.operators.summaries import supplier_months
 from counterfoil.plans.feeds import load_invoices
 from counterfoil.schemas import FEEDS
 from counterfoil.storage.scratch import materialize
 
 
-def roll_up(joined: DataFrame) -> DataFrame:
+def roll_up(invoices: DataFrame) -> DataFrame:
     """Counts and totals by fiscal year, month and supplier region, with a subtotal at each coarser ``grain``."""
-    months = supplier_months(joined).withColumns(
+    months = supplier_months(invoices).withColumns(
         {"fiscal_year": fiscal_year("month_start"), "region_code": region_code("gstin")}
     )
     grain = F.get(F.lit(["month_region", "month", "year", "all"]), F.bit_count(F.grouping_id()))
@@ -36,7 +36,7 @@ def roll_up(joined: DataFrame) -> DataFrame:
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the full reconciliation by month and region, by month, by fiscal year and overall."""
-    return roll_up(match_invoices(load_invoices(spark, data_dir)))
+    return roll_up(load_invoices(spark, data_dir))
 
 
 def age_invoices(invoices: DataFrame, as_of: date) -> DataFrame:

@@ -3,6 +3,9 @@
 Both operators take one row per candidate, with ``entry_id`` and ``line_id``. They settle the clear
 cases with joins, which is nearly all of them, and hand what is contested to tasks in portions of
 a checked size. No step needs a whole supplier, or a whole tangle of candidates, in one task.
+
+Where all invoices of one set suit all of another, the candidates needn't be listed. They can be given as
+*hubs*: one frame per side with its id and a ``hub``, in which every entry suits every line of the same hub.
 """
 
 from collections import defaultdict, deque
@@ -17,7 +20,7 @@ from counterfoil import settings
 from counterfoil.operators.components import connected_components
 from counterfoil.operators.frames import keep_least, map_partition_rows, small_frame, union_all
 from counterfoil.operators.joins import lookup, split_by_size
-from counterfoil.operators.sequences import with_row_number
+from counterfoil.operators.sequences import with_row_number, with_running_totals
 from counterfoil.storage.scratch import materialize
 
 ENDS = ("entry_id", "line_id")
@@ -118,19 +121,62 @@ def _most_pairs(candidates: list[Pair]) -> list[Pair]:
     return list(line_of.items())
 
 
-def _augmenting_paths(candidates: DataFrame, chosen: DataFrame, attempt: int) -> DataFrame:
+def _queued(members: DataFrame, *order: str) -> tuple[DataFrame, DataFrame]:
+    """Each member with its ``place`` in its hub, and each hub's number of ``members``."""
+    members = materialize(members)
+    return with_row_number(members, ["hub"], order, "place"), members.groupBy("hub").agg(F.count("*").alias("members"))
+
+
+def zipped_pairs(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """In each hub, pair the first entry with the first line, the second with the second, and so on."""
+    return _queued(entries, "entry_id")[0].join(_queued(lines, "line_id")[0], ["hub", "place"]).drop("place")
+
+
+def first_come_candidates(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Few candidates that include every pair made when each entry in turn takes the least free line of its hubs.
+
+    A line must lie in one hub only. The n-th entry of a hub then gets its n-th line, less one for each earlier entry
+    that went elsewhere. Those are no more than the earlier entries with another hub, nor than those hubs' lines.
+    """
+    queue, sizes = _queued(lines, "line_id")
+    options = materialize(lookup(entries, sizes, ["hub"], "inner"))
+    others = options.select("entry_id", F.struct("hub", "members").alias("other"))
+    rivals = options.join(others, "entry_id").where(F.col("hub") != F.col("other.hub"))
+    elsewhere = rivals.select("hub", "other").distinct().groupBy("hub").agg(F.sum("other.members").alias("elsewhere"))
+    torn = options.groupBy("entry_id").agg((F.count("*") > 1).cast("int").alias("torn"))
+    flagged = materialize(lookup(options, elsewhere, ["hub"]).join(torn, "entry_id"))
+    placed = with_running_totals(flagged, ["hub"], ["entry_id"], turn=F.lit(1), torn_so_far=F.col("torn"))
+    first = F.col("turn") - F.least(F.col("torn_so_far") - F.col("torn"), F.col("elsewhere"))
+    last = F.least("turn", "members")
+    places = placed.where(first <= last).select("hub", "entry_id", F.explode(F.sequence(first, last)).alias("place"))
+    return places.join(queue.hint("merge"), ["hub", "place"]).drop("place")
+
+
+def _dealt_steps(frontier: DataFrame, hubs: Sequence[DataFrame], visited: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Deal each hub's unvisited lines, the free ones first, in turn to the entries of the frontier that are in it."""
+    entries, counts = _queued(hubs[0].join(frontier, "entry_id"), "entry_id")
+    unvisited = hubs[1].join(visited, "line_id", "left_anti")
+    holders = chosen.select(*ENDS).toDF("holder", "line_id")
+    lines, _ = _queued(unvisited.join(holders, "line_id", "left"), "holder", "line_id")
+    turns = lookup(lines, counts, ["hub"], "inner").withColumn("place", (F.col("place") - 1) % F.col("members") + 1)
+    return lookup(turns, entries, ["hub", "place"], "inner")
+
+
+def _augmenting_paths(candidates: DataFrame, hubs: Sequence[DataFrame], chosen: DataFrame, attempt: int) -> DataFrame:
     """The new pairs along paths that each seat one more entry and share no invoice with each other.
 
     Every free entry grows a search tree, all at once. A line joins the first tree to reach it, and
     a tree stops when it reaches a free line. If none does, no larger assignment exists.
     """
     no_moves = F.array().cast("array<struct<entry_id: bigint, line_id: bigint>>")
-    free_entries = candidates.select("entry_id").distinct().join(chosen, "entry_id", "left_anti")
+    entries = union_all(rows.select("entry_id") for rows in (candidates, *hubs[:1]))
+    free_entries = entries.distinct().join(chosen, "entry_id", "left_anti")
     frontier = free_entries.select(F.col("entry_id").alias("root"), "entry_id", no_moves.alias("moves"))
     visited = small_frame(candidates.sparkSession, [], "line_id bigint")
     paths = []
     while True:
-        steps = lookup(candidates, frontier, ["entry_id"], "inner").select(
+        dealt = [_dealt_steps(frontier, hubs, visited, chosen)] if hubs else []
+        steps = union_all([lookup(candidates, frontier, ["entry_id"], "inner"), *dealt]).select(
             "line_id",
             F.xxhash64(F.lit(attempt), *ENDS).alias("lot"),
             "root",
@@ -149,10 +195,15 @@ def _most_pairs_with_joins(clusters: DataFrame, portion: int) -> DataFrame:
     """Start each cluster from what a task makes of a portion of it, then augment over all of it to the maximum."""
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / portion).alias("portions"))
     first_portion = lookup(clusters, sizes, ["cluster"]).where(F.pmod(F.xxhash64(*ENDS), "portions") == 0)
-    chosen = materialize(_solve_groups(first_portion, ["cluster"], ENDS, _most_pairs))
-    candidates = materialize(clusters.select(*ENDS))
+    chosen = _solve_groups(first_portion, ["cluster"], ENDS, _most_pairs)
+    return augmented(chosen, clusters)
+
+
+def augmented(chosen: DataFrame, candidates: DataFrame, hubs: Sequence[DataFrame] = ()) -> DataFrame:
+    """Grow a one-to-one choice to a largest one among the listed candidates and those of the hubs."""
+    chosen, candidates = (materialize(pairs.select(*ENDS)) for pairs in (chosen, candidates))
     for attempt in count():
-        moves = _augmenting_paths(candidates, chosen, attempt)
+        moves = _augmenting_paths(candidates, hubs, chosen, attempt)
         if moves.isEmpty():
             break
         chosen = materialize(chosen.join(moves, "entry_id", "left_anti").unionByName(moves))

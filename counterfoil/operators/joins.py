@@ -141,25 +141,25 @@ class BlockedJoin:
 
     def inner(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """One row per pair."""
-        calm, crowded = self._split(left, right)
-        parts = [self._direct(*calm, "inner")]
+        calm, crowded = self.split(left, right)
+        parts = [self.direct(*calm, "inner")]
         if crowded:
-            parts.append(self._searched(*crowded))
+            parts.append(self.searched(*crowded))
         return union_all(parts)
 
     def full(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """One row per pair, and one per row of either side that is in no pair."""
-        calm, crowded = self._split(left, right)
-        parts = [self._direct(*calm, "full")]
+        calm, crowded = self.split(left, right)
+        parts = [self.direct(*calm, "full")]
         if crowded:
-            pairs = materialize(self._searched(*crowded))
+            pairs = materialize(self.searched(*crowded))
             parts += [pairs, *(_without(side, pairs) for side in crowded)]
         return union_all(parts)
 
     def unpaired(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The rows of either side that are in no pair, found without listing a crowded block's pairs."""
-        calm, crowded = self._split(left, right)
-        parts = [self._direct(*calm, "full", unpaired_only=True)]
+        calm, crowded = self.split(left, right)
+        parts = [self.direct(*calm, "full", unpaired_only=True)]
         if crowded:
             left_keys, right_keys = self._keyed(*crowded)
             parts.append(_without(crowded[0], self._leading(left_keys, right_keys)))
@@ -171,8 +171,8 @@ class BlockedJoin:
 
         Other pairs may come along, and a pair may come more than once.
         """
-        calm, crowded = self._split(left, right)
-        parts = [self._direct(*calm, "inner")]
+        calm, crowded = self.split(left, right)
+        parts = [self.direct(*calm, "inner")]
         if crowded:
             left_keys, right_keys = self._keyed(*crowded)
             parts.append(self._leading(left_keys, right_keys, right_order))
@@ -183,14 +183,16 @@ class BlockedJoin:
     def _search_keys(self) -> list[str]:
         return [*self.block, SEARCH_KEY]
 
-    def _split(self, *sides: DataFrame) -> tuple[Sequence[DataFrame], Sequence[DataFrame]]:
+    def split(self, *sides: DataFrame) -> tuple[Sequence[DataFrame], Sequence[DataFrame]]:
+        """Each side's rows in calm blocks, and each side's in crowded ones, stored, if there are any."""
         large = large_groups(sides, self.block, settings.BLOCK_ROWS.of(sides[0].sparkSession))
         if large is None:
             return sides, ()
         calm = [lookup(side, large, self.block, "left_anti") for side in sides]
         return calm, [materialize(lookup(side, large, self.block, "left_semi")) for side in sides]
 
-    def _direct(self, left: DataFrame, right: DataFrame, how: str, unpaired_only: bool = False) -> DataFrame:
+    def direct(self, left: DataFrame, right: DataFrame, how: str, unpaired_only: bool = False) -> DataFrame:
+        """The join of calm blocks."""
         twins = {name: f"_right_{name}" for name in self.block}
         equal = [F.col(name) == F.col(twin) for name, twin in twins.items()]
         joined = left.join(right.withColumnsRenamed(twins), [*equal, self.condition], how)
@@ -201,7 +203,8 @@ class BlockedJoin:
     def _keyed(self, left: DataFrame, right: DataFrame) -> list[DataFrame]:
         return with_shared_keys(*self.index(left, right, self.block))
 
-    def _searched(self, left: DataFrame, right: DataFrame) -> DataFrame:
+    def searched(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The pairs of crowded blocks."""
         candidates = tiled_join(*self._keyed(left, right), self._search_keys)
         return candidates.where(self.condition).drop(SEARCH_KEY).distinct()
 

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.functions.numbers import ALL_RULES, checked_rules, numbers_match
-from counterfoil.operators.joins import BlockedJoin, cell_of, cells_near
-from counterfoil.operators.number_index import rule_index
+from counterfoil.operators.frames import union_all
+from counterfoil.operators.joins import BlockedJoin, cell_of, cells_near, tiled_join
+from counterfoil.operators.number_index import KEYED_RULES, rule_index
 from counterfoil.operators.staging import ROW_IDS
 from counterfoil.schemas import LEDGER, MATCH_BLOCK, PORTAL
+from counterfoil.storage.scratch import materialize
 
 
 def side(invoices: DataFrame, feed: str, shared: Sequence[str] = MATCH_BLOCK) -> DataFrame:
@@ -66,6 +68,16 @@ def earliest_pairs(invoices: DataFrame, rules: Iterable[str] = ALL_RULES) -> Dat
     return number_join(rules=rules).first_partners(*sides(invoices), "ledger_received_at", "portal_received_at")
 
 
+def connecting_pairs(invoices: DataFrame) -> DataFrame:
+    """Pairs, possibly repeated, that connect the same invoices as all pairs do, but are few in a crowded block."""
+    calm, crowded = number_join().split(*sides(invoices))
+    parts = [number_join().direct(*calm, "inner")]
+    if crowded:
+        parts.append(number_join(rules=["contains"]).searched(*crowded))
+        parts.append(number_join(rules=KEYED_RULES).first_partners(*crowded, "entry_id", "line_id"))
+    return union_all(parts)
+
+
 def match_invoices(invoices: DataFrame, rules: Iterable[str] = ALL_RULES) -> DataFrame:
     """One row per pair and one per open invoice, whose other side is null."""
     return number_join(rules=rules).full(*sides(invoices))
@@ -107,26 +119,31 @@ def all_and_open(invoices: DataFrame, rules: Iterable[str] = ALL_RULES) -> DataF
     return invoices.withColumn("is_open", F.lit(False)).unionByName(unmatched)
 
 
-def near_pairs(invoices: DataFrame, max_days: int, max_amount: float, rules: Iterable[str] = ALL_RULES) -> DataFrame:
-    """Pairs of one supplier's invoices that a number rule accepts and whose dates and totals are close.
+def near_sides(invoices: DataFrame, max_days: int, max_amount: float) -> tuple[DataFrame, Sequence[DataFrame]]:
+    """One supplier's invoices with close dates and totals: the pairs that a rule accepts, or where crowded the sides.
 
-    Dates and totals are laid on a grid, so that an invoice only meets its neighbours and not all
-    of its supplier's invoices. ``day_gap`` and ``amount_gap`` are ledger minus portal.
+    Dates and totals are laid on a grid, so that an invoice only meets its neighbours and not all of its supplier's
+    invoices. In crowded cells each ledger invoice is repeated under every portal block within reach, which leaves
+    a match on equal blocks. ``day_gap`` and ``amount_gap`` are ledger minus portal.
     """
-    ledger, portal = sides(invoices.select("feed", "row_id", "number", *MATCH_BLOCK), ["gstin"])
+    narrow, cell = invoices.select("feed", "row_id", "number", *MATCH_BLOCK), ["gstin", "day_cell", "amount_cell"]
+    ledger, portal = side(narrow, LEDGER, ["gstin"]), side(narrow, PORTAL)
     ledger = ledger.withColumn("day_cell", cells_near(F.unix_date("ledger_invoice_date"), max_days))
     ledger = ledger.withColumn("amount_cell", cells_near(F.col("ledger_total"), max_amount))
-    portal = portal.withColumn("day_cell", cell_of(F.unix_date("portal_invoice_date"), max_days))
-    portal = portal.withColumn("amount_cell", cell_of(F.col("portal_total"), max_amount))
-    return (
-        number_join(["gstin", "day_cell", "amount_cell"], rules)
-        .inner(ledger, portal)
-        .select(
-            "gstin",
-            "entry_id",
-            "line_id",
-            (F.col("ledger_total") - F.col("portal_total")).alias("amount_gap"),
-            F.datediff("ledger_invoice_date", "portal_invoice_date").cast("bigint").alias("day_gap"),
-        )
-        .where((F.abs("amount_gap") <= max_amount) & (F.abs("day_gap") <= max_days))
-    )
+    portal = portal.withColumn("day_cell", cell_of(F.unix_date("invoice_date"), max_days))
+    portal = portal.withColumn("amount_cell", cell_of(F.col("total"), max_amount))
+
+    def within_reach(rows: DataFrame) -> DataFrame:
+        gaps = {
+            "amount_gap": F.col("ledger_total") - F.col("total"),
+            "day_gap": F.datediff("ledger_invoice_date", "invoice_date").cast("bigint"),
+        }
+        close = rows.withColumns(gaps).where((F.abs("amount_gap") <= max_amount) & (F.abs("day_gap") <= max_days))
+        return close.drop("day_cell", "amount_cell", "ledger_total", "ledger_invoice_date")
+
+    calm, crowded = number_join(cell).split(ledger, portal)
+    pairs = within_reach(number_join(cell).direct(*calm, "inner"))
+    if not crowded:
+        return pairs, ()
+    blocks = crowded[1].drop("line_id", "portal_number").distinct()
+    return pairs, (materialize(within_reach(tiled_join(crowded[0], blocks, cell))), crowded[1].drop(*cell[1:]))

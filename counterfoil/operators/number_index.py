@@ -18,15 +18,23 @@ from counterfoil.functions.numbers import (
 )
 from counterfoil.operators.frames import spread, union_all
 from counterfoil.operators.joins import SEARCH_KEY, lookup
+from counterfoil.schemas import FEEDS, PORTAL
 from counterfoil.storage.scratch import materialize
 
 # The rules that ask for equality of something derived from each number alone.
 _EQUAL_PARTS = {
+    "identical": F.col,
     "unpadded": strip_leading_zeros,
     "first_segment": lambda number: unpadded_segment(number, 1),
     "last_segment": lambda number: unpadded_segment(number, -1),
 }
 
+# Together with ``contains`` these accept every match. Only the last gives a number several keys.
+KEYED_RULES = ("first_segment", "last_segment", "digit_prefix")
+
+# Up to this length a number is filed under what deletions leave of it, and beyond it under its segments.
+_LONGEST_SHORTENED = 18
+
 
 def _key(block: Sequence[str], kind: str, text: Column | str) -> Column:
     return F.xxhash64(*block, F.lit(kind), text).alias(SEARCH_KEY)
@@ -37,6 +45,26 @@ def _up_to(last: Column) -> Column:
     return F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)))
 
 
+def exact_keys(rule: str, feed: str) -> Column:
+    """The keys of a side's number under any rule but ``contains``. The rule holds if two numbers share one."""
+    if rule != "digit_prefix":
+        return F.array(_EQUAL_PARTS[rule](f"{feed}_number"))
+    if feed == PORTAL:
+        return F.array_compact(F.array(first_digit_run("portal_number")))
+    leading = F.regexp_extract("ledger_number", r"\A[0-9]*", 0)
+    return F.transform(F.array_repeat(leading, F.length(leading)), lambda digits, at: F.left(digits, at + 1))
+
+
+def with_exact_keys(side: DataFrame, feed: str, block: Sequence[str], rules: Sequence[str]) -> DataFrame:
+    """Each row once per ``hub``: a block, rule and key. All rows of one hub match all of the other side's."""
+
+    def hubs(rule: str) -> Column:
+        name = F.lit(rule).alias("rule")
+        return F.transform(exact_keys(rule, feed), lambda key: F.struct(*block, name, key.alias("key")))
+
+    return side.withColumn("hub", F.explode(F.concat(*map(hubs, rules))))
+
+
 def rule_index(
     ledger: DataFrame, portal: DataFrame, block: Sequence[str], rules: Collection[str] = ALL_RULES
 ) -> tuple[DataFrame, DataFrame]:
@@ -49,21 +77,9 @@ def rule_index(
 def _keys_for(rule: str, ledger: DataFrame, portal: DataFrame, block: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     if rule == "contains":
         return _containment_keys(ledger, portal, block)
-    if rule == "digit_prefix":
-        return _digit_keys(ledger, portal, block)
-    return (
-        ledger.select("*", _key(block, rule, _EQUAL_PARTS[rule]("ledger_number"))),
-        portal.select("*", _key(block, rule, _EQUAL_PARTS[rule]("portal_number"))),
-    )
-
-
-def _digit_keys(ledger: DataFrame, portal: DataFrame, block: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """File each portal number under its first digits, and each ledger number under all digits that it starts with."""
-    cuts = ledger.withColumn("length", _up_to(F.length(F.regexp_extract("ledger_number", r"\A[0-9]*", 0))))
-    digits = first_digit_run("portal_number")
-    return (
-        cuts.select(*ledger.columns, _key(block, "digits", F.left("ledger_number", "length"))),
-        portal.where(digits.isNotNull()).select("*", _key(block, "digits", digits)),
+    return tuple(
+        side.withColumn("key", F.explode(exact_keys(rule, feed))).select(*side.columns, _key(block, rule, "key"))
+        for side, feed in zip((ledger, portal), FEEDS)
     )
 
 
@@ -100,11 +116,37 @@ def with_edit_keys(rows: DataFrame, column: str, max_edits: int, block: Sequence
     return variants.select(*rows.columns, _key(block, "shortened", "text"))
 
 
+def _with_segment_keys(rows: DataFrame, column: str, max_edits: int, slack: int, block: Sequence[str]) -> DataFrame:
+    """Keys for the ``max_edits + 1`` segments of long texts, of which that many edits leave one intact.
+
+    One side is cut as it is. The other, given ``slack``, offers the substrings at which the first intact segment
+    of a longer or shorter partner can lie (Li et al., "Pass-Join", 2011): 19 keys for two edits, at any length.
+    """
+    cuts = [
+        F.struct(F.lit(surplus).alias("surplus"), F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
+        for surplus in range(-slack, slack + 1)
+        for segment in range(max_edits + 1)
+        for shift in range(-slack, slack + 1)
+        if abs(shift) <= segment and abs(surplus - shift) <= max_edits - segment
+    ]
+    length = F.length(column) - F.col("surplus")
+    start, end = (F.floor(length * (F.col("segment") + step) / (max_edits + 1)) for step in (0, 1))
+    text = F.substr(column, (start + F.col("shift") + 1).cast("int"), (end - start).cast("int"))
+    cut = rows.select("*", F.inline(F.array(*cuts))).where(length > _LONGEST_SHORTENED)
+    return cut.select(*rows.columns, _key(block, "segment", F.struct(length, "segment", text)))
+
+
 def edit_index(
     ledger: DataFrame, portal: DataFrame, block: Sequence[str], max_edits: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The edit keys of both sides' numbers."""
-    return (
-        with_edit_keys(ledger, "ledger_number", max_edits, block),
-        with_edit_keys(portal, "portal_number", max_edits, block),
-    )
+    """Keys that two numbers of any length share whenever they are at most ``max_edits`` apart.
+
+    Deletions tell short numbers apart even if they share a supplier's prefix, but grow with the square of the length.
+    """
+
+    def keyed(side: DataFrame, column: str, slack: int) -> DataFrame:
+        short = side.where(F.length(column) <= _LONGEST_SHORTENED + slack)
+        segments = _with_segment_keys(side, column, max_edits, slack, block)
+        return with_edit_keys(short, column, max_edits, block).union(segments)
+
+    return keyed(ledger, "ledger_number", max_edits), keyed(portal, "portal_number", 0)

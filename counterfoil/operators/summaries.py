@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.amounts import percent_gap, sum_or_zero
 from counterfoil.functions.dates import month_start
-from counterfoil.operators.matching import has_ledger_side, has_portal_side
+from counterfoil.operators.pair_counts import count_report_rows
 from counterfoil.operators.sequences import with_rank
+from counterfoil.schemas import FEEDS, LEDGER, PORTAL
 from counterfoil.storage.scratch import materialize
 
 # Each summary's names for its ledger total and its portal total.
@@ -27,14 +28,23 @@ def supplier_totals(detail: DataFrame) -> DataFrame:
     return materialize(totals.withColumn("gap", F.col("ledger_total") - F.col("portal_total")))
 
 
-def supplier_months(joined: DataFrame) -> DataFrame:
-    """Count and add up the rows of ``match_invoices`` per tax id and month."""
-    return joined.groupBy("gstin", month_start("invoice_date").alias("month_start")).agg(
-        F.count_if(has_ledger_side() & has_portal_side()).alias("pair_count"),
-        F.count_if(~has_portal_side()).alias("ledger_only"),
-        F.count_if(~has_ledger_side()).alias("portal_only"),
-        sum_or_zero("total", has_ledger_side()).alias("ledger_total"),
-        sum_or_zero("total", has_portal_side()).alias("portal_total"),
+def _side_total(feed: str) -> Column:
+    """What a row of ``count_report_rows`` adds to one feed's total; null if it has no invoice of that feed."""
+    return F.col("total") * F.nullif(F.col("pair_count") + F.col(f"{feed}_only"), F.lit(0))
+
+
+def report_amounts(invoices: DataFrame) -> DataFrame:
+    """Rows that add up per supplier like the full reconciliation's, without one for each pair."""
+    amounts = _side_total(LEDGER).alias("tally_gross_total"), _side_total(PORTAL).alias("gst_invoice_value")
+    return count_report_rows(invoices, "supplier").select("supplier", "gstin", *amounts)
+
+
+def supplier_months(invoices: DataFrame) -> DataFrame:
+    """Count and add up the full reconciliation's rows per tax id and month."""
+    months = count_report_rows(invoices).groupBy("gstin", month_start("invoice_date").alias("month_start"))
+    return months.agg(
+        *(F.sum(name).alias(name) for name in ("pair_count", "ledger_only", "portal_only")),
+        *(sum_or_zero(_side_total(feed)).alias(f"{feed}_total") for feed in FEEDS),
     )
 
 

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.operators import detail, summaries
-from counterfoil.operators.dedup import LEDGER_KEYS_PER_SUPPLIER, PORTAL_KEYS_PER_SUPPLIER
+from counterfoil.operators.dedup import LEDGER_KEYS_PER_SUPPLIER, PORTAL_KEYS_PER_SUPPLIER, dedup_invoices
+from counterfoil.schemas import MATCH_BLOCK
 from counterfoil.sources.tables import read_feeds
 from counterfoil.storage.scratch import scratch_scope
 from counterfoil.storage.tables import Warehouse
@@ -39,7 +40,9 @@ def invoices_not_matched(spark: SparkSession, data_dir: str, out_dir: str | None
 def all_invoices_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each supplier's ledger total against its portal total, largest supplier first."""
     with scratch_scope():
-        rows = summaries.all_invoices_stats(detail.all_invoices(*read_feeds(spark, data_dir)))
+        columns = (*MATCH_BLOCK, "number", "supplier")
+        invoices = dedup_invoices(*read_feeds(spark, data_dir), columns=columns, name_portal_suppliers=True)
+        rows = summaries.all_invoices_stats(summaries.report_amounts(invoices))
         return Warehouse(spark, out_dir).store("all_invoices_stats", rows)
 
 

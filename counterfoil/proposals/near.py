@@ -13,8 +13,9 @@ from counterfoil.functions.numbers import strip_leading_zeros
 from counterfoil.functions.tax_ids import holder
 from counterfoil.functions.text import ascii_upper, fold_or_null, is_missing
 from counterfoil.operators.joins import BlockedJoin, cell_of, cells_near, lookup, tiled_join
-from counterfoil.operators.matching import near_pairs, side, sides
+from counterfoil.operators.matching import near_sides, side, sides
 from counterfoil.operators.number_index import edit_index
+from counterfoil.operators.pair_counts import near_tallies
 from counterfoil.operators.staging import in_portal
 from counterfoil.plans.feeds import load_open_invoices
 from counterfoil.schemas import LEDGER, MATCH_BLOCK
@@ -31,11 +32,11 @@ def propose_within_tolerance(
 ) -> DataFrame:
     """For each ledger invoice, the closest portal invoice with a matching number: by amount, then by date."""
     gaps = [F.abs("amount_gap").alias("amount_off"), F.abs("day_gap").alias("days_off")]
-    best = F.min(F.struct(*gaps, "line_id", "amount_gap", "day_gap"))
+    best = F.min(F.struct(*gaps, F.col("first_line_id").alias("line_id"), "amount_gap", "day_gap"))
     return (
-        near_pairs(open_invoices, max_days, max_amount)
+        near_tallies(*near_sides(open_invoices, max_days, max_amount))
         .groupBy("entry_id")
-        .agg(best.alias("best"), F.count("*").alias("candidate_count"))
+        .agg(best.alias("best"), F.sum("pair_count").alias("candidate_count"))
         .select("entry_id", "best.line_id", "best.amount_gap", "best.day_gap", "candidate_count")
     )
 

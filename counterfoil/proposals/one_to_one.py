@@ -1,20 +1,29 @@
 """Pairings in which each invoice is used once, and the tangles that many-to-many matching leaves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterfoil.functions.amounts import sum_or_zero
 from counterfoil.functions.dates import month_start
 from counterfoil.functions.numbers import RULES
 from counterfoil.functions.text import fold, identifies
 from counterfoil.operators.assignment import (
     ENDS,
+    augmented,
+    first_come_candidates,
     greedy_assignment,
     maximum_assignment,
     with_clusters,
     with_degrees,
+    zipped_pairs,
 )
 from counterfoil.operators.frames import union_all
-from counterfoil.operators.matching import matched_pairs, near_pairs
+from counterfoil.operators.joins import lookup
+from counterfoil.operators.matching import connecting_pairs, near_sides, number_join, sides
+from counterfoil.operators.number_index import KEYED_RULES, with_exact_keys
+from counterfoil.operators.pair_counts import near_tallies, paired_invoices
 from counterfoil.operators.sequences import with_running_totals
 from counterfoil.operators.staging import in_ledger, in_portal
 from counterfoil.plans.feeds import load_invoices
@@ -76,18 +85,22 @@ def tiered_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_in_tiers(load_invoices(spark, data_dir))
 
 
-def cluster_pairs(pairs: DataFrame) -> DataFrame:
+def cluster_invoices(invoices: DataFrame) -> DataFrame:
     """One row per connected set of three or more invoices. A pair on its own is no cluster and is set aside first."""
-    pairs = materialize(pairs.select("gstin", "total", *ENDS))
-    tangled = with_degrees(pairs).where(F.greatest("entry_id_pairs", "line_id_pairs") > 1).select(pairs.columns)
+    links = materialize(connecting_pairs(invoices).select(*ENDS).distinct())
+    tangled = with_degrees(links).where(F.greatest("entry_id_pairs", "line_id_pairs") > 1).select(links.columns)
+    ends = [F.struct(F.lit(feed).alias("feed"), F.col(end).alias("row_id")) for feed, end in zip(FEEDS, ENDS)]
     clusters = (
         with_clusters(materialize(tangled))
+        .select("cluster", F.inline(F.array(*ends)))
+        .distinct()
+        .join(paired_invoices(invoices).hint("merge"), ["feed", "row_id"])
         .groupBy("cluster", "gstin", "total")
         .agg(
-            F.min("entry_id").alias("cluster_id"),
-            F.count_distinct("entry_id").alias("ledger_count"),
-            F.count_distinct("line_id").alias("portal_count"),
-            F.count("*").alias("pair_count"),
+            F.min(F.when(in_ledger(), F.col("row_id"))).alias("cluster_id"),
+            F.count_if(in_ledger()).alias("ledger_count"),
+            F.count_if(in_portal()).alias("portal_count"),
+            sum_or_zero("pair_count", in_ledger()).alias("pair_count"),
         )
     )
     # All invoices of a cluster have the same total.
@@ -99,7 +112,7 @@ def cluster_pairs(pairs: DataFrame) -> DataFrame:
 
 def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather many-to-many matches into cases that can each be settled in one go, with the money at stake."""
-    return cluster_pairs(matched_pairs(load_invoices(spark, data_dir)))
+    return cluster_invoices(load_invoices(spark, data_dir))
 
 
 def evidence_grade() -> Column:
@@ -110,15 +123,62 @@ def evidence_grade() -> Column:
     return grade.cast("bigint")
 
 
-def strongest_pairs(pairs: DataFrame) -> DataFrame:
-    """The pairs that remain if each invoice goes to the pair with the strongest evidence that is still possible."""
-    graded = materialize(pairs.select(*MATCH_BLOCK, *ENDS, evidence_grade().alias("grade")))
-    return greedy_assignment(graded, MATCH_BLOCK, ["grade"]).select(*ENDS, "grade")
+def _hubs(crowded: Sequence[DataFrame], *rules: str) -> list[DataFrame]:
+    keyed = (with_exact_keys(side, feed, MATCH_BLOCK, rules) for side, feed in zip(crowded, FEEDS))
+    return [side.select(end, "hub") for side, end in zip(keyed, ENDS)]
+
+
+def _first_come_by(rule: str, free: Sequence[DataFrame]) -> DataFrame:
+    """The pairs that a walk by entry and line accepts among all that one rule allows."""
+    if rule == "contains":
+        candidates = number_join(rules=[rule]).searched(*free).select(*MATCH_BLOCK, *ENDS)
+    elif rule == "digit_prefix":
+        candidates = first_come_candidates(*_hubs(free, rule)).select("hub.*", *ENDS)
+    else:
+        return zipped_pairs(*_hubs(free, rule))
+    return greedy_assignment(materialize(candidates), MATCH_BLOCK, [])
+
+
+def strongest_pairs(invoices: DataFrame) -> DataFrame:
+    """The pairs that remain if each invoice goes to the pair with the strongest evidence that is still possible.
+
+    Crowded blocks are settled grade by grade. Once a grade is done no two free invoices meet its rule, so every
+    pair that the next rule allows among them has that next grade.
+    """
+    calm, free = number_join().split(*sides(invoices))
+    graded = number_join().direct(*calm, "inner").select(*MATCH_BLOCK, *ENDS, evidence_grade().alias("grade"))
+    accepted = [greedy_assignment(materialize(graded), MATCH_BLOCK, ["grade"]).select(*ENDS, "grade")]
+    for grade, rule in enumerate(["identical", *RULES_BY_STRENGTH]):
+        if not free or any(side.isEmpty() for side in free):
+            break
+        pairs = materialize(_first_come_by(rule, free).select(*ENDS, F.lit(grade).cast("bigint").alias("grade")))
+        free = [materialize(side.join(pairs, end, "left_anti")) for side, end in zip(free, ENDS)]
+        accepted.append(pairs)
+    return union_all(accepted)
 
 
 def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin out the matches so that no invoice counts twice, keeping the best-supported pairs."""
-    return strongest_pairs(matched_pairs(load_invoices(spark, data_dir)))
+    return strongest_pairs(load_invoices(spark, data_dir))
+
+
+def most_pairs(listed: DataFrame, crowded: Sequence[DataFrame]) -> DataFrame:
+    """A largest one-to-one choice, with its ``gstin``, among the listed pairs and those of the crowded sides.
+
+    Of the crowded sides' pairs only a few per invoice are tried at first. The choice of their suppliers is then
+    augmented through all the others.
+    """
+    listed = listed.select("gstin", *ENDS)
+    if not crowded:
+        return maximum_assignment(listed, ["gstin"])
+    zipped = zipped_pairs(*_hubs(crowded, "first_segment", "last_segment")).select("hub.gstin", *ENDS)
+    start = materialize(maximum_assignment(materialize(listed.union(zipped.distinct())), ["gstin"]))
+    busy = crowded[0].select("gstin").distinct()
+    chosen, nearby = (lookup(pairs, busy, ["gstin"], "left_semi") for pairs in (start, listed))
+    containing = number_join(rules=["contains"]).searched(*crowded).select(listed.columns)
+    grown = augmented(chosen, nearby.union(containing), _hubs(crowded, *KEYED_RULES))
+    suppliers = union_all(rows.select("entry_id", "gstin") for rows in (nearby, crowded[0])).distinct()
+    return lookup(start, busy, ["gstin"], "left_anti").unionByName(grown.join(suppliers, "entry_id"))
 
 
 def maximum_matching(
@@ -130,15 +190,20 @@ def maximum_matching(
 ) -> DataFrame:
     """Store as many one-to-one pairs as the tolerances allow, and show per supplier what no pairing can cover."""
     invoices = load_invoices(spark, data_dir)
-    compatible = materialize(near_pairs(invoices, max_days, max_amount).select("gstin", *ENDS))
-    assigned = Warehouse(spark, out_dir).store("assigned_pairs", maximum_assignment(compatible, ["gstin"]))
+    listed, crowded = near_sides(invoices, max_days, max_amount)
+    listed = materialize(listed)
+    assigned = Warehouse(spark, out_dir).store("assigned_pairs", most_pairs(listed, crowded))
 
     def count_of(kind: str) -> Column:
-        return F.count_if(F.col("kind") == kind)
+        return sum_or_zero("count", F.col("kind") == kind)
 
-    kinds = [(invoices, F.col("feed")), (compatible, F.lit("compatible")), (assigned, F.lit("assigned"))]
+    kinds = [
+        (invoices, F.col("feed"), F.lit(1)),
+        (near_tallies(listed, crowded), F.lit("compatible"), F.col("pair_count")),
+        (assigned, F.lit("assigned"), F.lit(1)),
+    ]
     return (
-        union_all(rows.select("gstin", kind.alias("kind")) for rows, kind in kinds)
+        union_all(rows.select("gstin", kind.alias("kind"), count.alias("count")) for rows, kind, count in kinds)
         .groupBy("gstin")
         .agg(
             count_of("compatible").alias("compatible_pairs"),

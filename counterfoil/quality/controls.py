@@ -10,7 +10,8 @@ from counterfoil.operators.dedup import dedup_invoices, stack_invoices
 from counterfoil.operators.detail import is_hidden
 from counterfoil.operators.frames import small_frame, union_all
 from counterfoil.operators.joins import lookup
-from counterfoil.operators.matching import matched_pairs, members, open_invoices, with_matched_flag
+from counterfoil.operators.matching import open_invoices, with_matched_flag
+from counterfoil.operators.pair_counts import paired_invoices
 from counterfoil.operators.staging import (
     clean_ledger,
     clean_portal,
@@ -71,9 +72,8 @@ def hidden_long_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_counted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the invoices that are in several pairs, and by how much each overstates its supplier's total."""
     return (
-        members(matched_pairs(load_invoices(spark, data_dir)))
-        .groupBy("feed", "row_id", "gstin", "number", "total")
-        .agg(F.count("*").alias("pair_count"))
+        paired_invoices(load_invoices(spark, data_dir))
+        .select("feed", "row_id", "gstin", "number", "total", "pair_count")
         .where(F.col("pair_count") > 1)
         .withColumn("overstated", F.col("total") * (F.col("pair_count") - 1))
     )

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from counterfoil.functions.amounts import sum_or_zero
 from counterfoil.functions.numbers import RULES, numbers_agree
 from counterfoil.operators.joins import tiled_join
-from counterfoil.operators.matching import matched_pairs, sides
+from counterfoil.operators.matching import sides
+from counterfoil.operators.pair_counts import paired_invoices
 from counterfoil.plans.feeds import load_invoices
-from counterfoil.schemas import MATCH_BLOCK
+from counterfoil.schemas import LEDGER, MATCH_BLOCK
 
 
 def _verdicts() -> dict[str, Column]:
@@ -35,18 +36,12 @@ def rule_evidence(invoices: DataFrame) -> DataFrame:
     )
 
 
-def rule_impact(pairs: DataFrame) -> DataFrame:
+def rule_impact(invoices: DataFrame) -> DataFrame:
     """Per rule: the pairs that it accepts, those that only it accepts, and the ledger invoices that need it."""
-    holds = {name: F.coalesce(verdict, F.lit(False)) for name, verdict in zip(RULES, _verdicts().values())}
-    judged = pairs.withColumns(holds).withColumn("alone", sum(F.col(name).cast("int") for name in RULES) == 1)
-    per_invoice = judged.groupBy("entry_id", "total").agg(
-        F.count("*").alias("pairs"),
-        *(F.count_if(name).alias(f"{name}_accepted") for name in RULES),
-        *(F.count_if(F.col(name) & F.col("alone")).alias(f"{name}_sole") for name in RULES),
-    )
+    per_invoice = paired_invoices(invoices, [LEDGER])
 
     def figures(name: str) -> Column:
-        lost = F.col(f"{name}_sole") == F.col("pairs")
+        lost = F.col(f"{name}_sole") == F.col("pair_count")
         return F.struct(
             F.lit(name).alias("rule_name"),
             sum_or_zero(f"{name}_accepted").alias("pairs_accepted"),
@@ -65,4 +60,4 @@ def match_rule_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many matches, and how much money, would be lost by switching off each number rule."""
-    return rule_impact(matched_pairs(load_invoices(spark, data_dir)))
+    return rule_impact(load_invoices(spark, data_dir))

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from counterfoil.functions.dates import days_later, month_number, utc_day
 from counterfoil.operators.frames import union_all
 from counterfoil.operators.joins import lookup
-from counterfoil.operators.matching import matched_pairs
+from counterfoil.operators.matching import number_join, sides
 from counterfoil.operators.staging import clean_feeds, in_ledger, in_portal, other_feed
-from counterfoil.schemas import MATCH_BLOCK
+from counterfoil.schemas import FEEDS, MATCH_BLOCK
 from counterfoil.storage.scratch import materialize
 from counterfoil.storage.tables import Warehouse
 from counterfoil.streaming.base import StreamJob, watch_feeds
 
 MAX_DAYS_APART = 120
 _SHORTEST_MONTH_DAYS = 28
+_PERIODS_IN_REACH = 4
 
 
 class LiveMatches(StreamJob):
@@ -55,11 +56,24 @@ class LiveMatches(StreamJob):
             ]
         times = ("ledger_received_at", "portal_received_at")
         return (
-            union_all(map(matched_pairs, contests))
+            union_all(map(self._pairs_in_reach, contests))
             .where(F.greatest(*times) <= days_later(F.least(*times), self.max_days))
             .select("entry_id", "line_id", "gstin", "total", F.greatest(*times).alias("matched_at"))
         )
 
+    def _pairs_in_reach(self, rows: DataFrame) -> DataFrame:
+        """The matching pairs, which in a crowded block are only formed between periods of receipt that are in reach."""
+        calm, crowded = number_join().split(*sides(rows))
+        pairs = number_join().direct(*calm, "inner")
+        if not crowded:
+            return pairs
+        days = self.max_days // _PERIODS_IN_REACH + 1
+        booked, reported = (F.floor(F.unix_date(utc_day(f"{feed}_received_at")) / days) for feed in FEEDS)
+        in_reach = F.sequence(booked - _PERIODS_IN_REACH, booked + _PERIODS_IN_REACH)
+        ledger = crowded[0].withColumn("period", F.explode(in_reach))
+        timely = number_join([*MATCH_BLOCK, "period"]).searched(ledger, crowded[1].withColumn("period", reported))
+        return pairs.unionByName(timely.drop("period"))
+
     def _earlier_counterparts(self, batch: DataFrame) -> DataFrame:
         reach = self.max_days // _SHORTEST_MONTH_DAYS + 1
         months = {month + step for month in self._seen.partitions_of(batch) for step in range(-reach, reach + 1)}

@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.dates import month_number, month_start
 from counterfoil.operators.detail import is_hidden
-from counterfoil.operators.matching import match_invoices, open_invoices
+from counterfoil.operators.matching import open_invoices
 from counterfoil.operators.staging import signed_total
 from counterfoil.operators.summaries import supplier_months
 from counterfoil.plans.feeds import load_invoices
 from counterfoil.storage.scratch import materialize
 
 
-def running_gaps(joined: DataFrame) -> DataFrame:
+def running_gaps(invoices: DataFrame) -> DataFrame:
     """Per tax id and month: the gap, the gap so far, and the gap of the last three calendar months."""
     by_month = Window.partitionBy("gstin").orderBy(month_number("month_start"))
     return (
-        supplier_months(joined)
+        supplier_months(invoices)
         .select("gstin", "month_start", "ledger_total", "portal_total")
         .withColumn("gap", F.col("ledger_total") - F.col("portal_total"))
         .withColumns(
@@ -30,7 +30,7 @@ def running_gaps(joined: DataFrame) -> DataFrame:
 
 def supplier_running_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each supplier's gap over time: a timing difference returns to zero, and a real one stays."""
-    return running_gaps(match_invoices(load_invoices(spark, data_dir)))
+    return running_gaps(load_invoices(spark, data_dir))
 
 
 def widest_gaps(unmatched: DataFrame, top: int) -> DataFrame:

@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from counterfoil import settings
 from counterfoil.jobs import all_jobs
-from counterfoil.session import configured
-from counterfoil.session import build_session
+from counterfoil.session import build_session, configured
 from counterfoil.storage.tables import Warehouse
 from tests.support.exports import awkward_archives
 from tests.support.feeds import awkward_tables, write_tables
@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "100000",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -XX:MetaspaceSize=1g",
     }
@@ -67,15 +69,20 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session", autouse=True)
 def started_runs(request, spark, sample_dir, awkward_dir, tmp_path_factory):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "hot": awkward_dir, "empty": empty_dir}
-    sessions = {kind: spark.newSession() for kind in folders}
-    for key, value in TINY_LIMITS.items():
-        sessions["hot"].conf.set(key, value)
+    folders = {
+        "sample": sample_dir, "awkward": awkward_dir, "hot": awkward_dir, "crowded": awkward_dir, "empty": empty_dir
+    }
+    limits = {"hot": TINY_LIMITS, "crowded": {settings.BLOCK_ROWS.key: TINY_LIMITS[settings.BLOCK_ROWS.key]}}
 
     def run_job(name, kind):
-        job, warehouse = all_jobs()[name], Warehouse(sessions[kind])
+        # Jobs run side by side, so each has its own session and its own names in the catalog.
+        session = spark.newSession()
+        session.sql(f"CREATE DATABASE {name}_{kind}")
+        session.catalog.setCurrentDatabase(f"{name}_{kind}")
+        job, warehouse = all_jobs()[name], Warehouse(session)
         options = {"out_dir": warehouse.location} if "out_dir" in inspect.signature(job).parameters else {}
-        return JobRun(name, folders[kind], warehouse, job(sessions[kind], folders[kind], **options).toArrow())
+        with configured(session, limits.get(kind, {})):
+            return JobRun(name, folders[kind], warehouse, job(session, folders[kind], **options).toArrow())
 
     pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
     wanted = dict.fromkeys(filter(None, map(_wanted_run, request.session.items)))

@@ -20,7 +20,7 @@ def job_runs(*jobs, on=("sample", "awkward")):
     """Give a test the ``run`` of each job on each kind of data.
 
     The kinds are ``sample``, ``awkward``, ``empty``, and ``hot``: the awkward data under limits so
-    low that the plans for hot groups are used.
+    low that the plans for hot groups are used. ``crowded`` lowers only the limit for a block of invoices.
     """
     cases = [pytest.param((job, kind), id=f"{job}-{kind}") for job in jobs for kind in on]
     return pytest.mark.parametrize("run", cases, indirect=True)

@@ -13,6 +13,7 @@ from counterfoil.operators import joins
 from counterfoil.operators.frames import small_frame
 from counterfoil.operators.matching import number_join
 from counterfoil.operators.number_index import edit_index, rule_index
+from counterfoil.schemas import FEEDS
 from counterfoil.session import configured
 from tests.support import brute_force
 from tests.support.spark import bag, tuples
@@ -122,6 +123,26 @@ def test_edit_keys_find_exactly_the_close_numbers(spark, tiny_limits):
     assert bag(pairs.select("block", "ledger_number", "portal_number")) == Counter(expected)
 
 
+@pytest.mark.parametrize("length", [19, 300])
+def test_long_numbers_are_found_by_few_keys(spark, length):
+    draw = random.Random(length)
+    originals = ["".join(draw.choices("012", k=length)) for _ in range(6)]
+
+    def mistyped():
+        number = draw.choice(originals)
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(number) + 1)
+            number = number[:at] + draw.choice(["", "0", "A"]) + number[at + draw.randrange(2) :]
+        return 0, number
+
+    sides = [small_frame(spark, {mistyped() for _ in range(200)}, f"block int, {feed}_number string") for feed in FEEDS]
+    close = F.levenshtein("ledger_number", "portal_number", 2) >= 0
+    ledger_keys, portal_keys = edit_index(*sides, ["block"], max_edits=2)
+    found = ledger_keys.join(portal_keys, ["block", joins.SEARCH_KEY]).where(close).drop(joins.SEARCH_KEY)
+    assert set(tuples(found)) == set(tuples(sides[0].join(sides[1], "block").where(close)))
+    assert length < 300 or ledger_keys.count() == 19 * sides[0].count()
+
+
 @pytest.mark.parametrize("tolerance", [0, 1, 2.5, 7])
 def test_values_within_tolerance_meet_in_exactly_one_cell(spark, tolerance):
     left = spark.range(-40, 40).select(F.col("id").alias("a"), joins.cells_near(F.col("id"), tolerance).alias("cell"))
