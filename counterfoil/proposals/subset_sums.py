@@ -1,213 +1,135 @@
 """Explaining an open invoice as the sum of a few open invoices and credit notes in the other feed.
 
-The parts may be any of the supplier's open invoices dated within a few days of it. Nothing limits
-how many those are. The search runs on distinct amounts, and a busy supplier's amounts are split
-into classes by their remainder modulo a prime. The remainders of the parts fix the remainder of
-their sum, so a *tile* of one class per part, with the one class of totals that they can add up to,
-can be searched by itself, and the tiles together miss nothing.
+The parts may be any of the supplier's, of any date. They are searched in *pools*: first those that share a run of
+digits with the invoice's number, or its day, and for the invoices still unexplained all of the supplier's. In a pool
+the sums of all parts but one are built once and reduced to one row per amount. An invoice less a last part leaves a
+remainder, which an equi-join looks up among them.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from counterfoil import settings
-from counterfoil.operators.frames import flat_map_rows, spread, union_all
-from counterfoil.operators.joins import lookup
+from counterfoil.operators.frames import keep_least, union_all
+from counterfoil.operators.joins import cell_of, cells_near, lookup, tiled_join
 from counterfoil.operators.staging import other_feed
 from counterfoil.plans.feeds import load_open_invoices
 from counterfoil.storage.scratch import materialize
 
-# The invoices of one feed, supplier and day all draw on the same parts.
-_DAY = ["feed", "gstin", "invoice_date"]
+# Digits or a day that more parts than this share, such as a year, are no evidence. Their sums are found without it.
+MOST_PARTS_WITH_EVIDENCE = 50
 
-# One class, then roughly doubling primes. Two and five are left out because amounts tend to end in zeros.
-_MODULI = [1, 3, 7, 13, 31, 61, 127, 251, 509, 1021, 2039, 4093, 8191, 16381, 32749, 65521, 131071, 262139, 524287]
+_POOL = ["feed", "gstin", "evidence", "clue"]
+_GOAL = [*_POOL, "total"]
 
-# What a task knows about each amount: itself, how many invoices have it, and the days to the nearest of them.
-_AMOUNT, _COPIES, _DISTANCE = range(3)
 
+def _pool(evidence: str, clue: Column) -> Column:
+    return F.struct(F.lit(evidence).alias("evidence"), clue.alias("clue"))
 
-def _offers(invoices: DataFrame, max_days: int, max_parts: int) -> DataFrame:
-    """For each day with an invoice to explain, the parts in reach, numbered per amount from the nearest ``copy`` on.
 
-    No sum uses an amount more than ``max_parts`` times, so further copies can't change the result.
-    """
-    parts = invoices.select(
-        other_feed().alias("feed"),
-        "gstin",
-        "invoice_date",
-        F.col("row_id").alias("part_id"),
-        F.col("total").cast("bigint").alias("amount"),
-        F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))).alias("day_gap"),
-    ).withColumn("invoice_date", F.date_add("invoice_date", "day_gap"))
-    in_reach = lookup(parts, invoices.select(_DAY).distinct(), _DAY, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(*_DAY, "amount").orderBy(F.abs("day_gap"), "part_id"))
-    return in_reach.withColumn("copy", copy).where(F.col("copy") <= max_parts)
-
-
-def _extended(choices: np.ndarray, parts: np.ndarray, same_class: bool) -> np.ndarray:
-    """Append to each choice its part, and keep those with enough copies and with one class's amounts in order."""
-    uses = (choices[:, :, _AMOUNT] == parts[:, None, _AMOUNT]).sum(axis=1)
-    allowed = uses < parts[:, _COPIES]
-    if same_class:
-        allowed &= choices[:, -1, _AMOUNT] <= parts[:, _AMOUNT]
-    return np.concatenate([choices[allowed], parts[allowed, None]], axis=1)
-
-
-def _search_tile(day: dict, remainders: list[int], classes: list[list], goals: list[list[int]]) -> Iterator[tuple]:
-    """For each reachable goal: its nearest choice of one amount per class, and how many choices there are.
-
-    The choices from all classes but the last, the *heads*, are sorted by their sum once. A goal then
-    looks up, for each amount of the last class, the run of heads that make up the rest.
-    """
-    first, *middle, last = map(np.array, classes)
-    repeats = [before == after for before, after in zip(remainders, remainders[1:])]
-    heads = first[:, None]
-    for parts, same_class in zip(middle, repeats):
-        heads = _extended(np.repeat(heads, len(parts), axis=0), np.tile(parts, (len(heads), 1)), same_class)
-    head_sums = heads[:, :, _AMOUNT].sum(axis=1)
-    by_sum = np.argsort(head_sums)
-    head_sums = head_sums[by_sum]
-
-    for goal, total in goals:
-        starts, ends = (np.searchsorted(head_sums, goal - last[:, _AMOUNT], side) for side in ("left", "right"))
-        hits = ends - starts
-        if not hits.any():
-            continue
-        places = np.repeat(ends - hits.cumsum(), hits) + np.arange(hits.sum())
-        found = _extended(heads[by_sum[places]], np.repeat(last, hits, axis=0), repeats[-1])
-        if len(found):
-            amounts, distances = np.sort(found[:, :, _AMOUNT], axis=1), found[:, :, _DISTANCE].sum(axis=1)
-            best = np.lexsort([*amounts.T[::-1], distances])[0]
-            yield day, total, abs(total - goal), int(distances[best]), amounts[best].tolist(), len(found)
-
-
-def _attainable(goals: DataFrame, amounts: DataFrame, part_count: int) -> DataFrame:
-    """The goals in the range that so many parts can reach, each with its day's ``amount_count``."""
-    days = amounts.groupBy(*_DAY).agg(
-        F.count("*").alias("amount_count"),
-        F.sum("copies").alias("parts"),
-        (part_count * F.min("amount")).alias("least"),
-        (part_count * F.max("amount")).alias("most"),
-    )
-    in_range = (F.col("parts") >= part_count) & F.col("goal").between(F.col("least"), F.col("most"))
-    return lookup(goals, days, _DAY, "inner").where(in_range).select(*goals.columns, "amount_count")
-
-
-def _moduli(goals: DataFrame, part_count: int) -> DataFrame:
-    """Per day, the least ``modulus`` that keeps a tile's goals, and its sums of all parts but one, within a task."""
-    group_rows = settings.GROUP_ROWS.of(goals.sparkSession)
-    class_size = min(settings.TILE_ROWS.of(goals.sparkSession) ** (2 / (part_count - 1)), group_rows)
-    classes = F.greatest(F.max("amount_count") / class_size, F.count("*") / group_rows).alias("classes")
-    large_enough = F.filter(F.lit(_MODULI), lambda modulus: modulus >= F.col("classes"))
-    modulus = F.coalesce(F.array_min(large_enough), F.lit(_MODULI[-1])).alias("modulus")
-    return goals.groupBy(*_DAY).agg(classes).select(*_DAY, modulus)
-
-
-def _in_classes(rows: DataFrame, moduli: DataFrame, *fields: str) -> DataFrame:
-    """Gather each day's rows by the ``remainder`` of their first field, as lists of their fields."""
-    return (
-        lookup(rows, moduli, _DAY, "inner")
-        .groupBy(*_DAY, "modulus", F.pmod(fields[0], "modulus").alias("remainder"))
-        .agg(F.sort_array(F.collect_list(F.array(*fields))).alias("members"))
-    )
+def _evidence_pools() -> Column:
+    runs = F.array_distinct(F.regexp_extract_all("number", F.lit("[1-9][0-9]*"), 0))
+    by_number = F.transform(runs, lambda run: _pool("number", run))
+    return F.array_append(by_number, _pool("day", F.col("invoice_date").cast("string")))
 
 
-def _tiles(goals: DataFrame, amounts: DataFrame, part_count: int) -> DataFrame:
-    """Give each class of goals every choice of classes of amounts whose remainders add up to its own."""
-    goals = materialize(_attainable(goals, amounts, part_count))
-    moduli = _moduli(goals, part_count)
-    amount_classes = _in_classes(amounts, moduli, "amount", "copies", "distance").hint("merge")
-    tiles = (
-        _in_classes(goals, moduli, "goal", "total")
-        .withColumnsRenamed({"members": "goals", "remainder": "owed"})
-        .withColumn("remainder", F.lit(0).cast("bigint"))
+def _parts(pooled: DataFrame, pools: DataFrame, max_parts: int) -> DataFrame:
+    """The wanted pools' parts. No sum uses an amount more than ``max_parts`` times, so further copies add nothing."""
+    part = F.struct(
+        F.col("total").alias("part_total"), F.col("row_id").alias("part_id"), F.col("invoice_date").alias("day")
     )
-    remainder, owed = F.col("remainder"), F.pmod("owed", "modulus")
-    for part in range(part_count):
-        # Remainders never decrease, so each set of classes comes up once. The last is what is still owed.
-        if part < part_count - 1:
-            tiles = tiles.withColumn("remainder", F.explode(F.sequence(remainder, F.col("modulus") - 1)))
-        else:
-            tiles = tiles.where(owed >= remainder).withColumn("remainder", owed)
-        tiles = (
-            tiles.join(amount_classes, [*_DAY, "modulus", "remainder"])
-            .withColumnRenamed("members", f"class_{part}")
-            .withColumns({f"remainder_{part}": remainder, "owed": owed - remainder})
-        )
-    packed = tiles.select(
-        F.struct(*_DAY).alias("day"),
-        F.array(*(f"remainder_{part}" for part in range(part_count))).alias("remainders"),
-        F.array(*(f"class_{part}" for part in range(part_count))).alias("classes"),
-        "goals",
-    )
-    return spread(packed, "day", "remainders")
+    copy = F.row_number().over(Window.partitionBy(*_GOAL).orderBy("row_id"))
+    numbered = lookup(pooled, pools, _POOL, "left_semi").withColumn("copy", copy)
+    return numbered.where(F.col("copy") <= max_parts).select(*_POOL, part.alias("part"))
 
 
-def _best_sums(goals: DataFrame, amounts: DataFrame, part_count: int) -> DataFrame:
-    found = flat_map_rows(
-        _tiles(goals, amounts, part_count),
-        _search_tile,
-        "day struct<feed: string, gstin: string, invoice_date: date>, total bigint, "
-        "off_by bigint, distance bigint, amounts array<bigint>, choices bigint",
-    )
-    return found.groupBy(*(F.col("day")[name].alias(name) for name in _DAY), "total").agg(
-        F.min(F.struct("off_by", "distance", "amounts"))["amounts"].alias("amounts"),
-        (F.sum("choices") - 1).alias("alternatives"),
-    )
+def _follows_head() -> Column:
+    """A sum lists its parts in ascending order, so none is used twice."""
+    return F.col("top").isNull() | (F.col("top") < F.col("part"))
 
 
-def _as_parts(explained: DataFrame, offers: DataFrame) -> DataFrame:
-    """Turn each explanation's amounts back into invoices. An amount's second use takes its second copy, and so on."""
-    copy = F.col("place") + 2 - F.array_position("amounts", F.col("amount"))
-    parts = explained.select("*", F.posexplode("amounts").alias("place", "amount")).withColumn("copy", copy)
-    parts_total = F.aggregate("amounts", F.lit(0.0), lambda so_far, amount: so_far + amount)
-    return lookup(parts, offers, [*_DAY, "amount", "copy"], "inner").select(
-        "feed",
-        "row_id",
-        "gstin",
-        F.col("total").cast("double"),
-        "part_id",
-        F.col("amount").cast("double").alias("part_total"),
-        F.col("day_gap").cast("bigint"),
-        F.size("amounts").cast("bigint").alias("part_count"),
-        parts_total.alias("parts_total"),
-        "alternatives",
+def _heads(pools: DataFrame, parts: DataFrame, max_parts: int) -> DataFrame:
+    """Per pool, every ``head_sum`` of fewer than ``max_parts`` parts, by the ``head`` whose ``top`` part is least.
+
+    That head leaves the most parts free to follow, so it can stand for all others of its size and sum.
+    """
+    kind = parts.schema["part"].dataType.simpleString()
+    empty = {"head_sum": F.lit(0.0), "top": F.lit(None).cast(kind), "head": F.array().cast(f"array<{kind}>")}
+    levels = [pools.select(_POOL).withColumns(empty)]
+    for _ in range(max_parts - 1):
+        longer = {
+            "head_sum": F.col("head_sum") + F.col("part.part_total"),
+            "top": F.col("part"),
+            "head": F.array_append("head", F.col("part")),
+        }
+        extended = tiled_join(levels[-1], parts, _POOL).where(_follows_head()).withColumns(longer).drop("part")
+        levels.append(materialize(keep_least(extended, [*_POOL, "head_sum"], ["top"])))
+    return union_all(levels)
+
+
+def _best_sums(
+    wholes: DataFrame, invoices: DataFrame, pools_of: Column, is_wanted: Column, max_parts: int, tolerance: int
+) -> DataFrame:
+    """Each invoice of ``wholes`` that one of its pools explains, with the ``parts`` that are least likely chance."""
+    asking = wholes.select("*", F.inline(pools_of))
+    offered = invoices.withColumn("feed", other_feed()).select("*", F.inline(pools_of))
+    sizes = offered.groupBy(_POOL).agg(F.count("*").alias("pool_size"), F.max(F.abs("total")).alias("largest"))
+    attainable = F.abs("total") <= max_parts * F.col("largest") + tolerance
+    sized = lookup(asking.select(_GOAL).distinct(), sizes.hint("merge"), _POOL)
+    goals = materialize(sized.where(is_wanted & attainable))
+    pools = goals.select(_POOL).distinct()
+    parts = materialize(_parts(offered, pools, max_parts))
+
+    remainder, count = F.col("total") - F.col("part.part_total"), F.size("head") + 1
+    probes = tiled_join(goals.drop("largest"), parts, _POOL).withColumn("cell", cells_near(remainder, tolerance))
+    heads = _heads(pools, parts, max_parts).withColumn("cell", cell_of(F.col("head_sum"), tolerance))
+    size = F.col("pool_size")
+    choices = F.aggregate(F.sequence(F.lit(1), count), F.lit(1.0), lambda ways, k: ways * (size - k + 1) / k)
+    found = probes.join(heads.hint("merge"), [*_POOL, "cell"]).where(_follows_head()).select(
+        *_GOAL,
+        (choices * (2 * tolerance + 1) / F.abs("total")).alias("accidents"),
+        count.cast("bigint").alias("part_count"),
+        F.abs(remainder - F.col("head_sum")).alias("off_by"),
+        F.array_append("head", F.col("part")).alias("parts"),
     )
+    per_pool = keep_least(found.where(F.col("off_by") <= tolerance), _GOAL, ["part_count", "off_by", "parts"])
+    explained = lookup(asking, per_pool.hint("merge"), _GOAL, "inner")
+    ranked = explained.withColumn("weaker", F.col("evidence") != "number")
+    return materialize(keep_least(ranked, ["feed", "row_id"], ["accidents", "part_count", "weaker", "off_by"]))
 
 
-def propose_sums(open_invoices: DataFrame, max_parts: int, max_days: int, tolerance: int) -> DataFrame:
+def propose_sums(open_invoices: DataFrame, max_parts: int, tolerance: int) -> DataFrame:
     """One row per explained invoice (``feed``, ``row_id``) and part (``part_id``) of its best explanation.
 
-    The best has the fewest parts, then the smallest difference, then the nearest dates. An invoice
-    that a single counterpart explains needs no sum and is left out, as are totals of zero.
-    ``alternatives`` counts the other sets of as many amounts that fit too: the more there are, the
-    likelier the explanation is chance. A part may serve in several explanations.
+    ``evidence`` is what the parts share with the invoice: ``number``, ``day`` or ``none``. Within a pool the fewest
+    parts win, then the smallest difference. An invoice that a single counterpart explains best needs no sum and is
+    left out, as are totals of zero. A part may serve in several explanations.
+
+    ``chance`` estimates how likely so many parts of that pool would fit by accident, taking their sums to be spread
+    evenly over a range as wide as the total. Without evidence it is near 1 for any busy supplier.
     """
-    if max_parts < 2 or max_days < 0 or tolerance < 0:
-        raise ValueError("a sum needs two or more parts, and tolerances cannot be negative")
-    invoices = open_invoices.where(F.col("total") != 0).withColumn("total", F.col("total").cast("bigint"))
-    offers = materialize(_offers(invoices, max_days, max_parts))
-    amounts = materialize(
-        offers.groupBy(*_DAY, "amount").agg(F.count("*").alias("copies"), F.min(F.abs("day_gap")).alias("distance"))
+    if max_parts < 2 or tolerance < 0:
+        raise ValueError("a sum needs two or more parts, and the tolerance cannot be negative")
+    invoices = open_invoices.where(F.col("total") != 0)
+    is_evidence = F.col("pool_size") <= MOST_PARTS_WITH_EVIDENCE
+    evidenced = _best_sums(invoices, invoices, _evidence_pools(), is_evidence, max_parts, tolerance)
+    unexplained = invoices.join(evidenced, ["feed", "row_id"], "left_anti")
+    others = _best_sums(unexplained, invoices, F.array(_pool("none", F.lit(""))), F.lit(True), max_parts, tolerance)
+    parts = evidenced.unionByName(others).where(F.col("part_count") > 1).select("*", F.inline("parts"))
+    return parts.select(
+        "feed",
+        "row_id",
+        "gstin",
+        "total",
+        "part_id",
+        "part_total",
+        F.datediff("invoice_date", "day").cast("bigint").alias("day_gap"),
+        "part_count",
+        F.aggregate("parts.part_total", F.lit(0.0), lambda so_far, amount: so_far + amount).alias("parts_total"),
+        "evidence",
+        (-F.expm1(-F.col("accidents"))).alias("chance"),
     )
-    target = [*_DAY, "total"]
-    within_tolerance = F.explode(F.sequence(F.col("total") - tolerance, F.col("total") + tolerance))
-    goals = invoices.select(target).distinct().withColumn("goal", within_tolerance)
 
-    explained, sums = goals.join(amounts.withColumnRenamed("amount", "goal"), [*_DAY, "goal"], "left_semi"), []
-    for part_count in range(2, max_parts + 1):
-        goals = goals.join(explained.select(target), target, "left_anti")
-        explained = materialize(_best_sums(goals, amounts, part_count))
-        sums.append(explained)
-    return _as_parts(lookup(invoices, union_all(sums), target, "inner"), offers)
 
-
-def subset_sum_matches(
-    spark: SparkSession, data_dir: str, max_parts: int = 3, max_days: int = 3, tolerance: int = 1
-) -> DataFrame:
+def subset_sum_matches(spark: SparkSession, data_dir: str, max_parts: int = 3, tolerance: int = 1) -> DataFrame:
     """Explain open invoices as sums of a few of the supplier's open invoices and credit notes in the other feed."""
-    return propose_sums(load_open_invoices(spark, data_dir), max_parts, max_days, tolerance)
+    return propose_sums(load_open_invoices(spark, data_dir), max_parts, tolerance)

@@ -1,17 +1,21 @@
 """The proposals and groupings that SQL doesn't state, against brute force."""
 
+import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import pytest
+
 from counterfoil.operators.frames import small_frame
-from counterfoil.proposals.subset_sums import propose_sums
+from counterfoil.proposals.subset_sums import MOST_PARTS_WITH_EVIDENCE, propose_sums
 from tests.support import brute_force
 from tests.support.runs import job_runs
 from tests.support.spark import bag, by_sql, records, tuples
 
-OPEN_INVOICES = "feed string, row_id bigint, gstin string, invoice_date date, total double"
+OPEN_INVOICES = "feed string, row_id bigint, gstin string, invoice_date date, total double, number string"
 
 
 @job_runs("tiered_matching", on=["sample", "awkward", "hot"])
@@ -37,7 +41,7 @@ def test_tiers_pair_oldest_with_oldest(run):
     assert bag(run.rows) == Counter(expected)
 
 
-@job_runs("match_clusters")
+@job_runs("match_clusters", on=["sample", "awkward", "crowded"])
 def test_clusters_are_the_connected_sets_of_three_or_more(run):
     by_supplier_and_total = defaultdict(list)
     for pair in records(by_sql(run.data_dir, "matched_pairs")):
@@ -52,7 +56,7 @@ def test_clusters_are_the_connected_sets_of_three_or_more(run):
     assert expected and bag(run.rows) == Counter(expected)
 
 
-@job_runs("one_to_one_matches")
+@job_runs("one_to_one_matches", on=["sample", "awkward", "crowded"])
 def test_one_to_one_matches_follow_the_strongest_evidence(run):
     def grade(pair):
         rules = ("unpadded", "contains", "last_segment", "digit_prefix", "first_segment")
@@ -63,7 +67,7 @@ def test_one_to_one_matches_follow_the_strongest_evidence(run):
     assert bag(run.rows.select(["grade", "entry_id", "line_id"])) == Counter(expected)
 
 
-@job_runs("maximum_matching")
+@job_runs("maximum_matching", on=["sample", "awkward", "crowded"])
 def test_maximum_matching_is_the_true_maximum_and_is_stored(run):
     compatible = defaultdict(set)
     for pair in records(by_sql(run.data_dir, "near_pairs")):
@@ -90,32 +94,53 @@ def test_tax_ids_cluster_through_names_and_holders(run):
     assert bag(run.rows) == Counter((gstin, min(cluster), len(cluster)) for cluster in clusters for gstin in cluster)
 
 
-def assert_sums_are_complete_and_best(result, invoices, max_parts=3, max_days=3, tolerance=1):
-    proposed, by_supplier = defaultdict(list), defaultdict(list)
+def best_fit(total, amounts, max_parts, tolerance):
+    """The fewest amounts that add up to about a total and their least difference from it, or None."""
+    amounts = sorted(amounts)
+    last_place = {amount: place for place, amount in enumerate(amounts)}
+    for size in range(1, max_parts + 1):
+        for off in sorted(range(-tolerance, tolerance + 1), key=abs):
+            for head in combinations(range(len(amounts)), size - 1):
+                if last_place.get(total + off - sum(amounts[place] for place in head), -1) > max(head, default=-1):
+                    return size, abs(off)
+    return None
+
+
+def assert_sums_are_complete_and_best(result, invoices, max_parts=3, tolerance=1):
+    def clues(invoice):
+        return {("day", invoice.invoice_date), *(("number", run) for run in re.findall("[1-9][0-9]*", invoice.number))}
+
+    def explanations(whole, pools):
+        for evidence, amounts in pools:
+            if fit := best_fit(whole.total, amounts, max_parts, tolerance):
+                accidents = math.comb(len(amounts), fit[0]) * (2 * tolerance + 1) / abs(whole.total)
+                yield accidents, fit[0], evidence != "number", fit[1], evidence
+
+    proposed, pools = defaultdict(list), defaultdict(dict)
     for part in records(result):
         proposed[part.feed, part.row_id].append(part)
+    invoices = [invoice for invoice in invoices if invoice.total]
     for invoice in invoices:
-        by_supplier[invoice.gstin] += [invoice] * (invoice.total != 0)
+        for clue in (*clues(invoice), None):
+            pools[invoice.feed == "portal", invoice.gstin, clue][invoice.row_id] = invoice.total
     assert proposed
 
-    for whole in (invoice for group in by_supplier.values() for invoice in group):
-        reach = {
-            other.row_id: other.total
-            for other in by_supplier[whole.gstin]
-            if other.feed != whole.feed and abs((other.invoice_date - whole.invoice_date).days) <= max_days
-        }
-        for size in range(1, max_parts + 1):
-            choices = combinations(sorted(reach.values()), size)
-            if fitting := {amounts for amounts in choices if abs(sum(amounts) - whole.total) <= tolerance}:
-                break
+    for whole in invoices:
+        reach = {clue: pools[whole.feed == "ledger", whole.gstin, clue] for clue in (*clues(whole), None)}
+        evidenced = [
+            (clue[0], pool.values()) for clue, pool in reach.items() if clue and len(pool) <= MOST_PARTS_WITH_EVIDENCE
+        ]
+        options = list(explanations(whole, evidenced)) or list(explanations(whole, [("none", reach[None].values())]))
         parts = proposed.pop((whole.feed, whole.row_id), [])
-        assert bool(parts) == (size > 1 and bool(fitting)), whole
+        assert bool(parts) == (bool(options) and min(options)[1] > 1), whole
         if parts:
-            amounts = tuple(sorted(reach[part_id] for part_id in {part.part_id for part in parts}))
-            assert amounts in fitting and len(parts) == size
-            assert abs(sum(amounts) - whole.total) == min(abs(sum(others) - whole.total) for others in fitting)
-            figures = {(part.part_count, part.parts_total, part.alternatives) for part in parts}
-            assert figures == {(size, sum(amounts), len(fitting) - 1)}
+            accidents, size, _, off_by, evidence = min(options)
+            amounts = [reach[None][part_id] for part_id in {part.part_id for part in parts}]
+            assert len(amounts) == len(parts) == size and abs(sum(amounts) - whole.total) == off_by
+            assert {(part.part_count, part.parts_total, part.evidence) for part in parts} == {
+                (size, sum(amounts), evidence)
+            }
+            assert parts[0].chance == pytest.approx(1 - math.exp(-accidents))
     assert not proposed
 
 
@@ -127,11 +152,30 @@ def test_every_open_invoice_that_a_few_others_add_up_to_is_explained(run):
 def test_sums_of_up_to_four_parts_survive_being_cut_into_tiles(spark, tiny_limits):
     draw = random.Random(8)
     rows = [
-        (feed, row_id, "GA", date(2024, 1, 30) + timedelta(draw.randrange(4)), float(draw.choice(totals)))
+        (
+            feed,
+            row_id,
+            "GA",
+            date(2024, 1, 30) + timedelta(draw.randrange(400)),
+            float(draw.choice(totals)),
+            str(row_id % 4),
+        )
         for feed, totals in (("ledger", range(-60, 420)), ("portal", [*range(-30, 120, 7), 100, 100, 0]))
         for row_id in range(30)
     ]
     invoices = small_frame(spark, rows, OPEN_INVOICES)
-    result = propose_sums(invoices, max_parts=4, max_days=1, tolerance=1).toArrow()
+    result = propose_sums(invoices, max_parts=4, tolerance=1).toArrow()
     assert set(tuples(result.select(["part_count"]))) == {(2,), (3,), (4,)}
-    assert_sums_are_complete_and_best(result, records(invoices), max_parts=4, max_days=1)
+    assert_sums_are_complete_and_best(result, records(invoices), max_parts=4)
+
+
+def test_a_credit_note_forty_days_later_beats_a_busy_suppliers_coincidences(spark):
+    day, draw = date(2024, 1, 10), random.Random(1)
+    rows = [("ledger", 1, "GA", day, 8_000.0, "INV-417"), ("ledger", 2, "GA", day - timedelta(9), 9_001.0, "X")]
+    rows += [("portal", 1, "GA", day, 9_500.0, "0417"), ("portal", 2, "GA", day + timedelta(40), -1_500.0, "CN/417")]
+    rows += [
+        ("portal", at, "GA", day + timedelta(at), float(draw.randrange(100, 7_000)), str(at)) for at in range(3, 200)
+    ]
+    parts = records(propose_sums(small_frame(spark, rows, OPEN_INVOICES), 3, 1).where("feed = 'ledger'"))
+    assert {(part.part_id, part.day_gap) for part in parts if part.row_id == 1} == {(1, 0), (2, -40)}
+    assert {(part.row_id, part.evidence, round(part.chance, 2)) for part in parts} == {(1, "number", 0), (2, "none", 1)}
