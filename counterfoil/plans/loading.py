@@ -27,8 +27,7 @@ QUARANTINED_ROWS = "quarantined_rows"
 @scratch_scope()
 def load_portal_folder(folder: str, warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Replace the portal staging table with the rows of a folder's CSV exports, and return it."""
-    listing = exports.list_exports(warehouse.spark, folder, exports.PORTAL_EXTENSION)
-    records = materialize(portal_csv.read_records(listing))
+    records = materialize(portal_csv.folder_records(warehouse.spark, folder))
     warehouse.store(QUARANTINED_RECORDS, portal_csv.rejected_records(records))
     return warehouse.store(PORTAL_STAGING, portal_csv.staged_rows(records), label)
 

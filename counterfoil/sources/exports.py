@@ -8,8 +8,9 @@ so the folder is listed as it is, and the listing is a DataFrame from there on.
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from counterfoil import settings
 from counterfoil.operators.frames import flat_map_rows, union_all
@@ -31,10 +32,34 @@ def is_export(name: Column, extension: str) -> Column:
     return name.endswith(extension) & ~name.startswith(LOCK_FILE_PREFIX)
 
 
+def is_scannable(name: Column) -> Column:
+    """Whether Spark's file sources read a file of this name. Hadoop can't open one with a colon."""
+    return ~name.rlike("^[_.]|:")
+
+
+def scan_exports(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, extension: str
+) -> DataFrame:
+    """The scannable exports directly in a folder, listed as by ``list_exports`` and with their ``content``."""
+    folder = files.qualify(spark, folder)
+    found = (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*{extension}")
+        .load(files.literal_glob(folder))
+    )
+    # Conditions on the URL-encoded path in the metadata apply to the listing, so other files aren't opened.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, "/", -1)
+    is_top_level = path.endswith(F.concat(F.lit(f"{files.path_of(folder)}/"), name))
+    exports = found.where(is_top_level & is_export(name, extension) & is_scannable(name))
+    return exports.select(
+        name.alias("file_path"), F.col("path").alias("uri"), F.col("length").alias("size_bytes"), "content"
+    )
+
+
 def _folder_entries(folder: str) -> Iterator[tuple[str, str, int]]:
-    for entry in files.list_folder(folder):
-        if entry.is_file:
-            yield entry.base_name, f"{folder}/{entry.base_name}", entry.size
+    return ((name, f"{folder}/{name}", size) for name, size in files.file_sizes(folder))
 
 
 def list_exports(spark: SparkSession, folder: str, extension: str) -> DataFrame:

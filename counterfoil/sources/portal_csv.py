@@ -1,24 +1,23 @@
 """Reading the portal's CSV exports.
 
-Each file opens with a few records of its own, and quoted fields may hold line breaks. Spark's CSV
-reader can't skip records per file, and reads such a file in a single task. Here files are cut into
-pieces of bounded size. A first pass over the pieces of large files finds out whether each begins
-inside a quoted field and how many records come before it; then all pieces are parsed side by side.
+Each file opens with a few records of its own, and blank lines count. Spark's CSV reader can neither skip nor number
+records per file, so files are read as bytes and cut into records and fields with built-in functions.
+
+Ordinary files come from Spark's own scan. Tasks only fetch those that it can't deliver: files whose names it passes
+over, and files too large for one task. Those are cut into pieces at line ends. Since quoted fields may hold line
+breaks, a first pass finds out whether each piece begins inside one, and how many records come before it.
 """
 
-import csv
-import io
 from collections.abc import Iterator
-from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from counterfoil import settings
 from counterfoil.functions.text import strip
 from counterfoil.operators.frames import flat_map_rows, union_all
 from counterfoil.schemas import PORTAL_FIELDS
-from counterfoil.sources.exports import PORTAL_EXTENSION, deal_out, list_exports
+from counterfoil.sources.exports import PORTAL_EXTENSION, deal_out, is_scannable, list_exports, scan_exports
 from counterfoil.storage import files
 from counterfoil.storage.scratch import materialize
 
@@ -27,106 +26,146 @@ PREAMBLE_RECORDS = 3
 FIELD_POSITIONS = {"gstin": 0, "number": 1, "date": 3, "value": 4}
 
 _FIELDS_NEEDED = max(FIELD_POSITIONS.values()) + 1
-_LONGEST_FIELD = 2**31 - 1
-
-
-def _as_lines(text: str) -> list[str]:
-    return io.StringIO(text, newline=None).readlines()
-
-
-def _own_lines(file: io.BufferedReader, start: int, size_bytes: int) -> list[str]:
-    """The whole lines that begin inside a piece. The file is left at the start of the next line."""
-    if start:
-        file.seek(start - 1)
-        file.readline()
-    data = file.read(max(start + size_bytes - file.tell(), 0))
-    if data and not data.endswith(b"\n"):
-        data += file.readline()
-    return _as_lines(data.decode("utf-8" if start else "utf-8-sig"))
-
-
-def _records_begun(lines: list[str], in_quotes: bool, following: Iterator[str]) -> tuple[list[list[str]], bool]:
-    """The records that begin in these lines, and whether the last record ran on into the following ones."""
-    if not lines:
-        return [], in_quotes
-    csv.field_size_limit(_LONGEST_FIELD)
-    reader = csv.reader(chain(['"' + lines[0] if in_quotes else lines[0]], lines[1:], following))
-    records = []
-    while reader.line_num < len(lines):
-        records.append(next(reader))
-    return records[1:] if in_quotes else records, reader.line_num > len(lines)
-
-
-def _scout_piece(file_path: str, uri: str, start: int, size_bytes: int) -> Iterator[tuple]:
-    """Count a piece's records twice: supposing that it begins outside quotes, and inside."""
-    try:
-        with files.open_file(uri) as file:
-            lines, decodable = _own_lines(file, start, size_bytes), True
-    except UnicodeDecodeError:
-        lines, decodable = [], False
-    records, ends_in_quotes = zip(*(_records_begun(lines, inside, iter(["\n"])) for inside in (False, True)))
-    yield file_path, uri, start, size_bytes, decodable, list(map(len, records)), list(ends_in_quotes)
-
-
-def _parse_piece(
-    file_path: str, uri: str, start: int, size_bytes: int, in_quotes: bool, records_before: int
-) -> Iterator[tuple]:
+
+# A quote only opens at the start of a field. It runs to its closing quote, or else to the end of the text.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
+_RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)\n?"
+
+
+def _text(content: Column, opens_file: Column) -> Column:
+    """Bytes as text, with all line ends as LF and without a byte order mark; null unless they are UTF-8."""
+    text = F.try_validate_utf8(content.cast("string"))
+    unmarked = F.regexp_replace(text, F.lit(r"\A\x{FEFF}"), F.when(opens_file, "").otherwise("$0"))
+    return F.regexp_replace(unmarked, r"\r\n?", "\n")
+
+
+def _split_records(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+
+
+def _split_fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, rf'(?s)"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), plain).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+
+
+def _with_fields(records: DataFrame, skip_rows: int) -> DataFrame:
+    is_data = (F.col("record_no") > skip_rows) & (F.col("record") != "")
+    kept = records.where(F.col("record_no").isNull() | is_data)
+    return kept.select("file_path", F.col("record_no").cast("bigint"), _split_fields(F.col("record")).alias("fields"))
+
+
+def parse_files(contents: DataFrame, skip_rows: int = PREAMBLE_RECORDS) -> DataFrame:
+    """The records of each ``content`` after its first ``skip_rows``: ``file_path``, ``record_no`` and ``fields``.
+
+    Blank lines are numbered and count towards ``skip_rows``, but give no row. A file that isn't
+    UTF-8 gives a single row with a null ``record_no``.
+    """
+    records = F.posexplode_outer(_split_records(_text(F.col("content"), F.lit(True)))).alias("place", "record")
+    return _with_fields(contents.select("file_path", records).withColumn("record_no", F.col("place") + 1), skip_rows)
+
+
+def _fetch_lines(file_path: str, uri: str, start: int, size_bytes: int, **others: object) -> Iterator[tuple]:
+    """A piece's columns, and the bytes of the whole lines that begin inside it."""
     with files.open_file(uri) as file:
-        try:
-            lines = _own_lines(file, start, size_bytes)
-        except UnicodeDecodeError:
-            yield file_path, None, None
-            return
-        following = (line for raw in file for line in _as_lines(raw.decode("utf-8")))
-        records, _ = _records_begun(lines, in_quotes, following)
-    for record_no, fields in enumerate(records, records_before + 1):
-        yield file_path, record_no, fields
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        content = file.read(max(start + size_bytes - file.tell(), 0))
+        if content and not content.endswith(b"\n"):
+            content += file.readline()
+    yield file_path, uri, start, size_bytes, *others.values(), content
+
+
+def _fetched(pieces: DataFrame, *others: str) -> DataFrame:
+    pieces = pieces.select("file_path", "uri", "start", "size_bytes", *others)
+    return flat_map_rows(deal_out(pieces), _fetch_lines, f"{pieces.schema.toNullable().toDDL()}, content binary")
+
+
+def _fragments(in_quotes: Column) -> Column:
+    """A piece's records. If it begins inside quotes, the first is the rest of an earlier one, after an added quote."""
+    return _split_records(F.concat(F.when(in_quotes, '"').otherwise(""), "text"))
 
 
 def _scouted_pieces(listing: DataFrame, piece_bytes: int) -> DataFrame:
     """Cut files into pieces, and chain what each piece would do to find the state in which each begins."""
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes)))
-    pieces = listing.withColumn("start", starts).withColumn("size_bytes", F.lit(piece_bytes).cast("bigint"))
-    scouted = flat_map_rows(
-        deal_out(pieces),
-        _scout_piece,
-        "file_path string, uri string, start bigint, size_bytes bigint, "
-        "decodable boolean, counts array<bigint>, ends_in_quotes array<boolean>",
+    pieces = _fetched(listing.withColumn("start", starts).withColumn("size_bytes", F.lit(piece_bytes).cast("bigint")))
+    # Each piece is split supposing that it begins outside quotes, and inside. A letter added at its end becomes a
+    # record of its own unless the last record runs on.
+    probed = pieces.withColumn("text", F.concat(_text(F.col("content"), F.col("start") == 0), F.lit("x")))
+    outcomes = F.transform(
+        F.array(*(_fragments(F.lit(inside)) for inside in (False, True))),
+        lambda records: F.struct(F.size(records).alias("count"), (F.element_at(records, -1) != "x").alias("runs_on")),
     )
+    scouted = probed.withColumns({"decodable": F.col("text").isNotNull(), "outcomes": outcomes}).drop("content", "text")
     whole_file = Window.partitionBy("uri")
     earlier = whole_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
 
     # A piece passes the state on, inverts it, or sets it whatever it was.
-    from_outside, from_inside = F.col("ends_in_quotes")[0], F.col("ends_in_quotes")[1]
+    from_outside, from_inside = (F.col("outcomes")[inside]["runs_on"] for inside in (0, 1))
     inverted = F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1
     last_set = F.last(F.when(from_outside == from_inside, from_outside != F.col("inverted")), ignorenulls=True)
+    outcome = F.get("outcomes", F.col("in_quotes").cast("int"))
     return (
         scouted.withColumn("inverted", inverted)
         .withColumn("in_quotes", F.coalesce(last_set.over(earlier), F.lit(False)) != F.col("inverted"))
-        .withColumn("records", F.get("counts", F.col("in_quotes").cast("int")))
-        .withColumn("records_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
+        .withColumn("runs_on", outcome["runs_on"])
+        .withColumn("begun", outcome["count"] - (~F.col("runs_on")).cast("int") - F.col("in_quotes").cast("int"))
+        .withColumn("records_before", F.coalesce(F.sum("begun").over(earlier), F.lit(0)))
         .withColumn("decodable", F.min("decodable").over(whole_file))
     )
 
 
-def read_records(listing: DataFrame, skip_rows: int = PREAMBLE_RECORDS) -> DataFrame:
-    """The listed files' records after the first ``skip_rows``: ``file_path``, ``record_no`` and ``fields``.
+def _parse_in_pieces(listing: DataFrame, piece_bytes: int, skip_rows: int) -> DataFrame:
+    """Only the fragments of records that cross from one piece into another are shuffled."""
+    scouted = materialize(_scouted_pieces(listing, piece_bytes))
+    continues = F.col("in_quotes") & (F.col("place") == 0)
+    fragments = materialize(
+        _fetched(scouted.where("decodable"), "in_quotes", "runs_on", "begun", "records_before")
+        .withColumn("text", _text(F.col("content"), F.col("start") == 0))
+        .select("*", F.posexplode(_fragments(F.col("in_quotes"))).alias("place", "record"))
+        .withColumn("own_no", F.col("place") + (~F.col("in_quotes")).cast("int"))
+        .select(
+            "file_path",
+            "start",
+            (F.col("records_before") + F.col("own_no")).alias("record_no"),
+            F.when(continues, F.substr("record", F.lit(2))).otherwise(F.col("record")).alias("record"),
+            (continues | (F.col("runs_on") & (F.col("own_no") == F.col("begun")))).alias("crosses"),
+        )
+    )
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "record")))["record"], "")
+    crossing = fragments.where("crosses").groupBy("file_path", "record_no").agg(rejoined.alias("record"))
+    undecodable = scouted.where(~F.col("decodable") & (F.col("start") == 0)).select("file_path")
+    return _with_fields(union_all([fragments.where(~F.col("crosses")), crossing, undecodable]), skip_rows)
 
-    Blank lines are numbered and count towards ``skip_rows``, but give no row. A file that isn't
-    UTF-8 gives a single row with a null ``record_no``.
-    """
+
+def read_records(listing: DataFrame, skip_rows: int = PREAMBLE_RECORDS) -> DataFrame:
+    """Fetch the listed files, whatever their names and sizes, and give their records as ``parse_files`` does."""
     piece_bytes = settings.SPLIT_BYTES.of(listing.sparkSession)
-    listing = listing.select("file_path", "uri", "size_bytes")
     is_large = F.col("size_bytes") > piece_bytes
-    at_start = {"start": F.lit(0), "in_quotes": F.lit(False), "records_before": F.lit(0)}
-    pieces, undecodable = listing.where(~is_large).withColumns(at_start), []
-    if not listing.where(is_large).isEmpty():
-        scouted = materialize(_scouted_pieces(listing.where(is_large), piece_bytes))
-        pieces = pieces.union(scouted.where(F.col("decodable") & (F.col("records") > 0)).select(pieces.columns))
-        undecodable.append(scouted.where(~F.col("decodable") & (F.col("start") == 0)).select("file_path"))
-    parsed = flat_map_rows(deal_out(pieces), _parse_piece, "file_path string, record_no bigint, fields array<string>")
-    is_data = (F.col("record_no") > skip_rows) & (F.size("fields") > 0)
-    return union_all([parsed.where(F.col("record_no").isNull() | is_data), *undecodable])
+    records = parse_files(_fetched(listing.where(~is_large).withColumn("start", F.lit(0))), skip_rows)
+    if listing.where(is_large).isEmpty():
+        return records
+    return records.union(_parse_in_pieces(listing.where(is_large), piece_bytes, skip_rows))
+
+
+def is_ordinary(spark: SparkSession) -> Column:
+    """Whether Spark's own scan delivers a listed file."""
+    return is_scannable(F.col("file_path")) & (F.col("size_bytes") <= settings.SPLIT_BYTES.of(spark))
+
+
+def folder_records(spark: SparkSession, folder: str, skip_rows: int = PREAMBLE_RECORDS) -> DataFrame:
+    """The records of all portal exports in a folder, as ``parse_files`` gives them."""
+    others = list_exports(spark, folder, PORTAL_EXTENSION).where(~is_ordinary(spark))
+    ordinary = scan_exports(spark, spark.read, folder, PORTAL_EXTENSION).where(is_ordinary(spark))
+    records = parse_files(ordinary, skip_rows)
+    return records if others.isEmpty() else records.union(read_records(others, skip_rows))
 
 
 def staged_rows(records: DataFrame) -> DataFrame:
@@ -143,4 +182,4 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def read_portal_csv(spark: SparkSession, folder: str, skip_rows: int = PREAMBLE_RECORDS) -> DataFrame:
     """The staging rows of all portal exports in a folder, with the file and record that each came from."""
-    return staged_rows(read_records(list_exports(spark, folder, PORTAL_EXTENSION), skip_rows))
+    return staged_rows(folder_records(spark, folder, skip_rows))

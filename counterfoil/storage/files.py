@@ -5,6 +5,7 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyarrow import fs
@@ -63,6 +64,16 @@ def list_folder(uri: str, missing_ok: bool = False) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path, allow_not_found=missing_ok))
 
 
+def file_sizes(uri: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file directly in a folder. A mounted folder is read entry by entry."""
+    system, path = resolve(uri)
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+    else:
+        yield from ((entry.base_name, entry.size) for entry in list_folder(uri) if entry.is_file)
+
+
 def make_folder(uri: str) -> None:
     """Create a folder unless it exists."""
     system, path = resolve(uri)

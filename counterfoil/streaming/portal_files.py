@@ -1,81 +1,75 @@
 """Ingesting portal exports as they land in a watched folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil.operators.frames import union_all
-from counterfoil.operators.joins import lookup
 from counterfoil.operators.staging import clean_portal
 from counterfoil.operators.validation import unreadable_rows
 from counterfoil.schemas import INVOICE_VERSION, PORTAL, PORTAL_FIELDS
 from counterfoil.sources import portal_csv
 from counterfoil.sources.archive import restore_files
 from counterfoil.sources.batches import by_year
-from counterfoil.sources.exports import PORTAL_EXTENSION, is_export, list_exports
+from counterfoil.sources.exports import PORTAL_EXTENSION, list_exports, scan_exports
 from counterfoil.sources.tables import read_table
 from counterfoil.storage import files
-from counterfoil.storage.scratch import materialize, scratch_scope
+from counterfoil.storage.scratch import materialize
 from counterfoil.storage.tables import Table, Warehouse
 from counterfoil.streaming.base import FILE_SOURCE_OPTIONS, StreamJob
 
 LINE_SCHEMA = "file_path string, record_no bigint, gstin string, number string, invoice_date date, total double"
 
 
-def _is_hidden(name: Column) -> Column:
-    """Spark's file source passes over such names."""
-    return name.startswith("_") | name.startswith(".")
-
-
 def watch_exports(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The listing of an export folder as a stream, one row per file as it lands. Contents aren't read yet."""
-    folder = files.qualify(spark, folder)
-    landed = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(**FILE_SOURCE_OPTIONS, recursiveFileLookup=True, pathGlobFilter=f"*{extension}")
-        .load(files.literal_glob(folder))
-    )
-    name = F.substring_index("path", "/", -1)
-    is_top_level = F.col("path").endswith(F.concat(F.lit(f"{files.path_of(folder)}/"), name))
-    listing = landed.where(is_top_level & is_export(name, extension) & ~_is_hidden(name))
-    return listing.select(name.alias("file_path"), F.col("path").alias("uri"), F.col("length").alias("size_bytes"))
+    """An export folder as a stream: each ordinary file with its content as it lands, and in every batch the ``folder``.
+
+    Spark's file source never sees some names, so such a file would start no batch. The folder's row does.
+    """
+    landed = scan_exports(spark, spark.readStream.options(**FILE_SOURCE_OPTIONS), folder, extension)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    prompts = ticks.select(F.lit(files.qualify(spark, folder)).alias("folder"))
+    return union_all([landed.where(portal_csv.is_ordinary(spark)).select("file_path", "content"), prompts])
 
 
 class PortalIngest(StreamJob):
-    """Appends the readable records of each new export to ``portal_records``, and quarantines the rest."""
+    """Appends the readable records of each new export to ``portal_records``, and quarantines the rest.
+
+    Each batch also fetches the new exports that the stream doesn't deliver, for their names or their size. It first
+    stores which ones it has claimed, so that a replay takes the same.
+    """
 
     name = "portal_ingest"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._records = warehouse.table("portal_records")
+        self._claimed = warehouse.table("fetched_portal_files")
         self.quarantine = warehouse.table("rejected_portal_records")
 
-    def transform(self, listing: DataFrame) -> DataFrame:
-        return listing
+    def transform(self, landed: DataFrame) -> DataFrame:
+        return landed
 
     def store(self, batch: DataFrame, label: str) -> None:
-        for table, rows in self._rows_by_table(batch):
+        delivered = batch.where(F.col("folder").isNull())
+        if label not in self._claimed.labels():
+            unclaimed = self._unclaimed(batch.agg(F.max("folder")).first()[0])
+            if unclaimed.isEmpty() and delivered.isEmpty():
+                return
+            self._claimed.append(unclaimed.withColumn("batch", F.lit(label)), label)
+        claimed = self._claimed.read().where(F.col("batch") == label)
+        fetched = [] if claimed.isEmpty() else [portal_csv.read_records(claimed)]
+        for table, rows in self._rows_by_table(materialize(union_all([portal_csv.parse_files(delivered), *fetched]))):
             table.append(rows, label)
 
     def read(self) -> DataFrame:
         return self._records.read(if_unwritten=LINE_SCHEMA)
 
-    @scratch_scope()
-    def sweep_hidden(self, folder: str) -> None:
-        """Ingest the exports that the stream can't see, because their names start with ``_`` or ``.``, once each.
-
-        Call it while the stream is stopped, since the tables take one writer at a time.
-        """
-        is_hidden = _is_hidden(F.col("file_path"))
-        hidden = list_exports(self.warehouse.spark, folder, PORTAL_EXTENSION).where(is_hidden)
-        if not hidden.isEmpty():
-            for table, rows in self._rows_by_table(hidden):
-                done = table.read(if_unwritten=rows.schema).where(is_hidden).select("file_path").distinct()
-                table.append(lookup(rows, done, ["file_path"], "left_anti"))
-
-    def _rows_by_table(self, listing: DataFrame) -> list[tuple[Table, DataFrame]]:
-        records = materialize(portal_csv.read_records(listing))
+    def _unclaimed(self, folder: str) -> DataFrame:
+        spark = self.warehouse.spark
+        passed_over = list_exports(spark, folder, PORTAL_EXTENSION).where(~portal_csv.is_ordinary(spark))
+        return passed_over.join(self._claimed.read(if_unwritten="file_path string"), "file_path", "left_anti")
+
+    def _rows_by_table(self, records: DataFrame) -> list[tuple[Table, DataFrame]]:
         rows = portal_csv.staged_rows(records)
         unreadable = unreadable_rows(rows, PORTAL).select(
             "file_path",
@@ -97,5 +91,4 @@ def stream_portal_files(spark: SparkSession, data_dir: str, out_dir: str | None
     for _, delivery in by_year(read_table(spark, data_dir, "portal_files"), "modified_at"):
         restore_files(delivery, folder)
         ingest.catch_up(watch_exports(spark, folder, PORTAL_EXTENSION))
-    ingest.sweep_hidden(folder)
     return ingest.read()

@@ -6,12 +6,15 @@ from datetime import date
 import pytest
 
 from counterfoil.operators.dedup import dedup_ledger, dedup_portal, narrow_portal, supplier_names
-from counterfoil.operators.matching import match_invoices, near_pairs
+from counterfoil.operators.matching import match_invoices, near_sides
 from counterfoil.operators.staging import clean_ledger
 from counterfoil.plans.feeds import load_invoices
 from counterfoil.sources.batches import between
+from counterfoil.sources.portal_csv import read_portal_csv
 from counterfoil.sources.tables import read_entries, read_lines
 from counterfoil.suppliers.gaps import widest_gaps
+from tests.support.exports import PREAMBLE, write_folder
+from tests.support.spark import tuples
 
 
 @pytest.fixture
@@ -56,13 +59,21 @@ def test_a_table_in_one_large_piece_is_spread_over_the_cores(spark, tmp_path):
     assert tasks > 1 or spark.sparkContext.defaultParallelism <= 2
 
 
+def test_ordinary_exports_are_scanned_and_parsed_without_python_or_a_shuffle(spark, tmp_path, plan_of):
+    rows = read_portal_csv(spark, write_folder(tmp_path / "in", {"a b+c%20é.csv": PREAMBLE + 'G,"1\n2",R,d,v'}))
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(rows))
+    assert tuples(rows) == [("a b+c%20é.csv", 4, "G", "1\n2", "d", "v")]
+
+
 def test_matching_is_one_equi_join(invoices, plan_of):
     plan = plan_of(match_invoices(invoices))
     assert count_of(r"\w+Join", plan) == count_of("SortMergeJoin", plan) == 1 and count_of("Exchange", plan) == 2
 
 
 def test_tolerances_are_part_of_the_join_key(invoices, plan_of):
-    assert re.search(r"Left keys \[3\]: \[gstin#\d+, day_cell#\w+, amount_cell#", plan_of(near_pairs(invoices, 7, 5)))
+    assert re.search(
+        r"Left keys \[3\]: \[gstin#\d+, day_cell#\w+, amount_cell#", plan_of(near_sides(invoices, 7, 5)[0])
+    )
 
 
 def test_top_suppliers_are_trimmed_before_the_shuffle(invoices, plan_of):

@@ -1,5 +1,6 @@
 """Streams end with the rows of the batch definition, whatever the order of rows and wherever they are stopped."""
 
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -83,7 +84,6 @@ def test_each_export_is_ingested_once_across_a_stop(spark, tmp_path, warehouse):
     write_folder(folder, dict.fromkeys(["c.csv", "_d.csv"], PREAMBLE + "GA,1,R,1-4-2023,5\n"))
     for _ in range(2):
         ingest.catch_up(watch_exports(spark, folder, ".csv"))
-        ingest.sweep_hidden(folder)
     assert sorted(tuples(ingest.read().select("file_path", "record_no"))) == [("_d.csv", 4), ("a.csv", 4), ("c.csv", 4)]
     assert sorted(tuples(ingest.quarantine.read().select("file_path", "reason"))) == [
         ("a.csv", "short_record"),
@@ -92,6 +92,24 @@ def test_each_export_is_ingested_once_across_a_stop(spark, tmp_path, warehouse):
     ]
 
 
+def test_a_running_stream_takes_in_names_that_spark_passes_over(spark, tmp_path, warehouse):
+    folder, ingest, names = tmp_path / "in", PortalIngest(warehouse), [".b.csv", "_a.csv", "c:1.csv"]
+    folder.mkdir()
+    write_folder(tmp_path / "outbox", dict.fromkeys(names, PREAMBLE + "GA,1,R,1-4-2023,5\n"))
+    query = ingest.start(watch_exports(spark, folder, ".csv"), every="1 second")
+    try:
+        while not query.lastProgress:
+            query.awaitTermination(0.2)
+        for name in names:
+            (folder / name).hardlink_to(tmp_path / "outbox" / name)
+        deadline = time.monotonic() + 120
+        while ingest.read().count() < len(names) and time.monotonic() < deadline:
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    assert sorted(tuples(ingest.read().select("file_path"))) == [(name,) for name in names]
+
+
 @job_runs("stream_portal_files")
 def test_streamed_exports_equal_the_cleaned_batch_load(run, tmp_path):
     rows = archived_portal_rows(run.data_dir)
