@@ -47,20 +47,30 @@ def _misnamed(stored: DataFrame, names: DataFrame) -> DataFrame:
     return named.where(~F.col("portal_supplier").eqNullSafe(F.col("supplier")))
 
 
+def _stored_for(state: KeyedTable, rows: DataFrame) -> DataFrame:
+    """What a table holds under the keys of some rows that have its columns. It may be unwritten."""
+    return state.rows_for(rows.select(*state.keys)) if state.table.version() else rows.limit(0)
+
+
 class StoredReconciliation:
     """After each batch, ``detail()`` equals the full reconciliation of all rows delivered so far.
 
     Invoices only ever match within a block of equal tax id, date and total. A batch therefore
     rematches just the blocks in which an invoice appears, disappears or gets another supplier name,
     and merges in a new edition of each. An edition always has one row without invoices, so that it
-    can also empty a block. The pairs are stored with all that is known about their invoices, so the
-    table is its own state and one commit updates both.
+    can also empty a block.
+
+    Two narrow tables say which invoice holds each number and which name each tax id goes by, so a batch only looks
+    up what it touches. They are committed after the reconciliation: a batch that stopped must be applied again
+    before the next one, and then finds the same blocks to rematch.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("reconciliation")
-        self._blocks = KeyedTable(self.table, MATCH_BLOCK, _latest_edition)
-        self._names = KeyedTable(warehouse.table("supplier_names"), ["gstin"], partial(keep_least, keys=["gstin"]))
+        self._blocks = KeyedTable(self.table, MATCH_BLOCK, _latest_edition, found_by=MATCH_BLOCK)
+        best_holder, least_name = partial(keep_least, keys=_KEY, order=_RANK), partial(keep_least, keys=["gstin"])
+        self._holders = KeyedTable(warehouse.table("number_holders"), _KEY, best_holder, found_by=_KEY)
+        self._names = KeyedTable(warehouse.table("supplier_names"), ["gstin"], least_name, found_by=["gstin"])
 
     def detail(self) -> DataFrame:
         """The stored reconciliation, with the nine report columns."""
@@ -69,43 +79,45 @@ class StoredReconciliation:
     @scratch_scope()
     def apply_batch(self, entries: DataFrame, lines: DataFrame) -> None:
         """Take in newly received raw rows of both feeds. Rows that were taken in before change nothing."""
-        steps = [partial(self._merge_names, entries), partial(materialize, _survivors(entries, lines))]
-        names, arrivals = side_by_side(self.table.spark, steps)
-        changes = self._rematched(arrivals, names) if self.table.version() else self._matched(arrivals)
-        if changes is not None:
-            self._blocks.merge_combined(changes.withColumn("edition", F.lit(self.table.version())))
-
-    def _merge_names(self, entries: DataFrame) -> DataFrame:
-        """Take in a batch's supplier names, and return the names that its tax ids now go by."""
-        new_names = materialize(supplier_names(entries))
-        self._names.merge_combined(new_names)
-        return materialize(self._names.rows_for(new_names.select("gstin")))
-
-    def _rematched(self, arrivals: DataFrame, names: DataFrame) -> DataFrame | None:
-        """The new rows of every block that the batch changes, or None if it changes none."""
-        winners = self._winners(arrivals)
-        moved = _blocks_of(winners, winners.dropna(subset="holder").select("holder.*"))
-        stored = materialize(self._blocks.rows_for(_blocks_of(moved, _misnamed(self.table.read(), names))))
-        # A wrong name in a superseded edition needs no mending, so the current rows have the last word.
-        blocks = materialize(_blocks_of(moved, _misnamed(stored, names)))
-        if blocks.isEmpty():
-            return None
-        neighbours = members(lookup(stored, blocks, MATCH_BLOCK, "left_semi")).select(arrivals.columns)
-        invoices = keep_least(neighbours.unionByName(winners.drop("holder")), _KEY, _RANK)
-        return union_all([self._matched(materialize(invoices)), blocks])
-
-    def _winners(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals whose number is new, or that outrank its stored ``holder``.
-
-        A holder only ever gives way to a better one, so it is the best of all editions.
-        """
-        known = lookup(members(self.table.read()), arrivals, _KEY, "left_semi")
-        holders = known.groupBy(*_KEY).agg(F.min(F.struct(*_RANK, *MATCH_BLOCK)).alias("holder"))
+        steps = [partial(self._new_names, entries), partial(self._winners, entries, lines)]
+        names, winners = side_by_side(self.table.spark, steps)
+        if not self.table.version():
+            changes = self._matched(winners.drop("holder"), names)
+        elif winners.isEmpty() and names.isEmpty():
+            return
+        else:
+            changes = self._rematched(winners, names)
+        self._blocks.merge_combined(changes.withColumn("edition", F.lit(self.table.version())))
+        holders = winners.select(*_KEY, *_RANK, *MATCH_BLOCK)
+        merges = [partial(self._holders.merge_combined, holders), partial(self._names.merge_combined, names)]
+        side_by_side(self.table.spark, merges)
+
+    def _new_names(self, entries: DataFrame) -> DataFrame:
+        """The tax ids to which a batch gives their first name or a lesser one, with that name."""
+        names = materialize(supplier_names(entries))
+        known = _stored_for(self._names, names).withColumnRenamed("supplier", "known_as")
+        is_new = F.col("known_as").isNull() | (F.col("supplier") < F.col("known_as"))
+        return materialize(names.join(known, "gstin", "left").where(is_new).drop("known_as"))
+
+    def _winners(self, entries: DataFrame, lines: DataFrame) -> DataFrame:
+        """The batch's invoices whose number is new, or that outrank its stored ``holder``."""
+        arrivals = materialize(_survivors(entries, lines))
+        holders = _stored_for(self._holders, arrivals).select(*_KEY, F.struct(*_RANK, *MATCH_BLOCK).alias("holder"))
         outranks = F.struct(*_RANK) < F.struct(*(F.col("holder")[name].alias(name) for name in _RANK))
         return materialize(arrivals.join(holders, _KEY, "left").where(F.col("holder").isNull() | outranks))
 
-    def _matched(self, invoices: DataFrame) -> DataFrame:
-        names = self._names.rows_for(invoices.select("gstin")).withColumnRenamed("supplier", "known_as")
+    def _rematched(self, winners: DataFrame, names: DataFrame) -> DataFrame:
+        """The new rows of every block that the batch changes."""
+        misnamed = _misnamed(self._blocks.rows_for(names.select("gstin")), names)
+        blocks = materialize(_blocks_of(winners, winners.dropna(subset="holder").select("holder.*"), misnamed))
+        winners = winners.drop("holder")
+        neighbours = members(self._blocks.rows_for(blocks)).select(winners.columns)
+        invoices = materialize(keep_least(neighbours.unionByName(winners), _KEY, _RANK))
+        return union_all([self._matched(invoices, names), blocks])
+
+    def _matched(self, invoices: DataFrame, new_names: DataFrame) -> DataFrame:
+        stored = _stored_for(self._names, invoices.select("gstin", "supplier"))
+        names = self._names.combine(stored.unionByName(new_names)).withColumnRenamed("supplier", "known_as")
         supplier = F.when(in_ledger(), F.col("supplier")).otherwise(F.col("known_as"))
         named = lookup(invoices, names, ["gstin"]).withColumn("supplier", supplier).drop("known_as")
         return match_invoices(materialize(named))

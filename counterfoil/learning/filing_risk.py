@@ -18,7 +18,7 @@ from counterfoil.operators.joins import lookup
 from counterfoil.operators.staging import clean_feeds
 from counterfoil.sources.batches import between
 from counterfoil.sources.tables import read_feeds
-from counterfoil.storage.scratch import materialize
+from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 # Outcomes that fell due in this many days before the cutoff make up a supplier's recent record.
@@ -99,6 +99,7 @@ class FilingRiskModel:
         return lookup(rows, outcomes.drop(*per_supplier), ["gstin", "layout"]).fillna(0, counts)
 
 
+@scratch_scope()
 def score_new_entries(clean_rows: DataFrame, cutoff: date, warehouse: Warehouse) -> DataFrame:
     """Learn from what was known at ``cutoff``, score the entries received since, and store how well that went."""
     clean_rows = materialize(clean_rows)

@@ -17,6 +17,7 @@ from counterfoil.functions.dates import month_number
 from counterfoil.operators.frames import small_frame
 from counterfoil.operators.staging import in_ledger, in_portal
 from counterfoil.plans.feeds import load_invoices
+from counterfoil.storage.scratch import scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 # Each flag of a pattern, and the field that it compares.
@@ -91,6 +92,7 @@ def fit_mixture(counts: Mapping[Pattern, int], iterations: int = ITERATIONS) ->
     return mixture
 
 
+@scratch_scope()
 def learned_match_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each pattern of agreement in number, date and total its probability of being a true match."""
     counts = count_patterns(load_invoices(spark, data_dir))

@@ -14,7 +14,7 @@ from counterfoil.operators.matching import sides
 from counterfoil.operators.staging import clean_feeds
 from counterfoil.sources.batches import between
 from counterfoil.sources.tables import read_feeds, read_table
-from counterfoil.storage.scratch import materialize
+from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 
@@ -57,6 +57,7 @@ def with_both_sides(pairs: DataFrame, clean_rows: DataFrame) -> DataFrame:
     return lookup(lookup(pairs, ledger, ["entry_id"], "inner"), portal, ["line_id"], "inner")
 
 
+@scratch_scope()
 def score_later_reviews(reviews: DataFrame, clean_rows: DataFrame, cutoff: date, warehouse: Warehouse) -> DataFrame:
     """Train on the verdicts before ``cutoff``, score the reviews from then on, and store how well that went."""
     features = pair_features()

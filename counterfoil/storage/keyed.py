@@ -1,9 +1,10 @@
-"""Upserts whose cost follows the size of the batch and not that of the table."""
+"""Upserts and lookups whose cost follows the size of the batch and not that of the table."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from counterfoil.operators.joins import lookup
 from counterfoil.storage.tables import Part, Table
@@ -14,11 +15,23 @@ FOLD_AT_SHARE = 0.5
 # Up to this size Spark broadcasts the changed keys, so a reader can pass the other rows through without a shuffle.
 _FEW_CHANGES_BYTES = 10 * 1024**2
 
+# A lookup of more different values than this would read most of the table anyway, so it pushes none into the scan.
+_MAX_PUSHED_VALUES = 1_024
+
+_SLOT = "_slot"
+_LOW_BITS = 2**32 - 1
+
 
 def _size(parts: Sequence[Part]) -> int:
     return sum(part.size_bytes for part in parts)
 
 
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced disjunction. Parquet checks each term against each page, but of an ``IN`` only the ends."""
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})" if half else conditions[0]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which ``combine`` reduces all rows ever merged for a key to what counts now, usually one row.
@@ -26,34 +39,57 @@ class KeyedTable:
     ``combine`` must give the same result however the rows are ordered or grouped beforehand, as a
     maximum or a sum does. A merge then only has to append its changes: readers apply them, and now
     and then they are folded in for good.
+
+    Each write is sorted by a hash of the columns that rows are ``found_by``. A lookup pushes its hashes into the
+    scan, and Parquet's statistics let that skip all pages but those that hold them.
     """
 
     table: Table
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    found_by: Sequence[str] = ()
 
     def merge(self, changes: DataFrame, label: str | None = None) -> None:
         """Insert the keys that are new and update the others, in one step."""
         self.merge_combined(self.combine(changes), label)
 
     def merge_combined(self, changes: DataFrame, label: str | None = None) -> None:
-        """Merge changes that ``combine`` would leave as they are, which takes no shuffle."""
-        self.table.append(changes, label)
+        """Merge changes that ``combine`` would leave as they are."""
+        self.table.append(self._sorted(changes), label)
         main, *recent = self.table.parts()
         if _size(recent) > FOLD_AT_SHARE * main.size_bytes:
-            self.table.rewrite(self.combine(self.table.read()))
+            self.table.rewrite(self._sorted(self.combine(self.table.read().drop(_SLOT))))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self.table.parts()
+        parts, keys = self.table.parts(), list(self.keys)
+        main, recent = (self.table.read_parts(some).drop(_SLOT) for some in (parts[:1], parts[1:]))
         if len(parts) < 2:
-            return self.table.read()
+            return main
         if _size(parts[1:]) > _FEW_CHANGES_BYTES:
-            return self.combine(self.table.read())
-        main, recent, keys = self.table.read_parts(parts[:1]), self.table.read_parts(parts[1:]), list(self.keys)
+            return self.combine(main.unionByName(recent))
         changed = self.combine(main.join(recent, keys, "left_semi").unionByName(recent))
         return main.join(recent, keys, "left_anti").unionByName(changed).select(main.columns)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are some or all of the keys."""
-        return self.combine(lookup(self.table.read(), wanted.distinct(), wanted.columns, "left_semi"))
+        """The current rows that agree with a row of ``wanted``, whose columns are all of ``found_by`` or its first."""
+        return self.combine(lookup(self._scan_for(wanted).drop(_SLOT), wanted.distinct(), wanted.columns, "left_semi"))
+
+    def _slot(self, columns: Sequence[str]) -> Column:
+        """The first column's hash in the high bits, so that its rows lie together, and the others' in the low bits."""
+        first, *others = (F.col(name).cast("string") for name in self.found_by if name in columns)
+        return F.xxhash64(first).bitwiseAND(~_LOW_BITS) + (F.xxhash64(*others).bitwiseAND(_LOW_BITS) if others else 0)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLOT, self._slot(self.found_by)).orderBy(_SLOT) if self.found_by else rows
+
+    def _scan_for(self, wanted: DataFrame) -> DataFrame:
+        rows = self.table.read()
+        if not self.found_by:
+            return rows
+        slots = wanted.select(self._slot(wanted.columns)).distinct().take(_MAX_PUSHED_VALUES + 1)
+        if len(slots) > _MAX_PUSHED_VALUES:
+            return rows
+        width = _LOW_BITS if len(wanted.columns) < len(self.found_by) else 0
+        ranges = [f"{_SLOT} >= {slot} AND {_SLOT} <= {slot + width}" for (slot,) in slots]
+        return rows.where(_any_of(ranges or ["false"]))

@@ -1,9 +1,12 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
-to a new folder, and only takes effect when a small commit file that lists the table's current
-folders appears. A stopped job therefore leaves the previous table readable, and a job may read
+to a new folder, and only takes effect when one small file that points at the table's current
+folders is replaced. A stopped job therefore leaves the previous table readable, and a job may read
 the table that it is replacing. A table has one writer at a time.
+
+A folder that a write supersedes is removed if this program made it. Those that earlier programs
+left are never removed, only listed by ``unused_folders``.
 """
 
 import json
@@ -24,6 +27,17 @@ from counterfoil.storage.scratch import new_folder
 MAX_SMALL_PARTS = 32
 _SMALL_PART_BYTES = 128 * 1024**2
 
+# Only the latest work is ever done again, so a table needs to remember few labels.
+MAX_LABELS = 100
+
+# The unit in which a scan can skip the rows of a sorted file.
+_PAGE_ROWS = {"parquet.page.row.count.limit": 1_000}
+
+_POINTER = "_current.json"
+
+# The folders that this program has made and not yet removed.
+_own_folders: set[str] = set()
+
 
 class Part(NamedTuple):
     """A folder of Parquet files, relative to its table."""
@@ -50,7 +64,7 @@ class Table:
         return self._last_commit()["version"]
 
     def labels(self) -> list[str]:
-        """The labels of the writes that make up the current content, oldest first."""
+        """The labels of the latest writes that make up the current content, oldest first."""
         return self._last_commit()["labels"]
 
     def parts(self) -> list[Part]:
@@ -59,9 +73,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, for a retention job to remove while nothing is writing."""
-        used = {"commits", *(part.folder.partition("/")[0] for part in self.parts())}
         names = {entry.base_name for entry in files.list_folder(self.location, missing_ok=True)}
-        return [f"{self.location}/{name}" for name in sorted(names - used)]
+        return sorted({f"{self.location}/{name}" for name in names - {_POINTER}} - self._folders_of(self.parts()))
 
     def read(
         self, partitions: Collection[int] | None = None, if_unwritten: StructType | str | None = None
@@ -115,26 +128,33 @@ class Table:
     def _no_rows(self, schema: StructType | str) -> DataFrame:
         return self.spark.createDataFrame([], schema).where(F.lit(False))
 
+    def _folders_of(self, parts: Sequence[Part]) -> set[str]:
+        return {f"{self.location}/{part.folder.partition('/')[0]}" for part in parts}
+
     def _last_commit(self) -> dict:
-        entries = files.list_folder(f"{self.location}/commits", missing_ok=True)
-        names = [entry.base_name for entry in entries if entry.base_name.endswith(".json")]
-        if not names:
+        try:
+            return json.loads(files.read_file(f"{self.location}/{_POINTER}"))
+        except FileNotFoundError:
             return {"version": 0, "labels": [], "parts": []}
-        return json.loads(files.read_file(f"{self.location}/commits/{max(names)}"))
 
     def _write(self, rows: DataFrame, kept: dict, label: str | None) -> None:
-        version = kept["version"] + 1
+        version, before = kept["version"] + 1, self._folders_of(self.parts())
         parts = [*kept["parts"], *self._write_parts(rows, f"v{version}-{uuid.uuid4().hex[:12]}")]
         if self.version() != kept["version"]:
             raise RuntimeError(f"another job changed {self.location} during this write")
-        labels = kept["labels"] if label is None else [*kept["labels"], label]
+        labels = kept["labels"] if label is None else [*kept["labels"], label][-MAX_LABELS:]
         commit = {"version": version, "labels": labels, "parts": parts, "schema": rows.schema.jsonValue()}
-        files.write_file(f"{self.location}/commits/{version:010d}.json", json.dumps(commit).encode())
+        files.write_file(f"{self.location}/{_POINTER}", json.dumps(commit).encode())
+        for folder in _own_folders & (before - self._folders_of(self.parts())):
+            _own_folders.discard(folder)
+            system, path = files.resolve(folder)
+            system.delete_dir(path)
 
     def _write_parts(self, rows: DataFrame, folder: str) -> list[Part]:
         target = f"{self.location}/{folder}"
+        _own_folders.add(target)
         if self.partition is None:
-            rows.write.parquet(target)
+            rows.write.options(**_PAGE_ROWS).parquet(target)
             return [self._measured(folder, None)]
         rows.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy("part").parquet(target)
         names = [entry.base_name for entry in files.list_folder(target) if entry.base_name.startswith("part=")]

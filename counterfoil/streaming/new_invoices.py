@@ -11,26 +11,28 @@ from counterfoil.streaming.base import StreamJob, watch_table
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_LANES = 1_024
+
+# The rate lines of an invoice have neighbouring ids, and so mostly take one entry of one lane's state.
+_IDS_PER_RUN = 1_024
+
 
 class NewInvoices(StreamJob):
     """Appends each version of a portal invoice to ``invoice_versions`` in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a line to the same task. An aggregate combines the
-    copies before the shuffle, and knows a new version by its having been seen in one batch only.
+    One ``dropDuplicates`` would send every copy of a line to the same task. So copies are first dropped within
+    lanes, to which lines are dealt in runs of ids, and only each lane's first copy goes on.
     """
 
     name = "invoice_versions"
-    output_mode = "update"
 
     def state_settings(self) -> dict[str, str]:
         """The state grows with the feed and so belongs on disk, unless the session has chosen a store."""
         return {_STATE_STORE: self.warehouse.spark.conf.get(_STATE_STORE, _ROCKSDB)}
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        # In a stream this is the batch's own time, which a replay takes from the checkpoint.
-        stamped = clean_portal(lines).withColumn("batch_time", F.current_timestamp())
-        seen = stamped.groupBy(*INVOICE_VERSION).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        return seen.where("is_new").drop("is_new")
+        lane = F.pmod(F.floor(F.col("line_id") / _IDS_PER_RUN), F.lit(_LANES)).alias("lane")
+        return clean_portal(lines).select(*INVOICE_VERSION, lane).dropDuplicates().drop("lane").dropDuplicates()
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.warehouse.table(self.name).append(batch, label)

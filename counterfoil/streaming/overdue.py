@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterfoil.functions.dates import MICROS_PER_DAY
 from counterfoil.operators.confirmation import GRACE_DAYS, first_sightings, with_confirmation
 from counterfoil.operators.frames import keep_greatest, union_all
-from counterfoil.operators.joins import lookup
 from counterfoil.operators.staging import clean_feeds, in_ledger, in_portal
 from counterfoil.schemas import INVOICE_VERSION, MATCH_BLOCK
 from counterfoil.storage.keyed import KeyedTable
@@ -18,12 +18,20 @@ from counterfoil.streaming.base import StreamJob, watch_feeds
 # Where an entry stands. It only ever moves up, so the order of batches can't matter.
 PENDING, OVERDUE, CONFIRMED = range(3)
 
+_MICROS_PER_WEEK = 7 * MICROS_PER_DAY
+
+
+def _latest(rows: DataFrame) -> int | None:
+    return rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
+
 
 class OverdueEntries(StreamJob):
     """Keeps in ``entry_alerts`` the ledger entries that no portal line confirmed within ``grace_days``.
 
     Time is that of the feeds: the latest ``received_at`` seen. A line that was received in time but
     delivered out of order withdraws the alert; a line that was really late does not.
+
+    A batch reads only the stored rows of its own blocks, and the pending entries of the weeks that its clock passes.
     """
 
     name = "entry_alerts"
@@ -32,26 +40,36 @@ class OverdueEntries(StreamJob):
         super().__init__(warehouse)
         self.grace_days = grace_days
         furthest = partial(keep_greatest, keys=["row_id"], order=["state"])
-        self._entries = KeyedTable(warehouse.table(self.name), ["row_id"], furthest)
-        self._reported = KeyedTable(warehouse.table("reported_invoices"), INVOICE_VERSION, first_sightings)
+        self._entries = KeyedTable(warehouse.table(self.name), ["row_id"], furthest, MATCH_BLOCK)
+        self._reported = KeyedTable(warehouse.table("reported_invoices"), INVOICE_VERSION, first_sightings, MATCH_BLOCK)
+        self._pending = warehouse.table("pending_entries", F.floor(F.unix_micros("due_at") / _MICROS_PER_WEEK))
         self._clock = warehouse.table("feed_clock")
 
     def transform(self, entries: DataFrame, lines: DataFrame) -> DataFrame:
         return clean_feeds(entries, lines)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        is_due = F.col("due_at") < F.timestamp_micros(F.lit(self._advance_clock(batch, label)).cast("bigint"))
+        # The clock is committed last, so a replay passes the same weeks again.
+        if label in self._clock.labels():
+            return
+        before = _latest(self._clock.read(if_unwritten="received_at timestamp"))
+        now = max((micros for micros in (before, _latest(batch)) if micros is not None), default=None)
+        clock = F.timestamp_micros(F.lit(now).cast("bigint"))
+        is_due = F.col("due_at") < clock
         self._reported.merge(batch.where(in_portal()), label)
 
         # Besides its own entries, a batch can only affect those that share a block with its lines or fall due.
-        to_check, changes = batch.where(in_ledger()).withColumn("state", F.lit(None).cast("int")), []
-        if self._entries.table.parts():
-            waiting = self._entries.read().where(F.col("state") != CONFIRMED)
-            new_blocks = batch.where(in_portal()).select(*MATCH_BLOCK).distinct()
-            reopened = lookup(waiting, new_blocks, MATCH_BLOCK, "left_semi").drop("due_at")
-            to_check = materialize(to_check.unionByName(reopened))
-            changes.append(waiting.where((F.col("state") == PENDING) & is_due).withColumn("state", F.lit(OVERDUE)))
-        self._entries.merge(union_all([self._checked(to_check, is_due), *changes]), label)
+        to_check, fallen_due = batch.where(in_ledger()).withColumn("state", F.lit(None).cast("int")), []
+        if before is not None:
+            neighbours = self._entries.rows_for(batch.where(in_portal()).select(*MATCH_BLOCK))
+            to_check = materialize(to_check.unionByName(neighbours.where(F.col("state") != CONFIRMED).drop("due_at")))
+            passed = self._pending.read(range(before // _MICROS_PER_WEEK, now // _MICROS_PER_WEEK + 1))
+            newly_due = passed.where(is_due & (F.unix_micros("due_at") >= before))
+            fallen_due.append(newly_due.withColumn("state", F.lit(OVERDUE)))
+        checked = materialize(self._checked(to_check, is_due))
+        self._pending.append(checked.where(F.col("state") == PENDING), label)
+        self._entries.merge(union_all([checked, *fallen_due]), label)
+        self._clock.replace(self.warehouse.spark.range(1, numPartitions=1).select(clock.alias("received_at")), label)
 
     def read(self) -> DataFrame:
         overdue = self._entries.read().where(F.col("state") == OVERDUE)
@@ -59,8 +77,7 @@ class OverdueEntries(StreamJob):
 
     def _checked(self, entries: DataFrame, is_due: Column) -> DataFrame:
         """The entries' states, given all lines so far. One that is confirmed on arrival needn't be kept."""
-        blocks = entries.select(*MATCH_BLOCK).distinct()
-        lines = lookup(self._reported.table.read(), blocks, MATCH_BLOCK, "left_semi")
+        lines = self._reported.rows_for(entries.select(*MATCH_BLOCK))
         state = F.when(F.col("confirmed"), CONFIRMED).when(is_due, OVERDUE).otherwise(PENDING)
         return (
             with_confirmation(union_all([entries, lines]), self.grace_days)
@@ -69,11 +86,6 @@ class OverdueEntries(StreamJob):
             .drop("confirmed")
         )
 
-    def _advance_clock(self, batch: DataFrame, label: str) -> int | None:
-        times = batch.select("received_at")
-        latest = times.union(self._clock.read(if_unwritten=times.schema)).agg(F.max("received_at").alias("received_at"))
-        return self._clock.replace(latest, label).select(F.unix_micros("received_at")).first()[0]
-
 
 def stream_overdue_entries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, grace_days: int = GRACE_DAYS

@@ -35,7 +35,7 @@ class SupplierGap(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._invoices = KeyedTable(warehouse.table("current_totals"), _INVOICE, _latest)
+        self._invoices = KeyedTable(warehouse.table("current_totals"), _INVOICE, _latest, found_by=_INVOICE)
         self._suppliers = KeyedTable(warehouse.table(self.name), ["gstin"], _added_up)
 
     def transform(self, entries: DataFrame, lines: DataFrame) -> DataFrame:

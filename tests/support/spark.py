@@ -1,3 +1,4 @@
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -58,6 +59,20 @@ def assert_same_rows(actual, expected):
     assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
 
 
+def rows_scanned_by(spark, work) -> int:
+    """How many rows the scans of some work deliver, by Spark's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands for a job that dies."""
 

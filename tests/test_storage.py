@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.operators.frames import small_frame
 from counterfoil.storage import scratch
+from counterfoil.storage.catalog import register
 from counterfoil.storage.files import path_of
 from counterfoil.storage.keyed import KeyedTable
 from counterfoil.storage.tables import MAX_SMALL_PARTS
@@ -26,7 +27,36 @@ def test_a_stopped_write_leaves_the_previous_table(spark, warehouse):
         table.replace(spark.range(5))
     assert ids(table.read()) == [0, 1]
     assert ids(table.replace(table.read().selectExpr("id + 1 AS id"))) == [1, 2]
-    assert [spark.read.parquet(folder).count() for folder in table.unused_folders()] == [2, 5]
+    assert [spark.read.parquet(folder).count() for folder in table.unused_folders()] == [5]
+
+
+def test_replacing_a_table_removes_only_the_folders_that_this_program_made(spark, warehouse, monkeypatch):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(7))
+    monkeypatch.setattr("counterfoil.storage.tables._own_folders", set())
+    for size in range(3):
+        table.replace(spark.range(size))
+    assert [spark.read.parquet(folder).count() for folder in table.unused_folders()] == [7]
+    assert len(list(Path(path_of(table.location)).iterdir())) == 3
+
+
+def test_a_table_remembers_a_bounded_number_of_labels(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("counterfoil.storage.tables.MAX_LABELS", 2)
+    for label in "abcc":
+        warehouse.table("numbers").append(spark.range(1), label)
+    assert warehouse.table("numbers").labels() == ["b", "c"] and warehouse.table("numbers").read().count() == 3
+
+
+def test_the_catalog_follows_a_table_and_spares_a_strangers(spark, warehouse):
+    table = warehouse.table("numbers")
+    for size in 3, 0, 2:
+        table.replace(spark.range(size))
+        register(table, "numbers")
+        assert ids(spark.newSession().table("numbers")) == list(range(size))
+    spark.range(1).write.saveAsTable("strangers")
+    with pytest.raises(ValueError, match="another table"):
+        register(table, "strangers")
+    assert ids(spark.table("strangers")) == [0]
 
 
 def test_many_small_appends_are_gathered_and_each_label_is_still_written_once(spark, warehouse):
