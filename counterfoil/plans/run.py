@@ -24,9 +24,18 @@ from counterfoil.plans import loading
 from counterfoil.plans.loading import LEDGER_STAGING, PORTAL_STAGING, QUARANTINED_ROWS
 from counterfoil.schemas import LEDGER, LEDGER_FIELDS, PORTAL, PORTAL_FIELDS
 from counterfoil.session import side_by_side
-from counterfoil.sinks.reports import ALL_INVOICES, REPORTS, Report, read_report, write_reports
+from counterfoil.sinks.reports import (
+    ALL_INVOICES,
+    REPORTS,
+    SHEET_ROWS,
+    Report,
+    read_report,
+    summarise_sheets,
+    write_reports,
+)
 from counterfoil.sources.archive import restore_feed
 from counterfoil.sources.tables import read_feeds
+from counterfoil.storage import catalog
 from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
@@ -118,10 +127,10 @@ class Run:
         )
 
     def tables(self) -> dict[str, DataFrame]:
-        """All seven tables by name, each also registered for ``spark.sql``. Fails unless the run completed them."""
+        """All seven tables by name, each also put in Spark's catalog. Fails unless the run completed them."""
         tables = {name: self._committed(name) for name in TABLES}
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
+        for name in TABLES:
+            catalog.register(self.warehouse.table(name), name)
         return tables
 
     def publish(self, fmt: str = "csv") -> str:
@@ -184,6 +193,16 @@ def table_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(figures(name).toDF(*columns) for name in tables)
 
 
+def table_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the seven tables, and describe their columns as a session sees them that knows nothing but their names."""
+    refresh_tables(*read_feeds(spark, data_dir), Run(Warehouse(spark, out_dir)))
+    columns = {PORTAL_STAGING: PORTAL_FIELDS, LEDGER_STAGING: LEDGER_FIELDS} | {r.table: r.columns for r in REPORTS}
+    visitor = spark.newSession()
+    visitor.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    described = (catalog.describe_columns(visitor, name, list(columns[name])) for name in TABLES)
+    return materialize(union_all(described), spark)
+
+
 def reconcile_folders(portal_dir: str, ledger_dir: str, run: Run, fmt: str = "csv") -> str:
     """Load both export folders, replace the seven tables, publish the reports and return their folder."""
     run.stage_folders(portal_dir, ledger_dir)
@@ -218,5 +237,17 @@ def report_lines(spark: SparkSession, run_folder: str, fmt: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the five reports as ordered CSV files in a new timestamped folder, and list what the files hold."""
-    tables = reconcile(*read_feeds(spark, data_dir))
-    return report_lines(spark, write_reports(tables, Warehouse(spark, out_dir).location, fmt="csv"), "csv")
+    return report_lines(spark, _publish(spark, data_dir, out_dir, "csv"), "csv")
+
+
+def result_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheet_rows: int = SHEET_ROWS
+) -> DataFrame:
+    """Publish the five reports as workbooks of five sheets each, and list what every sheet holds."""
+    return summarise_sheets(spark, _publish(spark, data_dir, out_dir, "workbook", sheet_rows))
+
+
+@scratch_scope()
+def _publish(spark: SparkSession, folder: str, out_dir: str | None, fmt: str, sheet_rows: int = SHEET_ROWS) -> str:
+    tables = reconcile(*read_feeds(spark, folder))
+    return write_reports(tables, Warehouse(spark, out_dir).location, fmt=fmt, sheet_rows=sheet_rows)

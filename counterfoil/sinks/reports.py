@@ -6,18 +6,31 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterfoil.operators.detail import DETAIL_SCHEMA, NUMBER_COLUMNS, date_order, flag_number_mismatch
+from counterfoil.functions.amounts import sum_or_zero
+from counterfoil.operators.detail import (
+    DETAIL_COLUMNS,
+    DETAIL_SCHEMA,
+    NUMBER_COLUMNS,
+    date_order,
+    flag_number_mismatch,
+    report_date,
+)
 from counterfoil.operators.summaries import ALL_TOTALS, NOT_MATCHED_TOTALS, position_order
 from counterfoil.session import side_by_side
-from counterfoil.sinks.xlsx import write_workbooks
+from counterfoil.sinks.xlsx import Sheet, write_workbooks
+from counterfoil.sources.exports import list_exports
+from counterfoil.sources.xlsx import read_all_sheets
 from counterfoil.storage import files
 
 RUN_FOLDER_PREFIX = "validation_result_"
 COMPLETE_MARKER = "_COMPLETE"
-FORMATS = ("parquet", "csv", "xlsx")
+FORMATS = ("parquet", "csv", "xlsx", "workbook")
+
+# The rows of each report in one five-sheet workbook.
+SHEET_ROWS = 5_000
 
 # Standard quoting, and nothing trimmed or translated. Null is written as nothing and empty text as "".
 _CSV_OPTIONS = {
@@ -49,6 +62,12 @@ class Report:
             return f"supplier string, gstin string, {figures}, position bigint"
         return f"{DETAIL_SCHEMA}, invoice_number_mismatch boolean" if self.is_flagged else DETAIL_SCHEMA
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """What a reader is shown: no position and no flag."""
+        figures = ("supplier", "gstin", *self.amounts, "tally_diff_gst_value", "ptg_diff")
+        return figures if self.is_summary else DETAIL_COLUMNS
+
 
 ALL_INVOICES = Report("All Invoices", "all_invoices", is_flagged=True)
 REPORTS = (
@@ -69,31 +88,45 @@ def _run_folder(out_dir: str, run_id: str | None) -> str:
     return f"{out_dir}/{name}"
 
 
+def _as_sheet(table: DataFrame, report: Report) -> Sheet:
+    order = [F.col("position")] if report.is_summary else [report_date(), F.col("gstin")]
+    if not report.is_flagged:
+        return Sheet(report.title, table, report.columns, order)
+    flagged = F.col("invoice_number_mismatch")
+    return Sheet(report.title, flag_number_mismatch(table), report.columns, order, flagged, NUMBER_COLUMNS)
+
+
 def _write_report(table: DataFrame, report: Report, run_folder: str, fmt: str) -> None:
+    folder = f"{run_folder}/{report.title}"
+    if fmt == "xlsx":
+        write_workbooks([_as_sheet(table, report)], folder)
+        return
     rows = flag_number_mismatch(table) if report.is_flagged else table
     order = position_order() if report.is_summary else date_order()
-    if fmt == "xlsx":
-        flagged = F.col("invoice_number_mismatch") if report.is_flagged else None
-        subfolder = F.lit(report.title)
-        write_workbooks(rows, run_folder, report.title, table.columns, order, subfolder, flagged, NUMBER_COLUMNS)
-    else:
-        options = _CSV_OPTIONS if fmt == "csv" else {}
-        rows.orderBy(*order).write.format(fmt).options(**options).save(f"{run_folder}/{report.title}")
+    rows.orderBy(*order).write.format(fmt).options(**(_CSV_OPTIONS if fmt == "csv" else {})).save(folder)
 
 
 def write_reports(
-    tables: Mapping[str, DataFrame], out_dir: str, run_id: str | None = None, fmt: str = "parquet"
+    tables: Mapping[str, DataFrame],
+    out_dir: str,
+    run_id: str | None = None,
+    fmt: str = "parquet",
+    sheet_rows: int = SHEET_ROWS,
 ) -> str:
     """Write the five derived tables, given by name, as reports, and return the new run folder.
 
-    Each report is a subfolder whose files, taken in name order, hold its rows in report order. The
-    file ``_COMPLETE`` appears once all five are there. Earlier runs' folders are never touched.
+    Each report is a subfolder whose files, taken in name order, hold its rows in report order. The format
+    ``workbook`` instead puts ``sheet_rows`` of each report side by side in every file. An empty report keeps its
+    header. The file ``_COMPLETE`` appears once all five are there. Earlier runs' folders are never touched.
     """
     if fmt not in FORMATS:
         raise ValueError(f"fmt must be one of {', '.join(FORMATS)}, not {fmt!r}")
     spark = tables[ALL_INVOICES.table].sparkSession
     run_folder = _run_folder(files.qualify(spark, out_dir), run_id)
-    side_by_side(spark, [partial(_write_report, tables[report.table], report, run_folder, fmt) for report in REPORTS])
+    if fmt == "workbook":
+        write_workbooks([_as_sheet(tables[each.table], each) for each in REPORTS], run_folder, sheet_rows=sheet_rows)
+    else:
+        side_by_side(spark, [partial(_write_report, tables[each.table], each, run_folder, fmt) for each in REPORTS])
     files.write_file(f"{run_folder}/{COMPLETE_MARKER}", b"")
     return run_folder
 
@@ -102,3 +135,23 @@ def read_report(spark: SparkSession, run_folder: str, report: Report, fmt: str =
     """Read a report that was published as Parquet or CSV, exactly as it was written."""
     options = _CSV_READ_OPTIONS if fmt == "csv" else {}
     return spark.read.format(fmt).schema(report.schema).options(**options).load(f"{run_folder}/{report.title}")
+
+
+def summarise_sheets(spark: SparkSession, run_folder: str) -> DataFrame:
+    """Open the five-sheet workbooks of a run, and add up per sheet what it really holds."""
+    is_data = F.col("row_no") > 1
+
+    def total(side: int) -> Column:
+        places = F.lit([report.columns.index(report.amounts[side]) for report in REPORTS])
+        return sum_or_zero(F.get("cells", F.get(places, F.col("sheet_no") - 1)).cast("double"), is_data)
+
+    is_red = F.col("red_columns") == F.lit([DETAIL_COLUMNS.index(name) + 1 for name in NUMBER_COLUMNS])
+    workbook_no = F.regexp_extract("file_path", "[0-9]+", 0).cast("bigint").alias("workbook_no")
+    rows = read_all_sheets(list_exports(spark, run_folder, ".xlsx"), len(DETAIL_COLUMNS))
+    return rows.groupBy(workbook_no, F.col("sheet_no").cast("bigint").alias("sheet_no"), "title").agg(
+        F.max(F.when(~is_data, F.array_join("cells", ","))).alias("header"),
+        F.count_if(is_data).alias("row_count"),
+        F.count_if(is_red).alias("red_rows"),
+        total(0).alias("ledger_total"),
+        total(1).alias("portal_total"),
+    )

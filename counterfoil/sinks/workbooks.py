@@ -14,7 +14,7 @@ from counterfoil.operators.detail import (
     report_date,
 )
 from counterfoil.sinks.reports import ALL_INVOICES
-from counterfoil.sinks.xlsx import ROWS_PER_WORKBOOK, write_workbooks
+from counterfoil.sinks.xlsx import ROWS_PER_WORKBOOK, Sheet, write_workbooks
 from counterfoil.sources.tables import read_feeds
 from counterfoil.sources.xlsx import read_sheet_rows
 from counterfoil.storage.scratch import materialize
@@ -23,17 +23,9 @@ from counterfoil.storage.tables import Warehouse
 
 def write_monthly_workbooks(detail: DataFrame, folder: str, rows_per_workbook: int = ROWS_PER_WORKBOOK) -> DataFrame:
     """Write detail rows under ``<folder>/<yyyy-MM>/``, doubtful numbers in bold red; return the files' listing."""
-    return write_workbooks(
-        materialize(flag_number_mismatch(detail)),
-        folder,
-        ALL_INVOICES.title,
-        DETAIL_COLUMNS,
-        order=date_order(),
-        subfolder=month_label(report_date()),
-        flagged=F.col("invoice_number_mismatch"),
-        red_columns=NUMBER_COLUMNS,
-        rows_per_workbook=rows_per_workbook,
-    )
+    rows, flagged = materialize(flag_number_mismatch(detail)), F.col("invoice_number_mismatch")
+    sheet = Sheet(ALL_INVOICES.title, rows, DETAIL_COLUMNS, date_order(), flagged, NUMBER_COLUMNS)
+    return write_workbooks([sheet], folder, month_label(report_date()), rows_per_workbook)
 
 
 def summarise_workbooks(listing: DataFrame) -> DataFrame:

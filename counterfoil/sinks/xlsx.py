@@ -3,15 +3,17 @@
 import io
 import string
 import zipfile
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType
 
-from counterfoil.operators.frames import spread
+from counterfoil.operators.frames import small_frame, spread, union_all
 from counterfoil.operators.sequences import Order, with_page_number
 from counterfoil.sources.xlsx import EPOCH_1900, FIRST_TRUE_SERIAL_1900, MAX_SHEET_ROWS
 from counterfoil.storage import files
@@ -19,39 +21,27 @@ from counterfoil.storage.scratch import materialize
 
 ROWS_PER_WORKBOOK = 50_000
 
-# The fixed parts of a workbook with one sheet, as the Office Open XML standard lays them down.
+# The fixed parts of a workbook, as the Office Open XML standard lays them down.
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _KIND = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _FIXED_PARTS = {
-    "[Content_Types].xml": (
-        f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
-        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-        '<Default Extension="xml" ContentType="application/xml"/>'
-        f'<Override PartName="/xl/workbook.xml" ContentType="{_KIND}.sheet.main+xml"/>'
-        f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_KIND}.worksheet+xml"/>'
-        f'<Override PartName="/xl/styles.xml" ContentType="{_KIND}.styles+xml"/></Types>'
-    ),
     "_rels/.rels": (
         f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
         f'<Relationship Id="rId1" Type="{_LINK}/officeDocument" Target="xl/workbook.xml"/></Relationships>'
     ),
-    "xl/_rels/workbook.xml.rels": (
-        f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-        f'<Relationship Id="rId1" Type="{_LINK}/worksheet" Target="worksheets/sheet1.xml"/>'
-        f'<Relationship Id="rId2" Type="{_LINK}/styles" Target="styles.xml"/></Relationships>'
-    ),
     "xl/styles.xml": (
         f'<styleSheet xmlns="{_MAIN}">'
         '<numFmts count="1"><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/></numFmts>'
         '<fonts count="3"><font><sz val="11"/><name val="Calibri"/></font>'
-        '<font><b/><sz val="11"/><name val="Calibri"/></font>'
+        '<font><b/><sz val="11"/><color rgb="FFFFFFFF"/><name val="Calibri"/></font>'
         '<font><b/><sz val="11"/><color rgb="FFFF0000"/><name val="Calibri"/></font></fonts>'
-        '<fills count="2"><fill><patternFill patternType="none"/></fill>'
-        '<fill><patternFill patternType="gray125"/></fill></fills>'
+        '<fills count="3"><fill><patternFill patternType="none"/></fill>'
+        '<fill><patternFill patternType="gray125"/></fill>'
+        '<fill><patternFill patternType="solid"><fgColor rgb="FF1F4FBF"/></patternFill></fill></fills>'
         '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
-        '<cellXfs count="4"><xf xfId="0"/><xf xfId="0" fontId="1" applyFont="1"/>'
+        '<cellXfs count="4"><xf xfId="0"/><xf xfId="0" fontId="1" fillId="2" applyFont="1" applyFill="1"/>'
         '<xf xfId="0" fontId="2" applyFont="1"/><xf xfId="0" numFmtId="164" applyNumberFormat="1"/></cellXfs>'
         "</styleSheet>"
     ),
@@ -88,20 +78,37 @@ def _header(columns: Sequence[str]) -> str:
     return f'<row r="1">{"".join(cells)}</row>'
 
 
-def _workbook(title: str, rows: Iterable[str]) -> bytes:
+def _workbook(sheets: Mapping[str, Iterable[str]]) -> bytes:
+    """A workbook of the given titles and their rows' XML."""
+    paths = {number: f"worksheets/sheet{number}.xml" for number in range(1, len(sheets) + 1)}
+    kinds = (f'<Override PartName="/xl/{path}" ContentType="{_KIND}.worksheet+xml"/>' for path in paths.values())
+    links = (f'<Relationship Id="rId{n}" Type="{_LINK}/worksheet" Target="{path}"/>' for n, path in paths.items())
+    tabs = (f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}"/>' for n, title in zip(paths, sheets))
     parts = {
+        "[Content_Types].xml": (
+            f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
+            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            '<Default Extension="xml" ContentType="application/xml"/>'
+            f'<Override PartName="/xl/workbook.xml" ContentType="{_KIND}.sheet.main+xml"/>{"".join(kinds)}'
+            f'<Override PartName="/xl/styles.xml" ContentType="{_KIND}.styles+xml"/></Types>'
+        ),
         **_FIXED_PARTS,
+        "xl/_rels/workbook.xml.rels": (
+            f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{"".join(links)}'
+            f'<Relationship Id="rId0" Type="{_LINK}/styles" Target="styles.xml"/></Relationships>'
+        ),
         "xl/workbook.xml": (
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}"><bookViews><workbookView/></bookViews>'
-            f'<sheets><sheet name={quoteattr(title)} sheetId="1" r:id="rId1"/></sheets></workbook>'
+            f'<sheets>{"".join(tabs)}</sheets></workbook>'
         ),
-        "xl/worksheets/sheet1.xml": (
+    }
+    for path, rows in zip(paths.values(), sheets.values()):
+        parts[f"xl/{path}"] = (
             f'<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
             '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/></sheetView></sheetViews>'
             '<sheetFormatPr defaultColWidth="22" defaultRowHeight="15"/>'
             f"<sheetData>{''.join(rows)}</sheetData></worksheet>"
-        ),
-    }
+        )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for path, xml in parts.items():
@@ -109,46 +116,64 @@ def _workbook(title: str, rows: Iterable[str]) -> bytes:
     return content.getvalue()
 
 
+@dataclass(frozen=True)
+class Sheet:
+    """Some ``columns`` of rows in an ``order``, under a title. In ``flagged`` rows the ``red_columns`` are bold red."""
+
+    title: str
+    rows: DataFrame
+    columns: Sequence[str]
+    order: Order
+    flagged: Column | None = None
+    red_columns: Collection[str] = ()
+
+
+def _file_path(prefix: Column, page_no: Column) -> Column:
+    return F.format_string("%spart-%07d.xlsx", prefix, page_no).alias("file_path")
+
+
+def _paged_xml(sheet: Sheet, prefix: Column, sheet_rows: int) -> DataFrame:
+    """Each row's file, place and XML. Ties go by the columns, so a retried task writes the same rows again."""
+    if len(sheet.columns) > len(string.ascii_uppercase) or sheet_rows >= MAX_SHEET_ROWS:
+        raise ValueError(f"a sheet can't take {sheet_rows} rows of {len(sheet.columns)} columns")
+    order = [*sheet.order, *map(F.asc_nulls_last, sheet.columns)]
+    numbered = with_page_number(sheet.rows.withColumn("_prefix", prefix), ["_prefix"], order, sheet_rows)
+    row_no, plain = F.col("row_no"), F.lit(_PLAIN)
+    red_if_flagged = plain if sheet.flagged is None else F.when(sheet.flagged, _RED).otherwise(plain)
+    styles = dict.fromkeys(sheet.red_columns, red_if_flagged)
+    cells = [
+        _cell(letter, row_no, F.col(name), sheet.rows.schema[name].dataType, styles.get(name, plain))
+        for letter, name in zip(string.ascii_uppercase, sheet.columns)
+    ]
+    return numbered.withColumn("row_no", (row_no - 1) % sheet_rows + 2).select(
+        _file_path(F.col("_prefix"), F.col("page_no")),
+        F.lit(sheet.title).alias("title"),
+        row_no,
+        _xml('<row r="', row_no, '">', *cells, "</row>").alias("xml"),
+    )
+
+
 def write_workbooks(
-    rows: DataFrame,
-    folder: str,
-    title: str,
-    columns: Sequence[str],
-    order: Order,
-    subfolder: Column,
-    flagged: Column | None = None,
-    red_columns: Collection[str] = (),
-    rows_per_workbook: int = ROWS_PER_WORKBOOK,
+    sheets: Sequence[Sheet], folder: str, subfolder: Column | None = None, sheet_rows: int = ROWS_PER_WORKBOOK
 ) -> DataFrame:
-    """Write each ``subfolder``'s rows, in order, as numbered workbooks with a header row.
+    """Write numbered workbooks, the n-th with the n-th ``sheet_rows`` rows of every sheet, and list the files.
 
-    In ``flagged`` rows the ``red_columns`` are bold red. Ties go by the rows' contents, so a
-    retried task writes the same rows to the same file again. Returns the files' listing.
+    Each workbook has all sheets with their header rows. There is at least one, or with a ``subfolder`` at least one
+    for each value that it takes.
     """
-    if len(columns) > len(string.ascii_uppercase) or rows_per_workbook >= MAX_SHEET_ROWS:
-        raise ValueError(f"a workbook can't take {rows_per_workbook} rows of {len(columns)} columns")
-    folder = files.qualify(rows.sparkSession, folder)
+    spark = sheets[0].rows.sparkSession
+    folder, headers = files.qualify(spark, folder), {sheet.title: _header(sheet.columns) for sheet in sheets}
 
     def write_page(page: pa.Table) -> pa.Table:
-        content = _workbook(title, [_header(columns), *page.sort_by("row_no")["xml"].to_pylist()])
-        file_path = page["file_path"][0].as_py()
+        file_path, rows = page["file_path"][0].as_py(), page.sort_by("row_no")
+        bodies = {title: rows.filter(pc.field("title") == title)["xml"].to_pylist() for title in headers}
+        content = _workbook({title: [header, *bodies[title]] for title, header in headers.items()})
         files.write_file(f"{folder}/{file_path}", content)
         return pa.table({"file_path": [file_path], "uri": [f"{folder}/{file_path}"], "size_bytes": [len(content)]})
 
-    row_no, plain = F.col("row_no"), F.lit(_PLAIN)
-    red_if_flagged = plain if flagged is None else F.when(flagged, _RED).otherwise(plain)
-    cells = [
-        _cell(letter, row_no, F.col(name), rows.schema[name].dataType, red_if_flagged if name in red_columns else plain)
-        for letter, name in zip(string.ascii_uppercase, columns)
-    ]
-    filed = rows.withColumn("_subfolder", subfolder)
-    numbered = with_page_number(filed, ["_subfolder"], [*order, *columns], rows_per_workbook)
-    placed = numbered.withColumns(
-        {
-            "file_path": F.format_string("%s/part-%07d.xlsx", "_subfolder", "page_no"),
-            "row_no": (row_no - 1) % rows_per_workbook + 2,
-        }
-    )
-    xml = _xml('<row r="', row_no, '">', *cells, "</row>").alias("xml")
-    pages = spread(placed, "file_path").select("file_path", row_no, xml).groupBy("file_path")
-    return materialize(pages.applyInArrow(write_page, "file_path string, uri string, size_bytes bigint"))
+    prefix = F.lit("") if subfolder is None else F.concat(subfolder, F.lit("/"))
+    pages = [_paged_xml(sheet, prefix, sheet_rows) for sheet in sheets]
+    if subfolder is None:
+        pages.append(small_frame(spark, [(1,)], "page_no bigint").select(_file_path(prefix, F.col("page_no"))))
+    by_file = spread(union_all(pages), "file_path").groupBy("file_path")
+    return materialize(by_file.applyInArrow(write_page, "file_path string, uri string, size_bytes bigint"))

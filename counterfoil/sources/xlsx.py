@@ -42,7 +42,7 @@ def _column_number(letters: str) -> int:
 
 
 class _Workbook:
-    """The parts of a workbook that it takes to turn the cells of its active sheet into text."""
+    """The parts of a workbook that it takes to turn the cells of its sheets into text."""
 
     def __init__(self, content: bytes):
         self.archive = zipfile.ZipFile(io.BytesIO(content))
@@ -56,8 +56,11 @@ class _Workbook:
             paths[link.attrib["Id"]] = paths[link.attrib["Type"].rpartition("/")[2]] = path
 
         active = [int(view.get("activeTab", 0)) for view in book.findall("{*}bookViews/{*}workbookView")] or [0]
-        sheet = book.findall("{*}sheets/{*}sheet")[active[0]]
-        self.sheet_path = paths[{name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]]
+        tabs = [
+            {name.rpartition("}")[2]: value for name, value in tab.items()}
+            for tab in book.findall("{*}sheets/{*}sheet")
+        ]
+        self.sheets, self.active = [(tab.get("name"), paths.get(tab.get("id"))) for tab in tabs], active[0]
         self.is_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.findall("{*}workbookPr"))
         self.strings = list(map(self._joined_text, self._each("si", paths.get("sharedStrings"))))
         self.date_styles, self.red_styles = self._special_styles(self._part(paths.get("styles")))
@@ -122,10 +125,12 @@ class _Workbook:
             return self._date_text(float(stored))
         return str(int(stored)) if stored.lstrip("+-").isdigit() else repr(float(stored))
 
-    def rows(self, width: int) -> Iterator[tuple[int, list[str | None], list[int]]]:
+    def rows(self, sheet: int, width: int) -> Iterator[tuple[int, list[str | None], list[int]]]:
         """Each row that holds a cell: its number, its first ``width`` texts, and its columns in bold red."""
-        row_no = 0
-        for row in self._each("row", self.sheet_path):
+        (title, path), row_no = self.sheets[sheet], 0
+        if path is None:
+            raise ValueError(f"sheet {title!r} is missing")
+        for row in self._each("row", path):
             row_no, column, texts, red = int(row.get("r", row_no + 1)), 0, [None] * width, []
             if not 1 <= row_no <= MAX_SHEET_ROWS:
                 raise ValueError(f"row {row_no} lies outside the sheet")
@@ -142,7 +147,8 @@ class _Workbook:
 def _decode(file_path: str, uri: str, width: int) -> Iterator[tuple]:
     content = files.read_file(uri)
     try:
-        rows = {row_no: (texts, red) for row_no, texts, red in _Workbook(content).rows(width)}
+        book = _Workbook(content)
+        rows = {row_no: (texts, red) for row_no, texts, red in book.rows(book.active, width)}
     except _DAMAGE as error:
         yield file_path, None, None, None, None, f"{type(error).__name__}: {error}"
         return
@@ -162,3 +168,15 @@ def read_sheet_rows(listing: DataFrame, width: int) -> DataFrame:
         "file_path string, row_no bigint, last_row bigint, cells array<string>, red_columns array<int>, error string"
     )
     return flat_map_rows(deal_out(listing).select("file_path", "uri"), partial(_decode, width=width), schema)
+
+
+def read_all_sheets(listing: DataFrame, width: int) -> DataFrame:
+    """The rows that hold a cell in every sheet of the listed workbooks. A damaged workbook stops the job."""
+
+    def decode(file_path: str, uri: str) -> Iterator[tuple]:
+        book = _Workbook(files.read_file(uri))
+        for place, (title, _) in enumerate(book.sheets):
+            yield from ((file_path, place + 1, title, *row) for row in book.rows(place, width))
+
+    schema = "file_path string, sheet_no int, title string, row_no bigint, cells array<string>, red_columns array<int>"
+    return flat_map_rows(deal_out(listing).select("file_path", "uri"), decode, schema)

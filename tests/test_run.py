@@ -48,7 +48,7 @@ def test_command_line_turns_two_folders_into_reports(spark, tmp_path, warehouse,
     assert bag(read_report(spark, run_folder, REPORTS[3], "csv")) == Counter(expected)
     quarantines = (loading.QUARANTINED_RECORDS, loading.QUARANTINED_WORKBOOKS, loading.QUARANTINED_ROWS)
     assert [warehouse.table(name).read().count() for name in quarantines] == [2, 1, 1]
-    assert tuples(spark.sql("SELECT count(*) FROM invoices_matched")) == [(4,)]
+    assert tuples(spark.newSession().sql("SELECT count(*) FROM invoices_matched")) == [(4,)]
 
 
 def test_command_line_runs_a_single_job_with_its_options(spark, tmp_path, capsys):
@@ -111,6 +111,28 @@ def test_reports_as_workbooks_show_doubtful_numbers_in_red(spark, tmp_path):
     folder = write_reports(report_tables(spark, worked_case.ALL_INVOICES), str(tmp_path), fmt="xlsx")
     rows = read_sheet_rows(list_exports(spark, f"{folder}/All Invoices", ".xlsx"), 9).orderBy("row_no")
     assert tuples(rows.select("red_columns")) == [([5, 6] if flag else [],) for flag in [False, *worked_case.FLAGS]]
+    empty = read_sheet_rows(list_exports(spark, f"{folder}/{REPORTS[1].title}", ".xlsx"), 6)
+    assert tuples(empty.select("cells")) == [(list(REPORTS[1].columns),)]
+
+
+@job_runs("result_workbooks", on=["empty"])
+def test_empty_feeds_give_five_sheets_with_only_their_headers(run):
+    assert run.rows["row_count"].to_pylist() == [0] * 5
+    assert_same_rows(run.rows, by_sql(run.data_dir, run.job))
+
+
+@job_runs("table_catalog", on=["awkward", "empty"])
+def test_a_new_session_describes_all_seven_tables(run):
+    staged = {"gst_invoices": ("typed_lines", PORTAL_FIELDS), "tally_invoices": ("typed_entries", LEDGER_FIELDS)}
+    expected = []
+    for name, (definition, columns) in (
+        staged | {report.table: (report.table, report.columns) for report in REPORTS}
+    ).items():
+        rows = by_sql(run.data_dir, definition)
+        for number, column in enumerate(columns, 1):
+            values, kind = rows[column].to_pylist(), str(rows[column].type).removesuffix("32[day]")
+            expected.append((name, column, number, kind, len(values), values.count(None), len(set(values) - {None})))
+    assert len(expected) == 50 and bag(run.rows) == Counter(expected)
 
 
 @job_runs("reconcile_exports")

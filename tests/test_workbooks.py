@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.operators.frames import small_frame
 from counterfoil.plans.loading import QUARANTINED_WORKBOOKS, load_ledger_folder
-from counterfoil.sinks.xlsx import write_workbooks
+from counterfoil.sinks.xlsx import Sheet, write_workbooks
 from counterfoil.sources.ledger_xlsx import read_ledger_xlsx
 from counterfoil.sources.xlsx import read_sheet_rows
 from tests.support import exports
@@ -74,9 +74,8 @@ def test_written_workbooks_are_paged_in_order_and_read_back(spark, tmp_path):
         (2, None, None, True),
     ]
     frame = small_frame(spark, rows, "n int, text string, day date, doubtful boolean")
-    listing = write_workbooks(
-        frame, str(tmp_path), "A & B", ["n", "text", "day"], ["n"], F.lit("all"), F.col("doubtful"), ["text"], 2
-    )
+    sheet = Sheet("A & B", frame, ["n", "text", "day"], ["n"], F.col("doubtful"), ["text"])
+    listing = write_workbooks([sheet], str(tmp_path), F.lit("all"), sheet_rows=2)
     assert sorted(tuples(read_sheet_rows(listing, 3).select("file_path", "row_no", "cells", "red_columns"))) == [
         ("all/part-0000001.xlsx", 1, ["n", "text", "day"], []),
         ("all/part-0000001.xlsx", 2, ["1", "=1+1", "1500-01-01"], []),
