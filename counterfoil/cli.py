@@ -49,7 +49,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, tuple):
             reading = {"nargs": "+"}
         else:
-            reading = {"type": date.fromisoformat if isinstance(default, date) else parameter.annotation}
+            reading = {"type": type(default).fromisoformat if isinstance(default, date) else parameter.annotation}
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)
 
 

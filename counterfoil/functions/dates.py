@@ -1,6 +1,6 @@
 """Reading invoice dates, and placing dates and instants in days, months and fiscal years."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,16 @@ def utc_midnight(day: date) -> Column:
     return F.timestamp_micros(F.lit((day - date(1970, 1, 1)).days * MICROS_PER_DAY))
 
 
+def as_utc(instant: datetime) -> datetime:
+    """An instant in UTC. One without a time zone is taken to be in UTC already."""
+    return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def utc_instant(moment: date) -> Column:
+    """An instant, or the one at which a UTC day begins, as a constant."""
+    return F.lit(as_utc(moment)) if isinstance(moment, datetime) else utc_midnight(moment)
+
+
 def days_later(instant: Column | str, days: int) -> Column:
     """An instant plus whole days of 24 hours, untouched by daylight saving."""
     return F.timestamp_micros(F.unix_micros(instant) + days * MICROS_PER_DAY)

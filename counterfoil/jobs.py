@@ -14,6 +14,7 @@ _PACKAGES = (
     "estimates",
     "incremental",
     "learning",
+    "payments",
     "plans",
     "proposals",
     "quality",

@@ -34,6 +34,8 @@ TABLE_SCHEMAS = {
         "changed_at timestamp"
     ),
     "pair_reviews": "review_id bigint, entry_id bigint, line_id bigint, same_invoice boolean, reviewed_at timestamp",
+    "portal_note_refs": "line_id bigint, original_number string",
+    "payments": "payment_id bigint, entry_id bigint, paid_at timestamp, amount string",
     "portal_files": "file_path string, modified_at timestamp, content binary",
     "ledger_files": "file_path string, modified_at timestamp, content binary",
 }

@@ -167,4 +167,19 @@ def awkward_tables(seed=1) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         draw.shuffle(rows)
-    return tables
+    for row in lines:
+        row["invoice_type"] = soiled(draw.choice(["R", "R", "R", "C", "C", "D", "c", None]))
+    references = [
+        {"line_id": row["line_id"], "original_number": soiled(draw.choice(lines[:60])["number"], _ODD_NUMBERS)}
+        for row in [*draw.sample(lines, 300), {"line_id": 9001}]
+    ]
+    payments = [
+        {
+            "payment_id": payment_id,
+            "entry_id": draw.choice([*entries, {"entry_id": None}, {"entry_id": 9001}])["entry_id"],
+            "paid_at": instant() + timedelta(draw.choice([0, 0, 56])),
+            "amount": soiled(str(draw.choice(_TOTALS)), _ODD_AMOUNTS),
+        }
+        for payment_id in range(500)
+    ]
+    return tables | {"portal_note_refs": references, "payments": payments}

@@ -26,11 +26,20 @@ def test_plans_for_hot_groups_give_the_same_rows(run):
     assert_same_rows(run.rows, by_sql(run.data_dir, run.job))
 
 
+@job_runs(
+    *("all_invoices_stats", "period_rollup", "supplier_running_gap", "double_counted_invoices", "match_rule_impact"),
+    *("tolerance_matches", "mistyped_number_matches", "stream_matches"),
+    on=["crowded"],
+)
+def test_plans_for_crowded_blocks_give_the_same_rows(run):
+    assert_same_rows(run.rows, by_sql(run.data_dir, run.job))
+
+
 @job_runs(
     *("reconcile_exports", "review_workbooks", "control_totals", "feed_profile", "match_rule_impact"),
     *("month_end_backlog", "upsert_portal_invoices", "incremental_workbook_load", "stream_portal_files"),
     *("stream_overdue_entries", "match_clusters", "approx_absent_screen", "supplier_segments"),
-    *("learned_pair_matcher", "learned_match_weights", "learned_filing_risk"),
+    *("learned_pair_matcher", "learned_match_weights", "learned_filing_risk", "payment_holds", "subset_sum_matches"),
     on=["empty"],
 )
 def test_empty_feeds_give_no_rows_but_the_fixed_ones(run):
