@@ -96,13 +96,18 @@ class PieceEncoder:
 
     def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A text's ids, and the offsets in it at which they begin and the last one ends."""
+        ids, edges, origins = self.segment(source)
+        return ids, origins[edges]
+
+    def segment(self, source: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A text's ids, their edges in the normalised text, and that text's alignment with the source."""
         text, origins = self._model.normalizer(source)
         ids = np.array(self._segmenter.encode(text), np.int32)
         edges = offsets_of(self._model.piece_bytes[ids])
         if self._segmenter.unk_id() in ids:
             # The unknown piece stands for text of any length.
             edges = offsets_of([len(piece.encode()) for piece in self._segmenter.encode(text.decode(), out_type=str)])
-        return ids, origins[edges]
+        return ids, edges, origins
 
 
 def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> DataFrame:

@@ -3,9 +3,9 @@
 A chunk's encoding can be wrong near its cut ends. Two neighbours are spliced at a *seam*: a unit that both
 produce with the same byte span, clear of those ends. That boundary is provably one of the whole text's encoding:
 
-* For a SentencePiece BPE model the unit is a token. Merges go by a fixed priority, so a token sequence is the
-  encoding of its text exactly if each two adjacent tokens are the encoding of theirs. In a splice at a shared
-  token every adjacent pair comes from one of the two valid encodings.
+* For a SentencePiece BPE model the unit is a token, or the few that share a source character. Merges go by a fixed
+  priority, so a token sequence is the encoding of its text exactly if each two adjacent tokens are the encoding of
+  theirs. In a splice at a shared token every adjacent pair comes from one of the two valid encodings.
 * For a ``tokenizers`` file the unit is a word of its pre-tokenizer. Words are found from left to right and encoded
   one by one, so two scans that agree on a word agree from there on.
 
@@ -47,10 +47,11 @@ class _PieceCounter:
     def units(self, text: bytes) -> tuple[int, np.ndarray]:
         """The number of tokens, and per unit its begin, its end and the tokens up to there."""
         self._encoder = self._encoder or PieceEncoder(self._model)
-        ids, edges = self._encoder.encode(text)
-        units = np.column_stack([edges[:-1], edges[1:], np.arange(1, len(edges))])
+        ids, edges, origins = self._encoder.segment(text)
         # The proof is for merges. Other kinds of model offer no seam, and end up being encoded whole.
-        return len(ids), units[(edges[:-1] < edges[1:]) & self._model.is_bpe]
+        between_characters = np.flatnonzero((origins[edges] != origins[edges - 1]) & self._model.is_bpe)
+        places = origins[edges[between_characters]]
+        return len(ids), np.column_stack([places[:-1], places[1:], between_characters[1:]])
 
 
 class _WordCounter:

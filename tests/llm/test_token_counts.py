@@ -28,6 +28,7 @@ def test_spliced_chunks_count_like_the_whole_text(spark, tmp_path, name):
     draw = random.Random(0)
     fragments = [*filter(None, ODD_TEXTS), " " * 37, "=" * 21, "it's", "1234567", prose(5, 0).replace(" ", "")]
     rows = [(at, "".join(draw.choices(fragments, k=300))) for at in range(60)] + odd_rows(5_000)
+    rows += [(100 + at, "." * at + "…" * (200 + at)) for at in range(16)]
     assert bag(count_tokens(documents(spark, rows), path, 257, 100)) == whole_counts(path, rows)
 
 
