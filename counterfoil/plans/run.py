@@ -36,7 +36,7 @@ from counterfoil.sinks.reports import (
 from counterfoil.sources.archive import restore_feed
 from counterfoil.sources.tables import read_feeds
 from counterfoil.storage import catalog
-from counterfoil.storage.scratch import materialize, scratch_scope
+from counterfoil.storage.scratch import application_folder, materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -195,7 +195,9 @@ def table_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def table_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the seven tables, and describe their columns as a session sees them that knows nothing but their names."""
-    refresh_tables(*read_feeds(spark, data_dir), Run(Warehouse(spark, out_dir)))
+    # The names belong to one place, so that storing again replaces the tables and leaves no earlier copy.
+    warehouse = Warehouse(spark, out_dir or f"{application_folder(spark)}/{spark.catalog.currentDatabase()}.db")
+    refresh_tables(*read_feeds(spark, data_dir), Run(warehouse))
     columns = {PORTAL_STAGING: PORTAL_FIELDS, LEDGER_STAGING: LEDGER_FIELDS} | {r.table: r.columns for r in REPORTS}
     visitor = spark.newSession()
     visitor.catalog.setCurrentDatabase(spark.catalog.currentDatabase())

@@ -30,10 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder."""
+    return f"{files.qualify(spark, shared_folder(spark))}/counterfoil-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, under this application's part of the shared folder."""
-    root = files.qualify(spark, shared_folder(spark))
-    return f"{root}/counterfoil-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the application's folder that nothing has used yet."""
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -123,7 +123,9 @@ class Table:
         per_partition = Counter(part.partition for part in small)
         if gathered := [part for part in small if per_partition[part.partition] >= MAX_SMALL_PARTS]:
             kept = [part for part in parts if part not in gathered]
-            self._write(self.read_parts(gathered).hint("rebalance"), {**self._last_commit(), "parts": kept}, None)
+            # Without a shuffle, rows that were written sorted stay in sorted runs.
+            tasks = sum(part.size_bytes for part in gathered) // _SMALL_PART_BYTES + 1
+            self._write(self.read_parts(gathered).coalesce(tasks), {**self._last_commit(), "parts": kept}, None)
 
     def _no_rows(self, schema: StructType | str) -> DataFrame:
         return self.spark.createDataFrame([], schema).where(F.lit(False))

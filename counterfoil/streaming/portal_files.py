@@ -21,14 +21,14 @@ LINE_SCHEMA = "file_path string, record_no bigint, gstin string, number string,
 
 
 def watch_exports(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """An export folder as a stream: each ordinary file with its content as it lands, and in every batch the ``folder``.
+    """An export ``folder`` as a stream: each ordinary file with its content as it lands, and an empty row per tick.
 
-    Spark's file source never sees some names, so such a file would start no batch. The folder's row does.
+    Spark's file source never sees some names, so such a file would start no batch. The ticks do.
     """
     landed = scan_exports(spark, spark.readStream.options(**FILE_SOURCE_OPTIONS), folder, extension)
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    prompts = ticks.select(F.lit(files.qualify(spark, folder)).alias("folder"))
-    return union_all([landed.where(portal_csv.is_ordinary(spark)).select("file_path", "content"), prompts])
+    rows = union_all([landed.where(portal_csv.is_ordinary(spark)), ticks])
+    return rows.select("file_path", "content", F.lit(files.qualify(spark, folder)).alias("folder"))
 
 
 class PortalIngest(StreamJob):
@@ -50,9 +50,11 @@ class PortalIngest(StreamJob):
         return landed
 
     def store(self, batch: DataFrame, label: str) -> None:
-        delivered = batch.where(F.col("folder").isNull())
+        delivered, folder = batch.dropna(subset="file_path"), batch.agg(F.max("folder")).first()[0]
+        if folder is None:
+            return
         if label not in self._claimed.labels():
-            unclaimed = self._unclaimed(batch.agg(F.max("folder")).first()[0])
+            unclaimed = self._unclaimed(folder)
             if unclaimed.isEmpty() and delivered.isEmpty():
                 return
             self._claimed.append(unclaimed.withColumn("batch", F.lit(label)), label)
