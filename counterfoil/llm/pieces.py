@@ -116,7 +116,7 @@ def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> Dat
     The ids are the sentencepiece library's, without begin or end ids. Where several pieces come from one character,
     the last takes its span and the others are empty. ``decode`` adds the text ``decoded`` from the ids in the same
     pass. Every row gives one row, repeated ones and those without an id too. A null or empty text has no pieces,
-    and a long one is encoded whole. Other columns are ignored. Nothing is shuffled.
+    and a long one is encoded whole. Other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     model = PieceModel.load(model_path)
 

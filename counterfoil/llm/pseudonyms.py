@@ -190,7 +190,7 @@ def find_and_pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """``doc_id``, the whole ``text`` with pseudonyms, their number ``n_replaced`` and their ``spans``.
 
     Every row gives one row, repeated ones and those without an id too. Null and empty texts, and values that fail
-    their validation, stay as they are. Other columns are ignored.
+    their validation, stay as they are. Other columns are ignored, and an empty table gives no rows.
     """
     rewritten = docs.select(doc_id(), pseudonymized(F.col("text"), secret).alias("new"))
     return rewritten.select("doc_id", "new.text", F.size("new.spans").cast("bigint").alias("n_replaced"), "new.spans")

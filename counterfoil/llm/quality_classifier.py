@@ -94,7 +94,7 @@ class QualityClassifier:
         """``doc_id`` and ``score``, the probability of label 1 given the whole text, without a shuffle.
 
         Every row is scored, repeated ones and those without an id too. A null text counts as empty, and an empty
-        one is scored by its markers. Other columns are ignored.
+        one is scored by its markers. Other columns are ignored, and an empty table gives no rows.
         """
         features, weights = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)
 

@@ -200,7 +200,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 512)
     occurrences on, which changes the plan but not the result.
 
     Every row gives one row. Repeated rows are copies of each other, and rows without an id take part like any
-    other. A null text counts as empty, and one shorter than ``length`` stays whole. Other columns are ignored.
+    other. A null text counts as empty, and one shorter than ``length`` stays whole. A long one is searched to its
+    end. Other columns are ignored, and an empty table gives no rows.
     """
     if length < 2 or crowd < 1:
         raise ValueError("a repeat must be at least two bytes long, and a crowd positive")

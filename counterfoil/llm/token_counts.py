@@ -88,7 +88,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_bytes: int = 16_384, ove
 
     Texts of up to ``chunk_bytes`` are counted where they are read. Longer ones are cut into chunks that reach
     ``overlap_bytes`` into each neighbour. Every row gives one row, repeated ones and those without an id too. A
-    null text counts as empty and has no tokens. Other columns are ignored.
+    null text counts as empty and has no tokens. Other columns are ignored, and an empty table gives no rows.
     """
     if not _MARGIN < overlap_bytes <= chunk_bytes // 2:
         raise ValueError(f"the overlap must exceed {_MARGIN} bytes and be at most half a chunk")

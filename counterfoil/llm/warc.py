@@ -103,6 +103,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is the response and the
     others revisit it. Ties in id go by a hash of the address, and a null id is the smallest. Repeated rows give
     repeated records. Null html is an empty payload and a null address is ``about:blank``. Other columns are ignored.
+    A long page takes as many segments as it needs, and an empty table leaves an empty folder.
+
     A file appears whole, under a name that follows from its partition, so a retried task replaces its own files.
     """
     folder = files.qualify(pages.sparkSession, folder)
