@@ -129,8 +129,8 @@ class Run:
     def tables(self) -> dict[str, DataFrame]:
         """All seven tables by name, each also put in Spark's catalog. Fails unless the run completed them."""
         tables = {name: self._committed(name) for name in TABLES}
-        for name in TABLES:
-            catalog.register(self.warehouse.table(name), name)
+        entries = [partial(catalog.register, self.warehouse.table(name), name) for name in TABLES]
+        side_by_side(self.warehouse.spark, entries)
         return tables
 
     def publish(self, fmt: str = "csv") -> str:
