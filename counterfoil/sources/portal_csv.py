@@ -66,8 +66,10 @@ def parse_files(contents: DataFrame, skip_rows: int = PREAMBLE_RECORDS) -> DataF
     Blank lines are numbered and count towards ``skip_rows``, but give no row. A file that isn't
     UTF-8 gives a single row with a null ``record_no``.
     """
-    records = F.posexplode_outer(_split_records(_text(F.col("content"), F.lit(True)))).alias("place", "record")
-    return _with_fields(contents.select("file_path", records).withColumn("record_no", F.col("place") + 1), skip_rows)
+    records = F.coalesce(_split_records(_text(F.col("content"), F.lit(True))), F.array(F.lit(None)))
+    placed = contents.select("file_path", F.posexplode(records).alias("place", "record"))
+    record_no = F.when(F.col("record").isNotNull(), F.col("place") + 1)
+    return _with_fields(placed.withColumn("record_no", record_no), skip_rows)
 
 
 def _fetch_lines(file_path: str, uri: str, start: int, size_bytes: int, **others: object) -> Iterator[tuple]:

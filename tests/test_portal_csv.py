@@ -26,6 +26,8 @@ def test_records_are_read_by_position_and_the_rest_is_quarantined(tmp_path, ware
         "long.csv": PREAMBLE + f"GE,{'9' * 200_000},R,d,v\n",
         "bad tail.csv": (PREAMBLE + "GF,1,R,d,v\n").encode() + b"\xff",
         "preamble only.csv": PREAMBLE,
+        "mark only.csv": "\N{ZERO WIDTH NO-BREAK SPACE}",
+        "_empty.csv": "",
     }
     assert sorted(tuples(load_portal_folder(write_folder(tmp_path / "in", files), warehouse))) == [
         ("long.csv", 4, "GE", "9" * 200_000, "d", "v"),
