@@ -37,38 +37,40 @@ _NUMBER_PAIR = ["gstin", "ledger_number", "portal_number"]
 _HABIT = ["gstin", "layout", "rewrite"]
 
 
-def _spellings(portal_number: str) -> Column:
-    """Every way to type a piece of the number, longest first: the ``text``, and the placeholder's ``name``.
+def _forms(place: Column, dropped: Column, texts: dict[str, Column]) -> Column:
+    """Some spellings of the piece at a place, from the name of each form and the text that it gives."""
+    piece_no, count = (place + 1).cast("string"), F.when(dropped > 0, dropped.cast("string")).otherwise("")
+    return F.array(
+        *(
+            F.struct(
+                (-F.length(text)).alias("shortness"),
+                dropped.alias("dropped"),
+                F.lit(rank).alias("rank"),
+                F.concat(F.lit("{"), piece_no, F.lit(form), count, F.lit("}")).alias("name"),
+                text.alias("text"),
+            )
+            for rank, (form, text) in enumerate(texts.items())
+        )
+    )
 
-    A run of digits may have lost any number of leading ones, such as a year or a date: those ``dropped``.
-    """
 
-    def ways(piece: Column, place: Column) -> Column:
-        def spelled(dropped: Column, forms: dict[str, Column]) -> Column:
-            count = F.when(dropped > 0, dropped.cast("string")).otherwise("")
-            return F.array(
-                *(
-                    F.struct(
-                        (-F.length(text)).alias("shortness"),
-                        dropped.alias("dropped"),
-                        F.lit(rank).alias("rank"),
-                        F.concat(F.lit("{"), (place + 1).cast("string"), F.lit(form), count, F.lit("}")).alias("name"),
-                        text.alias("text"),
-                    )
-                    for rank, (form, text) in enumerate(forms.items())
-                )
-            )
+def _piece_spellings(piece: Column, place: Column) -> Column:
+    def shortened(dropped: Column) -> Column:
+        rest = F.substr(piece, dropped + 1)
+        return _forms(place, dropped, {":after": strip_leading_zeros(rest), ":padded_after": rest})
+
+    whole = _forms(place, F.lit(0), {"": piece, ":lower": ascii_lower(piece), ":unpadded": strip_leading_zeros(piece)})
+    cut = F.flatten(F.transform(F.sequence(F.lit(1), F.length(piece)), shortened))
+    return F.when(piece.rlike("[0-9]"), F.concat(whole, cut)).otherwise(whole)
 
-        def shortened(dropped: Column) -> Column:
-            rest = F.substr(piece, dropped + 1)
-            return spelled(dropped, {":after": strip_leading_zeros(rest), ":padded_after": rest})
 
-        whole = spelled(F.lit(0), {"": piece, ":lower": ascii_lower(piece), ":unpadded": strip_leading_zeros(piece)})
-        cut = F.flatten(F.transform(F.sequence(F.lit(1), F.length(piece)), shortened))
-        return F.when(piece.rlike("[0-9]"), F.concat(whole, cut)).otherwise(whole)
+def _spellings(portal_number: str) -> Column:
+    """Every way to type a piece of the number, longest first: the ``text``, and the placeholder's ``name``.
 
+    A run of digits may have lost any number of leading ones, such as a year or a date: those ``dropped``.
+    """
     pieces = F.regexp_extract_all(portal_number, F.lit("[A-Za-z]+|[0-9]+"), 0)
-    return F.sort_array(F.filter(F.flatten(F.transform(pieces, ways)), lambda way: way["text"] != ""))
+    return F.sort_array(F.filter(F.flatten(F.transform(pieces, _piece_spellings)), lambda way: way["text"] != ""))
 
 
 def rewrite_between(portal_number: str, ledger_number: str) -> Column:
