@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 ROW_KEY = "row_key struct<doc_id: bigint, content: bigint>"
 
-_MAX_BROADCAST_GROUPS = 100_000
+_MAX_BROADCAST_ROWS = 100_000
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -53,6 +53,6 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def with_group_figures(rows: DataFrame, figures: DataFrame, group: list[str]) -> DataFrame:
-    """Join a stored table of one row per group: by broadcast if it is counted to be small, else by shuffle."""
-    return lookup(rows, F.broadcast(figures) if figures.count() <= _MAX_BROADCAST_GROUPS else figures, group)
+def lookup_stored(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    """Join a stored, narrow table of one row per key: by broadcast if it is counted to be small, else by shuffle."""
+    return lookup(rows, F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table, on, how)

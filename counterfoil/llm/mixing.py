@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.llm.corpus import WORD, packed, row_key, store, text_or_empty, with_group_figures
+from counterfoil.llm.corpus import WORD, lookup_stored, packed, row_key, store, text_or_empty
 from counterfoil.operators.sequences import sum_across_ranges
 
 # Gives the table of sources a ``weight`` each.
@@ -64,7 +64,7 @@ def _draw(docs: DataFrame, weighting: Weighting, share: float, max_repeats: floa
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
     sized = store(docs.select(row_key(docs), F.col("source").cast("string"), size.alias("size")))
     sources = weighting(store(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
-    aimed = with_group_figures(sized, store(source_targets(sources, share, max_repeats)), ["source"])
+    aimed = lookup_stored(sized, store(source_targets(sources, share, max_repeats)), ["source"])
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_COPIES)
     order = [F.desc("size"), F.xxhash64(F.lit(seed), "row_key.doc_id"), "row_key"]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.llm.arrays import GOLDEN, list_array, map_slices, scramble
-from counterfoil.llm.corpus import ROW_KEY, packed, row_key, store, text_or_empty
+from counterfoil.llm.corpus import ROW_KEY, lookup_stored, packed, row_key, store, text_or_empty
 from counterfoil.llm.ngrams import shingle_sets
 from counterfoil.llm.prefix_filter import likeliest_pairs, prefix_entries, remaining_pairs
 from counterfoil.llm.star_components import star_components
@@ -67,33 +67,40 @@ class MinHash:
                 np.minimum(least, hashes.min(axis=0), out=least)
         return (minima >> 32).astype(np.int32)
 
+    def buckets(self, signatures: np.ndarray) -> np.ndarray:
+        """For each band of each signature, a hash of its number and its minima."""
+        buckets = np.arange(self.bands, dtype=np.uint64) * GOLDEN
+        for row in range(self.rows):
+            buckets = scramble(buckets + signatures[:, row :: self.rows].astype(np.uint64))
+        return buckets.view(np.int64)
+
 
 def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per row its set's size, signature and 128-bit fingerprint ``set_id``, which is null for the empty set."""
+    """Per row its set's size, signature, buckets and 128-bit fingerprint ``set_id``, null for the empty set."""
 
     def sketch_slice(keys: pa.Array, texts: pa.Array) -> tuple:
         sets = shingle_sets(texts, minhash.shingle_words)
         ids = [hashlib.blake2b(shingles, digest_size=16).digest() if len(shingles) else None for shingles in sets]
-        return keys, list(map(len, sets)), ids, list_array(minhash.signatures(sets))
+        signatures = minhash.signatures(sets)
+        return keys, list(map(len, sets)), ids, list_array(signatures), list_array(minhash.buckets(signatures))
 
-    schema = f"{ROW_KEY}, n_shingles bigint, set_id binary, signature array<int>"
+    schema = f"{ROW_KEY}, n_shingles bigint, set_id binary, signature array<int>, buckets array<bigint>"
     return map_slices(docs.select(row_key(docs), text_or_empty()), sketch_slice, schema)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One ``node`` per set, with its signature and its ``first`` row: that of the smallest id, null ids last."""
     first = F.min(F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key")).alias("first")
-    sets = sketches.dropna(subset="set_id").groupBy("set_id").agg(first, F.first("signature").alias("signature"))
+    shared = (F.first(name).alias(name) for name in ("signature", "buckets"))
+    sets = sketches.dropna(subset="set_id").groupBy("set_id").agg(first, F.count("*").alias("rows"), *shared)
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _shared_buckets(sets: DataFrame) -> DataFrame:
     """Each ``node`` of each ``bucket`` that has several, with the bucket's ``leader`` and number of ``members``."""
-    firsts = range(1, minhash.bands * minhash.rows + 1, minhash.rows)
-    bands = [F.xxhash64(F.lit(first), F.slice("signature", first, minhash.rows)) for first in firsts]
-    placed = sets.select("node", F.array(*bands).alias("buckets")).select("node", F.explode("buckets").alias("bucket"))
+    placed = sets.select("node", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    return lookup(placed, buckets.where(F.col("members") > 1).hint("merge"), ["bucket"], "inner")
+    return lookup_stored(placed, store(buckets.where(F.col("members") > 1)), ["bucket"], "inner")
 
 
 def _suspects(docs: DataFrame, sets: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -103,12 +110,21 @@ def _suspects(docs: DataFrame, sets: DataFrame, buckets: DataFrame) -> DataFrame
     return lookup(texts, shared, ["row_key"], "inner").dropDuplicates(["node"]).select("node", "signature", "text")
 
 
-def _confirm(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose signatures agree well enough and whose full sets reach the threshold."""
+def _attach(pairs: DataFrame, suspects: DataFrame, end: str, *columns: str) -> DataFrame:
+    """Give pairs those columns of one ``end`` that they lack."""
+    lacking = [F.col(name).alias(f"{name}_{end}") for name in columns if f"{name}_{end}" not in pairs.columns]
+    return lookup(pairs, suspects.select(F.col("node").alias(end), *lacking), [end], "inner") if lacking else pairs
+
+
+def _verify(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose signatures agree well enough. One text comes along, which saves a join."""
+    signed = _attach(_attach(pairs, suspects, "b", "signature"), suspects, "a", "signature", "text")
+    agreement = F.size(F.array_remove(F.zip_with("signature_a", "signature_b", lambda a, b: a == b), False))
+    return signed.where(agreement >= minhash.least_agreement)
+
 
-    def attach(rows: DataFrame, end: str, *columns: str) -> DataFrame:
-        named = suspects.select("node", *columns).toDF(end, *(f"{column}_{end}" for column in columns))
-        return lookup(rows, named, [end], "inner")
+def _confirm(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose full sets reach the threshold, stored."""
 
     def compare_slice(a: pa.Array, b: pa.Array, *texts: pa.Array) -> tuple:
         distinct = pa.concat_arrays(texts).dictionary_encode()
@@ -118,14 +134,12 @@ def _confirm(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFra
             linked.append(100 * common >= minhash.percent * (len(sets[left]) + len(sets[right]) - common))
         return a.filter(linked), b.filter(linked)
 
-    signed = attach(attach(pairs, "b", "signature"), "a", "signature", "text")
-    agreement = F.size(F.array_remove(F.zip_with("signature_a", "signature_b", lambda a, b: a == b), False))
-    verified = attach(signed.where(agreement >= minhash.least_agreement), "b", "text")
-    return map_slices(verified.select("a", "b", "text_a", "text_b"), compare_slice, "a bigint, b bigint")
+    texts = _attach(_attach(pairs, suspects, "a", "text"), suspects, "b", "text").select("a", "b", "text_a", "text_b")
+    return store(map_slices(texts, compare_slice, "a bigint, b bigint"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    return lookup_stored(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
 def _unsettled_sets(buckets: DataFrame, components: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
@@ -142,19 +156,18 @@ def _unsettled_sets(buckets: DataFrame, components: DataFrame, suspects: DataFra
 
 
 def _components(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    buckets = store(_shared_buckets(sets, minhash))
+    buckets = store(_shared_buckets(sets))
     suspects = store(_suspects(docs, sets, buckets))
     tried = buckets.where(F.col("node") != F.col("leader")).select("node", "leader").toDF("a", "b").distinct()
-    components = star_components(_confirm(tried, suspects, minhash))
+    components = star_components(_confirm(_verify(tried, suspects, minhash), suspects, minhash))
     unsettled = store(_unsettled_sets(buckets, components, suspects, minhash))
     if unsettled.isEmpty():
         return components
-    entries = store(_with_component(prefix_entries(unsettled, minhash.percent), components))
+    entries = store(prefix_entries(unsettled, minhash.percent))
     for propose in likeliest_pairs, remaining_pairs:
-        links = store(_confirm(propose(entries), suspects, minhash))
-        if not links.isEmpty():
+        links = _confirm(propose(store(_with_component(entries, components))), suspects, minhash)
+        if links.count():
             components = star_components(links.union(components))
-            entries = store(_with_component(entries.drop("component"), components))
     return components
 
 
@@ -162,9 +175,13 @@ def _classify(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Per row its ``row_key``, ``n_shingles`` and the key of the ``keeper``, the first row of its component."""
     sketches = store(_sketch(docs, minhash))
     sets = store(_distinct_sets(sketches))
-    placed = _with_component(sets.select("set_id", "node", "first"), _components(docs, sets, minhash))
-    keepers = placed.groupBy("component").agg(F.min("first")["row_key"].alias("keeper"))
-    kept_for = lookup(sketches, lookup(placed, keepers, ["component"]).select("set_id", "keeper"), ["set_id"])
+    components = _components(docs, sets, minhash)
+    linked = store(components.union(components.select(F.col("component").alias("node"), "component").distinct()))
+    placed = lookup_stored(sets, linked, ["node"]).where(F.col("component").isNotNull() | (F.col("rows") > 1))
+    duplicated = store(placed.select("set_id", "first", F.coalesce("component", "node").alias("component")))
+    keepers = store(duplicated.groupBy("component").agg(F.min("first")["row_key"].alias("keeper")))
+    by_set = store(lookup_stored(duplicated, keepers, ["component"]).select("set_id", "keeper"))
+    kept_for = lookup_stored(sketches, by_set, ["set_id"])
     return kept_for.select("row_key", "n_shingles", F.coalesce("keeper", "row_key").alias("keeper"))
 
 

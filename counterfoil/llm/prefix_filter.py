@@ -10,7 +10,7 @@ Only a short prefix has any use, and a passage that many documents share sorts b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.llm.corpus import store
+from counterfoil.llm.corpus import lookup_stored, store
 from counterfoil.operators.joins import lookup, tiled_join
 
 
@@ -51,7 +51,7 @@ def likeliest_pairs(entries: DataFrame) -> DataFrame:
     """
     host = F.struct("host_reach", "host_size", "host_node", "host_component")
     best = _hosts(entries).groupBy("element").agg(F.max(host).alias("host")).select("element", "host.*")
-    return _as_pairs(lookup(entries, best, ["element"], "inner"))
+    return _as_pairs(lookup_stored(entries, store(best), ["element"], "inner"))
 
 
 def remaining_pairs(entries: DataFrame) -> DataFrame:
@@ -61,5 +61,6 @@ def remaining_pairs(entries: DataFrame) -> DataFrame:
     """
     hosts, group = _hosts(entries), ["element", "host_component"]
     limits = hosts.groupBy(*group).agg(F.min("host_size").alias("host_size"), F.max("host_reach").alias("host_reach"))
-    promising = store(tiled_join(entries, limits, ["element"]).where(_may_link()).drop("host_size", "host_reach"))
+    met = tiled_join(entries, store(limits), ["element"])
+    promising = store(met.where(_may_link()).drop("host_size", "host_reach"))
     return _as_pairs(tiled_join(promising, hosts, group).where(F.col("host_size") <= F.col("size")))

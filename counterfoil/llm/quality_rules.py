@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterfoil.llm.corpus import WORD, packed, row_key, store, text_or_empty, with_group_figures
+from counterfoil.llm.corpus import WORD, lookup_stored, packed, row_key, store, text_or_empty
 from counterfoil.operators.frames import union_all
 from counterfoil.operators.joins import lookup
 
@@ -149,7 +149,7 @@ def _verdicts(docs: DataFrame, width: float, min_documents: int) -> DataFrame:
     def outside(signal: Column, value: Column) -> Column:
         return ~value.between(F.col("fences")[signal]["low"], F.col("fences")[signal]["high"])
 
-    joined = with_group_figures(measured, thresholds, GROUP)
+    joined = lookup_stored(measured, thresholds, GROUP)
     judged = joined.withColumn("outliers", F.map_keys(F.map_filter(_signals(), outside)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 

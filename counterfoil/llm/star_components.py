@@ -5,44 +5,43 @@ O(log² n) steps every component is a star around its least node. A step is an a
 neighbours of a busy node are never gathered in one task.
 """
 
-from itertools import cycle
+from itertools import cycle, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.llm.corpus import store
-from counterfoil.operators.joins import lookup
+from counterfoil.llm.corpus import lookup_stored, store
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    """Each node that has a smaller neighbour, and the least one."""
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+    """Each ``node`` that has a smaller neighbour, the ``least`` one, and whether it is the only one."""
+    ends = [
+        F.struct(F.col(own).alias("node"), F.col(other).alias("other")) for own, other in permutations(links.columns)
+    ]
+    nodes = links.select(F.inline(F.array(*ends))).groupBy("node")
+    least = nodes.agg(F.min("other").alias("least"), (F.min("other") == F.max("other")).alias("is_leaf"))
+    return least.where(F.col("least") < F.col("node"))
 
 
-def large_star(links: DataFrame) -> DataFrame:
+def large_star(links: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to the least of the node and its neighbours."""
-    moved = lookup(links, _least_neighbours(links).toDF("low", "least"), ["low"])
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    moved = lookup_stored(links, neighbours.withColumnRenamed("node", "low"), ["low"])
+    return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def small_star(links: DataFrame) -> DataFrame:
+def small_star(links: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the least of them."""
-    moved = lookup(links, _least_neighbours(links), ["high"], "inner")
+    moved = lookup_stored(links, neighbours.withColumnRenamed("node", "high"), ["high"])
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(node.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    is_open = (F.max("is_high") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(is_open.alias("open")).where("open").isEmpty()
+    return moved.select(node.alias("high"), F.col("least").alias("low"))
 
 
 def star_components(pairs: DataFrame) -> DataFrame:
-    """From links between ``a`` and ``b``: every ``node`` but the least of its component, and that ``component``."""
-    ordered = pairs.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b"))
-    links, steps = store(ordered.toDF("high", "low").distinct()), cycle([large_star, small_star])
-    while not _are_stars(links):
-        links = store(next(steps)(links))
-    return links.toDF("node", "component")
+    """From stored links of ``a`` and ``b``: every ``node`` but the least of its component, and that ``component``."""
+    links = pairs.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("high", "low")
+    for step in cycle([large_star, small_star]):
+        neighbours = store(_least_neighbours(links))
+        if neighbours.where(~F.col("is_leaf")).count() == 0:
+            break
+        links = store(step(links, neighbours))
+    return neighbours.select("node", F.col("least").alias("component"))

@@ -18,7 +18,12 @@ CLASHING_NAMES = (
 
 ODD_TEXTS = [
     *(None, "", " ", " \t\n\x0b\x0c\r", "one", "Two  words", " edge ", "a\x00b", "no\u00a0break\u2003here", "▁ ▁x▁"),
-    *("<s> </s> <unk> <0x41> <|endoftext|>", "ﬁ ½ ｶﾞ e\u0301 ẞ İ ¨", "漢字かな 😀🧑\u200d🚀 \U0010ffff \ufffd", "\n\nx\n\nx\r\n"),
+    *(
+        "<s> </s> <unk> <0x41> <|endoftext|>",
+        "ﬁ ½ ｶﾞ e\u0301 ẞ İ ¨",
+        "漢字かな 😀🧑\u200d🚀 \U0010ffff \ufffd",
+        "\n\nx\n\nx\r\n",
+    ),
 ]
 
 

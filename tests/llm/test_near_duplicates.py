@@ -99,7 +99,8 @@ def test_prefix_filter_loses_no_link_and_pairs_neither_a_component_nor_a_shared_
     assert remaining_pairs(entries.withColumn("component", F.greatest("node", F.lit(119)))).isEmpty()
 
 
-def test_stars_equal_the_components_of_a_tangled_graph(spark):
+def test_stars_equal_the_components_of_a_tangled_graph_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("counterfoil.llm.corpus._MAX_BROADCAST_ROWS", 10)
     draw = random.Random(3)
     pairs = [(draw.randrange(300), draw.randrange(300)) for _ in range(170)] + [(299, node) for node in range(250, 299)]
     expected = {(node, min(group)) for node, group in enumerate(groups_of(300, pairs)) if node != min(group)}
