@@ -122,12 +122,12 @@ def fit_quality_classifier(
     """
     usable = labels.where(F.col("label").isin(0, 1)).select(doc_id(), F.col("label").cast("double")).dropna()
     chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
-    examples = store(docs.select(doc_id(), text_or_empty()).join(F.broadcast(chosen), "doc_id").distinct())
-    dealt = examples.repartition(shards, "doc_id")
-    shuffled = dealt.sortWithinPartitions(F.xxhash64("doc_id", "text", "label")).select("text", "label")
+    labelled = docs.select(doc_id(), text_or_empty()).join(F.broadcast(chosen), "doc_id")
+    dealt = labelled.distinct().repartition(shards, "doc_id")
+    examples = store(dealt.sortWithinPartitions(F.xxhash64("doc_id", "text", "label")).select("text", "label"))
     state = np.zeros((2, 1 << features.bits))
     for _ in range(epochs):
-        state = _after_epoch(shuffled, state, features, ftrl)
+        state = _after_epoch(examples, state, features, ftrl)
     return QualityClassifier(features, ftrl.weights(*state))
 
 
