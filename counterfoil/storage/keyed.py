@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.operators.joins import lookup
-from counterfoil.storage.tables import Part, Table
+from counterfoil.storage.tables import SLOT, Part, Table
 
 # Changes are folded into the main files once they take up this share of them.
 FOLD_AT_SHARE = 0.5
@@ -18,7 +18,6 @@ _FEW_CHANGES_BYTES = 10 * 1024**2
 # A lookup of more different values than this would read most of the table anyway, so it pushes none into the scan.
 _MAX_PUSHED_VALUES = 1_024
 
-_SLOT = "_slot"
 _LOW_BITS = 2**32 - 1
 
 
@@ -58,12 +57,12 @@ class KeyedTable:
         self.table.append(self._sorted(changes), label)
         main, *recent = self.table.parts()
         if _size(recent) > FOLD_AT_SHARE * main.size_bytes:
-            self.table.rewrite(self._sorted(self.combine(self.table.read().drop(_SLOT))))
+            self.table.rewrite(self._sorted(self.combine(self.table.read().drop(SLOT))))
 
     def read(self) -> DataFrame:
         """The current rows."""
         parts, keys = self.table.parts(), list(self.keys)
-        main, recent = (self.table.read_parts(some).drop(_SLOT) for some in (parts[:1], parts[1:]))
+        main, recent = (self.table.read_parts(some).drop(SLOT) for some in (parts[:1], parts[1:]))
         if len(parts) < 2:
             return main
         if _size(parts[1:]) > _FEW_CHANGES_BYTES:
@@ -73,7 +72,7 @@ class KeyedTable:
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, whose columns are all of ``found_by`` or its first."""
-        return self.combine(lookup(self._scan_for(wanted).drop(_SLOT), wanted.distinct(), wanted.columns, "left_semi"))
+        return self.combine(lookup(self._scan_for(wanted).drop(SLOT), wanted.distinct(), wanted.columns, "left_semi"))
 
     def _slot(self, columns: Sequence[str]) -> Column:
         """The first column's hash in the high bits, so that its rows lie together, and the others' in the low bits."""
@@ -81,7 +80,7 @@ class KeyedTable:
         return F.xxhash64(first).bitwiseAND(~_LOW_BITS) + (F.xxhash64(*others).bitwiseAND(_LOW_BITS) if others else 0)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLOT, self._slot(self.found_by)).orderBy(_SLOT) if self.found_by else rows
+        return rows.withColumn(SLOT, self._slot(self.found_by)).orderBy(SLOT) if self.found_by else rows
 
     def _scan_for(self, wanted: DataFrame) -> DataFrame:
         rows = self.table.read()
@@ -91,5 +90,5 @@ class KeyedTable:
         if len(slots) > _MAX_PUSHED_VALUES:
             return rows
         width = _LOW_BITS if len(wanted.columns) < len(self.found_by) else 0
-        ranges = [f"{_SLOT} >= {slot} AND {_SLOT} <= {slot + width}" for (slot,) in slots]
+        ranges = [f"{SLOT} >= {slot} AND {SLOT} <= {slot + width}" for (slot,) in slots]
         return rows.where(_any_of(ranges or ["false"]))

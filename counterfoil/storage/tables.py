@@ -30,8 +30,9 @@ _SMALL_PART_BYTES = 128 * 1024**2
 # Only the latest work is ever done again, so a table needs to remember few labels.
 MAX_LABELS = 100
 
-# The unit in which a scan can skip the rows of a sorted file.
-_PAGE_ROWS = {"parquet.page.row.count.limit": 1_000}
+# Rows with this column are sorted by it and looked up by it. They get small pages, the unit that a scan can skip.
+SLOT = "_slot"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
 
 _POINTER = "_current.json"
 
@@ -156,7 +157,7 @@ class Table:
         target = f"{self.location}/{folder}"
         _own_folders.add(target)
         if self.partition is None:
-            rows.write.options(**_PAGE_ROWS).parquet(target)
+            rows.write.options(**(_SMALL_PAGES if SLOT in rows.columns else {})).parquet(target)
             return [self._measured(folder, None)]
         rows.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy("part").parquet(target)
         names = [entry.base_name for entry in files.list_folder(target) if entry.base_name.startswith("part=")]
