@@ -14,12 +14,16 @@ _MAX_BITS = 1024
 
 
 class Feistel:
-    """One permutation per ``tweak`` and size, so that different kinds of value don't share one."""
+    """One permutation per ``tweak`` and size, so that different kinds of value don't share one.
 
-    def __init__(self, secret: str):
+    The ``inverse`` network of the same secret undoes each of them.
+    """
+
+    def __init__(self, secret: str, inverse: bool = False):
         if not secret:
             raise ValueError("the secret must not be empty")
         self._key = hashlib.sha256(secret.encode()).digest()
+        self._steps = sorted(range(_FEISTEL_STEPS), reverse=inverse)
 
     def permute(self, value: int, size: int, tweak: str) -> int:
         """The image of a value in ``range(size)``."""
@@ -29,12 +33,12 @@ class Feistel:
         mask = (1 << half_bits) - 1
         keyed = hashlib.blake2b(f"{tweak}:{size}:".encode(), key=self._key)
         while True:
-            left, right = value >> half_bits, value & mask
-            for step in range(_FEISTEL_STEPS):
+            halves = [value >> half_bits, value & mask]
+            for step in self._steps:
                 state = keyed.copy()
-                state.update(b"%d:%d" % (step, right))
-                left, right = right, left ^ (int.from_bytes(state.digest()) & mask)
-            value = left << half_bits | right
+                state.update(b"%d:%d" % (step, halves[1 - step % 2]))
+                halves[step % 2] ^= int.from_bytes(state.digest()) & mask
+            value = halves[0] << half_bits | halves[1]
             if value < size:
                 return value
 

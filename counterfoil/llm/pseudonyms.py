@@ -7,9 +7,7 @@ values is kept, so there is nothing to shuffle and nothing to leak but the secre
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from datetime import date, timedelta
-from string import ascii_lowercase, digits
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,125 +19,14 @@ from pyspark.sql.types import StructType
 from counterfoil.llm.arrays import slices
 from counterfoil.llm.corpus import doc_id
 from counterfoil.llm.feistel import Feistel
-
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-
-# The numbers with one, two and three digits that an octet of an IP address can be.
-_OCTETS = range(10), range(10, 100), range(100, 256)
-
-# The area, group and serial numbers that United States social security numbers are issued with.
-_SSN_FIELDS = [area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)
+from counterfoil.llm.personal_values import KINDS
 
 _RESULT = "text string, spans array<struct<kind: string, begin: int, end: int>>"
 
-
-def _digits_of(value: str) -> str:
-    return re.sub(r"[^0-9]", "", value)
-
-
-def _fill(layout: str, parts: Iterable, slot: str = "[0-9]") -> str:
-    """Put new parts into the slots of a value, keeping its punctuation and the width of each slot."""
-    parts = iter(parts)
-    return re.sub(slot, lambda old: str(next(parts)).zfill(len(old[0])), layout)
-
-
-def _permute_digits(number: str, cipher: Feistel, tweak: str) -> str:
-    return "".join(cipher.permute_symbols(number, [digits] * len(number), tweak))
-
-
-def luhn_digit(body: str) -> str:
-    """The check digit that completes a card number."""
-    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(body)))
-    return str(-sum(value // 10 + value % 10 for value in weighted) % 10)
-
-
-def _card(value: str, cipher: Feistel) -> str | None:
-    """The first digit, which names the card's network, stays."""
-    number = _digits_of(value)
-    if not 13 <= len(number) <= 19 or luhn_digit(number[:-1]) != number[-1]:
-        return None
-    body = number[0] + _permute_digits(number[1:-1], cipher, f"card {number[0]}")
-    return _fill(value, body + luhn_digit(body))
-
-
-def iban_check(country: str, account: str) -> str:
-    """The two check digits of an international bank account number."""
-    return f"{98 - int(''.join(str(int(symbol, 36)) for symbol in account + country)) * 100 % 97:02}"
-
-
-def _iban(value: str, cipher: Feistel) -> str | None:
-    """The country and any letters of the bank's code stay."""
-    country, check, account = value[:2], value[2:4], value[4:].replace(" ", "")
-    if not 11 <= len(account) <= 30 or iban_check(country, account) != check:
-        return None
-    number = _permute_digits(_digits_of(account), cipher, f"iban {country}")
-    return _fill(value, iban_check(country, _fill(account, number)) + number)
-
-
-def _ssn(value: str, cipher: Feistel) -> str | None:
-    fields = list(map(int, value.split("-")))
-    if any(field not in issued for field, issued in zip(fields, _SSN_FIELDS)):
-        return None
-    return _fill(value, cipher.permute_symbols(fields, _SSN_FIELDS, "ssn"), "[0-9]+")
-
-
-def _phone(value: str, cipher: Feistel) -> str | None:
-    """A North American number is the same with or without its leading 1. Others keep their first two digits."""
-    number = _digits_of(value)
-    if not 8 <= len(number) <= 15:
-        return None
-    if value[0] == "+" and number[0] != "1":
-        return _fill(value, number[:2] + _permute_digits(number[2:], cipher, f"phone {number[:2]}"))
-    national, alphabets = number[-10:], [digits] * 10
-    for code_start in 0, 3:
-        alphabets[code_start] = digits[2:] if national[code_start] >= "2" else digits[:2]
-    return _fill(value, [*number[:-10], *cipher.permute_symbols(national, alphabets, "phone 1")])
-
-
-def _ip_address(value: str, cipher: Feistel) -> str | None:
-    octets, alphabets = zip(*((int(octet), _OCTETS[len(octet) - 1]) for octet in value.split(".")))
-    if any(octet not in alphabet for octet, alphabet in zip(octets, alphabets)):
-        return None
-    return _fill(value, cipher.permute_symbols(octets, alphabets, "ip"), "[0-9]+")
-
-
-def _date(value: str, cipher: Feistel) -> str | None:
-    """With the year last, the day is taken to come first unless only the other reading is a day of the calendar."""
-    fields = list(map(int, re.split(r"[^0-9]", value)))
-    for order in ["year month day"] if value[:4].isdigit() else ["day month year", "month day year"]:
-        try:
-            day = date(**dict(zip(order.split(), fields)))
-        except ValueError:
-            continue
-        place = cipher.permute((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date")
-        return _fill(value, (getattr(_FIRST_DAY + timedelta(place), name) for name in order.split()), "[0-9]+")
-    return None
-
-
-def _email(value: str, cipher: Feistel) -> str:
-    """The mailbox's letters and digits are permuted. Its case and the domain stay."""
-    mailbox, _, domain = value.lower().partition("@")
-    alphabets = [digits if symbol.isdigit() else ascii_lowercase if symbol.isalpha() else symbol for symbol in mailbox]
-    image = cipher.permute_symbols(mailbox, alphabets, f"email {domain}")
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(value, image)) + value[len(mailbox) :]
-
-
-# Each kind's layouts, and the function that gives a valid value's pseudonym and None for any other. Where matches
-# overlap, the earlier kind wins.
-_KINDS = {
-    "email": (r"[\w.%+-]{1,64}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
-    "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
-    "date": (r"(?:19|20)\d\d([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2(?:19|20)\d\d", _date),
-    "ip_address": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
-    "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
-    "card": (r"(?<!\d\.)(?<!\+)\d{4}(?:\d{9,15}|([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5})", _card),
-    "phone": (r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:[ .-]?\d){7,14}", _phone),
-}
-
 # A value doesn't begin or end inside a longer run of letters and digits, but a time may follow a date.
 _PATTERNS = {
     kind: re.compile(rf"(?<![A-Za-z\d])(?:{layouts})(?:(?![A-Za-z\d])|(?=T\d\d:))", re.ASCII)
-    for kind, (layouts, _) in _KINDS.items()
+    for kind, (layouts, _) in KINDS.items()
 }
 
 # Every value holds one of these characters, and reaches no farther from them than an email's domain can.
@@ -147,18 +34,37 @@ _CLUE, _REACH = "[0-9@]", 600
 _CLUSTER_OF_CLUES = re.compile(f"{_CLUE}(?:[^0-9@]{{0,{2 * _REACH}}}+{_CLUE})*+")
 
 
+def _longest_valid(match: re.Match, kind: str, cipher: Feistel) -> str | None:
+    """The pseudonym of a match or, since it may have run on into the next words, of its longest valid beginning."""
+    _, replace = KINDS[kind]
+    while match:
+        if pseudonym := replace(match[0], cipher):
+            return pseudonym
+        match = _PATTERNS[kind].match(match[0].rpartition(" ")[0])
+    return None
+
+
+def _values_between(text: str, start: int, stop: int, cipher: Feistel) -> Iterator[tuple[int, int, str, str]]:
+    """The span, kind and pseudonym of each value. A match that is refused doesn't hide a value that begins in it."""
+    taken = bytearray(stop - start)
+    for kind, pattern in _PATTERNS.items():
+        position = start
+        while match := pattern.search(text, position, stop):
+            pseudonym = _longest_valid(match, kind, cipher) or ""
+            begin, end = match.start(), match.start() + len(pseudonym)
+            if pseudonym and not any(taken[begin - start : end - start]):
+                taken[begin - start : end - start] = b"\x01" * len(pseudonym)
+                yield begin, end, kind, pseudonym
+                position = end
+            else:
+                position = begin + 1
+
+
 def pseudonymize_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """A text of the same length with pseudonyms, and each one's kind and span of characters."""
     spans, parts, done = [], [], 0
     for cluster in _CLUSTER_OF_CLUES.finditer(text):
-        start, stop = max(cluster.start() - _REACH, 0), cluster.end() + _REACH
-        taken, found = bytearray(stop - start), []
-        for kind, (_, replace) in _KINDS.items():
-            for match in _PATTERNS[kind].finditer(text, start, stop):
-                place = slice(match.start() - start, match.end() - start)
-                if not any(taken[place]) and (pseudonym := replace(match[0], cipher)):
-                    taken[place] = b"\x01" * len(pseudonym)
-                    found.append((*match.span(), kind, pseudonym))
+        found = _values_between(text, max(cluster.start() - _REACH, 0), cluster.end() + _REACH, cipher)
         for begin, end, kind, pseudonym in sorted(found):
             spans.append((kind, begin, end))
             parts += text[done:begin], pseudonym
@@ -166,9 +72,9 @@ def pseudonymize_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str,
     return "".join([*parts, text[done:]]), spans
 
 
-def pseudonymized(text: Column, secret: str) -> Column:
+def pseudonymized(text: Column, cipher: Feistel) -> Column:
     """A struct of the new ``text`` and the ``spans`` of its pseudonyms. A null text stays null and has none."""
-    cipher, result = Feistel(secret), StructType.fromDDL(_RESULT)
+    result = StructType.fromDDL(_RESULT)
     text_field, spans_field = to_arrow_type(result)
 
     def rewrite(texts: pa.Array) -> pa.StructArray:
@@ -192,10 +98,19 @@ def find_and_pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     Every row gives one row, repeated ones and those without an id too. Null and empty texts, and values that fail
     their validation, stay as they are. Other columns are ignored, and an empty table gives no rows.
     """
-    rewritten = docs.select(doc_id(), pseudonymized(F.col("text"), secret).alias("new"))
+    rewritten = docs.select(doc_id(), pseudonymized(F.col("text"), Feistel(secret)).alias("new"))
     return rewritten.select("doc_id", "new.text", F.size("new.spans").cast("bigint").alias("n_replaced"), "new.spans")
 
 
 def pseudonymize_documents(docs: DataFrame, secret: str) -> DataFrame:
     """Every row with all its columns, and the text of ``find_and_pseudonymize``. Lengths don't change."""
-    return docs.withColumn("text", pseudonymized(F.col("text"), secret)["text"])
+    return docs.withColumn("text", pseudonymized(F.col("text"), Feistel(secret))["text"])
+
+
+def restore_documents(docs: DataFrame, secret: str) -> DataFrame:
+    """Undo ``pseudonymize_documents``, for whoever holds the secret. Rows and columns are treated as there.
+
+    Values are recognised anew. So where a pseudonym and a number right beside it happen to form another valid value,
+    the text doesn't come back as it was, and an IPv6 address may come back in lower case.
+    """
+    return docs.withColumn("text", pseudonymized(F.col("text"), Feistel(secret, inverse=True))["text"])

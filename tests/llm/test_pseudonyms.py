@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from ipaddress import ip_address
 
 import pytest
@@ -10,14 +10,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from counterfoil.llm.feistel import Feistel
-from counterfoil.llm.pseudonyms import find_and_pseudonymize, pseudonymize_text
+from counterfoil.llm.pseudonyms import (
+    find_and_pseudonymize,
+    pseudonymize_documents,
+    pseudonymize_text,
+    restore_documents,
+)
 from counterfoil.llm.queries import SECRET_SETTING, pseudonym_secret, pseudonymized_texts
 from counterfoil.session import configured
 from tests.llm.support import documents, odd_rows, plan_of, prose, sample_rows
 from tests.support.spark import bag, records
 
 SECRET = "made up for the test"
-CIPHER = Feistel(SECRET)
+CIPHER, INVERSE = Feistel(SECRET), Feistel(SECRET, inverse=True)
 
 EXAMPLES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"],
@@ -25,7 +30,8 @@ EXAMPLES = {
     "ssn": ["219-09-9999"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "(202) 555 0143", "+12025550143", "+44 20 7946 0958"],
     "ip_address": ["192.0.2.41", "203.0.113.255"],
-    "date": ["1984-02-29", "29.02.1984", "02/29/1984"],
+    "date": ["1984-02-29", "29.02.1984", "02/29/1984", "3/7/1985", "1985-12-3"],
+    "date_in_words": ["3 March 1985", "March 3, 1985", "29-Feb-1984", "Oct. 21st, 2001", "1st August 1999"],
     "email": ["Jo.doe+7@mail.example.com"],
 }
 
@@ -50,6 +56,7 @@ def passes_luhn(number):
 @pytest.mark.parametrize("size", [1, 2, 10, 256, 1000])
 def test_the_network_is_a_permutation(size):
     assert sorted(CIPHER.permute(value, size, "tweak") for value in range(size)) == list(range(size))
+    assert all(INVERSE.permute(CIPHER.permute(value, size, "tweak"), size, "tweak") == value for value in range(size))
 
 
 @pytest.mark.parametrize(("kind", "value"), [(kind, value) for kind, values in EXAMPLES.items() for value in values])
@@ -58,6 +65,7 @@ def test_a_value_changes_within_its_layout_by_the_secret_alone(kind, value):
     assert text == f"é 12, {changed(value)}. End" and spans == [(kind, 6, 6 + len(value))]
     assert layout(changed(value)) == layout(value)
     assert len({value, changed(value), changed(value, Feistel("another"))}) == 3
+    assert changed(changed(value), INVERSE) == value
 
 
 def test_pseudonyms_are_valid_values():
@@ -76,6 +84,45 @@ def test_equal_values_stay_linked_across_layouts():
     assert changed("JO@EXAMPLE.COM").lower() == changed("jo@example.com")
 
 
+@pytest.mark.parametrize("layouts", [("%d/%m/%Y", "%m/%d/%Y"), ("%-d.%-m.%Y", "%d.%m.%Y"), ("%-d %B %Y", "%-d %b %Y")])
+def test_dates_in_layouts_that_look_alike_never_share_a_pseudonym(layouts):
+    values = {date.fromordinal(730_000 + day).strftime(each) for day in range(731) for each in layouts}
+    for value in values:
+        pseudonym = changed(value)
+        assert layout(pseudonym) == layout(value) and changed(pseudonym, INVERSE) == value
+
+
+def test_dates_in_words_stay_linked_and_impossible_ones_stay():
+    assert datetime.strptime(changed("3 March 1985"), "%d %B %Y") == datetime.strptime(
+        changed("March 3, 1985"), "%B %d, %Y"
+    )
+    assert datetime.strptime(changed("29-Feb-1984"), "%d-%b-%Y") == datetime.fromisoformat(changed("1984-02-29"))
+    assert pseudonymize_text("30 February 1984, in May 1999", CIPHER)[1] == []
+
+
+def test_spellings_of_an_ipv6_address_stay_one_address():
+    spellings = ["2001:db8:a3::8a2e:370:7334", "2001:0DB8:00A3:0000:0000:8A2E:0370:7334"]
+    (image,) = {ip_address(changed(value)) for value in spellings}
+    assert image != ip_address(spellings[0])
+    for value in spellings:
+        text, spans = pseudonymize_text(f"[{value}]:80", CIPHER)
+        assert spans == [("ipv6_address", 1, 1 + len(value))] and changed(text, INVERSE) == f"[{value}]:80"
+    assert pseudonymize_text("x[2000::2], y[2000:3000:2], 12:30:45", CIPHER)[1] == []
+
+
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("", "BE68 5390 0754 7034", " EUR"),
+        ("", "BE68 5390 0754 7034", " 2024 PAID"),
+        ("2024 ", "4111 1111 1111 1111", ""),
+        ("AB12 ", "DE89 3704 0044 0532 0130 00", ""),
+    ],
+)
+def test_a_neighbour_that_looks_like_part_of_a_value_does_not_hide_it(before, value, after):
+    assert changed(value) != value and changed(before + value + after) == before + changed(value) + after
+
+
 def test_invalid_values_and_ordinary_numbers_stay():
     text = "4111111111111112, 1.2.3.4.5, 256.1.1.1, 2023-02-30, 666-12-3456, GB83WEST12345698765432, v4.0, 1999, @home"
     assert pseudonymize_text(text, CIPHER) == (text, [])
@@ -113,6 +160,12 @@ def test_job_leaves_no_personal_value_and_touches_nothing_else(spark, sample_dir
         assert personal.split(row.text) == personal.split(originals[row.doc_id])
 
 
+def test_the_secret_restores_a_corpus(spark, sample_dir):
+    docs = documents(spark, [*sample_rows(sample_dir, "documents", "doc_id", "text"), *odd_rows()]).drop("tags")
+    hidden = pseudonymize_documents(docs, SECRET)
+    assert bag(hidden) != bag(restore_documents(hidden, SECRET)) == bag(docs)
+
+
 def test_a_missing_secret_is_warned_about(spark):
     with pytest.warns(UserWarning, match="anyone can reverse"):
         pseudonym_secret(spark)
