@@ -36,7 +36,7 @@ from counterfoil.operators.joins import lookup, split_by_size
 # A piece of text is known by its document, by a hash that tells texts of one id apart, and by its place in the text.
 _DOCUMENT = ["doc_id", "version"]
 _PIECE = [*_DOCUMENT, "offset"]
-_PIECE_SCHEMA = "doc_id bigint, version int, offset bigint"
+_PIECE_SCHEMA = "doc_id bigint, version bigint, offset bigint"
 
 _WINDOWS_AT_A_TIME = 32_768
 _SORT_BYTES = 256 * 1024
@@ -153,7 +153,7 @@ def _sorted_repeats(stretches: DataFrame, length: int) -> DataFrame:
     return map_batches(
         spread(stretches, "anchor").sortWithinPartitions("anchor"),
         lambda parts: (_repeats_among(portion, length) for portion in _whole_anchors(parts)),
-        "doc_id bigint, version int, begin bigint, end bigint",
+        "doc_id bigint, version bigint, begin bigint, end bigint",
     )
 
 
@@ -205,7 +205,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 512)
     """
     if length < 2 or crowd < 1:
         raise ValueError("a repeat must be at least two bytes long, and a crowd positive")
-    version = F.hash(text_or_empty()).alias("version")
+    version = F.xxhash64(text_or_empty()).alias("version")
     texts = docs.select(F.col("doc_id").cast("bigint"), version, text_or_empty().cast("binary").alias("text"))
     pieces = texts.where(F.length("text") >= length).select(*_DOCUMENT, F.lit(0).cast("bigint").alias("offset"), "text")
     by_document = _repeats(pieces, length, crowd).groupBy(*_DOCUMENT)

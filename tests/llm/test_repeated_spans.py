@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from counterfoil.llm.queries import repeated_passages
 from counterfoil.llm.repeated_spans import remove_repeated_spans
@@ -74,6 +75,13 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, length):
     assert_equals_brute_force(spark, list(enumerate(texts)), length, crowd=5)
 
 
+def test_texts_of_one_id_are_told_apart_where_a_32_bit_hash_fails(spark):
+    texts = spark.range(400_000).select(F.repeat(F.sha2(F.col("id").cast("string"), 512), 2).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.min("text").alias("copied"), F.max("text").alias("unique"))
+    _, copied, unique = alike.where(F.col("copied") != F.col("unique")).first()
+    assert_equals_brute_force(spark, [(None, copied), (None, unique), (1, copied)], 200)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
 
