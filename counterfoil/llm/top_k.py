@@ -6,7 +6,8 @@ term is a dimension with a sign, so the summed maxima bound a block's scores for
 its blocks in descending order of that bound, and stops where the bound falls below its k-th best score.
 
 The index is built in shards and the queries are dealt into batches. One task searches one shard for one batch, so
-neither side is broadcast or has to fit anywhere.
+neither side is broadcast or has to fit anywhere. Each shard travels once per batch and each batch once per shard,
+which costs least where the two are of one size.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from counterfoil.operators.frames import keep_least, spread
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max
 
+_QUERIES_AT_A_TIME = 1_024
+
 _BLOCKS = "shard bigint, ids array<bigint>, forward array<bigint>, maxima array<bigint>"
 
 
@@ -40,7 +43,7 @@ def top_k_search(
     k: int,
     block_rows: int = 64,
     shard_rows: int = 16_384,
-    batch_rows: int = 1_024,
+    batch_rows: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` rows of highest inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -53,13 +56,16 @@ def top_k_search(
         raise ValueError("k and the sizes of blocks, shards and batches must be positive")
     queries, vectors = _usable(queries), _usable(vectors)
     count, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    shards, batches = max(ceil(count / shard_rows), 1), max(ceil(queries.count() / batch_rows), 1)
+    shards = max(ceil(count / shard_rows), 1)
+    cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism / shards
+    batches = _batch_count(queries.count(), batch_rows, cores_per_shard)
 
     def build(shard: pa.Table) -> pa.Table:
         return _build_blocks(shard, width, block_rows)
 
     def search(batch: pa.Table, blocks: pa.Table) -> pa.Table:
-        return _search_shard(batch, blocks, width, k)
+        starts = range(0, max(len(batch), 1), _QUERIES_AT_A_TIME)
+        return pa.concat_tables(_search_shard(batch.slice(at, _QUERIES_AT_A_TIME), blocks, width, k) for at in starts)
 
     index = vectors.withColumn("shard", _one_of(shards)).groupBy("shard").applyInArrow(build, _BLOCKS)
     sides = (
@@ -72,6 +78,11 @@ def top_k_search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _batch_count(queries: int, batch_rows: int, cores_per_shard: float) -> int:
+    """As few batches as hold the queries, and more only to employ cores that would stand idle."""
+    return ceil(max(queries / batch_rows, min(cores_per_shard, queries / _QUERIES_AT_A_TIME), 1))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)

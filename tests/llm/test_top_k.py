@@ -38,6 +38,21 @@ def test_ties_signs_and_huge_scores_across_shards_equal_brute_force(spark, large
     assert search(spark, vectors[::10], vectors, 7) == sorted(brute_force(vectors[::10], vectors, 7))
 
 
+def test_a_batch_of_several_portions_equals_brute_force(spark):
+    draw = random.Random(2)
+    queries = [(at, [draw.randint(-9, 9) for _ in range(3)]) for at in range(2_500)]
+    frames = (small_frame(spark, rows, VECTORS) for rows in (queries, queries[:30]))
+    with mock.patch.object(top_k, "_batch_count", return_value=1):
+        assert sorted(tuples(top_k_search(*frames, 2, block_rows=4))) == sorted(brute_force(queries, queries[:30], 2))
+
+
+@pytest.mark.parametrize(
+    ("queries", "cores_per_shard", "batches"), [(0, 8, 1), (500, 8, 1), (10_000, 4, 4), (1_000_000, 0.1, 62)]
+)
+def test_batches_are_full_unless_cores_would_stand_idle(queries, cores_per_shard, batches):
+    assert top_k._batch_count(queries, 16_384, cores_per_shard) == batches
+
+
 def test_odd_rows_take_no_part_and_few_candidates_all_appear(spark):
     usable = [(1, [1, 2]), (2, [-3, 0]), (3, [])]
     odd = [(1, [1, 2]), (2, [9, 9]), (None, [5, 5]), (4, None), (5, [1, None]), (6, [2**40, 0])]
