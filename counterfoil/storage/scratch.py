@@ -4,16 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.storage import files
 
-# The folders that ``materialize`` has made in the innermost ``scratch_scope``.
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+# The folders that ``materialize`` has made in the innermost ``scratch_scope``, with the sessions that wrote them.
+_made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
-    _made_in_scope.get([]).append(folder)
+    _made_in_scope.get([]).append((rows.sparkSession, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -66,5 +66,17 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(outer)
-    for system, path in map(files.resolve, made):
-        system.delete_dir(path)
+    for spark, folder in made:
+        # Spark wrote the folder, and may be the only one with a connector for its store.
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def materialize_outcome(compute: Callable[[], DataFrame], write: Callable = materialize) -> DataFrame:
+    """Store what ``compute`` returns by ``write``, then remove the folders that ``materialize`` made on the way there.
+
+    The outcome itself belongs to the caller's scope.
+    """
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(write, compute())

@@ -112,3 +112,15 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_an_outcome_outlives_its_steps_but_not_the_callers_scope(spark, tmp_path, monkeypatch):
+    def stored_folders():
+        return len(list(tmp_path.glob("*/*/scratch-*")))
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared folder"))
+    with scratch.scratch_scope():
+        given = scratch.materialize(spark.range(5))
+        outcome = scratch.materialize_outcome(lambda: scratch.materialize(given.where("id > 0")).where("id < 4"))
+        assert (stored_folders(), given.count(), outcome.count()) == (2, 5, 3)
+    assert stored_folders() == 0
