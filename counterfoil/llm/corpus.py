@@ -5,13 +5,15 @@ whole row, so it stays sound where ``doc_id`` is null or repeated, and only exac
 The caller's columns travel inside one struct, where no name can clash with an operator's own.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil.operators.joins import lookup
 from counterfoil.session import configured
 from counterfoil.sources.tables import fill_cores
-from counterfoil.storage.scratch import materialize
+from counterfoil.storage.scratch import materialize, materialize_outcome
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,6 +55,11 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_outcome(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store the result of a call, and remove the tables that it stored on the way."""
+    return materialize_outcome(lambda: compute(*arguments), store)
+
+
 def lookup_stored(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join a stored, narrow table of one row per key: by broadcast if it is counted to be small, else by shuffle."""
     return lookup(rows, F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table, on, how)

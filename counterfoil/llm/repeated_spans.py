@@ -28,7 +28,7 @@ from counterfoil.llm.arrays import (
     run_starts,
     scramble,
 )
-from counterfoil.llm.corpus import store, text_or_empty
+from counterfoil.llm.corpus import store, store_outcome, text_or_empty
 from counterfoil.llm.suffix_sort import sort_suffixes
 from counterfoil.operators.frames import spread, union_all
 from counterfoil.operators.joins import lookup, split_by_size
@@ -158,10 +158,10 @@ def _sorted_repeats(stretches: DataFrame, length: int) -> DataFrame:
 
 
 def _repeats(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
-    """Spans, possibly overlapping, that together cover exactly the repeated windows."""
+    """Per document the ``spans``, possibly overlapping, that together cover exactly its repeated windows."""
     spans, to_sort = [], []
     for anchor_bytes in sorted({max(length // 3, 1), 7 * length // 8, length}):
-        stretches = store(_shared_stretches(pieces, length, anchor_bytes, crowd))
+        stretches = store_outcome(_shared_stretches, pieces, length, anchor_bytes, crowd)
         to_sort.append(stretches.where(~F.col("crowded")))
         crowded = stretches.where("crowded")
         if crowded.isEmpty():
@@ -172,7 +172,8 @@ def _repeats(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
         end = F.col("offset") + F.length("text")
         spans.append(copied.select(*_DOCUMENT, F.col("offset").alias("begin"), end.alias("end")))
         pieces = forms.select("first.*", "text")
-    return union_all([_sorted_repeats(union_all(to_sort), length), *spans])
+    found = union_all([_sorted_repeats(union_all(to_sort), length), *spans])
+    return found.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
 
 def _cut_out(ids: pa.Array, texts: pa.Array, spans: pa.ListArray) -> tuple:
@@ -208,7 +209,6 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 512)
     version = F.xxhash64(text_or_empty()).alias("version")
     texts = docs.select(F.col("doc_id").cast("bigint"), version, text_or_empty().cast("binary").alias("text"))
     pieces = texts.where(F.length("text") >= length).select(*_DOCUMENT, F.lit(0).cast("bigint").alias("offset"), "text")
-    by_document = _repeats(pieces, length, crowd).groupBy(*_DOCUMENT)
-    spans = store(by_document.agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
+    spans = store_outcome(_repeats, pieces, length, crowd)
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<begin: bigint, end: bigint>>, kept binary"
     return map_slices(lookup(texts, spans, _DOCUMENT).select("doc_id", "text", "spans"), _cut_out, schema)
