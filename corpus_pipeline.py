@@ -6,7 +6,7 @@ columns that they were given, extra ones included, and an empty table passes thr
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterfoil.llm.corpus import read_corpus_table, store
+from counterfoil.llm.corpus import read_corpus_table, store_outcome
 from counterfoil.llm.mixing import mix_documents, repeating_weights
 from counterfoil.llm.near_duplicates import MinHash, drop_near_duplicates
 from counterfoil.llm.pieces import encode_pieces, tokenizer_path, with_digests
@@ -49,9 +49,17 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, data_dir: str, stages: list) -> DataFrame:
+    if not stages:
+        return read_corpus_table(spark, data_dir, "documents")
+    *earlier, (_, last) = stages
+    return store_outcome(lambda: last(spark, _after(spark, data_dir, earlier), data_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents. Each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a data folder's documents.
+
+    Each result is written as Parquet and read again. It is removed once the next one is written, so the shared folder
+    holds the results of two stages at most, and in the end only the tokens.
+    """
+    return _after(spark, sf_dir, STAGES)

@@ -59,6 +59,16 @@ def test_every_stage_takes_odd_rows_and_hands_on_all_columns(spark, name, stage)
         assert len(found) == {"quality_rules": 8, "near_duplicates": len(rows) - 1}.get(name, len(rows))
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    rows = [(at, prose(200, at % 10) + " more" * (at // 20)) for at in range(30)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr("counterfoil.storage.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("shared/*/*"))) == 1
+    assert sorted(row.doc_id for row in records(tokens)) == list(range(10))
+    assert spark.read.parquet(str(tmp_path / "documents.parquet")).count() == 30
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
