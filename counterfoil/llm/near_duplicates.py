@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.llm.arrays import GOLDEN, list_array, map_slices, scramble
-from counterfoil.llm.corpus import ROW_KEY, lookup_stored, packed, row_key, store, text_or_empty
+from counterfoil.llm.corpus import ROW_KEY, lookup_stored, packed, row_key, store, store_outcome, text_or_empty
 from counterfoil.llm.ngrams import shingle_sets
 from counterfoil.llm.prefix_filter import likeliest_pairs, prefix_entries, remaining_pairs
 from counterfoil.llm.star_components import star_components
@@ -191,9 +191,9 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     Whole texts are compared, with A to Z read as lower case. A text with too few words for a shingle is one shingle.
     A null text or one without words has none and is linked with nothing. Every row gives one row, and repeated rows
     give equal ones. A row without an id is kept only if its whole component has none. Ties between different rows
-    of one id go by their hash. Other columns don't affect links.
+    of one id go by their hash. Other columns don't affect links, and an empty table gives no rows.
     """
-    return _classify(docs, minhash).select(
+    return store_outcome(_classify, docs, minhash).select(
         "row_key.doc_id",
         "n_shingles",
         F.col("keeper.doc_id").alias("component_id"),
@@ -203,5 +203,5 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their columns. Of repeated rows one stays."""
-    kept = _classify(docs, minhash).select(F.col("keeper").alias("row_key")).distinct()
+    kept = store_outcome(_classify, docs, minhash).select(F.col("keeper").alias("row_key")).distinct()
     return packed(docs).dropDuplicates(["row_key"]).join(kept, "row_key").select("row.*")

@@ -2,11 +2,13 @@
 
 import random
 import re
+import uuid
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from counterfoil.operators.frames import small_frame
+from counterfoil.storage.scratch import new_folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
@@ -65,3 +67,12 @@ def sample_rows(folder: str, table: str, *columns: str) -> list[tuple]:
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def in_own_folder(spark, folder):
+    """Stands in for ``new_folder``. Jobs that run meanwhile have other sessions, and keep to the usual folder."""
+
+    def place(session, purpose):
+        return f"file:{folder}/{uuid.uuid4().hex}" if session is spark else new_folder(session, purpose)
+
+    return place

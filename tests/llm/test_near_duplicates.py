@@ -16,7 +16,7 @@ from counterfoil.llm.queries import near_duplicates
 from counterfoil.llm.star_components import star_components
 from counterfoil.operators.frames import small_frame
 from counterfoil.storage.scratch import materialize
-from tests.llm.support import documents, odd_rows, prose, sample_rows, words_of
+from tests.llm.support import documents, in_own_folder, odd_rows, prose, sample_rows, words_of
 from tests.support.spark import bag, tuples
 
 
@@ -88,6 +88,14 @@ def test_job_equals_brute_force(spark, sample_dir):
     assert bag(near_duplicates(spark, sample_dir)) == Counter(brute_force(rows, 85))
 
 
+def test_only_the_classes_are_left_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("counterfoil.storage.scratch.new_folder", in_own_folder(spark, tmp_path))
+    rows = [(1, prose(200, 0)), (2, prose(200, 0) + " more"), (3, prose(200, 3))]
+    classes = near_duplicate_classes(documents(spark, rows))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert bag(classes) == Counter(brute_force(rows, 80))
+
+
 def test_prefix_filter_loses_no_link_and_pairs_neither_a_component_nor_a_shared_passage(spark):
     draw = random.Random(2)
     sets = [set(draw.sample(range(14), draw.randint(8, 13))) for _ in range(120)]

@@ -7,7 +7,7 @@ import corpus_pipeline
 from counterfoil.llm.queries import SECRET_SETTING
 from counterfoil.session import configured
 from counterfoil.storage.scratch import materialize
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, in_own_folder, odd_rows, prose
 from tests.llm.test_pieces import MODEL
 from tests.support.spark import records
 
@@ -62,9 +62,9 @@ def test_every_stage_takes_odd_rows_and_hands_on_all_columns(spark, name, stage)
 def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
     rows = [(at, prose(200, at % 10) + " more" * (at // 20)) for at in range(30)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    monkeypatch.setattr("counterfoil.storage.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    monkeypatch.setattr("counterfoil.storage.scratch.new_folder", in_own_folder(spark, tmp_path / "shared"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert len(list(tmp_path.glob("shared/*/*"))) == 1
+    assert len(list(tmp_path.glob("shared/*"))) == 1
     assert sorted(row.doc_id for row in records(tokens)) == list(range(10))
     assert spark.read.parquet(str(tmp_path / "documents.parquet")).count() == 30
 
