@@ -30,6 +30,14 @@ _GLOBAL_UNICAST = range(0x2000, 0x4000)
 # The area, group and serial numbers that United States social security numbers are issued with.
 _SSN_FIELDS = [area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)
 
+# The small letters of Latin-1 and Latin Extended-A that have a capital of their own.
+_ACCENTED = "".join(small for small in map(chr, range(0xE0, 0x180)) if small.upper().lower() == small != small.upper())
+
+# The letters beyond ASCII that an email address may hold.
+_ADDRESS_LETTERS = f"{_ACCENTED}{_ACCENTED.upper()}ßı"
+
+_ALPHABET_OF = {symbol: alphabet for alphabet in (digits, ascii_lowercase, _ACCENTED) for symbol in alphabet}
+
 
 def _digits_of(value: str) -> str:
     return re.sub(r"[^0-9]", "", value)
@@ -154,9 +162,9 @@ def _date_in_words(value: str, cipher: Feistel) -> str | None:
 
 
 def _email(value: str, cipher: Feistel) -> str:
-    """The mailbox's letters and digits are permuted. Its case and the domain stay."""
+    """The mailbox's digits, plain letters and accented letters are permuted. Its case and the domain stay."""
     mailbox, _, domain = value.lower().partition("@")
-    alphabets = [digits if symbol.isdigit() else ascii_lowercase if symbol.isalpha() else symbol for symbol in mailbox]
+    alphabets = [_ALPHABET_OF.get(symbol, symbol) for symbol in mailbox]
     image = cipher.permute_symbols(mailbox, alphabets, f"email {domain}")
     return "".join(new.upper() if old.isupper() else new for old, new in zip(value, image)) + value[len(mailbox) :]
 
@@ -164,7 +172,10 @@ def _email(value: str, cipher: Feistel) -> str:
 # Each kind's layouts, and the function that gives a valid value's pseudonym and None for any other. Where matches
 # overlap, the earlier kind wins.
 KINDS = {
-    "email": (r"[\w.%+-]{1,64}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
+    "email": (
+        rf"[\w{_ADDRESS_LETTERS}.%+-]{{1,64}}@(?:[A-Za-z{_ADDRESS_LETTERS}\d-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,63}}",
+        _email,
+    ),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
     "ipv6_address": (r"[23][\dA-Fa-f]{3}:[\dA-Fa-f]{1,4}(?:::?[\dA-Fa-f]{1,4}){1,6}(?:::)?", _ipv6_address),
     "date": (rf"{_YEAR}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2{_YEAR}", _date),

@@ -169,3 +169,14 @@ def test_the_secret_restores_a_corpus(spark, sample_dir):
 def test_a_missing_secret_is_warned_about(spark):
     with pytest.warns(UserWarning, match="anyone can reverse"):
         pseudonym_secret(spark)
+
+
+# The addresses and the secret are made up for the test.
+@pytest.mark.parametrize("address", ["josé@example.com", "Łukasz.Weiß@example.org", "anna@bücher.example"])
+def test_addresses_with_accented_letters_are_hidden_whole_and_come_back(address):
+    text, secret = f"Écrivez à {address}, merci.", "not a real secret"
+    hidden, spans = pseudonymize_text(text, Feistel(secret))
+    assert spans == [("email", 10, 10 + len(address))] and address.partition("@")[0] not in hidden
+    for old, new in zip(text, hidden, strict=True):
+        assert (len(new.encode()), new.isupper()) == (len(old.encode()), old.isupper())
+    assert pseudonymize_text(hidden, Feistel(secret, inverse=True))[0] == text
