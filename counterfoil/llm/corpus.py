@@ -18,7 +18,8 @@ from counterfoil.storage.scratch import materialize, materialize_outcome
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-ROW_KEY = "row_key struct<doc_id: bigint, content: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
+ROW_KEY = f"row_key {_KEY_TYPE}"
 
 _MAX_BROADCAST_ROWS = 100_000
 
@@ -39,9 +40,13 @@ def doc_id() -> Column:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """A document's id together with a hash of everything else in its row. It is never null."""
+    """A document's id together with a hash of everything else in its row. It is never null.
+
+    It has the type of a key that was stored, whose fields may be null. A join of the two would otherwise cast this
+    one, and shuffle rows again that are already partitioned by it.
+    """
     others = ["`" + name.replace("`", "``") + "`" for name in docs.columns if name != "text"]
-    return F.struct(doc_id(), F.xxhash64("text", F.to_json(F.struct(*others))).alias("content")).alias("row_key")
+    return F.struct(doc_id(), F.xxhash64("text", F.to_json(F.struct(*others)))).cast(_KEY_TYPE).alias("row_key")
 
 
 def packed(docs: DataFrame) -> DataFrame:

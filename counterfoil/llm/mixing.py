@@ -11,7 +11,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterfoil import settings
 from counterfoil.llm.corpus import WORD, lookup_stored, packed, row_key, store, text_or_empty
+from counterfoil.operators.joins import large_groups, lookup
 from counterfoil.operators.sequences import sum_across_ranges
 
 # Gives the table of sources a ``weight`` each.
@@ -90,7 +92,13 @@ def plan_mix(
 def mix_documents(
     docs: DataFrame, weighting: Weighting, share: float = 1.0, max_repeats: float = 3, seed: int = 0
 ) -> DataFrame:
-    """Each row, unchanged and with all its columns, as many times as ``plan_mix`` says."""
-    drawn = _draw(docs, weighting, share, max_repeats, seed).where(F.col("copies") > 0).select("row_key", "copies")
-    taken = drawn.join(packed(docs).dropDuplicates(["row_key"]), "row_key")
+    """Each row, unchanged and with all its columns, as many times as ``plan_mix`` says.
+
+    The texts are shuffled once. Only where one row is repeated very often does a second shuffle let its copies be
+    written by many tasks.
+    """
+    drawn = _draw(docs, weighting, share, max_repeats, seed).select("row_key", "copies")
+    wanted, rows = drawn.where(F.col("copies") > 0), packed(docs).dropDuplicates(["row_key"])
+    is_even = large_groups([drawn], ["row_key"], settings.GROUP_ROWS.of(docs.sparkSession)) is None
+    taken = wanted.join(rows, "row_key") if is_even else lookup(wanted, rows, ["row_key"], "inner")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

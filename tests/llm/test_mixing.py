@@ -8,6 +8,7 @@ import pytest
 from counterfoil.llm.mixing import mix_documents, named_weights, plan_mix, repeating_weights
 from counterfoil.llm.queries import source_mix
 from counterfoil.session import configured
+from counterfoil.storage.scratch import materialize
 from tests.llm.support import documents, odd_rows, plan_of, prose, sample_rows, words_of
 from tests.support.spark import bag, records
 
@@ -62,7 +63,7 @@ def test_hot_capped_and_odd_sources_reach_their_targets_under_any_partitioning(s
     assert bag(plan_mix(docs, ONE_TWO_THREE, seed=1)) != bag(plan)
 
 
-def test_documents_are_emitted_whole_as_often_as_planned(spark):
+def test_documents_are_emitted_whole_as_often_as_planned(spark, any_limits):
     docs, weights = documents(spark, uneven_rows()), named_weights({"hot": 1, "odd": 5, None: 1, "a": -1})
     planned = Counter()
     for row in records(plan_mix(docs, weights)):
@@ -72,6 +73,15 @@ def test_documents_are_emitted_whole_as_often_as_planned(spark):
     assert {source for _, source in +planned} == {"hot", "odd", None} and planned[9100, "odd"] == 6
 
 
+@pytest.mark.parametrize(("repeats", "shuffles"), [(1, 1), (40, 2)])
+def test_texts_are_shuffled_once_unless_a_row_is_hot(spark, tiny_limits, repeats, shuffles):
+    rows = [(at, prose(10, at)) for at in range(5)] + [(5, prose(10, "hot"))] * repeats
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        mixed = mix_documents(materialize(documents(spark, rows)), named_weights({"web": 1}))
+        assert len(re.findall("Exchange hashpartitioning.*row_key", plan_of(mixed))) == 1 + shuffles
+        assert bag(mixed.select("doc_id", "text")) == Counter(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert plan_mix(documents(spark, []), ONE_TWO_THREE).isEmpty()
 
