@@ -44,24 +44,37 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _words_in_repeats(words: Column) -> Column:
-    """How many words lie in a window of three that occurs twice. Sorting brings equal windows side by side."""
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of an array whose key another entry has too. Sorting them must bring equal keys side by side."""
 
-    def covered(ordered: Column) -> Column:
+    def pick(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["window"] == entry["window"] for step in (-1, 1))
+            before, after = (key(F.get(ordered, at + step)) == key(entry) for step in (-1, 1))
             return before | after
 
-        places = F.transform(F.filter(ordered, has_twin), lambda entry: F.sequence(entry["at"], entry["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
+
+    return _given(F.sort_array(entries), pick)
+
+
+def _words_in_repeats(words: Column) -> Column:
+    """How many words lie in a window of three that occurs twice.
+
+    Numbers sort much faster than texts. So a window is first one number, with a hash in its upper half and its place
+    in the lower, and only the windows that share their hash are spelled out and compared.
+    """
+
+    def numbered(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32) + at
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_given(F.sort_array(placed), covered))
+    def spelled(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("window"), at.alias("at"))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return _given(F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2])), count)
+    suspects = _with_twin(F.transform(firsts, numbered), lambda number: F.shiftright(number, 32))
+    places = F.transform(suspects, lambda number: number.bitwiseAND(2**32 - 1).cast("int"))
+    repeated = _with_twin(F.transform(places, spelled), lambda entry: entry["window"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def measure(docs: DataFrame) -> DataFrame:

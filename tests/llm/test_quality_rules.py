@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from counterfoil.llm.quality_rules import (
     COUNTS,
@@ -46,6 +47,14 @@ def test_counts_of_jumbled_borderline_and_odd_rows_equal_brute_force(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(judged) + plan_of(measure(documents(spark, rows))))
 
 
+def test_windows_that_only_share_their_hash_are_no_repeat(spark):
+    words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = words.groupBy(F.shiftleft(F.xxhash64("word", F.lit("b"), F.lit("c")), 32))
+    _, first, second = alike.agg(F.min("word").alias("a"), F.max("word").alias("z")).where("a < z").first()
+    rows = [(1, f"{first} b c {second} b c"), (2, f"{first} b c {second} b c x {first} b c")]
+    assert bag(measure(documents(spark, rows)).select("row_key.doc_id", "n_repeat_words")) == Counter([(1, 0), (2, 6)])
+
+
 def test_the_same_text_is_an_outlier_in_one_group_and_usual_in_another(spark):
     marked = with_symbols(prose(99, 0), 0.5)
     rows = [(at, prose(100, at), "en", "books") for at in range(100, 200)]
