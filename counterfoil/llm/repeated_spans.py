@@ -7,7 +7,8 @@ that depth. Suffixes are partitioned by their window's *anchor*, the least hash
 * Neighbouring windows mostly share their anchor, so they travel together as one *stretch* of text.
 * An anchor that occurs once has nothing to be compared with, and its text doesn't travel at all.
 * Under a crowded anchor, such as one inside a common line, equal stretches are folded by an aggregate. The distinct
-  ones are partitioned again by a longer anchor. The last anchor is the whole window, which leaves nothing to sort.
+  ones are partitioned again by a longer anchor. The last anchor is the whole window. Its distinct stretches are
+  that window, or runs of one byte in at most as many lengths as a window has bytes, so they are few and are sorted.
 """
 
 from collections.abc import Iterator
@@ -167,11 +168,13 @@ def _repeats(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
         if crowded.isEmpty():
             break
         first = F.min(F.struct(*_PIECE)).alias("first")
-        forms = store(crowded.groupBy("text").agg(first, F.count("*").alias("copies")))
+        forms = store(crowded.groupBy("anchor", "text").agg(first, F.count("*").alias("copies")))
         copied = lookup(crowded, forms.where(F.col("copies") > 1), ["text"], "left_semi")
         end = F.col("offset") + F.length("text")
         spans.append(copied.select(*_DOCUMENT, F.col("offset").alias("begin"), end.alias("end")))
         pieces = forms.select("first.*", "text")
+        if anchor_bytes == length:
+            to_sort.append(forms.select("first.*", "text", "anchor"))
     found = union_all([_sorted_repeats(union_all(to_sort), length), *spans])
     return found.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 

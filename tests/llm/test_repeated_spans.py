@@ -75,6 +75,14 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, length):
     assert_equals_brute_force(spark, list(enumerate(texts)), length, crowd=5)
 
 
+def test_crowded_runs_of_one_byte_go_whatever_their_lengths(spark):
+    # Made up for the test: crowds of different texts with the same padding, and runs of a length that no other has.
+    marks = [hashlib.sha256(str(at).encode()).hexdigest() for at in range(1_000)]
+    texts = [f"{mark[:32]}{byte * 200}{mark[32:]}" for byte in "\0- " for mark in marks]
+    texts += ["\0" * 300, "-" * 201, "-" * 250, f"<{' ' * 333}>", "-" * 199, "=" * 200]
+    assert_equals_brute_force(spark, list(enumerate(texts)), 200)
+
+
 def test_texts_of_one_id_are_told_apart_where_a_32_bit_hash_fails(spark):
     texts = spark.range(400_000).select(F.repeat(F.sha2(F.col("id").cast("string"), 512), 2).alias("text"))
     alike = texts.groupBy(F.hash("text")).agg(F.min("text").alias("copied"), F.max("text").alias("unique"))
