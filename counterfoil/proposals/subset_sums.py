@@ -15,9 +15,6 @@ from counterfoil.operators.staging import other_feed
 from counterfoil.plans.feeds import load_open_invoices
 from counterfoil.storage.scratch import materialize
 
-# Digits or a day that more parts than this share, such as a year, are no evidence. Their sums are found without it.
-MOST_PARTS_WITH_EVIDENCE = 50
-
 _POOL = ["feed", "gstin", "evidence", "clue"]
 _GOAL = [*_POOL, "total"]
 
@@ -66,16 +63,14 @@ def _heads(pools: DataFrame, parts: DataFrame, max_parts: int) -> DataFrame:
     return union_all(levels)
 
 
-def _best_sums(
-    wholes: DataFrame, invoices: DataFrame, pools_of: Column, is_wanted: Column, max_parts: int, tolerance: int
-) -> DataFrame:
+def _best_sums(wholes: DataFrame, invoices: DataFrame, pools_of: Column, max_parts: int, tolerance: int) -> DataFrame:
     """Each invoice of ``wholes`` that one of its pools explains, with the ``parts`` that are least likely chance."""
     asking = wholes.select("*", F.inline(pools_of))
     offered = invoices.withColumn("feed", other_feed()).select("*", F.inline(pools_of))
     sizes = offered.groupBy(_POOL).agg(F.count("*").alias("pool_size"), F.max(F.abs("total")).alias("largest"))
     attainable = F.abs("total") <= max_parts * F.col("largest") + tolerance
     sized = lookup(asking.select(_GOAL).distinct(), sizes.hint("merge"), _POOL)
-    goals = materialize(sized.where(is_wanted & attainable))
+    goals = materialize(sized.where(attainable))
     pools = goals.select(_POOL).distinct()
     parts = materialize(_parts(offered, pools, max_parts))
 
@@ -105,15 +100,15 @@ def propose_sums(open_invoices: DataFrame, max_parts: int, tolerance: int) -> Da
     left out, as are totals of zero. A part may serve in several explanations.
 
     ``chance`` estimates how likely so many parts of that pool would fit by accident, taking their sums to be spread
-    evenly over a range as wide as the total. Without evidence it is near 1 for any busy supplier.
+    evenly over a range as wide as the total. Without evidence it is near 1 for any busy supplier, and so it is for
+    digits that most of its numbers share, such as a year. Pools of every size are searched.
     """
     if max_parts < 2 or tolerance < 0:
         raise ValueError("a sum needs two or more parts, and the tolerance cannot be negative")
     invoices = open_invoices.where(F.col("total") != 0)
-    is_evidence = F.col("pool_size") <= MOST_PARTS_WITH_EVIDENCE
-    evidenced = _best_sums(invoices, invoices, _evidence_pools(), is_evidence, max_parts, tolerance)
+    evidenced = _best_sums(invoices, invoices, _evidence_pools(), max_parts, tolerance)
     unexplained = invoices.join(evidenced, ["feed", "row_id"], "left_anti")
-    others = _best_sums(unexplained, invoices, F.array(_pool("none", F.lit(""))), F.lit(True), max_parts, tolerance)
+    others = _best_sums(unexplained, invoices, F.array(_pool("none", F.lit(""))), max_parts, tolerance)
     parts = evidenced.unionByName(others).where(F.col("part_count") > 1).select("*", F.inline("parts"))
     return parts.select(
         "feed",

@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 
 from counterfoil.operators.frames import small_frame
-from counterfoil.proposals.subset_sums import MOST_PARTS_WITH_EVIDENCE, propose_sums
+from counterfoil.proposals.subset_sums import propose_sums
 from tests.support import brute_force
 from tests.support.runs import job_runs
 from tests.support.spark import bag, by_sql, records, tuples
@@ -127,9 +127,7 @@ def assert_sums_are_complete_and_best(result, invoices, max_parts=3, tolerance=1
 
     for whole in invoices:
         reach = {clue: pools[whole.feed == "ledger", whole.gstin, clue] for clue in (*clues(whole), None)}
-        evidenced = [
-            (clue[0], pool.values()) for clue, pool in reach.items() if clue and len(pool) <= MOST_PARTS_WITH_EVIDENCE
-        ]
+        evidenced = [(clue[0], pool.values()) for clue, pool in reach.items() if clue]
         options = list(explanations(whole, evidenced)) or list(explanations(whole, [("none", reach[None].values())]))
         parts = proposed.pop((whole.feed, whole.row_id), [])
         assert bool(parts) == (bool(options) and min(options)[1] > 1), whole
@@ -179,3 +177,17 @@ def test_a_credit_note_forty_days_later_beats_a_busy_suppliers_coincidences(spar
     parts = records(propose_sums(small_frame(spark, rows, OPEN_INVOICES), 3, 1).where("feed = 'ledger'"))
     assert {(part.part_id, part.day_gap) for part in parts if part.row_id == 1} == {(1, 0), (2, -40)}
     assert {(part.row_id, part.evidence, round(part.chance, 2)) for part in parts} == {(1, "number", 0), (2, "none", 1)}
+
+
+def test_a_sum_in_a_large_pool_beats_an_unrelated_invoice_of_about_that_total(spark):
+    day, rows = date(2024, 1, 10), []
+    pools = {"GA": ("day", 50), "GB": ("day", 51), "GC": ("number", 120)}
+    for gstin, (evidence, size) in pools.items():
+        shared_day, number = (day, "P") if evidence == "day" else (day + timedelta(5), "P/417")
+        totals = [3_000.0, 5_000.0, *(20_000.0 + at for at in range(size - 2))]
+        rows += [("portal", 1_000 * size + at, gstin, shared_day, total, number) for at, total in enumerate(totals)]
+        rows += [("portal", size, gstin, day + timedelta(90), 8_001.0, "Q")]
+        rows += [("ledger", size, gstin, day, 8_000.0, "INV-417")]
+    parts = propose_sums(small_frame(spark, rows, OPEN_INVOICES), 3, 1).select("gstin", "evidence", "part_total")
+    expected = [(gstin, evidence, total) for gstin, (evidence, _) in pools.items() for total in (3_000.0, 5_000.0)]
+    assert bag(parts) == Counter(expected)
