@@ -58,18 +58,24 @@ def scan_exports(
     )
 
 
-def _folder_entries(folder: str) -> Iterator[tuple[str, str, int]]:
-    return ((name, f"{folder}/{name}", size) for name, size in files.file_sizes(folder))
+def _folder_entries(folder: str) -> Iterator[tuple[str, str, int | None]]:
+    return ((name, f"{folder}/{name}", size) for name, size in files.file_entries(folder))
+
+
+def _sized(file_path: str, uri: str, size_bytes: int | None) -> Iterator[tuple[str, str, int]]:
+    yield file_path, uri, files.file_size(uri) if size_bytes is None else size_bytes
 
 
 def list_exports(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The exports directly in a folder: ``file_path`` (the name), ``uri`` and ``size_bytes``.
 
+    One task reads the names, and the sizes that don't come with them are fetched by many.
     The listing is stored, so files that land during a run don't change what a retried task sees.
     """
     root = spark.range(1, numPartitions=1).select(F.lit(files.qualify(spark, folder)).alias("folder"))
-    entries = flat_map_rows(root, _folder_entries, "file_path string, uri string, size_bytes bigint")
-    return materialize(entries.where(is_export(F.col("file_path"), extension)))
+    schema = "file_path string, uri string, size_bytes bigint"
+    exports = flat_map_rows(root, _folder_entries, schema).where(is_export(F.col("file_path"), extension))
+    return materialize(flat_map_rows(exports.repartition(spark.sparkContext.defaultParallelism, "uri"), _sized, schema))
 
 
 def deal_out(listing: DataFrame) -> DataFrame:

@@ -64,16 +64,28 @@ def list_folder(uri: str, missing_ok: bool = False) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path, allow_not_found=missing_ok))
 
 
-def file_sizes(uri: str) -> Iterator[tuple[str, int]]:
-    """The name and size of each file directly in a folder. A mounted folder is read entry by entry."""
+def file_entries(uri: str) -> Iterator[tuple[str, int | None]]:
+    """The name of each file directly in a folder, and its size if the store's listing tells it.
+
+    A mounted folder is read entry by entry and gives no sizes, since each would take a request of its own.
+    """
     system, path = resolve(uri)
     if isinstance(system, fs.LocalFileSystem):
         with os.scandir(path) as entries:
-            yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+            yield from ((entry.name, None) for entry in entries if entry.is_file())
     else:
         yield from ((entry.base_name, entry.size) for entry in list_folder(uri) if entry.is_file)
 
 
+def file_size(uri: str) -> int:
+    """The size of a file, which must exist."""
+    system, path = resolve(uri)
+    entry = system.get_file_info(path)
+    if not entry.is_file:
+        raise FileNotFoundError(uri)
+    return entry.size
+
+
 def make_folder(uri: str) -> None:
     """Create a folder unless it exists."""
     system, path = resolve(uri)

@@ -65,6 +65,14 @@ def test_folders_with_different_preambles_are_appended(spark, tmp_path):
     assert rows == [("x.csv", 4, "G", "1", "d", "v"), ("x:1.csv", 1, "G", "1", "d", "v")]
 
 
+def test_exports_are_sized_by_several_tasks(spark, tmp_path, monkeypatch):
+    files = {f"{n}.csv": "x" * n for n in range(40)} | {"_a.csv": "a", ".b.csv": "", "c:1 %20.csv": "cc"}
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    listing = list_exports(spark, write_folder(tmp_path, files | {"~1.csv": "lock", "1.txt": "other"}), ".csv")
+    assert bag(listing.select("file_path", "size_bytes")) == Counter((name, len(text)) for name, text in files.items())
+    assert len(listing.inputFiles()) > 1
+
+
 def test_a_missing_folder_is_an_error_and_not_an_empty_feed(spark, tmp_path):
     with pytest.raises(PythonException, match="FileNotFoundError"):
         list_exports(spark, str(tmp_path / "mistyped"), ".csv")
