@@ -2,22 +2,32 @@
 
 The parts may be any of the supplier's, of any date. They are searched in *pools*: first those that share a run of
 digits with the invoice's number, or its day, and for the invoices still unexplained all of the supplier's. In a pool
-the sums of all parts but one are built once and reduced to one row per amount. An invoice less a last part leaves a
-remainder, which an equi-join looks up among them.
+the fewest parts win, so sums of one more part are only tried for the totals that are still open. Single parts are found
+by an equi-join. Longer sums have far more candidates than answers, so a task gets a pool's sorted amounts and only the
+answers are shuffled. A large pool's search is cut into bands, which go to different tasks.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from counterfoil.operators.frames import keep_least, union_all
-from counterfoil.operators.joins import cell_of, cells_near, lookup, tiled_join
+from counterfoil import settings
+from counterfoil.operators.frames import keep_least, spread, union_all
+from counterfoil.operators.joins import cell_of, cells_near, lookup
 from counterfoil.operators.staging import other_feed
 from counterfoil.plans.feeds import load_open_invoices
+from counterfoil.proposals.sum_bands import search_band
 from counterfoil.storage.scratch import materialize
 
 _POOL = ["feed", "gstin", "evidence", "clue"]
 _GOAL = [*_POOL, "total"]
 
+# Every band gets a copy of its pool's amounts, so it should have many tiles' worth of work to do with them.
+_TILES_PER_BAND = 64
+
 
 def _pool(evidence: str, clue: Column) -> Column:
     return F.struct(F.lit(evidence).alias("evidence"), clue.alias("clue"))
@@ -39,54 +49,77 @@ def _parts(pooled: DataFrame, pools: DataFrame, max_parts: int) -> DataFrame:
     return numbered.where(F.col("copy") <= max_parts).select(*_POOL, part.alias("part"))
 
 
-def _follows_head() -> Column:
-    """A sum lists its parts in ascending order, so none is used twice."""
-    return F.col("top").isNull() | (F.col("top") < F.col("part"))
-
+def _single_parts(goals: DataFrame, parts: DataFrame, tolerance: int) -> DataFrame:
+    """Each goal with every part that comes close enough by itself."""
+    probes = goals.withColumn("cell", cells_near(F.col("total"), tolerance))
+    placed = parts.withColumn("cell", cell_of(F.col("part.part_total"), tolerance))
+    off_by = F.abs(F.col("total") - F.col("part.part_total"))
+    close = probes.join(placed.hint("merge"), [*_POOL, "cell"]).where(off_by <= tolerance)
+    return close.select(*_POOL, "pool_size", "total", off_by.alias("off_by"), F.array("part").alias("parts"))
 
-def _heads(pools: DataFrame, parts: DataFrame, max_parts: int) -> DataFrame:
-    """Per pool, every ``head_sum`` of fewer than ``max_parts`` parts, by the ``head`` whose ``top`` part is least.
 
-    That head leaves the most parts free to follow, so it can stand for all others of its size and sum.
-    """
-    kind = parts.schema["part"].dataType.simpleString()
-    empty = {"head_sum": F.lit(0.0), "top": F.lit(None).cast(kind), "head": F.array().cast(f"array<{kind}>")}
-    levels = [pools.select(_POOL).withColumns(empty)]
-    for _ in range(max_parts - 1):
-        longer = {
-            "head_sum": F.col("head_sum") + F.col("part.part_total"),
-            "top": F.col("part"),
-            "head": F.array_append("head", F.col("part")),
-        }
-        extended = tiled_join(levels[-1], parts, _POOL).where(_follows_head()).withColumns(longer).drop("part")
-        levels.append(materialize(keep_least(extended, [*_POOL, "head_sum"], ["top"])))
-    return union_all(levels)
+def _sums(goals: DataFrame, stock: DataFrame, size: int, tolerance: int) -> DataFrame:
+    """Each goal with its best sum of ``size`` parts in every band of its pool that has one."""
+    spark = goals.sparkSession
+    band_work, limit = _TILES_PER_BAND * settings.TILE_ROWS.of(spark) ** 2, settings.TASK_LINKS.of(spark)
+    in_reach = F.col("total").between(size * F.col("least") - tolerance, size * F.col("greatest") + tolerance)
+    hopeful = goals.where(in_reach & (F.col("pool_size") >= size))
+    wanted = hopeful.groupBy(_POOL).agg(
+        F.max("pool_size").alias("pool_size"), F.sort_array(F.collect_list("total")).alias("totals")
+    )
+    work = F.size("parts") * (F.pow(F.size("parts"), size - 2) + F.size("totals"))
+    bands = F.least(F.ceil(work / band_work), F.lit(settings.SHUFFLE_PARTITIONS.of(spark)))
+    pools = wanted.join(stock.hint("merge"), _POOL).withColumn("bands", bands)
+    banded = pools.withColumn("band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, totals = batch["parts"].values, batch["totals"].values.to_numpy()
+            amounts, found = parts.field("part_total").to_numpy(), []
+            part_at, total_at = batch["parts"].offsets.to_pylist(), batch["totals"].offsets.to_pylist()
+            for row, share in enumerate(zip(batch["band"].to_pylist(), batch["bands"].to_pylist())):
+                own = amounts[part_at[row] : part_at[row + 1]], totals[total_at[row] : total_at[row + 1]]
+                if best := search_band(*own, size, tolerance, *share, limit):
+                    goal, off_by, *places = best
+                    found.append((np.full(len(goal), row), own[1][goal], off_by, np.stack(places, 1) + part_at[row]))
+            if found:
+                rows, total, off_by, places = map(np.concatenate, zip(*found))
+                chosen = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * size, parts.take(places.ravel()))
+                pool = batch.select([*_POOL, "pool_size"]).take(rows)
+                yield pa.record_batch([*pool.columns, total, off_by, chosen], schema.names)
+
+    schema = banded.select(*_POOL, "pool_size", F.lit(0.0).alias("total"), F.lit(0.0).alias("off_by"), "parts").schema
+    return spread(banded, *_POOL, "band").mapInArrow(search, schema.toNullable())
 
 
 def _best_sums(wholes: DataFrame, invoices: DataFrame, pools_of: Column, max_parts: int, tolerance: int) -> DataFrame:
     """Each invoice of ``wholes`` that one of its pools explains, with the ``parts`` that are least likely chance."""
     asking = wholes.select("*", F.inline(pools_of))
     offered = invoices.withColumn("feed", other_feed()).select("*", F.inline(pools_of))
-    sizes = offered.groupBy(_POOL).agg(F.count("*").alias("pool_size"), F.max(F.abs("total")).alias("largest"))
-    attainable = F.abs("total") <= max_parts * F.col("largest") + tolerance
+    sizes = offered.groupBy(_POOL).agg(
+        F.count("*").alias("pool_size"), F.min("total").alias("least"), F.max("total").alias("greatest")
+    )
+    attainable = F.abs("total") <= max_parts * F.greatest(-F.col("least"), "greatest") + tolerance
     sized = lookup(asking.select(_GOAL).distinct(), sizes.hint("merge"), _POOL)
     goals = materialize(sized.where(attainable))
-    pools = goals.select(_POOL).distinct()
-    parts = materialize(_parts(offered, pools, max_parts))
-
-    remainder, count = F.col("total") - F.col("part.part_total"), F.size("head") + 1
-    probes = tiled_join(goals.drop("largest"), parts, _POOL).withColumn("cell", cells_near(remainder, tolerance))
-    heads = _heads(pools, parts, max_parts).withColumn("cell", cell_of(F.col("head_sum"), tolerance))
-    size = F.col("pool_size")
-    choices = F.aggregate(F.sequence(F.lit(1), count), F.lit(1.0), lambda ways, k: ways * (size - k + 1) / k)
-    found = probes.join(heads.hint("merge"), [*_POOL, "cell"]).where(_follows_head()).select(
+    parts = materialize(_parts(offered, goals.select(_POOL).distinct(), max_parts))
+    stock = materialize(parts.groupBy(_POOL).agg(F.sort_array(F.collect_set("part")).alias("parts")))
+
+    found = []
+    for size in range(1, max_parts + 1):
+        fits = _single_parts(goals, parts, tolerance) if size == 1 else _sums(goals, stock, size, tolerance)
+        found.append(materialize(keep_least(fits, _GOAL, ["off_by", "parts"])))
+        goals = goals.join(found[-1], _GOAL, "left_anti")
+
+    count, pool_size = F.size("parts"), F.col("pool_size")
+    choices = F.aggregate(F.sequence(F.lit(1), count), F.lit(1.0), lambda ways, k: ways * (pool_size - k + 1) / k)
+    per_pool = union_all(found).select(
         *_GOAL,
         (choices * (2 * tolerance + 1) / F.abs("total")).alias("accidents"),
         count.cast("bigint").alias("part_count"),
-        F.abs(remainder - F.col("head_sum")).alias("off_by"),
-        F.array_append("head", F.col("part")).alias("parts"),
+        "off_by",
+        "parts",
     )
-    per_pool = keep_least(found.where(F.col("off_by") <= tolerance), _GOAL, ["part_count", "off_by", "parts"])
     explained = lookup(asking, per_pool.hint("merge"), _GOAL, "inner")
     ranked = explained.withColumn("weaker", F.col("evidence") != "number")
     return materialize(keep_least(ranked, ["feed", "row_id"], ["accidents", "part_count", "weaker", "off_by"]))

@@ -59,8 +59,8 @@ def assert_same_rows(actual, expected):
     assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
 
 
-def rows_scanned_by(spark, work) -> int:
-    """How many rows the scans of some work deliver, by Spark's own task metrics."""
+def stages_of(spark, work) -> list:
+    """Spark's own task metrics for each stage of some work."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -70,7 +70,17 @@ def rows_scanned_by(spark, work) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [metrics.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_scanned_by(spark, work) -> int:
+    """How many rows the scans of some work deliver."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
+def largest_shuffle_of(spark, work) -> int:
+    """The most rows that one stage of some work shuffles."""
+    return max(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
 
 
 class Stopped(Exception):

@@ -7,13 +7,15 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from counterfoil.operators.frames import small_frame
 from counterfoil.proposals.subset_sums import propose_sums
+from counterfoil.proposals.sum_bands import search_band
 from tests.support import brute_force
 from tests.support.runs import job_runs
-from tests.support.spark import bag, by_sql, records, tuples
+from tests.support.spark import bag, by_sql, largest_shuffle_of, records, tuples
 
 OPEN_INVOICES = "feed string, row_id bigint, gstin string, invoice_date date, total double, number string"
 
@@ -191,3 +193,32 @@ def test_a_sum_in_a_large_pool_beats_an_unrelated_invoice_of_about_that_total(sp
     parts = propose_sums(small_frame(spark, rows, OPEN_INVOICES), 3, 1).select("gstin", "evidence", "part_total")
     expected = [(gstin, evidence, total) for gstin, (evidence, _) in pools.items() for total in (3_000.0, 5_000.0)]
     assert bag(parts) == Counter(expected)
+
+
+def test_a_busy_suppliers_candidate_sums_are_not_shuffled(spark):
+    day, draw, results = date(2024, 1, 10), random.Random(2), []
+    rows = [
+        (feed, row_id, "GA", day + timedelta(gap), float(draw.randrange(1, 5_000_000)), "X")
+        for gap, feed in enumerate(["ledger", "portal"])
+        for row_id in range(100)
+    ]
+    invoices = small_frame(spark, rows, OPEN_INVOICES)
+    assert largest_shuffle_of(spark, lambda: results.append(propose_sums(invoices, 3, 1).toArrow())) <= 3 * len(rows)
+    assert_sums_are_complete_and_best(results[0], records(invoices))
+
+
+@pytest.mark.parametrize("size", [2, 3, 4])
+def test_bands_together_find_the_closest_sums_however_they_are_cut(size):
+    draw, totals = random.Random(size), np.arange(-130.0, 250)
+    for _ in range(40):
+        amounts = sorted(draw.choices(draw.sample(range(-30, draw.choice([0, 60])), 9), k=draw.randint(1, 12)))
+        tolerance, bands, limit = draw.randrange(4), draw.randint(1, 5), draw.choice([1, 50, 10_000])
+        sums = set(map(sum, combinations(amounts, size)))
+        gaps = {goal: min((abs(total - own) for own in sums), default=math.inf) for goal, total in enumerate(totals)}
+        question = np.array(amounts, float), totals, size, tolerance
+        found = sorted(row for band in range(bands) for row in zip(*search_band(*question, band, bands, limit)))
+        best = sorted({row[0]: row for row in reversed(found)}.values())
+        assert best == sorted(zip(*search_band(*question, 0, 1, 10_000)))
+        assert [row[:2] for row in best] == [(goal, gap) for goal, gap in gaps.items() if gap <= tolerance]
+        for goal, off_by, *places in best:
+            assert len(set(places)) == size and abs(totals[goal] - sum(amounts[at] for at in places)) == off_by
