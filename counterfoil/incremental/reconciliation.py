@@ -10,7 +10,7 @@ from counterfoil.operators.detail import project_detail
 from counterfoil.operators.frames import keep_least, union_all
 from counterfoil.operators.joins import lookup
 from counterfoil.operators.matching import has_ledger_side, has_portal_side, match_invoices, members
-from counterfoil.operators.staging import clean_ledger, clean_portal, in_ledger, stack_feeds
+from counterfoil.operators.staging import clean_ledger, clean_portal, in_ledger, in_portal, stack_feeds
 from counterfoil.schemas import MATCH_BLOCK
 from counterfoil.session import side_by_side
 from counterfoil.storage.keyed import KeyedTable
@@ -18,23 +18,27 @@ from counterfoil.storage.scratch import materialize, scratch_scope
 from counterfoil.storage.tables import Warehouse
 
 _KEY = ["feed", "invoice_number"]
-_RANK = ["precedence", "row_id"]
+
+# The portal's texts rank in the same order as the ledger's. Those that it lacks are null in all its rows.
+_RANK = [*LEDGER_PRECEDENCE[:-1], "row_id"]
+
+# Only the holders of numbers need the long texts that rank them. Matching and the stored table go without.
+_HOLDER = list(dict.fromkeys([*_RANK, *MATCH_BLOCK]))
+_INVOICE = [*_KEY, "row_id", *MATCH_BLOCK, "number", "supplier", "net"]
 
 
 def _survivors(entries: DataFrame, lines: DataFrame) -> DataFrame:
     """A batch's own invoices, each with the texts that decide whether it displaces a stored one."""
-    ledger = clean_ledger(entries).withColumn("precedence", F.array(*LEDGER_PRECEDENCE[:-1]))
-    portal = clean_portal(lines).withColumns(
-        {"precedence": F.array(*PORTAL_PRECEDENCE[:-1]), "invoice_number": F.col("number")}
-    )
-    rows = stack_feeds(ledger, portal, *MATCH_BLOCK, "invoice_number", "number", "supplier", "net", "precedence")
-    return keep_least(rows, _KEY, _RANK)
+    numbers = F.col("number"), F.col("number").alias("invoice_number")
+    portal = clean_portal(lines).select(*PORTAL_PRECEDENCE, "invoice_date", "total", *numbers)
+    columns = (name for name in dict.fromkeys([*_INVOICE, *_HOLDER]) if name not in ("feed", "row_id"))
+    return keep_least(stack_feeds(clean_ledger(entries), portal, *columns), _KEY, _RANK)
 
 
 def _latest_edition(rows: DataFrame) -> DataFrame:
-    """Of each block, the rows that were written last."""
-    latest = rows.groupBy(*MATCH_BLOCK).agg(F.max("edition").alias("edition"))
-    return lookup(rows, latest, latest.columns, "left_semi")
+    """Of each block, the rows that were written last. Most blocks are still in the first edition, which is 0."""
+    revised = rows.where(F.col("edition") > 0).groupBy(*MATCH_BLOCK).agg(F.max("edition").alias("latest"))
+    return lookup(rows, revised, MATCH_BLOCK).where(F.col("edition") == F.coalesce("latest", F.lit(0))).drop("latest")
 
 
 def _blocks_of(*frames: DataFrame) -> DataFrame:
@@ -47,11 +51,6 @@ def _misnamed(stored: DataFrame, names: DataFrame) -> DataFrame:
     return named.where(~F.col("portal_supplier").eqNullSafe(F.col("supplier")))
 
 
-def _stored_for(state: KeyedTable, rows: DataFrame) -> DataFrame:
-    """What a table holds under the keys of some rows that have its columns. It may be unwritten."""
-    return state.rows_for(rows.select(*state.keys)) if state.table.version() else rows.limit(0)
-
-
 class StoredReconciliation:
     """After each batch, ``detail()`` equals the full reconciliation of all rows delivered so far.
 
@@ -82,27 +81,32 @@ class StoredReconciliation:
         steps = [partial(self._new_names, entries), partial(self._winners, entries, lines)]
         names, winners = side_by_side(self.table.spark, steps)
         if not self.table.version():
-            changes = self._matched(winners.drop("holder"), names)
+            changes = self._matched(winners.select(_INVOICE), names)
         elif winners.isEmpty() and names.isEmpty():
             return
         else:
             changes = self._rematched(winners, names)
         self._blocks.merge_combined(changes.withColumn("edition", F.lit(self.table.version())))
-        holders = winners.select(*_KEY, *_RANK, *MATCH_BLOCK)
+        holders = winners.select(*_KEY, *_HOLDER)
         merges = [partial(self._holders.merge_combined, holders), partial(self._names.merge_combined, names)]
         side_by_side(self.table.spark, merges)
 
     def _new_names(self, entries: DataFrame) -> DataFrame:
         """The tax ids to which a batch gives their first name or a lesser one, with that name."""
         names = materialize(supplier_names(entries))
-        known = _stored_for(self._names, names).withColumnRenamed("supplier", "known_as")
+        if not self._names.table.version():
+            return names
+        known = self._names.rows_for(names.select("gstin")).withColumnRenamed("supplier", "known_as")
         is_new = F.col("known_as").isNull() | (F.col("supplier") < F.col("known_as"))
         return materialize(names.join(known, "gstin", "left").where(is_new).drop("known_as"))
 
     def _winners(self, entries: DataFrame, lines: DataFrame) -> DataFrame:
         """The batch's invoices whose number is new, or that outrank its stored ``holder``."""
         arrivals = materialize(_survivors(entries, lines))
-        holders = _stored_for(self._holders, arrivals).select(*_KEY, F.struct(*_RANK, *MATCH_BLOCK).alias("holder"))
+        holder = F.struct(*_HOLDER).alias("holder")
+        if not self._holders.table.version():
+            return arrivals.withColumn("holder", F.lit(None).cast(arrivals.select(holder).schema[0].dataType))
+        holders = self._holders.rows_for(arrivals.select(_KEY)).select(*_KEY, holder)
         outranks = F.struct(*_RANK) < F.struct(*(F.col("holder")[name].alias(name) for name in _RANK))
         return materialize(arrivals.join(holders, _KEY, "left").where(F.col("holder").isNull() | outranks))
 
@@ -110,14 +114,14 @@ class StoredReconciliation:
         """The new rows of every block that the batch changes."""
         misnamed = _misnamed(self._blocks.rows_for(names.select("gstin")), names)
         blocks = materialize(_blocks_of(winners, winners.dropna(subset="holder").select("holder.*"), misnamed))
-        winners = winners.drop("holder")
-        neighbours = members(self._blocks.rows_for(blocks)).select(winners.columns)
-        invoices = materialize(keep_least(neighbours.unionByName(winners), _KEY, _RANK))
+        neighbours = members(self._blocks.rows_for(blocks)).select(*_INVOICE, F.lit(True).alias("stored"))
+        rivals = neighbours.unionByName(winners.select(*_INVOICE, F.lit(False).alias("stored")))
+        invoices = materialize(keep_least(rivals, _KEY, ["stored"]).drop("stored"))
         return union_all([self._matched(invoices, names), blocks])
 
-    def _matched(self, invoices: DataFrame, new_names: DataFrame) -> DataFrame:
-        stored = _stored_for(self._names, invoices.select("gstin", "supplier"))
-        names = self._names.combine(stored.unionByName(new_names)).withColumnRenamed("supplier", "known_as")
-        supplier = F.when(in_ledger(), F.col("supplier")).otherwise(F.col("known_as"))
-        named = lookup(invoices, names, ["gstin"]).withColumn("supplier", supplier).drop("known_as")
-        return match_invoices(materialize(named))
+    def _matched(self, invoices: DataFrame, names: DataFrame) -> DataFrame:
+        portal = invoices.where(in_portal()).drop("supplier")
+        if self._names.table.version():
+            names = self._names.combine(self._names.rows_for(portal.select("gstin")).unionByName(names))
+        named = materialize(lookup(portal, names, ["gstin"]))
+        return match_invoices(invoices.where(in_ledger()).unionByName(named))

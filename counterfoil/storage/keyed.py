@@ -18,6 +18,9 @@ _FEW_CHANGES_BYTES = 10 * 1024**2
 # A lookup of more different values than this would read most of the table anyway, so it pushes none into the scan.
 _MAX_PUSHED_VALUES = 1_024
 
+# Such a lookup screens the table with a broadcast bitmap of its hashes, of at most this many 64-bit words.
+_SCREEN_WORDS = 2**19
+
 _LOW_BITS = 2**32 - 1
 
 
@@ -31,6 +34,16 @@ def _any_of(conditions: Sequence[str]) -> str:
     return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})" if half else conditions[0]
 
 
+def _screened(rows: DataFrame, wanted: DataFrame, slot: Column) -> DataFrame:
+    """All rows whose ``slot`` is that of a wanted row, and a few others, found without shuffling ``rows``."""
+    word = F.pmod(F.xxhash64(slot), F.lit(_SCREEN_WORDS))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(slot, F.lit(seed))) for seed in (0, 1))
+    bits = one.bitwiseOR(other)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which ``combine`` reduces all rows ever merged for a key to what counts now, usually one row.
@@ -40,7 +53,8 @@ class KeyedTable:
     and then they are folded in for good.
 
     Each write is sorted by a hash of the columns that rows are ``found_by``. A lookup pushes its hashes into the
-    scan, and Parquet's statistics let that skip all pages but those that hold them.
+    scan, and Parquet's statistics let that skip all pages but those that hold them. A lookup of very many values reads
+    all pages, but shuffles little more than the rows that it asks for.
     """
 
     table: Table
@@ -88,7 +102,7 @@ class KeyedTable:
             return rows
         slots = wanted.select(self._slot(wanted.columns)).distinct().take(_MAX_PUSHED_VALUES + 1)
         if len(slots) > _MAX_PUSHED_VALUES:
-            return rows
+            return _screened(rows, wanted, self._slot(wanted.columns))
         width = _LOW_BITS if len(wanted.columns) < len(self.found_by) else 0
         ranges = [f"{SLOT} >= {slot} AND {SLOT} <= {slot + width}" for (slot,) in slots]
         return rows.where(_any_of(ranges or ["false"]))

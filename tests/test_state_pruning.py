@@ -1,4 +1,4 @@
-"""A small batch reads a small share of a large stored state."""
+"""A small batch reads and shuffles a small share of a large stored state."""
 
 from datetime import timedelta
 
@@ -6,10 +6,11 @@ import pytest
 
 from counterfoil.incremental.reconciliation import StoredReconciliation
 from counterfoil.storage.scratch import materialize
+from counterfoil.storage.tables import Warehouse
 from counterfoil.streaming.overdue import OverdueEntries
 from counterfoil.streaming.supplier_gap import SupplierGap
 from tests.support.feeds import NOON, entry, frame, line
-from tests.support.spark import rows_scanned_by
+from tests.support.spark import largest_shuffle_of, rows_scanned_by
 
 ROWS_PER_FEED = 150_000
 LARGEST_SHARE = 0.05
@@ -45,3 +46,15 @@ def test_one_row_per_feed_reads_under_a_twentieth_of_the_history(spark, warehous
         spark, "portal_lines", [line(-1, "L7", -8, **late)]
     )
     assert 0 < rows_scanned_by(spark, lambda: take_in("late", *feeds)) < LARGEST_SHARE * 2 * ROWS_PER_FEED
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_history(spark, tmp_path):
+    session, earlier, late = spark.newSession(), 20_000, 1_100
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored, (entries, lines) = StoredReconciliation(Warehouse(session, str(tmp_path))), history(session)
+    stored.apply_batch(entries.where(f"entry_id < {earlier}"), lines.where(f"line_id < {earlier}"))
+    confirming = lines.where(f"line_id < {late}").selectExpr(
+        "-line_id - 1 AS line_id", "gstin", "invoice_number AS number", "date", "gross_total AS value"
+    )
+    assert largest_shuffle_of(spark, lambda: stored.apply_batch(entries.limit(0), confirming)) <= 3 * late
+    assert stored.detail().dropna().count() == late and stored.detail().count() == 2 * earlier
