@@ -32,7 +32,7 @@ from counterfoil.llm.arrays import (
 from counterfoil.llm.corpus import store, store_outcome, text_or_empty
 from counterfoil.llm.suffix_sort import sort_suffixes
 from counterfoil.operators.frames import spread, union_all
-from counterfoil.operators.joins import lookup, split_by_size
+from counterfoil.operators.joins import large_groups, lookup
 
 # A piece of text is known by its document, by a hash that tells texts of one id apart, and by its place in the text.
 _DOCUMENT = ["doc_id", "version"]
@@ -93,11 +93,13 @@ def _anchor(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
 
 def _shared_stretches(pieces: DataFrame, length: int, anchor_bytes: int, crowd: int) -> DataFrame:
     """The stretches that may hold a repeat, as pieces with their ``anchor`` and whether it is ``crowded``."""
-    calm, crowded = split_by_size(_anchor(pieces, length, anchor_bytes), ["anchor"], crowd)
-    shared = calm.withColumn("shared", F.count("*").over(Window.partitionBy("anchor")) > 1).where("shared or echo")
-    wanted = shared.drop("shared").withColumn("crowded", F.lit(False))
-    if crowded is not None:
-        wanted = wanted.unionByName(crowded.withColumn("crowded", F.lit(True)))
+    stretches, crowded = _anchor(pieces, length, anchor_bytes), F.lit(False)
+    if (large := large_groups([stretches], ["anchor"], crowd)) is not None:
+        stretches, crowded = lookup(stretches, large, ["anchor"]), F.col("rows_0").isNotNull()
+    # A crowded anchor's stretches are wanted whatever their count, so a salt can keep them out of one task.
+    salted = stretches.withColumn("salt", F.when(crowded, F.hash(*_PIECE, "first")))
+    marks = {"shared": F.count("*").over(Window.partitionBy("anchor", "salt")) > 1, "crowded": F.isnotnull("salt")}
+    wanted = salted.withColumns(marks).where("shared or echo or crowded")
     cut = F.struct("first", "windows", "anchor", "crowded")
     by_piece = wanted.groupBy(*_PIECE).agg(F.collect_set(cut).alias("cuts"))
 
@@ -158,6 +160,14 @@ def _sorted_repeats(stretches: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _copied(stretches: DataFrame, forms: DataFrame) -> DataFrame:
+    """The spans of all stretches but those that are alone in their form. They meet by place, so no text travels."""
+    span = *_DOCUMENT, F.col("offset").alias("begin"), (F.col("offset") + F.length("text")).alias("end")
+    alone = forms.where(F.col("copies") == 1).select("first.*", "text").select(*span, F.lit(False).alias("copied"))
+    places = stretches.select(*span, F.lit(True).alias("copied")).unionByName(alone).groupBy(*_DOCUMENT, "begin", "end")
+    return places.agg(F.bool_and("copied").alias("copied")).where("copied").drop("copied")
+
+
 def _repeats(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
     """Per document the ``spans``, possibly overlapping, that together cover exactly its repeated windows."""
     spans, to_sort = [], []
@@ -169,9 +179,7 @@ def _repeats(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
             break
         first = F.min(F.struct(*_PIECE)).alias("first")
         forms = store(crowded.groupBy("anchor", "text").agg(first, F.count("*").alias("copies")))
-        copied = lookup(crowded, forms.where(F.col("copies") > 1), ["text"], "left_semi")
-        end = F.col("offset") + F.length("text")
-        spans.append(copied.select(*_DOCUMENT, F.col("offset").alias("begin"), end.alias("end")))
+        spans.append(_copied(crowded, forms))
         pieces = forms.select("first.*", "text")
         if anchor_bytes == length:
             to_sort.append(forms.select("first.*", "text", "anchor"))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from counterfoil.llm.queries import repeated_passages
-from counterfoil.llm.repeated_spans import remove_repeated_spans
+from counterfoil.llm.repeated_spans import _shared_stretches, remove_repeated_spans
 from counterfoil.llm.suffix_sort import sort_suffixes
 from tests.llm.support import documents, odd_rows, prose, sample_rows
 from tests.support.spark import bag, records
@@ -83,6 +83,15 @@ def test_crowded_runs_of_one_byte_go_whatever_their_lengths(spark):
     assert_equals_brute_force(spark, list(enumerate(texts)), 200)
 
 
+def test_groups_of_exact_and_near_copies_take_one_pass_over_their_stretches(spark, capsys):
+    text = prose(120, "copied")
+    rows = list(enumerate([text] * 60 + [f"{text[:at]}#{text[at:]}" for at in range(0, 600, 10)]))
+    pieces = documents(spark, rows).selectExpr("doc_id", "0L AS version", "0L AS offset", "binary(text) AS text")
+    _shared_stretches(pieces, 200, 66, 5).explain()
+    assert capsys.readouterr().out.count("Generate inline(stretches") == 1
+    assert_equals_brute_force(spark, rows, 200, crowd=5)
+
+
 def test_texts_of_one_id_are_told_apart_where_a_32_bit_hash_fails(spark):
     texts = spark.range(400_000).select(F.repeat(F.sha2(F.col("id").cast("string"), 512), 2).alias("text"))
     alike = texts.groupBy(F.hash("text")).agg(F.min("text").alias("copied"), F.max("text").alias("unique"))
